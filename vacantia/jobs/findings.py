@@ -2,16 +2,16 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vacantia import rules
-from vacantia.jobs.publishing import output_table
+from vacantia.jobs.publishing import output_table, publish
+from vacantia.jobs.raw_load import screened_folder
 from vacantia.operators.salaries import salary_levels
 from vacantia.operators.shaping import count_by
 from vacantia.operators.staging import scope_filter, stage_postings
 from vacantia.sources import pages
-from vacantia.sources.landing import scan_raw_pages
 from vacantia.sources.tables import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -26,13 +26,17 @@ def landing_to_findings(
 ) -> DataFrame:
     """Publish the ``raw``, ``staging`` and ``findings`` layers in turn, and return the last.
 
+    What cannot be loaded is set aside in ``rejects``.
+
     A complete run adds one version to each layer. So a layer that is a version ahead of the
     findings was finished by a run that then stopped, and a restart goes on from there.
     """
     raw, staging, findings = (output_table(spark, output, n) for n in ("raw", "staging", "findings"))
     completed_runs = len(findings.published_versions())
     if len(raw.published_versions()) <= completed_runs:
-        _load_raw(pages.screen_files(scan_raw_pages(spark, landing_folder), prefix), raw)
+        with screened_folder(spark, landing_folder, prefix) as screened:
+            publish(pages.load_rejects(screened, "raw_record"), output, "rejects")
+            _load_raw(screened, raw)
     raw_rows = raw.read()
     if len(staging.published_versions()) <= completed_runs:
         staging.replace(stage_postings(raw_rows))
@@ -50,16 +54,13 @@ def salary_findings(raw: DataFrame, staged: DataFrame) -> DataFrame:
 
 
 def _load_raw(screened: DataFrame, raw: VersionedTable) -> None:
-    parsed = Observation()
-    counted = scope_filter(screened).observe(
-        parsed, F.count_if(F.isnull("reason")).alias("accepted"), F.count("reason").alias("rejected")
-    )
+    # The position on the page stays with the row, as it decides which of an id's records is first.
+    rows = scope_filter(pages.accepted_postings(screened, "result_pos"))
 
     def verify(stored: DataFrame) -> None:
-        found, expected = stored.count(), parsed.get["accepted"]
+        found, expected = stored.count(), rows.count()
         if found != expected:
             raise RowCountMismatch(f"The pages gave {expected} rows, but {found} were stored.")
-        log.info("Raw layer verified: %d rows, %d rejects", found, parsed.get["rejected"])
+        log.info("The raw layer holds all %d rows", found)
 
-    # The position on the page stays with the row, as it decides which of an id's records is first.
-    raw.replace(pages.accepted_postings(counted, "result_pos"), audit=verify)
+    raw.replace(rows, audit=verify)

@@ -1,6 +1,8 @@
 """The batch load from a landing folder into the raw table."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -33,6 +35,16 @@ class LoadReport:
     files_rejected: int
 
 
+@contextmanager
+def screened_folder(spark: SparkSession, landing_folder: str, prefix: str) -> Iterator[DataFrame]:
+    """``screen_files`` of a folder, parsed only once however often it is read within the block."""
+    screened = pages.screen_files(scan_raw_pages(spark, landing_folder), prefix)
+    try:
+        yield screened.persist(StorageLevel.DISK_ONLY)
+    finally:
+        screened.unpersist()
+
+
 def run_load(
     spark: SparkSession,
     landing_folder: str,
@@ -48,10 +60,7 @@ def run_load(
     raise FaultyInput instead, before anything is written. A table that holds rows is refused unless
     ``replace`` is set.
     """
-    screened = pages.screen_files(scan_raw_pages(spark, landing_folder), prefix)
-    # Parsing is the costly step, and the counts, the rejects and the table all need its result.
-    screened.persist(StorageLevel.DISK_ONLY)
-    try:
+    with screened_folder(spark, landing_folder, prefix) as screened:
         if strict and (fault := pages.load_rejects(screened).first()):
             raise FaultyInput(f"Nothing was loaded. One of the faults: {fault.asDict()}")
         table = create_raw_table(spark, table_name, location)
@@ -65,8 +74,6 @@ def run_load(
         publish(pages.load_rejects(screened, "raw_record"), location, "rejects")
         rows = pages.accepted_postings(screened)
         loaded = load_table(rows, table, replace)
-    finally:
-        screened.unpersist()
     report = LoadReport(read, prepared, len(rows.columns), loaded, read - prepared, bad_files)
     log.info("Loaded %s: %s", table_name, report)
     return report

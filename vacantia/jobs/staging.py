@@ -2,40 +2,32 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vacantia.jobs.publishing import publish
-from vacantia.operators import staging
 from vacantia.operators.shaping import constant_rows
+from vacantia.operators.staging import stage_postings
 
 log = logging.getLogger(__name__)
 
 
 def build_staging(postings: DataFrame, output: str) -> DataFrame:
     """Publish and return ``staging``. ``rule_effects`` says how many rows each rule touched."""
-    deduped, staged = Observation(), Observation()
-    rows = F.count("*").alias("rows")
-    table = publish(
-        staging.dedupe_postings(postings)
-        .observe(deduped, rows)
-        .transform(staging.clean_postings)
-        .observe(
-            staged,
-            rows,
-            F.count_if(F.col("company_key") != F.col("company")).alias("renamed"),
-            F.count_if("below_floor").alias("flagged"),
-        ),
-        output,
-        "staging",
-    )
+    table = publish(stage_postings(postings), output, "staging")
+    raw_rows, ids = postings.agg(F.count("*"), F.count_distinct("id")).first()
+    staged_rows, renamed, flagged = table.agg(
+        F.count("*"),
+        F.count_if(F.col("company_key") != F.col("company")),
+        F.count_if("below_floor"),
+    ).first()
     effects = [
-        {"rule": "repeated_id", "effect": "removed", "rows": postings.count() - deduped.get["rows"]},
-        {"rule": "test_record", "effect": "removed", "rows": deduped.get["rows"] - staged.get["rows"]},
-        {"rule": "company_key", "effect": "normalised", "rows": staged.get["renamed"]},
-        {"rule": "below_floor", "effect": "flagged", "rows": staged.get["flagged"]},
+        {"rule": "repeated_id", "effect": "removed", "rows": raw_rows - ids},
+        {"rule": "test_record", "effect": "removed", "rows": ids - staged_rows},
+        {"rule": "company_key", "effect": "normalised", "rows": renamed},
+        {"rule": "below_floor", "effect": "flagged", "rows": flagged},
     ]
-    log.info("Staged %d rows: %s", staged.get["rows"], effects)
+    log.info("Staged %d of %d rows: %s", staged_rows, raw_rows, effects)
     fields = "rule: string, effect: string, rows: bigint"
     publish(constant_rows(postings.sparkSession, effects, fields), output, "rule_effects")
     return table

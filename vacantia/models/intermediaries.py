@@ -7,10 +7,10 @@ regression trained on the others. So no score has seen its own company's verdict
 
 from functools import reduce
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vacantia.concurrency import map_concurrently
@@ -19,7 +19,7 @@ from vacantia.functions.text import folded_words
 from vacantia.operators import quantiles
 from vacantia.operators.ordering import ascending, first_per_key
 from vacantia.operators.shaping import count_by
-from vacantia.scratch import checkpoint
+from vacantia.scratch import checkpoint, work_folder
 
 FOLDS = 5
 
@@ -58,7 +58,8 @@ def intermediary_classifier(postings: DataFrame, labels: DataFrame, folds: int =
         model = LogisticRegression(
             regParam=PRIOR_COMPANIES / verdicts, standardization=False, maxIter=MAX_ITERATIONS
         ).fit(labelled.where(F.col("fold") != fold))
-        return model.transform(members).withColumn("score", vector_to_array("probability")[1])
+        chances = _without_training_summary(model, members.sparkSession).transform(members)
+        return chances.withColumn("score", vector_to_array("probability")[1])
 
     kept = ["company_key", "distinct_postings", "editor_label", "score"]
     scored = map_concurrently(postings.sparkSession, score_fold, range(folds))
@@ -97,6 +98,15 @@ def classifier_quality(scores: DataFrame) -> DataFrame:
     )
 
 
+def _without_training_summary(
+    model: LogisticRegressionModel, spark: SparkSession
+) -> LogisticRegressionModel:
+    """A freshly fitted model holds on to the session, which cannot always be sent to executors."""
+    path = work_folder(spark, "intermediary_model")
+    model.save(path)
+    return LogisticRegressionModel.load(path)
+
+
 def _company_profiles(postings: DataFrame) -> DataFrame:
     named = postings.select(company_key().alias("company_key"), "id", "description")
     ads = first_per_key(

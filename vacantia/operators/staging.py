@@ -12,12 +12,12 @@ from vacantia.operators.ordering import ascending, first_per_key
 
 def stage_postings(postings: DataFrame) -> DataFrame:
     """All four rules: one row per id, no test records, a company key, non-annual pay withheld."""
-    return clean_postings(dedupe_postings(postings))
-
-
-def clean_postings(postings: DataFrame) -> DataFrame:
-    """The three rules that look at one row at a time."""
-    return flag_salary_unit(normalise_company(drop_test_records(postings)))
+    return (
+        postings.transform(dedupe_postings)
+        .transform(drop_test_records)
+        .transform(normalise_company)
+        .transform(flag_salary_unit)
+    )
 
 
 def dedupe_postings(postings: DataFrame, keys: Sequence[str] = ("id",)) -> DataFrame:

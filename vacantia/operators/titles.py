@@ -17,9 +17,12 @@ from vacantia.role_lexicon import BROAD_ROLES, LINKING_WORDS, ROLES, SENIORITY_W
 
 UNCLASSIFIED = "unclassified"
 
-# What a folded title says besides the job: gender marks (h/f, m/f/d), gender endings (/a, (e), and
-# the second e of chargee) and the advertiser's own numbering.
-_NOISE = r"[hfm](/[hfmdx])+\b|(?<=\p{L})(/[aoe]s?\b|\([aoe]\))|(?<=charge)e\b|\bref\W*\d+"
+# What a folded title says besides the job: gender marks such as h/f and m/f/d, optional endings
+# such as /a and (e), and the advertiser's own numbering.
+_NOISE = r"[hfm](/[hfmdx])+\b|(?<=\p{L})(/[aoe]s?\b|\([aoe]\))|\bref\W*\d+"
+
+# The endings in which the masculine, feminine and plural of a word differ.
+_INFLECTION = r"(?<=\p{L}{3})[aeo]+s?\b"
 
 
 def with_roles(
@@ -39,14 +42,14 @@ def with_roles(
     ]
     fields = "phrase: string, role: string, is_broad: boolean"
     lexicon = constant_rows(frame.sparkSession, phrases, fields).withColumn(
-        "phrase", clean_title("phrase")
+        "phrase", _stems(clean_title("phrase"))
     )
     # The lexicon is an argument of this function, so its size does not depend on the data.
     by_phrase = {row["phrase"]: row.asDict() for row in lexicon.collect()}
     entry = constant(by_phrase, f"map<string, struct<{fields}>>")
 
     def precedence(phrase: Column) -> Column:
-        at = F.position(phrase, "clean_title")
+        at = F.position(phrase, "_stems")
         found = entry[phrase]
         return F.struct(found["is_broad"], at, -F.length(phrase), found["role"].alias("role"))
 
@@ -55,14 +58,15 @@ def with_roles(
         for level, words in SENIORITY_WORDS.items()
     ]
     cleaned = frame.withColumn("clean_title", clean_title("title"))
-    named = with_mentions(cleaned, lexicon.select("phrase", "phrase"), {"_phrases": "clean_title"})
+    stemmed = cleaned.withColumn("_stems", _stems(F.col("clean_title")))
+    named = with_mentions(stemmed, lexicon.select("phrase", "phrase"), {"_phrases": "_stems"})
     role = F.array_min(F.transform("_phrases", precedence))["role"]
     return named.withColumns(
         {
             "role": F.coalesce(role, F.lit(UNCLASSIFIED)),
             "seniority": F.coalesce(*levels, F.lit("unstated")),
         }
-    ).drop("_phrases")
+    ).drop("_stems", "_phrases")
 
 
 def clean_title(title: Column | str) -> Column:
@@ -109,5 +113,9 @@ def _real_postings(postings: DataFrame) -> DataFrame:
     return drop_test_records(dedupe_postings(postings.select(needed)))
 
 
+def _stems(words: Column) -> Column:
+    return F.regexp_replace(words, _INFLECTION, "")
+
+
 def _any_word(words: Sequence[str]) -> str:
     return rf"\b(?:{'|'.join(words)})\b"

@@ -3,8 +3,7 @@
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -41,7 +40,6 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 
 def checkpoint_counted(frame: DataFrame) -> tuple[DataFrame, int]:
-    """Like ``checkpoint``, and count the rows in the same pass."""
-    written = Observation()
-    stored = checkpoint(frame.observe(written, F.count("*").alias("rows")))
-    return stored, written.get["rows"]
+    """The ``checkpoint`` of ``frame`` and its number of rows."""
+    stored = checkpoint(frame)
+    return stored, stored.count()

@@ -12,9 +12,11 @@ from vacantia.sources.landing import scan_raw_pages
 from vacantia.sources.pages import page_records, with_envelope
 
 
-def read_category_catalogue(spark: SparkSession, landing_folder: str) -> DataFrame:
+def read_category_catalogue(
+    spark: SparkSession, landing_folder: str, prefix: str = rules.FILE_PREFIX
+) -> DataFrame:
     """``category_catalogue`` of the multi-line JSON files saved in a landing folder."""
-    return category_catalogue(scan_raw_pages(spark, landing_folder))
+    return category_catalogue(scan_raw_pages(spark, landing_folder), prefix=prefix)
 
 
 def category_catalogue(
