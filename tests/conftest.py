@@ -1,12 +1,11 @@
 import os
-from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
 from tests import awkward_data
-from vacantia.operators.ordering import ROWS_PER_TASK_SETTING
-from vacantia.session import build_session
+from vacantia.operators.skew import ROWS_PER_TASK_SETTING
+from vacantia.session import build_session, temporary_settings
 
 
 @pytest.fixture(scope="session")
@@ -42,27 +41,9 @@ def data_folder(tmp_path_factory):
     return folder
 
 
-@pytest.fixture
-def setting(spark):
-    """A context manager that changes one session setting."""
-
-    @contextmanager
-    def changed(name, value):
-        before = spark.conf.get(name, None)
-        spark.conf.set(name, value)
-        try:
-            yield
-        finally:
-            if before is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, before)
-
-    return changed
-
-
 @pytest.fixture(params=["one task", "spread out"])
-def either_path(request, setting):
+def either_path(request, spark):
     """Runs a test twice: as it is, and as if its groups were too large for one task."""
-    with setting(ROWS_PER_TASK_SETTING, "1000000" if request.param == "one task" else "25"):
+    rows_per_task = "1000000" if request.param == "one task" else "25"
+    with temporary_settings(spark, {ROWS_PER_TASK_SETTING: rows_per_task}):
         yield

@@ -37,7 +37,7 @@ def entities_by_hand(companies):
     ]
 
 
-def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark):
+def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark, either_path):
     draw = random.Random(6)
     edges = [(n, n + 1) for n in range(200)] + [(1000, 1001 + n) for n in range(200)]
     edges += [(2000 + draw.randrange(150), 2000 + draw.randrange(150)) for _ in range(90)]

@@ -9,7 +9,7 @@ from vacantia.jobs.current_postings import merge_postings, read_current_postings
 from vacantia.jobs.history import build_posting_history, build_quarterly_report
 from vacantia.jobs.market_report import publish_market_report
 from vacantia.jobs.publishing import output_table
-from vacantia.jobs.raw_load import FaultyInput, LoadReport, reconcile_table, run_load
+from vacantia.jobs.raw_load import FaultyInput, LoadReport, read_rejects, reconcile_table, run_load
 from vacantia.jobs.staging import build_staging
 from vacantia.scratch import unique_name
 from vacantia.sources.raw_table import TableNotEmpty
@@ -43,7 +43,7 @@ def test_a_load_accounts_for_every_file_and_record(spark, tmp_path):
     )
     loaded = sorted_rows(spark.table(name), "id", "source_page", "extracted_at", "salary_min")
     assert loaded == [("007", "p1", RUN, None), ("007", "p2", RUN, 12.0)]
-    rejects = sorted(rows_of(output_table(spark, location, "rejects").read()))
+    rejects = sorted(rows_of(read_rejects(spark, location)))
     assert [row[:3] for row in rejects] == [
         (page_name(1), 1, "missing_id"),
         (page_name(1), 2, "bad_created"),

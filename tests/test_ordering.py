@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, rows_of, sorted_rows, table
-from vacantia.operators import ordering, quantiles
+from vacantia.operators import ordering, quantiles, skew
 
 KEYS = ["hot"] * 6 + ["cold", None]
 
@@ -41,6 +41,15 @@ def test_neighbours_stay_within_their_group(spark, either_path, amounts, offset)
     assert_same_rows(rows_of(found), expected)
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("known", [{"hot": 1, "cold": 2}, {None: 3, "unused": 4}])
+def test_lookup_matches_a_plain_join(spark, either_path, amounts, known, how):
+    frame = table(spark, "key string, at int, n int", amounts)
+    codes = table(spark, "key string, code int", known.items())
+    expected = [(*row, known.get(row[0])) for row in amounts if how == "left" or row[0] in known]
+    assert_same_rows(rows_of(skew.lookup(frame, codes, ["key"], len(amounts), how)), expected)
+
+
 def test_first_per_key_sorts_by_code_point_with_nulls_last(spark):
     rows = [("a", None), ("a", "\U0001d400"), ("a", "￮"), (None, None), ("b", "b"), ("b", "B")]
     frame = table(spark, "key string, text string", rows)

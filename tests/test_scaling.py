@@ -6,6 +6,7 @@ import pytest
 
 from tests.helpers import land, page, page_name
 from vacantia.plans import all_plans
+from vacantia.session import temporary_settings
 from vacantia.sources import landing, pages
 
 PLANS = all_plans()
@@ -16,7 +17,7 @@ def physical_plan(frame):
 
 
 @pytest.fixture
-def plan_of(spark, data_folder, setting, monkeypatch):
+def plan_of(spark, data_folder, monkeypatch):
     """Gives all physical plans of an analysis: those it checkpoints or writes, and its result's."""
 
     def explain(name):
@@ -29,7 +30,7 @@ def plan_of(spark, data_folder, setting, monkeypatch):
 
         monkeypatch.setattr(frame_type, "checkpoint", lambda frame: checkpoint(noted(frame)))
         monkeypatch.setattr(frame_type, "write", property(lambda frame: write.fget(noted(frame))))
-        with setting("spark.sql.maxMetadataStringLength", "9999"):
+        with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": "9999"}):
             noted(PLANS[name](spark, data_folder("awkward")))
         return "\n".join(plans)
 

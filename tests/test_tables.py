@@ -82,7 +82,7 @@ def test_schema_drift_is_named(spark, raw):
 
 def test_a_null_id_refuses_the_whole_replacement(spark, raw):
     raw_table.load_table(postings(spark, posting(1)), raw)
-    with pytest.raises(raw_table.MissingMandatoryValue):
+    with pytest.raises(raw_table.MissingId):
         raw_table.load_table(postings(spark, posting(2), posting(3) | {"id": None}), raw, True)
     assert rows_of(raw.read(), "id") == [("1",)]
 
@@ -94,6 +94,13 @@ def test_a_catalog_that_never_saw_the_table_takes_it_up(spark, raw):
         raw_table.load_table(postings(spark, posting(2)), again)
 
 
+def test_another_table_of_the_same_name_is_left_alone(spark, raw, tmp_path):
+    raw_table.load_table(postings(spark, posting(1)), raw)
+    assert raw_table.create_raw_table(spark, raw.name, raw.storage.root).read().count() == 1
+    with pytest.raises(raw_table.LoadRefused, match="is stored at"):
+        raw_table.create_raw_table(spark, raw.name, str(tmp_path / "elsewhere"))
+
+
 def test_the_dictionary_comes_from_the_live_schema(spark, raw):
     raw_table.load_table(postings(spark, posting(1, title=""), posting(2)), raw)
     spark.sql(f"ALTER TABLE {raw.name} ALTER COLUMN title COMMENT 'Edited by hand'")

@@ -23,7 +23,7 @@ from vacantia.sources import pages
 from vacantia.sources.archive import archive_raw_pages
 from vacantia.sources.catalogue import read_category_catalogue
 from vacantia.sources.landing import scan_raw_pages
-from vacantia.sources.raw_table import LoadRefused
+from vacantia.sources.raw_table import LoadRefused, read_load
 from vacantia.sources.tables import VersionedTable
 from vacantia.streaming import dedupe, monitors, spells
 from vacantia.streaming.ingest import incremental_ingest
@@ -192,5 +192,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _postings(spark: SparkSession, args: Args) -> DataFrame:
-    files = VersionedTable(spark, args.postings).current_version() or args.postings
-    return spark.read.schema(schema.POSTINGS).parquet(files)
+    loads = VersionedTable(spark, args.postings)
+    if loads.current_version():
+        return pages.accepted_postings(read_load(loads))
+    return spark.read.schema(schema.POSTINGS).parquet(args.postings)

@@ -6,41 +6,43 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vacantia import rules
-from vacantia.jobs.publishing import output_table, publish
-from vacantia.jobs.raw_load import screened_folder
+from vacantia.jobs.publishing import output_table
 from vacantia.operators.salaries import salary_levels
 from vacantia.operators.shaping import count_by
 from vacantia.operators.staging import scope_filter, stage_postings
 from vacantia.sources import pages
+from vacantia.sources.landing import scan_raw_pages
+from vacantia.sources.raw_table import LoadRefused, read_load, store_load
 from vacantia.sources.tables import VersionedTable
 
 log = logging.getLogger(__name__)
 
+LAYERS = ("raw", "staging", "findings")
 
-class RowCountMismatch(Exception):
-    """The stored raw layer does not hold as many rows as the page files gave."""
+
+class RowCountMismatch(LoadRefused):
+    """The stored raw layer does not account for every record in the page files."""
 
 
 def landing_to_findings(
     spark: SparkSession, landing_folder: str, output: str, prefix: str = rules.FILE_PREFIX
 ) -> DataFrame:
-    """Publish the ``raw``, ``staging`` and ``findings`` layers in turn, and return the last.
-
-    What cannot be loaded is set aside in ``rejects``.
+    """Publish the three ``LAYERS`` from the in-scope page files, and return the last.
 
     A complete run adds one version to each layer. So a layer that is a version ahead of the
     findings was finished by a run that then stopped, and a restart goes on from there.
     """
-    raw, staging, findings = (output_table(spark, output, n) for n in ("raw", "staging", "findings"))
+    raw, staging, findings = (output_table(spark, output, layer) for layer in LAYERS)
     completed_runs = len(findings.published_versions())
     if len(raw.published_versions()) <= completed_runs:
-        with screened_folder(spark, landing_folder, prefix) as screened:
-            publish(pages.load_rejects(screened, "raw_record"), output, "rejects")
-            _load_raw(screened, raw)
-    raw_rows = raw.read()
+        in_scope = scope_filter(pages.page_files(scan_raw_pages(spark, landing_folder), prefix))
+        _load_verified(in_scope, raw)
+    # The position on the page stays with the row, as it decides which of an id's records is first.
+    raw_rows = pages.accepted_postings(read_load(raw), "result_pos")
+    staged = stage_postings(raw_rows)
     if len(staging.published_versions()) <= completed_runs:
-        staging.replace(stage_postings(raw_rows))
-    return findings.replace(salary_findings(raw_rows, staging.read()))
+        staging.replace(staged)
+    return findings.replace(salary_findings(raw_rows, staging.read(staged.schema)))
 
 
 def salary_findings(raw: DataFrame, staged: DataFrame) -> DataFrame:
@@ -53,14 +55,12 @@ def salary_findings(raw: DataFrame, staged: DataFrame) -> DataFrame:
     )
 
 
-def _load_raw(screened: DataFrame, raw: VersionedTable) -> None:
-    # The position on the page stays with the row, as it decides which of an id's records is first.
-    rows = scope_filter(pages.accepted_postings(screened, "result_pos"))
-
+def _load_verified(page_files: DataFrame, raw: VersionedTable) -> None:
     def verify(stored: DataFrame) -> None:
-        found, expected = stored.count(), rows.count()
+        expected = pages.page_records(page_files).count()
+        found = stored.where(F.col("result_pos") >= 0).count()
         if found != expected:
-            raise RowCountMismatch(f"The pages gave {expected} rows, but {found} were stored.")
-        log.info("The raw layer holds all %d rows", found)
+            raise RowCountMismatch(f"The pages hold {expected} records, but {found} were stored.")
+        log.info("All %d records are loaded or set aside", found)
 
-    raw.replace(rows, audit=verify)
+    store_load(pages.screen_pages(page_files), raw, audit=verify)

@@ -1,20 +1,17 @@
 """The batch load from a landing folder into the raw table."""
 
 import logging
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vacantia import rules
-from vacantia.jobs.publishing import publish
 from vacantia.operators.volume import reconcile_load
 from vacantia.sources import pages
 from vacantia.sources.landing import scan_raw_pages
-from vacantia.sources.raw_table import LoadRefused, create_raw_table, load_table
+from vacantia.sources.raw_table import LoadRefused, create_raw_table, load_screened, read_load
+from vacantia.sources.tables import VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -35,16 +32,6 @@ class LoadReport:
     files_rejected: int
 
 
-@contextmanager
-def screened_folder(spark: SparkSession, landing_folder: str, prefix: str) -> Iterator[DataFrame]:
-    """``screen_files`` of a folder, parsed only once however often it is read within the block."""
-    screened = pages.screen_files(scan_raw_pages(spark, landing_folder), prefix)
-    try:
-        yield screened.persist(StorageLevel.DISK_ONLY)
-    finally:
-        screened.unpersist()
-
-
 def run_load(
     spark: SparkSession,
     landing_folder: str,
@@ -56,29 +43,39 @@ def run_load(
 ) -> LoadReport:
     """Load the page files at the top of a folder into the raw table stored at ``location``.
 
-    Faulty files and records are set aside in the table ``<location>/rejects``. With ``strict`` they
-    raise FaultyInput instead, before anything is written. A table that holds rows is refused unless
-    ``replace`` is set.
+    The files are parsed once, and nothing is shuffled or cached. Faulty files and records are set
+    aside for ``read_rejects``. With ``strict``, an extra pass looks for them first and raises
+    FaultyInput before anything is written. A table that holds rows is refused unless ``replace`` is
+    set.
     """
-    with screened_folder(spark, landing_folder, prefix) as screened:
-        if strict and (fault := pages.load_rejects(screened).first()):
-            raise FaultyInput(f"Nothing was loaded. One of the faults: {fault.asDict()}")
-        table = create_raw_table(spark, table_name, location)
-        if not replace:
-            table.require_empty()
-
-        is_record = F.col("result_pos") >= 0
-        read, prepared, bad_files = screened.agg(
-            F.count_if(is_record), F.count_if(F.isnull("reason")), F.count_if(~is_record)
-        ).first()
-        publish(pages.load_rejects(screened, "raw_record"), location, "rejects")
-        rows = pages.accepted_postings(screened)
-        loaded = load_table(rows, table, replace)
-    report = LoadReport(read, prepared, len(rows.columns), loaded, read - prepared, bad_files)
+    screened = pages.screen_files(scan_raw_pages(spark, landing_folder), prefix)
+    if strict and (fault := pages.load_rejects(screened).first()):
+        raise FaultyInput(f"Nothing was loaded. One of the faults: {fault.asDict()}")
+    table = create_raw_table(spark, table_name, location)
+    stored = load_screened(screened, table, replace)
+
+    is_record = F.col("result_pos") >= 0
+    read, prepared, faulty_files = stored.agg(
+        F.count_if(is_record), F.count_if(F.isnull("reason")), F.count_if(~is_record)
+    ).first()
+    loaded = table.read()
+    report = LoadReport(
+        rows_read=read,
+        rows_prepared=prepared,
+        columns_prepared=len(loaded.columns),
+        rows_loaded=loaded.count(),
+        records_rejected=read - prepared,
+        files_rejected=faulty_files,
+    )
     log.info("Loaded %s: %s", table_name, report)
     return report
 
 
+def read_rejects(spark: SparkSession, location: str) -> DataFrame:
+    """What the current load of a raw table set aside, with the JSON of each rejected record."""
+    return pages.load_rejects(read_load(VersionedTable(spark, location)), "raw_record")
+
+
 def reconcile_table(
     spark: SparkSession, landing_folder: str, table_name: str, prefix: str = rules.FILE_PREFIX
 ) -> DataFrame:

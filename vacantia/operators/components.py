@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vacantia.operators.shaping import record, unfold
+from vacantia.operators.shaping import record
+from vacantia.operators.skew import lookup
 from vacantia.scratch import checkpoint, checkpoint_counted
 
 
@@ -16,33 +17,35 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbours are reduced by a partial aggregate and never gathered.
     """
     remaining, size = checkpoint_counted(edges.toDF("a", "b"))
-    renamings = []
+    passes = []
     while size:
-        renamings.append(checkpoint(_choose_names(remaining, seed=len(renamings))))
-        remaining, size = checkpoint_counted(_contract(remaining, renamings[-1]))
-    if not renamings:
+        ends = remaining.withColumn("node", F.explode(F.array("a", "b")))
+        names, max_rows = checkpoint(_choose_names(ends, seed=len(passes))), 2 * size
+        passes.append((names, max_rows))
+        remaining, size = checkpoint_counted(_contract(lookup(ends, names, ["node"], max_rows)))
+    if not passes:
         return remaining.toDF("node", "component")
 
     # Going backwards composes the small renamings first and touches the largest only once.
-    components = renamings.pop()
-    for earlier in reversed(renamings):
-        components = earlier.join(components.toDF("component", "later"), "component", "left").select(
+    components, _ = passes.pop()
+    for names, max_rows in reversed(passes):
+        later = components.toDF("component", "later")
+        components = lookup(names, later, ["component"], max_rows, "left").select(
             "node", F.coalesce("later", "component").alias("component")
         )
     return components
 
 
-def _choose_names(edges: DataFrame, seed: int) -> DataFrame:
-    a, b = F.col("a"), F.col("b")
-    lower = F.least(*(record(draw=F.xxhash64(F.lit(seed), end), name=end) for end in (a, b)))
-    offers = unfold(edges, [record(node=a, offer=lower), record(node=b, offer=lower)])
-    return offers.groupBy("node").agg(F.min("offer")["name"].alias("component"))
+def _choose_names(ends: DataFrame, seed: int) -> DataFrame:
+    offers = [record(draw=F.xxhash64(F.lit(seed), end), name=F.col(end)) for end in ("a", "b")]
+    return ends.groupBy("node").agg(F.min(F.least(*offers))["name"].alias("component"))
 
 
-def _contract(edges: DataFrame, names: DataFrame) -> DataFrame:
-    renamed = edges.join(names.toDF("a", "new_a"), "a").join(names.toDF("b", "new_b"), "b")
+def _contract(named_ends: DataFrame) -> DataFrame:
     return (
-        renamed.where(F.col("new_a") != F.col("new_b"))
-        .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
+        named_ends.groupBy("a", "b")
+        .agg(F.min("component").alias("low"), F.max("component").alias("high"))
+        .where(F.col("low") != F.col("high"))
+        .select(F.col("low").alias("a"), F.col("high").alias("b"))
         .distinct()
     )

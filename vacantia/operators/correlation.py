@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vacantia.operators.ordering import running_totals
 from vacantia.operators.pairs import complete_pairs, correlation_matrix, normalised, varies
 from vacantia.operators.shaping import constant_rows, count_by
+from vacantia.operators.skew import lookup
 from vacantia.scratch import checkpoint_counted
 
 # The Spanish labels of the published reports, by the absolute coefficient that they stay under.
@@ -91,8 +92,9 @@ def _spearman(values: DataFrame) -> DataFrame:
     cells, size = checkpoint_counted(count_by(values, "pair", "x", "y", name="weight"))
     weight, rank = F.col("weight"), F.col("rank")
     x_values = cells.groupBy("pair", "x").agg(F.sum(weight).alias("weight"))
+    x_ranks = _ranked(x_values, "x", size).select("pair", "x", "rank")
     y_values = (
-        cells.join(_ranked(x_values, "x", size).select("pair", "x", "rank"), ["pair", "x"])
+        lookup(cells, x_ranks, ["pair", "x"], size)
         .groupBy("pair", "y")
         .agg(
             F.sum(weight).alias("weight"),

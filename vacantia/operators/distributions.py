@@ -9,13 +9,8 @@ from vacantia.functions.columns import as_number, observed
 from vacantia.operators import quantiles
 from vacantia.operators.ordering import running_totals
 from vacantia.operators.profiling import column_distributions
-from vacantia.operators.shaping import (
-    aggregate_rows,
-    count_by,
-    for_every_column,
-    join_groups,
-    record,
-)
+from vacantia.operators.shaping import aggregate_rows, count_by, for_every_column, record
+from vacantia.operators.skew import lookup
 
 TOP_SCORE = 10
 
@@ -116,7 +111,7 @@ def _box_figures(distribution: quantiles.Distribution) -> DataFrame:
     low, high = quantiles.fences(F.col("q1"), F.col("q3"))
     inside = F.when(value.between(low, high), value)
     return (
-        join_groups(distribution.values, boxes, distribution.keys)
+        lookup(distribution.counts, boxes, distribution.keys, distribution.size)
         .groupBy(*boxes.columns)
         .agg(
             F.least(F.min(inside), "q1").alias("whisker_low"),

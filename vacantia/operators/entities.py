@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from vacantia.functions.text import alphanumeric_key, split_words
 from vacantia.operators.companies import commonest_spelling, spellings
 from vacantia.operators.components import connected_components
-from vacantia.scratch import checkpoint
+from vacantia.operators.skew import lookup
+from vacantia.scratch import checkpoint, checkpoint_counted
 
 # A single word is too little to tell that a longer name is the same company.
 _MIN_SHARED_WORDS = 2
@@ -19,16 +20,16 @@ def company_entities(postings: DataFrame) -> DataFrame:
     one more word in front or behind. An entity is everything connected by links, and goes by its
     commonest name. Links are found by equality on keys; names are never compared pair by pair.
     """
-    words = F.col("words")
-    names = checkpoint(
+    names, size = checkpoint_counted(
         spellings(postings)
         .withColumn("words", split_words(F.lower("company")))
-        .withColumn("node", _node(F.array_join(words, " ")))
+        .withColumn("node", _node(F.array_join("words", " ")))
     )
+    components = connected_components(_added_word_links(names, size))
     # A name without letters or digits shares its node's fate only if that node has a link.
     on_its_own = F.when(alphanumeric_key("company") == "", F.concat(F.lit("="), "company"))
     members = checkpoint(
-        names.join(connected_components(_added_word_links(names)), "node", "left").select(
+        lookup(names, components, ["node"], size, "left").select(
             "company", "postings", F.coalesce("component", on_its_own, "node").alias("entity")
         )
     )
@@ -37,7 +38,7 @@ def company_entities(postings: DataFrame) -> DataFrame:
         F.count("*").alias("entity_spellings"),
         F.sum("postings").alias("entity_postings"),
     )
-    return members.join(entities, "entity").drop("entity")
+    return lookup(members, entities, ["entity"], size).drop("entity")
 
 
 def _node(wording: Column) -> Column:
@@ -45,14 +46,15 @@ def _node(wording: Column) -> Column:
     return F.coalesce(F.nullif(alphanumeric_key(wording), F.lit("")), F.concat(F.lit("~"), wording))
 
 
-def _added_word_links(names: DataFrame) -> DataFrame:
+def _added_word_links(names: DataFrame, size: int) -> DataFrame:
     words = F.col("words")
     shortened = [F.array_join(F.slice(words, start, F.size(words) - 1), " ") for start in (1, 2)]
+    candidates = names.where(F.size(words) > _MIN_SHARED_WORDS).select(
+        "node", F.explode(F.array(*shortened)).alias("wording")
+    )
     existing = names.select(F.array_join(words, " ").alias("wording")).distinct()
     return (
-        names.where(F.size(words) > _MIN_SHARED_WORDS)
-        .select("node", F.explode(F.array(*shortened)).alias("wording"))
-        .join(existing, "wording")
+        lookup(candidates, existing, ["wording"], 2 * size)
         .select("node", _node(F.col("wording")).alias("shorter_node"))
         .where(F.col("node") != F.col("shorter_node"))
     )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from vacantia.operators.ordering import running_totals
 from vacantia.operators.pairs import correlation_matrix, normalised
 from vacantia.operators.shaping import constant, count_by
+from vacantia.operators.skew import lookup
 from vacantia.scratch import checkpoint_counted
 
 # The estimate cuts each column at 2 ** CUT_BITS quantiles, placed to within 1 / SKETCH_ACCURACY.
@@ -48,7 +49,7 @@ def _exact_tau(values: DataFrame) -> DataFrame:
         F.col("values_before").alias("code"),
         F.length(F.bin(F.col("values_total") - 1)).alias("bits"),
     )
-    return _tau_of_cells(cells.join(codes, ["pair", "y"]))
+    return _tau_of_cells(lookup(cells, codes, ["pair", "y"], size))
 
 
 def _binned_tau(values: DataFrame) -> DataFrame:

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from vacantia.functions.text import fold, trim_space
 from vacantia.operators.shaping import constant
+from vacantia.operators.skew import lookup
+from vacantia.scratch import checkpoint_counted
 
 # A vocabulary up to this size is compiled into one pattern. A larger one is joined.
 MAX_COMPILED_ENTRIES = 2000
@@ -59,12 +61,13 @@ def _match_by_pattern(
         term: sorted({label for part in _leading_parts(term) for label in labels.get(part, ())})
         for term in labels
     }
-    lookup = constant(implied, "map<string, array<string>>")
+    labels_of = constant(implied, "map<string, array<string>>")
     pattern = F.lit(f"{_NOT_WORD}(?=({_alternatives(sorted(labels))})(?!{_WORD}))")
 
     def found(text: Column) -> Column:
         terms = F.regexp_extract_all(F.concat(F.lit(" "), text), pattern)
-        return F.sort_array(F.array_distinct(F.flatten(F.transform(terms, lambda t: lookup[t]))))
+        mentioned = F.flatten(F.transform(terms, lambda term: labels_of[term]))
+        return F.sort_array(F.array_distinct(mentioned))
 
     # Passing through a generator keeps Spark from repeating the search in a later filter.
     results = F.struct(*(found(text).alias(name) for name, text in texts.items()))
@@ -92,7 +95,7 @@ def _match_by_join(frame: DataFrame, entries: DataFrame, name: str, text: Column
         F.transform(_words("term"), lambda word: F.struct(F.length(word), word.alias("word")))
     )["word"]
     terms = entries.select(longest_word.alias("word"), _fenced("term").alias("needle"), "label")
-    keyed = frame.withColumn("_text", text)
+    keyed, size = checkpoint_counted(frame.withColumn("_text", text))
     mentioned = (
         keyed.select("_text")
         .distinct()
@@ -102,7 +105,7 @@ def _match_by_join(frame: DataFrame, entries: DataFrame, name: str, text: Column
         .groupBy("_text")
         .agg(F.sort_array(F.collect_set("label")).alias(name))
     )
-    labelled = keyed.join(mentioned, "_text", "left")
+    labelled = lookup(keyed, mentioned, ["_text"], size, "left")
     return labelled.withColumn(name, F.coalesce(name, F.array())).drop("_text")
 
 

@@ -3,20 +3,13 @@
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vacantia.operators.shaping import join_groups
+from vacantia.operators.skew import rows_per_task
 from vacantia.scratch import checkpoint, checkpoint_counted
 
-ROWS_PER_TASK_SETTING = "spark.vacantia.rowsPerTask"
-DEFAULT_ROWS_PER_TASK = 250_000
-
-
-def rows_per_task(spark: SparkSession) -> int:
-    """The most rows of one group that an operator hands to a single task."""
-    return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
-
 
 def ascending(*columns: Column | str) -> list[Column]:
     """The library's order for ties: ascending, text by code point, nulls last."""

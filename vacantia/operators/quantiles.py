@@ -26,20 +26,22 @@ FENCE_REACH = 1.5
 class Distribution:
     """How often each value occurs in each group.
 
-    ``values`` has the keys, ``value`` and ``occurrences``. Missing values share one row with a null
-    ``value``. ``weight`` is ``occurrences``, but 0 on that row. ``weight_before`` is the rank, from
-    0, of the value's first occurrence, and ``weight_total`` the group's number of values.
-    ``amount_total`` is their sum. ``size`` is the number of rows of ``values``.
+    ``counts`` has ``size`` rows of the keys, ``value`` and ``occurrences``. Missing values share
+    one row with a null ``value``. ``weight`` is ``occurrences``, but 0 on that row.
+
+    ``ranked`` adds ``weight_before``, the rank from 0 of the value's first occurrence, and the
+    number and sum of the group's values, ``weight_total`` and ``amount_total``.
     """
 
-    values: DataFrame
     keys: Sequence[str]
     size: int
+    counts: DataFrame
+    ranked: DataFrame
 
     def summarise(self, **figures: Column) -> DataFrame:
         """One row per group, with the given aggregates under their keyword names."""
         aggregates = [figure.alias(name) for name, figure in figures.items()]
-        return self.values.groupBy(*self.keys).agg(*aggregates)
+        return self.ranked.groupBy(*self.keys).agg(*aggregates)
 
 
 def distribution(
@@ -54,7 +56,8 @@ def distribution(
     )
     weighted = counts.withColumn("weight", F.nvl2("value", "occurrences", F.lit(0)))
     amounts = {"weight": F.col("weight"), "amount": _amount()}
-    return Distribution(running_totals(weighted, keys, ["value"], amounts, size), keys, size)
+    ranked = running_totals(weighted, keys, ["value"], amounts, size)
+    return Distribution(keys, size, weighted, ranked)
 
 
 def total(amount: Column | str) -> Column:

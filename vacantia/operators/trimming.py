@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from vacantia.functions.columns import as_number
 from vacantia.functions.postings import city
 from vacantia.operators import quantiles
-from vacantia.operators.ordering import rows_per_task
-from vacantia.operators.shaping import join_groups, record
+from vacantia.operators.shaping import count_by, record
+from vacantia.operators.skew import lookup, rows_per_task
 from vacantia.scratch import checkpoint, checkpoint_counted
 
 _QUARTILES = (0.25, 0.75)
@@ -34,17 +34,17 @@ def trim_outliers(frame: DataFrame, keys: Sequence[str], column: str) -> DataFra
     """
     value = as_number(frame, column)
     counted = quantiles.distribution(frame.where(value.isNotNull()), keys, value)
-    values = checkpoint(counted.values.select(*keys, "value", "weight", "weight_before"))
-    limit = rows_per_task(frame.sparkSession)
-    if counted.size <= limit:
-        ranges = _trim_within_rows(values, keys)
-    else:
-        sizes = values.groupBy(*keys).agg(F.sum("weight").alias("stop"), F.count("*").alias("size"))
-        large = checkpoint(sizes.where(F.col("size") > limit))
-        ranges = _trim_within_rows(join_groups(values, large, keys, "anti"), keys).unionByName(
-            _trim_spread_out(join_groups(values, large, keys, "semi"), large, keys)
-        )
-    return _describe(join_groups(values, ranges, keys), keys)
+    values = checkpoint(counted.ranked.select(*keys, "value", "weight", "weight_before"))
+    size, limit = counted.size, rows_per_task(frame.sparkSession)
+    if size <= limit:
+        return _describe(lookup(values, _trim_within_rows(values, keys), keys, size), keys)
+
+    sized = lookup(values, count_by(values, *keys, name="cells"), keys, size)
+    fits = F.col("cells") <= limit
+    ranges = _trim_within_rows(sized.where(fits), keys).unionByName(
+        _trim_spread_out(sized.where(~fits), keys)
+    )
+    return _describe(lookup(values, ranges, keys, size), keys)
 
 
 def _position(start: Column, stop: Column, fraction: float) -> Column:
@@ -104,7 +104,7 @@ def _trim_within_rows(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     return trimmed.select(*keys, *(f"range.{name}" for name in _RANGE))
 
 
-def _trim_spread_out(values: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _trim_spread_out(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     start, stop, value = F.col("start"), F.col("stop"), F.col("value")
     low, high = quantiles.fences(
         *(quantiles.interpolated_at(_position(start, stop, fraction)) for fraction in _QUARTILES)
@@ -116,15 +116,16 @@ def _trim_spread_out(values: DataFrame, groups: DataFrame, keys: Sequence[str])
         rounds=F.col("rounds") + shrank.cast("int"), start=new_start, stop=new_stop, shrank=shrank
     )
 
-    whole = groups.withColumns({"rounds": F.lit(0), "start": F.lit(0).cast("bigint")})
-    active, unsettled = checkpoint_counted(whole.select(*keys, *_RANGE))
-    values, settled = checkpoint(values), []
-    while unsettled:
-        fenced = join_groups(values, active, keys).groupBy(*active.columns)
-        limits = fenced.agg(low.alias("low"), high.alias("high"))
-        counted = join_groups(values, limits, keys).groupBy(*active.columns)
-        state = checkpoint(counted.agg(narrowed.alias("next")).select(*keys, "next.*"))
+    values, size = checkpoint_counted(values)
+    active = values.groupBy(*keys).agg(
+        F.lit(0).alias("rounds"), F.min("weight_before").alias("start"), F.sum("weight").alias("stop")
+    )
+    settled = []
+    while not active.isEmpty():
+        in_range = lookup(values, active, keys, size).groupBy(*keys, *_RANGE)
+        limits = in_range.agg(low.alias("low"), high.alias("high"))
+        fenced = lookup(values, limits, keys, size).groupBy(*keys, *_RANGE)
+        state = checkpoint(fenced.agg(narrowed.alias("next")).select(*keys, "next.*"))
         settled.append(state.where(~F.col("shrank")).drop("shrank"))
         active = state.where("shrank").drop("shrank")
-        unsettled = active.count()
     return reduce(DataFrame.unionByName, settled, active)

@@ -10,7 +10,7 @@ from vacantia.concurrency import map_concurrently
 from vacantia.operators import correlation, distributions, kendall, regression, trimming
 from vacantia.plans import sql
 from vacantia.schema import ATTRIBUTE_COLUMNS, KPI_COLUMNS, POSTING_NUMBERS, SCORE_COLUMNS
-from vacantia.sources.datasets import read_kpi_scores, read_postings
+from vacantia.sources.datasets import read_kpi_scores, read_postings, spread
 
 _READERS = {"postings": read_postings, "kpi_scores": read_kpi_scores}
 _MATRIX_COLUMNS = {"postings": POSTING_NUMBERS, "kpi_scores": SCORE_COLUMNS}
@@ -24,7 +24,7 @@ def _on_both_tables(
     spark: SparkSession, data_dir: str, analysis: Callable[..., DataFrame], arguments: dict
 ) -> DataFrame:
     def analyse(name: str) -> DataFrame:
-        result = analysis(_READERS[name](spark, data_dir), arguments[name])
+        result = analysis(spread(_READERS[name](spark, data_dir)), arguments[name])
         return result.select(F.lit(name).alias("table_name"), "*")
 
     postings, scores = map_concurrently(spark, analyse, arguments)
@@ -189,7 +189,7 @@ FROM ({_coefficients_sql(_COMPARED_PAIRS)})"""
 
 def corr_matrix_kendall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kendall's exact rank correlation of every pair of scores."""
-    return kendall.corr_matrix_kendall(read_kpi_scores(spark, data_dir), SCORE_COLUMNS)
+    return kendall.corr_matrix_kendall(spread(read_kpi_scores(spark, data_dir)), SCORE_COLUMNS)
 
 
 CORR_MATRIX_KENDALL_SQL = f"""

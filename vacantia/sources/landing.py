@@ -3,16 +3,22 @@
 import re
 import uuid
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from vacantia.sources import folders
 
 _WHOLE_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _LOCATION = re.compile(r"(?P<scheme>[^:]+):(?://(?P<host>[^/]*))?(?P<path>.*)")
+_BYTES_PER_TASK = 256 * 2**20
+
+# As everywhere in Spark, names that start with a dot or an underscore are bookkeeping, not data.
+_HIDDEN = re.compile("(^|/)[._]")
 
 
 def scan_raw_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,8 +27,10 @@ def scan_raw_pages(spark: SparkSession, folder: str) -> DataFrame:
     A filter on ``file_path`` is applied to the listing, so files that an operator does not ask for,
     such as those in subfolders, are never opened.
     """
-    files = _whole_files(spark, spark.read, folder)
-    return files.unionByName(empty_files(spark, folder))
+    listing = _list_files(spark, folder)
+    # Spark counts every file as 4 MB or more, which would give a task only some 30 small pages.
+    tasks = max(spark.sparkContext.defaultParallelism, listing.total_bytes // _BYTES_PER_TASK)
+    return _whole_files(spark, spark.read, folder).coalesce(tasks).unionByName(listing.empty_files)
 
 
 def stream_raw_pages(
@@ -38,11 +46,7 @@ def stream_raw_pages(
 
 def empty_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files of zero bytes, which Spark's file sources pass over without a word."""
-    file_system, root = _arrow_location(spark, folder)
-    listing = file_system.get_file_info(arrow_fs.FileSelector(root, recursive=True))
-    paths = [entry.path[len(root) + 1 :] for entry in listing if entry.is_file and not entry.size]
-    visible = pa.array([path for path in paths if not re.search("(^|/)[._]", path)], pa.string())
-    return spark.createDataFrame(pa.table({"file_path": visible})).withColumn("payload", F.lit(""))
+    return _list_files(spark, folder).empty_files
 
 
 def write_files(files: DataFrame, folder: str) -> DataFrame:
@@ -80,7 +84,25 @@ def write_files(files: DataFrame, folder: str) -> DataFrame:
     return files.mapInArrow(save_batches, files.drop("payload").schema)
 
 
-def _whole_files(spark: SparkSession, reader, folder: str) -> DataFrame:
+class _Listing(NamedTuple):
+    total_bytes: int
+    empty_files: DataFrame
+
+
+def _list_files(spark: SparkSession, folder: str) -> _Listing:
+    file_system, root = _arrow_location(spark, folder)
+    entries = file_system.get_file_info(arrow_fs.FileSelector(root, recursive=True))
+    empty = [entry.path[len(root) + 1 :] for entry in entries if entry.size == 0]
+    visible = pa.array([path for path in empty if not _HIDDEN.search(path)], pa.string())
+    return _Listing(
+        sum(entry.size for entry in entries if entry.is_file),
+        spark.createDataFrame(pa.table({"file_path": visible})).withColumn("payload", F.lit("")),
+    )
+
+
+def _whole_files(
+    spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str
+) -> DataFrame:
     # A recursive listing keeps Spark from taking a subfolder named like a=b for a partition.
     files = (
         reader.format("binaryFile")

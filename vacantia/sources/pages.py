@@ -10,6 +10,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from vacantia import rules
 from vacantia.functions.times import FILE_STAMP_FORMAT, format_utc, parse_utc
@@ -22,6 +23,17 @@ ENVELOPE_SCHEMA = "struct<count: variant, results: array<variant>>"
 PAGE_KEY = ("extracted_at", "search_category", "page_number")
 REJECT_COLUMNS = ("file_path", "result_pos", "reason", "id", "created_text")
 
+# What screening says about a record, beside its fields.
+SCREENING_FIELDS = (
+    StructType()
+    .add("file_path", "string")
+    .add("result_pos", "integer")
+    .add("reason", "string")
+    .add("created_text", "string")
+    .add("raw_record", "string")
+)
+
+_WHOLE_FILE = -1
 _END_MARK = "end of payload 5d1c"
 
 
@@ -106,25 +118,31 @@ def prepare_load(flat: DataFrame, extracted_at: datetime | None = None) -> DataF
     return typed.withColumn("reason", reason)
 
 
-def screen_files(files: DataFrame, prefix: str = rules.FILE_PREFIX) -> DataFrame:
-    """One row per record and per faulty file at the top of a landing folder.
+def screen_pages(pages: DataFrame) -> DataFrame:
+    """One row per record and per unreadable page: the raw table's columns and ``SCREENING_FIELDS``.
 
     ``reason`` is null for the records that can be loaded. The others keep their JSON in
-    ``raw_record``, for repair. A faulty file has ``result_pos`` -1.
+    ``raw_record``, for repair. A fault of the whole file has ``result_pos`` -1.
     """
-    at_top = file_provenance(files.where(~F.col("file_path").contains("/")), prefix)
-    is_page = F.isnotnull("extracted_at")
-    records = _results_or_blank(at_top.withColumn("payload", F.when(is_page, F.col("payload"))))
-    rows = prepare_load(flatten_postings(records))
-    file_fault = F.when(~is_page, "stray_file").when(~F.col("is_readable"), "unreadable")
-    return rows.where(F.isnotnull("result_pos") | file_fault.isNotNull()).select(
+    rows = prepare_load(flatten_postings(_results_or_blank(pages)))
+    is_unreadable = ~F.col("is_readable")
+    return rows.where(F.isnotnull("result_pos") | is_unreadable).select(
+        *POSTING_COLUMNS,
         "file_path",
-        F.coalesce("result_pos", F.lit(-1)).alias("result_pos"),
-        F.coalesce(file_fault, "reason").alias("reason"),
-        F.when(F.isnotnull("reason"), F.to_json("record")).alias("raw_record"),
+        F.coalesce("result_pos", F.lit(_WHOLE_FILE)).alias("result_pos"),
+        F.when(is_unreadable, "unreadable").otherwise(F.col("reason")).alias("reason"),
         "created_text",
-        *POSTING_COLUMNS,
+        F.when(F.isnotnull("reason"), F.to_json("record")).alias("raw_record"),
+    )
+
+
+def screen_files(files: DataFrame, prefix: str = rules.FILE_PREFIX) -> DataFrame:
+    """``screen_pages`` for the top of a landing folder, plus a row per stray file, left unopened."""
+    at_top = file_provenance(files.where(~F.col("file_path").contains("/")), prefix)
+    strays = at_top.where(F.isnull("extracted_at")).select(
+        "file_path", F.lit(_WHOLE_FILE).alias("result_pos"), F.lit("stray_file").alias("reason")
     )
+    return screen_pages(page_files(files, prefix)).unionByName(strays, allowMissingColumns=True)
 
 
 def accepted_postings(screened: DataFrame, *extra_columns: str) -> DataFrame:

@@ -1,7 +1,14 @@
-"""The raw table in Spark's catalog: described, typed, and guarded against careless loads."""
+"""The raw table in Spark's catalog: described, typed, and guarded against careless loads.
+
+Each load is one version of a ``VersionedTable``, partitioned by ``rejected``. The catalog points at
+the accepted partition, and what the load set aside lies next to it. So a single pass over the page
+files stores both, and they are published together.
+"""
 
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,8 +16,9 @@ from pyspark.sql.types import StructField, StructType
 
 from vacantia.functions.columns import named
 from vacantia.operators.shaping import aggregate_rows, record
-from vacantia.schema import POSTING_FIELDS
+from vacantia.schema import POSTING_FIELDS, POSTINGS
 from vacantia.sources import folders
+from vacantia.sources.pages import SCREENING_FIELDS
 from vacantia.sources.tables import VersionedTable
 
 TABLE_DESCRIPTION = (
@@ -43,8 +51,8 @@ class TableNotEmpty(LoadRefused):
     """The table holds rows, and replacing them was not asked for."""
 
 
-class MissingMandatoryValue(LoadRefused):
-    """A mandatory column is null in some row."""
+class MissingId(LoadRefused):
+    """Some of the rows to load have no id."""
 
 
 @dataclass(frozen=True)
@@ -58,32 +66,37 @@ class RawTable:
         """The table's rows, as any SQL user of the catalog sees them."""
         return self.storage.spark.table(self.name)
 
-    def require_empty(self) -> None:
-        """Raise TableNotEmpty if the table holds a row."""
-        if self.storage.current_version() and not self.read().isEmpty():
-            raise TableNotEmpty(f"{self.name} holds rows; ask for a replacement to reload it.")
-
     def follow_storage(self) -> None:
-        """Point the catalog at the newest published version."""
+        """Point the catalog at the accepted rows of the newest published load."""
         if version := self.storage.current_version():
-            self.storage.spark.sql(
-                "ALTER TABLE IDENTIFIER(:name) SET LOCATION :version",
-                args={"name": self.name, "version": version},
+            spark, accepted = self.storage.spark, f"{version}/rejected=false"
+            folders.make_folder(spark, accepted)
+            spark.sql(
+                "ALTER TABLE IDENTIFIER(:name) SET LOCATION :accepted",
+                args={"name": self.name, "accepted": accepted},
             )
 
 
-def register_raw_table(spark: SparkSession, name: str, folder: str) -> None:
-    """Enter the Parquet files of a folder in the catalog as a described raw table, if need be."""
+def register_raw_table(spark: SparkSession, name: str, folder: str, within: str) -> None:
+    """Enter the Parquet files of a folder in the catalog as a described raw table.
+
+    An existing entry is kept if it points ``within`` the given folder. Otherwise it is some other
+    table that merely has the same name, and the load is refused.
+    """
     if not spark.catalog.tableExists(name):
         folders.make_folder(spark, folder)
-        spark.catalog.createTable(
-            name, folders.qualify(spark, folder), "parquet", DESCRIBED_SCHEMA, TABLE_DESCRIPTION
-        )
+        path = folders.qualify(spark, folder)
+        spark.catalog.createTable(name, path, "parquet", DESCRIBED_SCHEMA, TABLE_DESCRIPTION)
+        return
+    details = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", args={"name": name})
+    stored_at = {key: value for key, value, _ in details.collect()}.get("Location", "")
+    if not unquote(f"{stored_at}/").startswith(unquote(f"{folders.qualify(spark, within)}/")):
+        raise LoadRefused(f"The catalog's table {name} is stored at {stored_at!r}, not in {within}.")
 
 
 def create_raw_table(spark: SparkSession, name: str, location: str) -> RawTable:
     """Create the raw table empty, or take up the one that an earlier session left there."""
-    register_raw_table(spark, name, f"{location}/empty")
+    register_raw_table(spark, name, f"{location}/empty", within=location)
     table = RawTable(name, VersionedTable(spark, folders.qualify(spark, location)))
     table.follow_storage()
     return table
@@ -105,16 +118,36 @@ def load_table(frame: DataFrame, table: RawTable, replace: bool = False) -> int:
 
     A load that is refused, or that fails halfway, leaves the table as it was.
     """
-    schema = table.read().schema
-    rows = enforce_schema(frame, schema)
-    if not replace:
-        table.require_empty()
-    for field in schema:
-        if field.metadata.get("mandatory") and not rows.where(F.isnull(field.name)).isEmpty():
-            raise MissingMandatoryValue(f"{field.name} is null in some of the rows to load.")
-    stored = table.storage.replace(rows)
+    no_findings = {field.name: F.lit(None).cast(field.dataType) for field in SCREENING_FIELDS}
+    load_screened(enforce_schema(frame, table.read().schema).withColumns(no_findings), table, replace)
+    return table.read().count()
+
+
+def load_screened(screened: DataFrame, table: RawTable, replace: bool = False) -> DataFrame:
+    """``load_table`` for the rows of ``screen_files``. Returns them as stored, rejects included."""
+
+    def require_ids(stored: DataFrame) -> None:
+        if not stored.where(~F.col("rejected") & F.isnull("id")).isEmpty():
+            raise MissingId(f"{table.name} was left as it is: id is null in some of the rows.")
+
+    enforce_schema(screened.drop(*SCREENING_FIELDS.names), table.read().schema)
+    if not replace and not table.read().isEmpty():
+        raise TableNotEmpty(f"{table.name} holds rows; ask for a replacement to reload it.")
+    stored = store_load(screened, table.storage, audit=require_ids)
     table.follow_storage()
-    return stored.count()
+    return stored
+
+
+def store_load(
+    screened: DataFrame, storage: VersionedTable, audit: Callable[[DataFrame], None]
+) -> DataFrame:
+    """Write accepted and rejected rows in one pass, and publish them if they pass the audit."""
+    return storage.replace(screened.withColumn("rejected", F.isnotnull("reason")), ["rejected"], audit)
+
+
+def read_load(storage: VersionedTable) -> DataFrame:
+    """The screened rows of the current load, accepted and rejected, without the catalog."""
+    return storage.read(StructType([*POSTINGS, *SCREENING_FIELDS])).drop("rejected")
 
 
 def data_dictionary(spark: SparkSession, name: str) -> DataFrame:

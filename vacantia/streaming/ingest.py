@@ -1,8 +1,11 @@
 """Loading page files into the raw table as they land."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from vacantia import rules
+from vacantia.session import temporary_settings
 from vacantia.sources import pages
 from vacantia.sources.landing import empty_files, stream_raw_pages
 from vacantia.sources.raw_table import register_raw_table
@@ -23,34 +26,48 @@ def incremental_ingest(
     Rows are the same as in a batch load, and carry their own file's run. Faulty files and records
     stop nothing; ``read_rejects`` lists them.
     """
-    register_raw_table(spark, table_name, f"{location}/rows")
+    register_raw_table(spark, table_name, f"{location}/rows", within=f"{location}/rows")
     files = stream_raw_pages(spark, landing_folder, max_files_per_batch)
     screened = pages.screen_files(files, prefix)
-    outputs = {
+    streams = {
         "rows": pages.accepted_postings(screened),
         "rejects": pages.load_rejects(screened, "raw_record"),
     }
-    # The Parquet sink logs which files belong to which batch, so a replayed batch adds nothing.
+    with temporary_settings(spark, _small_file_settings(spark)):
+        _append_available(streams, location)
+    blanks = pages.screen_files(empty_files(spark, landing_folder), prefix)
+    _empty_files_table(spark, location).replace(pages.load_rejects(blanks, "raw_record"))
+    spark.catalog.refreshTable(table_name)
+    return spark.table(table_name)
+
+
+def read_rejects(spark: SparkSession, location: str) -> DataFrame:
+    """Everything that ``incremental_ingest`` has set aside so far."""
+    streamed = spark.read.parquet(f"{location}/rejects")
+    return streamed.unionByName(_empty_files_table(spark, location).read())
+
+
+def _append_available(streams: Mapping[str, DataFrame], location: str) -> None:
+    """The Parquet sink logs which files belong to which batch, so a replayed batch adds nothing."""
     queries = []
     try:
-        for name, rows in outputs.items():
+        for name, rows in streams.items():
             writer = rows.writeStream.format("parquet").option("path", f"{location}/{name}")
             queries.append(start(writer, f"{location}/checkpoint/{name}", interval=None))
-        blanks = pages.screen_files(empty_files(spark, landing_folder), prefix)
-        _empty_files_table(spark, location).replace(pages.load_rejects(blanks, "raw_record"))
         for query in queries:
             query.awaitTermination()
     finally:
         for query in queries:
             query.stop()
-    spark.catalog.refreshTable(table_name)
-    return spark.table(table_name)
 
 
-def read_rejects(spark: SparkSession, location: str) -> DataFrame:
-    """Everything that ``incremental_ingest`` has set aside so far."""
-    streamed = spark.read.parquet(f"{location}/rejects")
-    return streamed.unionByName(_empty_files_table(spark, location).read())
+def _small_file_settings(spark: SparkSession) -> dict[str, str]:
+    """By default Spark spends a task on looking up each file, and reads only some 30 per task."""
+    cores = spark.sparkContext.defaultParallelism
+    return {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+        "spark.sql.files.openCostInBytes": "64KB",
+    }
 
 
 def _empty_files_table(spark: SparkSession, location: str) -> VersionedTable:
