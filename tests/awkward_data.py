@@ -48,6 +48,7 @@ LOCATIONS = [
 ]
 SALARIES = [None, None, -5.0, 0.0, 12.5, 40.0, 11999.5, 12000.0, 16576.0, 17093.0, 17094.0]
 SALARIES += [20000.0, 30001.0, 41.0, 60000.0, 150000.0, 150001.0]
+FLAGS = ["0", "1", None, "ABSENT"]
 AGES = [None, timedelta(days=-2), timedelta(0)]
 AGES += [timedelta(days=days, seconds=extra) for days in (30, 90, 365) for extra in (0, 1)]
 
@@ -72,7 +73,10 @@ RECORD_VALUES = {
     "latitude": [40.5, 40, "40.5", True, ABSENT],
     "salary_min": [*SALARIES, 30000, "30000", "", ABSENT, ABSENT],
     "salary_max": [*SALARIES, ABSENT],
-    "salary_is_predicted": ["0", "1", " 1", 1, 1.0, 0, 0.5, True, "true", "", None, [1], {}, ABSENT],
+    "salary_is_predicted": [
+        *("0", "1", " 1", "true", ""),
+        *(1, 1.0, 0, 0.5, True, None, [1], {}, ABSENT),
+    ],
     "contract_time": ["full_time", {}, [], ABSENT, ABSENT],
     "created": [
         *(["2026-03-08T02:30:00Z", "2024-02-29T23:59:59Z"] * 6),
@@ -130,7 +134,7 @@ def _postings(draw):
                 "longitude": draw.choice([None, -3.75]),
                 "salary_min": None if category == "trial-2" else draw.choice(SALARIES),
                 "salary_max": draw.choice(SALARIES),
-                "salary_is_predicted": draw.choice(["0", "1", None, "ABSENT"]) if run == RUN else "0",
+                "salary_is_predicted": draw.choice(FLAGS) if run == RUN else "0",
                 "contract_time": draw.choice([None, None, "", "full_time"]),
                 "created": None if age is None else run - age,
                 "source_page": draw.choice(["p1", "p2", "p5", "p9", "p10"]),

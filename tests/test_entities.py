@@ -29,12 +29,12 @@ def entities_by_hand(companies):
         short, long = sorted([words[a], words[b]], key=len)
         return key[a] == key[b] != "" or (len(short) >= 2 and short in (long[1:], long[:-1]))
 
+    def entity(group):
+        return min(group, key=lambda n: (-rows[n], n)), len(group), sum(rows[n] for n in group)
+
     links = [pair for pair in combinations(rows, 2) if are_linked(*pair)]
-    return [
-        (name, rows[name], min(group, key=lambda n: (-rows[n], n)), len(group), sum(map(rows.get, group)))
-        for group in groups_of(rows, links)
-        for name in group
-    ]
+    groups = groups_of(rows, links)
+    return [(name, rows[name], *entity(group)) for group in groups for name in group]
 
 
 def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark, either_path):
@@ -50,7 +50,7 @@ def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark, either_path)
 
 
 def test_entities_follow_chains_and_respect_the_limits_of_both_rules(spark):
-    chain = ["Sol Mar", "Sol Mar SL", "SOL-MAR S.L.", "Grupo SOL-MAR S.L.", "grupo solmar sl"]
+    chain = ["Sol Mar", "Sol Mar SL", "SOL-MAR S.L.", "Grupo SOL-MAR S.L.", "grupo\u00a0solmar sl"]
     too_short = ["Luna", "Luna Azul", "Luna Roja", "Luna Muy Azul"]
     without_letters = ["", " ", "***", "Ж Я", "ж  я", "Ю Ф", "ю ф", "Ю Ф Ш", "Ю Ф Ш Ltd"]
     companies = [*chain, "Sol Mar SL", *too_short, *without_letters, None]

@@ -21,8 +21,8 @@ def applied_to_json(spark, function, texts):
 
 
 def test_trim_removes_unicode_white_space_and_nothing_else(spark):
-    values = ["\t  a  b　\n", "​a\u001f", " ", None]
-    assert applied(spark, text.trim_space, values) == ["a  b", "​a\u001f", "", None]
+    values = ["\t\u00a0 a  b\u3000\n", "\u200ba\u001f", "\u2003", None]
+    assert applied(spark, text.trim_space, values) == ["a  b", "\u200ba\u001f", "", None]
 
 
 def test_the_two_company_keys_differ_in_punctuation_and_accents(spark):
@@ -56,7 +56,7 @@ def test_percentages_round_like_exact_fractions(spark):
 
 
 def test_weeks_turn_at_midnight_utc_on_monday(spark):
-    instants = [utc("2026-01-04 23:59:59.999"), utc("2026-01-05 00:00"), utc("1969-12-28 23:59:59.5")]
+    instants = map(utc, ["2026-01-04 23:59:59.999", "2026-01-05 00:00", "1969-12-28 23:59:59.5"])
     weeks = applied(spark, lambda value: times.utc_period(value, "week"), instants, "timestamp")
     assert weeks == [date(2025, 12, 29), date(2026, 1, 5), date(1969, 12, 22)]
 

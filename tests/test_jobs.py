@@ -119,7 +119,10 @@ def test_findings_resume_after_a_stop_and_refresh_after_a_full_run(spark, tmp_pa
 def test_merges_agree_in_any_order_and_when_repeated(spark, tmp_path, order):
     earlier = RUN - timedelta(days=40)
     batches = [
-        [posting(1, extracted_at=earlier, title="old", company="old"), posting(2, extracted_at=earlier)],
+        [
+            posting(1, extracted_at=earlier, title="old", company="old"),
+            posting(2, extracted_at=earlier),
+        ],
         [posting(1, source_page="p10", title="a later page")],
         [posting(1, source_page="p2", title="new"), posting(3)],
     ]
@@ -182,7 +185,8 @@ def test_the_market_report_publishes_fourteen_tables_and_replaces_them(spark, tm
     rows = [posting(1, salary_min=1.0), posting(2), posting(3)]
     headline = publish_market_report(postings(spark, *rows), str(tmp_path))
     assert len({path.name for path in tmp_path.iterdir()} - {"findings"}) == 14
-    assert rows_of(output_table(spark, str(tmp_path), "page_counts").read()) == [(RUN, "it-jobs", "p1", 3)]
+    page_counts = output_table(spark, str(tmp_path), "page_counts").read()
+    assert rows_of(page_counts) == [(RUN, "it-jobs", "p1", 3)]
     by_name = {row["finding"]: row for row in headline.collect()}
     assert by_name["with_salary"]["pct"] == 33.3 and by_name["top_2_companies"]["pct"] is None
     assert "500" in by_name["truncated"]["definition"]

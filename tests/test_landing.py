@@ -1,4 +1,3 @@
-import json
 from pathlib import Path
 
 import pytest
@@ -14,7 +13,7 @@ from vacantia.sources import archive, catalogue, landing, pages
 AWKWARD_FILES = {
     "plain.json": '{\r\n  "título": "🚀"\n}\n\n',
     "blank.json": "",
-    "a (1)+%41.json": "﻿ x",
+    "a (1)+%41.json": "\ufeff x",
     "not_really.gz": "text",
     "discarded/deeper/b.json": "b",
     "day=1/c.json": "c",
@@ -31,7 +30,8 @@ def test_files_are_written_and_read_back_byte_for_byte(spark, tmp_path):
     written = landing.write_files(files(spark, AWKWARD_FILES), folder)
     assert len(rows_of(written)) == len(AWKWARD_FILES)
     assert contents_of(folder) == AWKWARD_FILES
-    assert sorted(rows_of(landing.scan_raw_pages(spark, folder + "/"))) == sorted(AWKWARD_FILES.items())
+    scanned = landing.scan_raw_pages(spark, folder + "/")
+    assert sorted(rows_of(scanned)) == sorted(AWKWARD_FILES.items())
 
 
 def test_a_landed_file_is_never_replaced(spark, tmp_path):
@@ -112,7 +112,7 @@ def test_catalogues_are_read_from_their_subfolder(spark, tmp_path):
 
 
 def test_the_file_prefix_and_the_run_can_be_overridden(spark):
-    landed = files(spark, {page_name().replace("board", "a.b"): json.dumps({"results": [{"id": 7}]})})
+    landed = files(spark, {page_name().replace("board", "a.b"): page({"id": 7})})
     flat = pages.flatten_postings(pages.page_records(pages.page_files(landed, prefix="a.b")))
     prepared = pages.prepare_load(flat, extracted_at=utc("2020-01-01"))
     assert rows_of(prepared, "id", "extracted_at", "reason") == [("7", utc("2020-01-01"), None)]

@@ -24,7 +24,7 @@ def mentions_by_hand(text, term):
         for s in (f" {text} ", term)
     )
     return bool(term.strip()) and any(
-        text.startswith(term, at) and not text[at - 1].isalnum() and not text[at + len(term)].isalnum()
+        text.startswith(term, at) and not any(text[n].isalnum() for n in (at - 1, at + len(term)))
         for at in range(1, len(text) - len(term))
     )
 
@@ -33,10 +33,10 @@ def test_terms_match_as_whole_words_in_any_case_and_accents(spark, max_compiled)
     terms = ["AI", "AI Act", "gestión de datos", "de datos", "I.A.", "C++", " ", ""]
     cases = {
         "GDPR/ai act": ["AI", "AI Act"],
-        "GESTIÓN DE DATOS": ["de datos", "gestión de datos"],
+        "GESTIO\u0301N DE DATOS": ["de datos", "gestión de datos"],
         "gestion  de datos": ["de datos"],
         "ai actor": ["AI"],
-        "Thai, ai2, éai, IxAx": [],
+        "Thai, ai2, e\u0301ai, IxAx": [],
         "_ai_ (I.A.) c++": ["AI", "C++", "I.A."],
         "x " * 20_000 + "AI": ["AI"],
         "": [],
@@ -49,7 +49,7 @@ def test_random_texts_agree_with_a_search_at_every_position(spark, max_compiled)
     draw = random.Random(7)
 
     def scribble(length):
-        return "".join(draw.choices("aaÁbñ1  ..(\\́🚀\n", k=draw.randrange(length)))
+        return "".join(draw.choices("aaÁbñ1  ..(\\\u0301🚀\n", k=draw.randrange(length)))
 
     terms, texts = sorted({scribble(5) for _ in range(120)}), [scribble(14) for _ in range(400)]
     expected = [[term for term in terms if mentions_by_hand(text, term)] for text in texts]

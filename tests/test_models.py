@@ -19,8 +19,9 @@ def test_estimates_beat_category_medians_on_held_out_pay(spark, data_folder, dat
     estimates = publish_salary_estimates(raw, str(tmp_path)).toPandas()
     known = estimates.dropna(subset="annual_salary")
     training, held_out = known[~known.held_out], known[known.held_out]
-    medians = held_out.search_category.map(training.groupby("search_category").annual_salary.median())
-    baseline = (medians.fillna(training.annual_salary.median()) - held_out.annual_salary).abs().mean()
+    medians = training.groupby("search_category").annual_salary.median()
+    guesses = held_out.search_category.map(medians).fillna(training.annual_salary.median())
+    baseline = (guesses - held_out.annual_salary).abs().mean()
     error = (held_out.estimated_salary - held_out.annual_salary).abs().mean()
     assert estimates.id.is_unique and (estimates.estimated_salary > 0).all()
     assert error < 0.6 * baseline
@@ -74,7 +75,8 @@ def test_agencies_score_higher_than_employers(spark, data_folder, data_set, tmp_
 
 def test_a_score_never_depends_on_its_own_verdict(spark):
     texts = ["for our client", "join our own team"]
-    ads = postings(spark, *(posting(n, company=f"Firm {n}", description=texts[n % 2]) for n in range(40)))
+    rows = [posting(n, company=f"Firm {n}", description=texts[n % 2]) for n in range(40)]
+    ads = postings(spark, *rows)
 
     def score_of_first(verdict):
         verdicts = [(f"Firm {n}", n % 2 == 0) for n in range(1, 40)] + [("Firm 0", verdict)]
@@ -94,3 +96,11 @@ def test_conflicting_missing_and_unmatched_verdicts(spark):
     rows = sorted(rows_of(scores))
     assert [row[:3] for row in rows] == [("a", 2, True), *((key, 1, None) for key in "bcd")]
     assert all(0 < score < 1 and predicted == (score >= 0.5) for *_, score, predicted in rows)
+
+
+def test_the_editor_overrules_the_model_in_the_employer_ranking(spark):
+    columns = "company_key string, distinct_postings long, editor_label boolean, predicted boolean"
+    rows = [("a", 9, True, False), ("b", 8, None, True)]
+    rows += [("c", 3, False, True), ("d", 1, None, False)]
+    ranking = intermediaries.employer_ranking(table(spark, columns, rows))
+    assert rows_of(ranking) == [("c", 3, 75.0, True), ("d", 1, 25.0, False)]

@@ -51,10 +51,10 @@ def test_lookup_matches_a_plain_join(spark, either_path, amounts, known, how):
 
 
 def test_first_per_key_sorts_by_code_point_with_nulls_last(spark):
-    rows = [("a", None), ("a", "\U0001d400"), ("a", "￮"), (None, None), ("b", "b"), ("b", "B")]
+    rows = [("a", None), ("a", "\U0001d400"), ("a", "\uffee"), (None, None), ("b", "b"), ("b", "B")]
     frame = table(spark, "key string, text string", rows)
     first = ordering.first_per_key(frame, ["key"], ordering.ascending("text"))
-    assert sorted_rows(first) == [("a", "￮"), ("b", "B"), (None, None)]
+    assert sorted_rows(first) == [("a", "\uffee"), ("b", "B"), (None, None)]
 
 
 def test_distribution_figures_match_numpy(spark, either_path):

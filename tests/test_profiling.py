@@ -42,7 +42,8 @@ def test_null_keys_are_duplicates_of_each_other(orders):
 
 def test_the_report_leaves_out_sections_without_columns(orders):
     report = overview.eda_report(orders.select("paid"), key="paid")
-    assert {section for (section,) in rows_of(report, "section")} == {"shape", "missing", "duplicates"}
+    sections = {section for (section,) in rows_of(report, "section")}
+    assert sections == {"shape", "missing", "duplicates"}
 
 
 def test_null_competes_only_where_asked(orders):

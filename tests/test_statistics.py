@@ -197,7 +197,8 @@ def test_trimming_repeats_until_nothing_changes(spark, either_path):
 def test_trimming_of_the_postings(spark, data_folder, data_set):
     folder = data_folder(data_set)
     groups = {}
-    for row in pd.read_parquet(f"{folder}/postings.parquet").dropna(subset="salary_min").itertuples():
+    salaried = pd.read_parquet(f"{folder}/postings.parquet").dropna(subset="salary_min")
+    for row in salaried.itertuples():
         city = None if row.location_name is None else row.location_name.split(",")[0].strip()
         groups.setdefault((row.search_category, city), []).append(row.salary_min)
     expected = [(*key, *trimmed_by_hand(values)) for key, values in groups.items()]

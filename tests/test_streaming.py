@@ -14,7 +14,7 @@ from vacantia.streaming.runner import stream_postings
 
 @pytest.fixture
 def deliver(spark, tmp_path):
-    """Lets rows arrive, runs a streaming job until it has caught up, and gives its output folder."""
+    """Lets rows arrive, runs a job until it has caught up, and gives its output folder."""
 
     def run(start, *rows):
         inbox, output = str(tmp_path / "inbox"), str(tmp_path / "output")
@@ -42,12 +42,14 @@ def test_ingest_loads_each_file_once_however_late(spark, tmp_path):
     assert ingest.incremental_ingest(spark, str(folder), name, location).count() == 2
 
     late = page_name(stamp="20260101_000000")
-    land(folder, {late: page({"id": "2"}), page_name(3): "", f"discarded/{late}": page({"id": "3"})})
+    land(folder, {late: page({"id": "2"}), page_name(3): ""})
+    land(folder / "discarded", {late: page({"id": "3"})})
     os.utime(folder / late, (0, 86_400))
     for _ in range(2):
         table = ingest.incremental_ingest(spark, str(folder), name, location, max_files_per_batch=2)
     assert table.columns == list(POSTING_COLUMNS)
-    assert sorted_rows(table, "id", "extracted_at") == [("1", RUN), ("1", RUN), ("2", utc("2026-01-01"))]
+    loaded = sorted_rows(table, "id", "extracted_at")
+    assert loaded == [("1", RUN), ("1", RUN), ("2", utc("2026-01-01"))]
     assert sorted_rows(ingest.read_rejects(spark, location), "file_path", "reason") == [
         (page_name(1), "missing_id"),
         (page_name(2), "unreadable"),
@@ -56,7 +58,7 @@ def test_ingest_loads_each_file_once_however_late(spark, tmp_path):
 
 
 def test_dedupe_passes_a_posting_once_per_run_across_a_crash(spark, deliver, monkeypatch):
-    first = [posting(1, title="first"), posting(1, title="first"), posting(2, title="job for testing")]
+    first = [posting(1, title="first")] * 2 + [posting(2, title="job for testing")]
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         crash_after(patch, RunLedger, "append_new")
         deliver(dedupe.start_dedupe, *first)

@@ -11,7 +11,7 @@ def test_titles_in_three_languages_meet_in_one_role(spark):
         "Lead Recruiter Customer Care 🚀": ("recruiter", "lead"),
         "CHARGÉE DE RECRUTEMENT (H/F) en stage": ("recruiter", "intern"),
         "Ingeniera de Datos Jr.": ("data engineer", "junior"),
-        "Ingénieur(e) données confirméH/F": ("data engineer", "senior"),
+        "Inge\u0301nieur(e) donne\u0301es confirméH/F": ("data engineer", "senior"),
         "Programadora web": ("web developer", "unstated"),
         "Consultor DPO": ("data protection officer", "unstated"),
         "Paralegal - reports to the Legal Counsel": ("paralegal", "unstated"),

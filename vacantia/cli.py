@@ -73,7 +73,8 @@ def land(spark: SparkSession, args: Args) -> DataFrame:
 
 def archive(spark: SparkSession, args: Args) -> None:
     """Add a landing folder's page files to the archive."""
-    archive_raw_pages(pages.page_files(scan_raw_pages(spark, args.landing), args.prefix), args.output)
+    files = scan_raw_pages(spark, args.landing)
+    archive_raw_pages(pages.page_files(files, args.prefix), args.output)
 
 
 def catalogue(spark: SparkSession, args: Args) -> DataFrame:

@@ -43,10 +43,14 @@ def fold(text: Column | str) -> Column:
     return F.translate(F.lower(text), marked, bare)
 
 
+def letter_runs(text: Column) -> Column:
+    """The stretches of letters in the text; none for a null text."""
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"\p{L}+"), 0)
+
+
 def folded_words(text: Column | str) -> Column:
-    """The different runs of letters in the folded text; none for a null text."""
-    folded = F.coalesce(fold(text), F.lit(""))
-    return F.array_distinct(F.regexp_extract_all(folded, F.lit(r"\p{L}+"), 0))
+    """The different stretches of letters in the folded text."""
+    return F.array_distinct(letter_runs(fold(text)))
 
 
 @cache

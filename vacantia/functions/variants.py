@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 JSON_STATES = ("present", "null", "empty", "absent")
 
 # Integers too long for a BIGINT are held as decimals of 19 digits or more.
-_INTEGER_OR_BOOLEAN = r"^(BIGINT|BOOLEAN|DECIMAL\((19|[23]\d),0\))$"
-_NUMBER = r"^(BIGINT|DOUBLE|DECIMAL)"
+_TEXTUAL = r"^(?:STRING|BOOLEAN|BIGINT|DECIMAL\((?:19|[23]\d),0\))"
+_NUMBER = r"^(?:BIGINT|DOUBLE|DECIMAL)"
 
 # Room for the digits of the smallest double.
 _PLAIN_DECIMALS = "0." + "#" * 340
@@ -29,13 +29,12 @@ def json_string(value: Column) -> Column:
 
 def json_text(value: Column) -> Column:
     """A string's content, or the JSON text of an integer or boolean; null for other types."""
-    kind = F.schema_of_variant(value)
-    return F.when((kind == "STRING") | kind.rlike(_INTEGER_OR_BOOLEAN), value.try_cast("string"))
+    return F.when(F.schema_of_variant(value).rlike(_TEXTUAL), value.cast("string"))
 
 
 def json_number(value: Column) -> Column:
     """A JSON number as a double; null for every other type, numeric strings included."""
-    return F.when(F.schema_of_variant(value).rlike(_NUMBER), value.try_cast("double"))
+    return F.when(F.schema_of_variant(value).rlike(_NUMBER), value.cast("double"))
 
 
 def json_integer(value: Column) -> Column:

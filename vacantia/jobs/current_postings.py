@@ -40,7 +40,8 @@ def merge_postings(postings: DataFrame, output: str) -> None:
     # A stored row keeps its category and page, so that a late file of its run can compete with it.
     current = table.read()
     candidates = seen.unionByName(current.join(ids, "id", "semi").select(seen.columns))
-    table.replace(_latest(candidates).join(spans, "id").unionByName(current.join(ids, "id", "anti")))
+    untouched = current.join(ids, "id", "anti")
+    table.replace(_latest(candidates).join(spans, "id").unionByName(untouched))
 
 
 def read_current_postings(spark: SparkSession, output: str) -> DataFrame:

@@ -54,8 +54,8 @@ def publish_market_report(postings: DataFrame, output: str) -> DataFrame:
     sources = ("load_verification", "posting_staleness", "descriptions", "companies", "cities")
     rows = map_concurrently(spark, lambda name: results[name].first().asDict(), sources)
     figures = {name: value for row in rows for name, value in row.items()}
-    findings = constant_rows(spark, _findings(figures), _FINDING_FIELDS)
-    return publish(findings.withColumn("pct", share("numerator", "denominator")), output, "findings")
+    counts = constant_rows(spark, _findings(figures), _FINDING_FIELDS)
+    return publish(counts.withColumn("pct", share("numerator", "denominator")), output, "findings")
 
 
 def _publish_descriptions(postings: DataFrame, output: str) -> DataFrame:

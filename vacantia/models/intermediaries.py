@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vacantia.concurrency import map_concurrently
+from vacantia.functions.numbers import share
 from vacantia.functions.postings import company_key
-from vacantia.functions.text import folded_words
+from vacantia.functions.text import folded_words, letter_runs
 from vacantia.operators import quantiles
-from vacantia.operators.ordering import ascending, first_per_key
-from vacantia.operators.shaping import count_by
+from vacantia.operators.ordering import ascending, first_per_key, largest_first
+from vacantia.operators.shaping import count_by, grand_total
 from vacantia.scratch import checkpoint, work_folder
 
 FOLDS = 5
@@ -35,17 +36,17 @@ PRIOR_COMPANIES = 60.0
 MAX_ITERATIONS = 20
 
 
-def intermediary_classifier(postings: DataFrame, labels: DataFrame, folds: int = FOLDS) -> DataFrame:
-    """Every company with its ``editor_label``, if any, and the chance that it is an intermediary."""
+def intermediary_classifier(
+    postings: DataFrame, labels: DataFrame, folds: int = FOLDS
+) -> DataFrame:
+    """Every company with its ``editor_label`` and the chance that it is an intermediary."""
     companies = checkpoint(
         _company_profiles(postings)
         .join(editor_verdicts(labels), "company_key", "left")
         .withColumn("fold", F.pmod(F.xxhash64("company_key"), F.lit(folds)))
     )
-    labelled = checkpoint(
-        companies.select("fold", "features", F.col("editor_label").cast("double").alias("label"))
-        .where(F.isnotnull("label"))
-    )
+    label = F.col("editor_label").cast("double").alias("label")
+    labelled = checkpoint(companies.select("fold", "features", label).dropna(subset="label"))
     # One row per fold.
     tallies = labelled.groupBy("fold").agg(F.count("*"), F.sum("label")).collect()
 
@@ -75,6 +76,19 @@ def editor_verdicts(labels: DataFrame) -> DataFrame:
     )
 
 
+def employer_ranking(scores: DataFrame, n: int = 20) -> DataFrame:
+    """The ``n`` direct employers with most postings. An editor's verdict overrules the model."""
+    employers = scores.where(~F.coalesce("editor_label", "predicted"))
+    top = employers.orderBy(largest_first("distinct_postings", "company_key")).limit(n)
+    all_postings = grand_total(employers, "distinct_postings")
+    return top.select(
+        "company_key",
+        "distinct_postings",
+        share("distinct_postings", all_postings).alias("pct_of_direct"),
+        F.isnotnull("editor_label").alias("confirmed"),
+    )
+
+
 def classifier_quality(scores: DataFrame) -> DataFrame:
     """The area under the ROC curve, precision and recall over the labelled companies."""
     label, predicted = F.col("editor_label"), F.col("predicted")
@@ -113,7 +127,8 @@ def _company_profiles(postings: DataFrame) -> DataFrame:
         named.where(F.col("company_key") != ""), ["company_key", "id"], ascending("description")
     )
     # Every ad also counts in the extra bucket -1, so the greatest count is the number of ads.
-    buckets = F.transform(folded_words("description"), lambda w: F.pmod(F.hash(w), WORD_BUCKETS))
+    words = letter_runs(F.lower("description"))
+    buckets = F.transform(words, lambda word: F.pmod(F.hash(word), WORD_BUCKETS))
     uses = ads.select(
         "company_key", F.explode(F.array_union(buckets, F.array(F.lit(-1)))).alias("bucket")
     )

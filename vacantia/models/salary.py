@@ -37,7 +37,11 @@ def salary_estimates(postings: DataFrame, hold_out_days: int = HOLD_OUT_DAYS) ->
     first_rows = dedupe_postings(
         postings.select(*provenance, "salary_min", "title", "company", "location_name")
     )
-    facts = {"category": F.col("search_category"), "city": F.lower(city()), "company": company_key()}
+    facts = {
+        "category": F.col("search_category"),
+        "city": F.lower(city()),
+        "company": company_key(),
+    }
     fact_tokens = [F.concat_ws("=", F.lit(f"#{name}"), value) for name, value in facts.items()]
     examples = checkpoint(
         first_rows.select(

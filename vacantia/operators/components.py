@@ -22,7 +22,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         ends = remaining.withColumn("node", F.explode(F.array("a", "b")))
         names, max_rows = checkpoint(_choose_names(ends, seed=len(passes))), 2 * size
         passes.append((names, max_rows))
-        remaining, size = checkpoint_counted(_contract(lookup(ends, names, ["node"], max_rows)))
+        remaining, size = checkpoint_counted(_merge(lookup(ends, names, ["node"], max_rows)))
     if not passes:
         return remaining.toDF("node", "component")
 
@@ -41,7 +41,7 @@ def _choose_names(ends: DataFrame, seed: int) -> DataFrame:
     return ends.groupBy("node").agg(F.min(F.least(*offers))["name"].alias("component"))
 
 
-def _contract(named_ends: DataFrame) -> DataFrame:
+def _merge(named_ends: DataFrame) -> DataFrame:
     return (
         named_ends.groupBy("a", "b")
         .agg(F.min("component").alias("low"), F.max("component").alias("high"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from vacantia.functions import variants
 from vacantia.functions.numbers import percent
 from vacantia.operators.ordering import with_neighbour
-from vacantia.operators.shaping import count_by, for_every_column, record, unfold
+from vacantia.operators.shaping import count_by, for_every_column, long_form, record, unfold
 from vacantia.schema import AREA_PATH, DOCUMENTED_PATHS
 from vacantia.scratch import checkpoint, checkpoint_counted
 
@@ -22,13 +22,10 @@ def field_states(
     records: DataFrame, paths: Sequence[str] = DOCUMENTED_PATHS, by: str = "search_category"
 ) -> DataFrame:
     """Per group and path, the records in which it is present, null, empty and absent."""
-    states = records.select(
-        by, *(variants.json_state(_at(path)).alias(f"state_{at}") for at, path in enumerate(paths))
-    )
-    cells = [record(field_path=path, state=F.col(f"state_{at}")) for at, path in enumerate(paths)]
+    values = long_form(records, {path: _at(path) for path in paths}, keep=[by])
     return (
-        unfold(states, cells, keep=[by])
-        .groupBy(by, "field_path")
+        values.withColumn("state", variants.json_state(F.col("value")))
+        .groupBy(by, F.col("column_name").alias("field_path"))
         .agg(
             *(F.count_if(F.col("state") == s).alias(f"{s}_count") for s in variants.JSON_STATES),
             F.count("*").alias("category_records"),
@@ -41,9 +38,9 @@ def field_presence(states: DataFrame, paths: Sequence[str] = DOCUMENTED_PATHS) -
     sums = states.groupBy(F.col("field_path").alias("column_name")).agg(
         *(F.sum(f"{state}_count").alias(f"{state}_count") for state in variants.JSON_STATES),
         F.sum("category_records").alias("total_records"),
-        F.bround(percent(F.sum("present_count"), F.sum("category_records")), 2).alias("pct_present"),
     )
-    return for_every_column(sums, paths).fillna(0).withColumnRenamed("column_name", "field_path")
+    shares = sums.withColumn("pct_present", F.bround(percent("present_count", "total_records"), 2))
+    return for_every_column(shares, paths).fillna(0).withColumnRenamed("column_name", "field_path")
 
 
 def key_consistency(records: DataFrame) -> DataFrame:
@@ -63,7 +60,7 @@ def field_presence_drift(records: DataFrame) -> DataFrame:
     counts, size = checkpoint_counted(_key_counts(records, "extracted_at"))
     is_total = F.isnull("key_name")
     runs = counts.where(is_total).select("extracted_at", F.col("records_with_key").alias("records"))
-    steps = with_neighbour(runs, [], ["extracted_at"], F.struct("extracted_at", "records"), -1, size)
+    steps = with_neighbour(runs, [], ["extracted_at"], F.struct(runs.columns), -1, size)
     sides = [
         record(is_later=True, run=F.col("extracted_at"), size=F.col("records")),
         record(is_later=False, run=F.col("previous_run"), size=F.col("neighbour.records")),

@@ -79,7 +79,8 @@ def _with_bins(values: DataFrame, side: str, cuts: dict[int, list[float]]) -> Da
         values = values.withColumn(
             "_cut", F.when(F.get(own_cuts, further) <= value, further).otherwise(cut)
         )
-    return values.withColumn(side, cut * 2 + (value > F.get(own_cuts, cut)).cast("int")).drop("_cut")
+    in_gap = value > F.get(own_cuts, cut)
+    return values.withColumn(side, cut * 2 + in_gap.cast("int")).drop("_cut")
 
 
 def _tau_of_cells(cells: DataFrame) -> DataFrame:

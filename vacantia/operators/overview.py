@@ -48,7 +48,9 @@ def duplicate_counts(frame: DataFrame, key: str = "id") -> DataFrame:
     """
     hashes = [content_hash(frame.columns, seed).alias(f"hash_{seed}") for seed in (1, 2)]
     versions = count_by(frame, observed(frame, key).alias("key"), *hashes, name="copies")
-    keys = versions.groupBy("key").agg(F.sum("copies").alias("rows"), F.count("*").alias("versions"))
+    keys = versions.groupBy("key").agg(
+        F.sum("copies").alias("rows"), F.count("*").alias("versions")
+    )
     rows = quantiles.total("rows")
     return keys.agg(
         rows.alias("total_rows"),
@@ -77,7 +79,7 @@ def numeric_describe(frame: DataFrame) -> DataFrame:
 def categorical_profile(
     frame: DataFrame, free_text: Collection[str] = FREE_TEXT_COLUMNS, n: int = 10
 ) -> DataFrame:
-    """The ``top`` ``n`` values of each string column, or just a ``distinct`` count for free text."""
+    """The ``top`` ``n`` values of each string column, or a ``distinct`` count for free text."""
     strings = columns_of_type(frame, StringType)
     parts = []
     if counted := [name for name in strings if name in free_text]:
@@ -94,27 +96,18 @@ def eda_report(
     frame: DataFrame, key: str = "id", free_text: Collection[str] = FREE_TEXT_COLUMNS
 ) -> DataFrame:
     """All five overviews as one table of ``section, column_name, metric, item, amount``."""
-    column, item = F.col("column_name"), F.col("item")
-    shape = table_shape(frame)
+    types = [_figure("shape", name, "type", data_type, None) for name, data_type in frame.dtypes]
+    size = count_by(frame, name="rows").withColumn("columns", F.lit(len(types)))
     sections = [
-        _figures(shape.where("ordinal = 1"), "shape", None, rows="row_count", columns="column_count"),
-        unfold(shape, [_figure("shape", column, "type", F.col("data_type"), None)]),
-        _figures(null_profile(frame), "missing", column, "nulls", "null_pct"),
-        _figures(
-            duplicate_counts(frame, key),
-            "duplicates",
-            None,
-            "distinct_ids",
-            "duplicate_ids",
-            "duplicate_rows",
-        ),
+        unfold(size, [*types, *_figure_per_column(size, "shape")]),
+        _section(null_profile(frame), "missing"),
+        _section(duplicate_counts(frame, key).drop("total_rows"), "duplicates"),
     ]
     if columns_of_type(frame, NumericType):
-        numbers = numeric_describe(frame)
-        sections.append(_figures(numbers, "numeric", column, *numbers.columns[1:]))
+        sections.append(_section(numeric_describe(frame), "numeric"))
     if columns_of_type(frame, StringType):
-        text_figure = _figure("text", column, F.col("metric"), item, F.col("amount"))
-        sections.append(unfold(categorical_profile(frame, free_text), [text_figure]))
+        texts = categorical_profile(frame, free_text)
+        sections.append(unfold(texts, [_figure("text", *map(F.col, texts.columns))]))
     return reduce(DataFrame.union, sections)
 
 
@@ -132,20 +125,21 @@ def _distinct_texts(frame: DataFrame, columns: list[str]) -> DataFrame:
     )
 
 
-def _figures(
-    table: DataFrame, section: str, column: Column | None, *same_name: str, **renamed: str
-) -> DataFrame:
-    """One figure per listed column of ``table``, as a metric of the same or the keyword's name."""
-    sources = {**{name: name for name in same_name}, **renamed}
-    figures = [_figure(section, column, metric, None, F.col(at)) for metric, at in sources.items()]
-    return unfold(table, figures)
+def _section(table: DataFrame, section: str) -> DataFrame:
+    return unfold(table, _figure_per_column(table, section))
+
+
+def _figure_per_column(table: DataFrame, section: str) -> list[Column]:
+    subject = F.col("column_name") if "column_name" in table.columns else None
+    metrics = table.drop("column_name").columns
+    return [_figure(section, subject, metric, None, F.col(metric)) for metric in metrics]
 
 
 def _figure(
     section: str,
-    column: Column | None,
+    column: Column | str | None,
     metric: Column | str,
-    item: Column | None,
+    item: Column | str | None,
     amount: Column | None,
 ) -> Column:
     return record(

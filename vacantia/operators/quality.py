@@ -34,10 +34,11 @@ def quality_report(postings: DataFrame) -> DataFrame:
         "high_salary": F.col("salary_min") > rules.HIGH_SALARY,
         "inverted_range": F.col("salary_min") > F.col("salary_max"),
     }
+    conditions = of_all_rows | of_salaried_rows
     counts = postings.agg(
         F.count("*").alias("rows"),
         F.count("salary_min").alias("salaried"),
-        *(F.count_if(fails).alias(name) for name, fails in (of_all_rows | of_salaried_rows).items()),
+        *(F.count_if(fails).alias(name) for name, fails in conditions.items()),
     )
     # Counted apart, so that only two columns are shuffled and not all the counters with them.
     sightings = count_by(postings.select(*SIGHTING).distinct()).scalar()
@@ -63,7 +64,9 @@ def column_mismatch(
     )
 
 
-def inverted_range(frame: DataFrame, low: str = "salary_min", high: str = "salary_max") -> DataFrame:
+def inverted_range(
+    frame: DataFrame, low: str = "salary_min", high: str = "salary_max"
+) -> DataFrame:
     """The rows whose lower bound exceeds their upper one, among those that have both."""
     is_inverted = observed(frame, low) > observed(frame, high)
     return frame.agg(

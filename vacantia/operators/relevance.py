@@ -69,7 +69,7 @@ def term_prevalence(postings: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 def concept_trend(postings: DataFrame, terms: DataFrame) -> DataFrame:
-    """Per month, category and concept, the share of postings that name the concept in their title."""
+    """Per month, category and concept, the share of postings whose title names the concept."""
     cell = ["month_start", "search_category"]
     found = with_mentions(postings, terms.select("term", "concept"), {"concepts": "title"}).select(
         utc_period("extracted_at", "month").alias("month_start"),

@@ -68,7 +68,7 @@ def non_integer_values(frame: DataFrame, column: str = "salary_min") -> DataFram
 def rescale_check(
     postings: DataFrame, limit: float = rules.LOW_SALARY, factor: float = 1000
 ) -> DataFrame:
-    """The range of the low salaries times ``factor``. Misread thousands would land among the rest."""
+    """The range of the low salaries times ``factor``, where misread thousands would belong."""
     return postings.where(below_floor(limit)).agg(
         (F.min("salary_min") * factor).alias("rescaled_min"),
         (F.max("salary_min") * factor).alias("rescaled_max"),
@@ -137,7 +137,7 @@ def threshold_sensitivity(
 
 
 def round_value_share(frame: DataFrame, column: str = "salary_min", step: int = 10000) -> DataFrame:
-    """How many values are exact multiples of ``step``, a hint that they are assigned, not stated."""
+    """How many values are exact multiples of ``step``, a hint that the platform sets them."""
     values = frame.select(as_number(frame, column).alias("value")).dropna()
     return values.agg(
         F.count("*").alias("salaried_rows"),

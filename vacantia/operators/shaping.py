@@ -31,15 +31,19 @@ def unfold(frame: DataFrame, records: Sequence[Column], keep: Sequence[str] = ()
     return frame.select(*keep, F.inline(F.array(*records)))
 
 
-def aggregate_rows(frame: DataFrame, records: Sequence[Column], by: Sequence[str] = ()) -> DataFrame:
+def aggregate_rows(
+    frame: DataFrame, records: Sequence[Column], by: Sequence[str] = ()
+) -> DataFrame:
     """One row per group and struct of aggregates, all from a single pass over ``frame``."""
     return frame.groupBy(*by).agg(F.array(*records).alias("_rows")).select(*by, F.inline("_rows"))
 
 
-def long_form(frame: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+def long_form(
+    frame: DataFrame, values: Mapping[str, Column], keep: Sequence[str] = ()
+) -> DataFrame:
     """One ``column_name, value`` row per row and entry, so one grouping serves many columns."""
-    wide = frame.select(*(value.alias(name) for name, value in values.items()))
-    return wide.unpivot([], [named(name) for name in values], "column_name", "value")
+    wide = frame.select(*keep, *(value.alias(name) for name, value in values.items()))
+    return wide.unpivot(list(keep), [named(name) for name in values], "column_name", "value")
 
 
 def for_every_column(figures: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -45,7 +45,7 @@ def normalise_company(postings: DataFrame) -> DataFrame:
 
 
 def flag_salary_unit(postings: DataFrame, floor: float = rules.WAGE_FLOOR) -> DataFrame:
-    """Flag pay under the wage floor, and copy the bounds of all other pay to ``annual_`` columns."""
+    """Flag pay under the wage floor, and copy the bounds of other pay to ``annual_`` columns."""
     is_annual = ~below_floor(floor)
     return postings.withColumns(
         {

@@ -89,11 +89,11 @@ def title_normalisation(postings: DataFrame) -> DataFrame:
             F.avg(annual_salary()).alias("mean_annual_salary"),
         )
     )
-    return with_roles(titles).select("title", "clean_title", "role", "seniority", *titles.columns[1:])
+    return with_roles(titles)
 
 
 def role_market(postings: DataFrame) -> DataFrame:
-    """Demand and annual pay per standard role and seniority, across languages, most wanted first."""
+    """Demand and annual pay per role and seniority, across languages, most wanted first."""
     return (
         salary_levels(with_roles(_real_postings(postings)), "role", "seniority")
         .select(

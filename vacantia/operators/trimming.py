@@ -23,7 +23,8 @@ _RANGE = ("rounds", "start", "stop")
 
 def salary_outlier_trimming(postings: DataFrame) -> DataFrame:
     """``trim_outliers`` on the salaries of each category and city, to strip other pay units."""
-    return trim_outliers(postings.withColumn("city", city()), ["search_category", "city"], "salary_min")
+    located = postings.withColumn("city", city())
+    return trim_outliers(located, ["search_category", "city"], "salary_min")
 
 
 def trim_outliers(frame: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
@@ -118,7 +119,9 @@ def _trim_spread_out(values: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     values, size = checkpoint_counted(values)
     active = values.groupBy(*keys).agg(
-        F.lit(0).alias("rounds"), F.min("weight_before").alias("start"), F.sum("weight").alias("stop")
+        F.lit(0).alias("rounds"),
+        F.min("weight_before").alias("start"),
+        F.sum("weight").alias("stop"),
     )
     settled = []
     while not active.isEmpty():

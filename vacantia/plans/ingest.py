@@ -52,7 +52,8 @@ FROM page_files JOIN raw_pages USING (file_path)"""
 
 def file_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run, category and page of every landed file; null for those that are no page files."""
-    return pages.file_provenance(read_raw_pages(spark, data_dir)).select("file_path", *pages.PAGE_KEY)
+    files = read_raw_pages(spark, data_dir)
+    return pages.file_provenance(files).select("file_path", *pages.PAGE_KEY)
 
 
 FILE_PROVENANCE_SQL = f"""{sql.WITH_PAGE_FILES}
@@ -69,7 +70,8 @@ PAGINATION_AUDIT_SQL = f"""{sql.WITH_PAGE_FILES}
 SELECT extracted_at, search_category, count(*) AS pages_found, max(page_number) AS last_page,
        CAST(coalesce(sum(json_array_length(doc, '$.results')), 0) AS BIGINT) AS results_saved,
        last(CASE WHEN json_type(doc, '$.count') IN ('BIGINT', 'UBIGINT')
-                 THEN CAST(doc ->> '$.count' AS BIGINT) END ORDER BY page_number) AS total_available,
+                 THEN CAST(doc ->> '$.count' AS BIGINT) END
+            ORDER BY page_number) AS total_available,
        CASE WHEN CAST(last_page AS BIGINT) * 50 >= total_available THEN 'exhausted'
             WHEN last_page >= 5 THEN 'capped' ELSE 'incomplete' END AS stop_reason
 FROM page_files GROUP BY 1, 2"""

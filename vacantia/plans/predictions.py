@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from vacantia.jobs.predictions import publish_intermediary_scores, publish_salary_estimates
-from vacantia.models import salary
+from vacantia.models import intermediaries, salary
 from vacantia.scratch import work_folder
 from vacantia.sources.datasets import read_company_labels, read_postings
 
@@ -22,3 +22,9 @@ def intermediary_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every company's chance of being an agency or aggregator, published with its accuracy."""
     postings, labels = read_postings(spark, data_dir), read_company_labels(spark, data_dir)
     return publish_intermediary_scores(postings, labels, work_folder(spark, "intermediaries"))
+
+
+def employer_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty largest employers once known and predicted intermediaries are left out."""
+    postings, labels = read_postings(spark, data_dir), read_company_labels(spark, data_dir)
+    return intermediaries.employer_ranking(intermediaries.intermediary_classifier(postings, labels))

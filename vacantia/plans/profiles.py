@@ -168,7 +168,8 @@ def group_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The presence and level of salaries per category, before any floor is applied."""
     figures = profiling.group_stats(read_postings(spark, data_dir), "search_category", "salary_min")
     levels = [f"{figure}_salary" for figure in ("mean", "median", "min", "max")]
-    return figures.toDF("search_category", "total_postings", "with_salary", "pct_with_salary", *levels)
+    presence = ["total_postings", "with_salary", "pct_with_salary"]
+    return figures.toDF("search_category", *presence, *levels)
 
 
 GROUP_STATS_SQL = f"""

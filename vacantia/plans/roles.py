@@ -88,7 +88,8 @@ GROUP BY 1, 2, 3"""
 def relevant_employer_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty employers hiring most data, AI and governance roles, known agencies aside."""
     postings, terms = read_postings(spark, data_dir), read_relevance_terms(spark, data_dir)
-    return relevance.relevant_employer_ranking(postings, terms, read_company_labels(spark, data_dir))
+    labels = read_company_labels(spark, data_dir)
+    return relevance.relevant_employer_ranking(postings, terms, labels)
 
 
 RELEVANT_EMPLOYER_RANKING_SQL = f"""{_WITH_TERMS}

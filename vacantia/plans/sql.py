@@ -3,7 +3,7 @@
 SCOPE = "('it-jobs', 'hr-jobs', 'legal-jobs', 'consultancy-jobs')"
 JSON_NUMBER_TYPES = "('BIGINT', 'UBIGINT', 'DOUBLE')"
 
-IS_TEST_RECORD = "coalesce(regexp_matches(lower(title), 'contract dummy job|job for testing'), false)"
+IS_TEST_RECORD = "(regexp_matches(lower(title), 'contract dummy job|job for testing') IS TRUE)"
 PAGE_NUMBER = "CAST(source_page[2:] AS BIGINT)"
 ANNUAL = "FILTER (salary_min >= 17094)"
 

@@ -44,7 +44,7 @@ def _coefficients_sql(pairs_by_table: dict) -> str:
     return f"""
 SELECT table_name, a, b, count(*) AS n_total, count(x) AS n,
        if(min(x) < max(x) AND min(y) < max(y), corr(x, y), NULL) AS pearson,
-       if(min(x) < max(x) AND min(y) < max(y), corr(rx, ry) FILTER (x IS NOT NULL), NULL) AS spearman
+       if(pearson IS NULL, NULL, corr(rx, ry) FILTER (x IS NOT NULL)) AS spearman
 FROM (SELECT *, rank() OVER (p ORDER BY x) + count(*) OVER (p ORDER BY x) AS rx,
              rank() OVER (p ORDER BY y) + count(*) OVER (p ORDER BY y) AS ry
       FROM ({pairs}) WINDOW p AS (PARTITION BY a, b))

@@ -137,7 +137,7 @@ def screen_pages(pages: DataFrame) -> DataFrame:
 
 
 def screen_files(files: DataFrame, prefix: str = rules.FILE_PREFIX) -> DataFrame:
-    """``screen_pages`` for the top of a landing folder, plus a row per stray file, left unopened."""
+    """``screen_pages`` plus a row per stray file at the top of the folder, left unopened."""
     at_top = file_provenance(files.where(~F.col("file_path").contains("/")), prefix)
     strays = at_top.where(F.isnull("extracted_at")).select(
         "file_path", F.lit(_WHOLE_FILE).alias("result_pos"), F.lit("stray_file").alias("reason")

@@ -91,7 +91,7 @@ def register_raw_table(spark: SparkSession, name: str, folder: str, within: str)
     details = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", args={"name": name})
     stored_at = {key: value for key, value, _ in details.collect()}.get("Location", "")
     if not unquote(f"{stored_at}/").startswith(unquote(f"{folders.qualify(spark, within)}/")):
-        raise LoadRefused(f"The catalog's table {name} is stored at {stored_at!r}, not in {within}.")
+        raise LoadRefused(f"The table {name} is stored at {stored_at!r}, not in {within}.")
 
 
 def create_raw_table(spark: SparkSession, name: str, location: str) -> RawTable:
@@ -118,8 +118,9 @@ def load_table(frame: DataFrame, table: RawTable, replace: bool = False) -> int:
 
     A load that is refused, or that fails halfway, leaves the table as it was.
     """
-    no_findings = {field.name: F.lit(None).cast(field.dataType) for field in SCREENING_FIELDS}
-    load_screened(enforce_schema(frame, table.read().schema).withColumns(no_findings), table, replace)
+    rows = enforce_schema(frame, table.read().schema)
+    no_faults = {field.name: F.lit(None).cast(field.dataType) for field in SCREENING_FIELDS}
+    load_screened(rows.withColumns(no_faults), table, replace)
     return table.read().count()
 
 
@@ -142,7 +143,8 @@ def store_load(
     screened: DataFrame, storage: VersionedTable, audit: Callable[[DataFrame], None]
 ) -> DataFrame:
     """Write accepted and rejected rows in one pass, and publish them if they pass the audit."""
-    return storage.replace(screened.withColumn("rejected", F.isnotnull("reason")), ["rejected"], audit)
+    marked = screened.withColumn("rejected", F.isnotnull("reason"))
+    return storage.replace(marked, partition_by=["rejected"], audit=audit)
 
 
 def read_load(storage: VersionedTable) -> DataFrame:

@@ -41,7 +41,8 @@ def start_weekly_counts(
     postings: DataFrame, output: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep ``weekly_totals`` current, revising old weeks when late rows come."""
-    return keep_current(weekly_totals(postings), ["week_start", "search_category"], output, interval)
+    keys = ["week_start", "search_category"]
+    return keep_current(weekly_totals(postings), keys, output, interval)
 
 
 def start_run_monitor(

@@ -32,7 +32,9 @@ def start_listing_spells(
     return start(writer.foreachBatch(append), f"{output}/checkpoint", interval)
 
 
-def read_listing_spells(spark: SparkSession, output: str, gap_days: int = MAX_GAP_DAYS) -> DataFrame:
+def read_listing_spells(
+    spark: SparkSession, output: str, gap_days: int = MAX_GAP_DAYS
+) -> DataFrame:
     """The spells so far, open ones included. ``gap_days`` must be that of the stream."""
     # A fragment only ever grows, so its outdated and replayed copies vanish in the extremes.
     latest = (
