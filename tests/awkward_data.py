@@ -95,9 +95,9 @@ UNUSABLE_PAYLOADS = [
 ]
 
 
-def write_tables(folder, empty=False):
+def write_tables(folder, empty=False, seed=11):
     """Write all input tables into the folder, with no rows if ``empty``."""
-    draw = random.Random(11)
+    draw = random.Random(seed)
     builders = {
         "postings": _postings,
         "raw_pages": _raw_pages,

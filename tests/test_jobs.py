@@ -115,8 +115,9 @@ def test_findings_resume_after_a_stop_and_refresh_after_a_full_run(spark, tmp_pa
     ]
 
 
+@pytest.mark.parametrize("bystanders", [0, 100], ids=["into the base", "into the changes"])
 @pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 1, 0, 2)])
-def test_merges_agree_in_any_order_and_when_repeated(spark, tmp_path, order):
+def test_merges_agree_in_any_order_and_when_repeated(spark, tmp_path, order, bystanders):
     earlier = RUN - timedelta(days=40)
     batches = [
         [
@@ -126,14 +127,38 @@ def test_merges_agree_in_any_order_and_when_repeated(spark, tmp_path, order):
         [posting(1, source_page="p10", title="a later page")],
         [posting(1, source_page="p2", title="new"), posting(3)],
     ]
-    for at in order:
+    others = [posting(f"other {n}") for n in range(bystanders)]
+    merge_postings(postings(spark, *batches[order[0]], *others), str(tmp_path))
+    for at in order[1:]:
         merge_postings(postings(spark, *batches[at]), str(tmp_path))
+
     current = sorted_rows(read_current_postings(spark, str(tmp_path)))
-    assert [row[:6] for row in current] == [
+    assert len(current) == 3 + bystanders
+    assert [row[:6] for row in current[:3]] == [
         ("1", earlier, RUN, 2, "new", None),
         ("2", earlier, earlier, 1, None, None),
         ("3", RUN, RUN, 1, None, None),
     ]
+    rewrites = output_table(spark, str(tmp_path), "base").published_versions()
+    assert len(rewrites) == (1 if bystanders else len(order))
+
+
+def test_a_new_base_absorbs_the_changes(spark, tmp_path):
+    batches = [
+        [posting(n, title="first") for n in range(30)],
+        [posting(n, title="second", extracted_at=RUN + timedelta(1)) for n in (0, 1)],
+        [posting(n, title="third", extracted_at=RUN + timedelta(2)) for n in (1, 2)],
+    ]
+    for batch in batches:
+        merge_postings(postings(spark, *batch), str(tmp_path))
+    current = read_current_postings(spark, str(tmp_path))
+    assert len(output_table(spark, str(tmp_path), "base").published_versions()) == 2
+    assert current.count() == 30
+    assert sorted_rows(current.where("runs_seen > 1"), "id", "runs_seen", "title") == [
+        ("0", 2, "second"),
+        ("1", 3, "third"),
+        ("2", 2, "third"),
+    ]
 
 
 def test_a_failed_merge_leaves_the_table_readable_and_can_be_repeated(spark, tmp_path, monkeypatch):

@@ -8,7 +8,7 @@ from tests.helpers import posting, postings, rows_of, sorted_rows, table
 from vacantia.schema import POSTING_FIELDS
 from vacantia.scratch import shared_folder, unique_name
 from vacantia.sources import raw_table
-from vacantia.sources.tables import VersionedTable
+from vacantia.sources.tables import RunLedger, VersionedTable
 
 
 @pytest.fixture
@@ -51,6 +51,20 @@ def test_upsert_replaces_by_key_null_included(spark, tmp_path):
     assert sorted_rows(stored.read()) == [("a", 1), ("b", 2), ("c", 2), (None, 2)]
 
 
+def test_the_leftovers_of_a_killed_append_never_become_rows(spark, tmp_path):
+    columns = "id string, extracted_at timestamp"
+    ledger = RunLedger(spark, str(tmp_path), ["id", "extracted_at"], columns)
+    ledger.append_new(postings(spark, posting(1)))
+    # A job killed before its commit leaves its finished tasks' files in this place.
+    (part,) = tmp_path.rglob("*.parquet")
+    leftover = part.parent.parent / "_temporary/0/task_1_0001_m_000000" / part.parent.name
+    leftover.mkdir(parents=True)
+    (leftover / "part-killed.parquet").write_bytes(part.read_bytes())
+
+    ledger.append_new(postings(spark, posting(1), posting(2)))
+    assert sorted_rows(ledger.read(), "id") == [("1",), ("2",)]
+
+
 def test_a_second_load_is_refused_unless_it_is_a_replacement(spark, raw):
     assert raw_table.load_table(postings(spark), raw) == 0
     assert raw_table.load_table(postings(spark, posting(1), posting(1)), raw) == 2

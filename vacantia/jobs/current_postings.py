@@ -1,55 +1,90 @@
-"""A table of each posting's latest state, kept up to date run by run."""
+"""A table of each posting's latest state, kept up to date run by run.
+
+One run touches few of the postings ever seen, so rewriting them all each time would be waste. The
+table is a ``base`` plus the ``changes`` since, and a new base is written only when those have
+grown. Either way, a merge takes effect by publishing a single version.
+"""
+
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from vacantia.jobs.publishing import output_table
-from vacantia.operators.history import order_within_run, sightings
+from vacantia.operators.history import SIGHTING_COLUMNS, order_within_run, sightings
 from vacantia.operators.ordering import first_per_key
-from vacantia.schema import STATE_COLUMNS
-from vacantia.scratch import checkpoint
-from vacantia.sources.tables import RunLedger
+from vacantia.schema import POSTINGS, STATE_COLUMNS
+from vacantia.scratch import checkpoint_counted
+from vacantia.sources.tables import RunLedger, VersionedTable
+
+# The base is rewritten once the changes could exceed this share of it.
+MAX_CHANGED_SHARE = 0.1
+
+# A stored row keeps its category and page, so that a late file of its run can compete with it.
+_STORED = (
+    StructType([POSTINGS[name] for name in SIGHTING_COLUMNS])
+    .add("first_seen", "timestamp")
+    .add("runs_seen", "long")
+)
 
 
 def merge_postings(postings: DataFrame, output: str) -> None:
-    """Merge raw-table rows into the ``current`` table, which the first call creates.
+    """Merge raw-table rows into the table, which the first call creates.
 
     Rows may come in any order, late, twice, or with a run split over several calls. To count runs
     correctly all the same, a ``sightings`` ledger records each id and run once. It is written
-    first, so a merge that fails leaves the earlier table readable and can simply be repeated. Only
-    the ids in ``postings`` are recomputed.
+    first, so a merge that fails leaves the earlier table readable and can simply be repeated.
     """
     spark = postings.sparkSession
-    table = output_table(spark, output, "current")
+    seen, size = checkpoint_counted(sightings(postings))
+    ids = seen.select("id").distinct()
     ledger = RunLedger(
         spark, f"{output}/sightings", ["id", "extracted_at"], "id string, extracted_at timestamp"
     )
-    seen = checkpoint(sightings(postings))
     ledger.append_new(seen)
+    runs = ledger.read().join(ids, "id", "semi")
 
-    ids = seen.select("id").distinct()
-    spans = (
-        ledger.read()
-        .join(ids, "id", "semi")
-        .groupBy("id")
-        .agg(F.min("extracted_at").alias("first_seen"), F.count("*").alias("runs_seen"))
-    )
-    if table.current_version() is None:
-        table.replace(_latest(seen).join(spans, "id"))
+    base = output_table(spark, output, "base")
+    if base.current_version() is None:
+        base.replace(_summarise(seen, runs))
         return
-    # A stored row keeps its category and page, so that a late file of its run can compete with it.
-    current = table.read()
-    candidates = seen.unionByName(current.join(ids, "id", "semi").select(seen.columns))
-    untouched = current.join(ids, "id", "anti")
-    table.replace(_latest(candidates).join(spans, "id").unionByName(untouched))
+    stored = _Stored.read(spark, output)
+    is_due = size + stored.changes.count() > MAX_CHANGED_SHARE * stored.base.count()
+    target, carried = (base, stored.current()) if is_due else (stored.changes_table, stored.changes)
+    known = stored.current().join(ids, "id", "semi").select(seen.columns)
+    updated = _summarise(seen.unionByName(known), runs)
+    target.replace(updated.unionByName(carried.join(ids, "id", "anti")))
 
 
 def read_current_postings(spark: SparkSession, output: str) -> DataFrame:
     """One row per id: when it was first and last seen, in how many runs, and its latest state."""
     last_seen = F.col("extracted_at").alias("last_seen")
-    current = output_table(spark, output, "current").read()
+    current = _Stored.read(spark, output).current()
     return current.select("id", "first_seen", last_seen, "runs_seen", *STATE_COLUMNS)
 
 
-def _latest(candidates: DataFrame) -> DataFrame:
-    return first_per_key(candidates, ["id"], [F.desc("extracted_at"), *order_within_run()])
+@dataclass(frozen=True)
+class _Stored:
+    base: DataFrame
+    changes: DataFrame
+    changes_table: VersionedTable
+
+    @classmethod
+    def read(cls, spark: SparkSession, output: str) -> "_Stored":
+        # Changes are filed under their base's version, so a new base starts without any.
+        version = output_table(spark, output, "base").require_version()
+        base = spark.read.schema(_STORED).parquet(version)
+        table = output_table(spark, output, f"changes/{version.rpartition('/')[2]}")
+        return cls(base, table.read(_STORED) if table.current_version() else base.limit(0), table)
+
+    def current(self) -> DataFrame:
+        return self.changes.unionByName(self.base.join(self.changes, "id", "anti"))
+
+
+def _summarise(candidates: DataFrame, runs: DataFrame) -> DataFrame:
+    latest = first_per_key(candidates, ["id"], [F.desc("extracted_at"), *order_within_run()])
+    spans = runs.groupBy("id").agg(
+        F.min("extracted_at").alias("first_seen"), F.count("*").alias("runs_seen")
+    )
+    return latest.join(spans, "id")

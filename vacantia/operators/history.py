@@ -14,6 +14,8 @@ from vacantia.operators.staging import drop_test_records
 from vacantia.schema import STATE_COLUMNS
 from vacantia.scratch import checkpoint
 
+SIGHTING_COLUMNS = ("id", "extracted_at", "search_category", "source_page", *STATE_COLUMNS)
+
 
 def order_within_run() -> list[Column]:
     """Decides which of an id's rows in one run speaks for it."""
@@ -22,7 +24,7 @@ def order_within_run() -> list[Column]:
 
 def sightings(postings: DataFrame) -> DataFrame:
     """One row per id and run, with the state that the posting had then."""
-    rows = postings.select("id", "extracted_at", "search_category", "source_page", *STATE_COLUMNS)
+    rows = postings.select(*SIGHTING_COLUMNS)
     return first_per_key(rows, ["id", "extracted_at"], order_within_run())
 
 

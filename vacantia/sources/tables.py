@@ -4,6 +4,7 @@ Neither ever deletes a file. Both assume one writer at a time.
 """
 
 import re
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -39,12 +40,16 @@ class VersionedTable:
         """All published folders, oldest first. All but the last can be left to expire."""
         return list(filter(self._is_published, self._version_folders()))
 
+    def require_version(self) -> str:
+        """The newest published folder. Raises FileNotFoundError before the first write."""
+        if version := self.current_version():
+            return version
+        raise FileNotFoundError(f"No table has been published at {self.root}.")
+
     def read(self, schema: StructType | None = None) -> DataFrame:
         """The current content. Passing the schema saves reading it from the files."""
-        version = self.current_version()
-        if version is None:
-            raise FileNotFoundError(f"No table has been published at {self.root}.")
-        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(version)
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return reader.parquet(self.require_version())
 
     def replace(
         self,
@@ -110,8 +115,11 @@ class RunLedger:
         if folders.child_names(self.spark, self.path):
             weeks = rows.agg(F.collect_set("run_week")).first()[0]
             rows = rows.join(stored.where(F.col("run_week").isin(weeks)), list(self.keys), "anti")
-        rows.write.parquet(self.path, mode="append", partitionBy="run_week")
+        # Each append has a folder of its own. In a shared one, Hadoop's committer would also adopt
+        # the files that a killed job left behind, and their rows would be there twice.
+        rows.write.parquet(f"{self.path}/append={uuid.uuid4().hex}", partitionBy="run_week")
 
     def _stored(self) -> DataFrame:
         folders.make_folder(self.spark, self.path)
-        return self.spark.read.schema(f"{self.columns}, run_week date").parquet(self.path)
+        reader = self.spark.read.schema(f"{self.columns}, append string, run_week date")
+        return reader.parquet(self.path).drop("append")

@@ -24,7 +24,8 @@ def incremental_ingest(
     """Append the files that have landed since the last call, each exactly once; return the table.
 
     Rows are the same as in a batch load, and carry their own file's run. Faulty files and records
-    stop nothing; ``read_rejects`` lists them.
+    stop nothing; ``read_rejects`` lists them. As a file is read only once, it must appear whole,
+    the way ``write_files`` saves it.
     """
     register_raw_table(spark, table_name, f"{location}/rows", within=f"{location}/rows")
     files = stream_raw_pages(spark, landing_folder, max_files_per_batch)
@@ -35,8 +36,8 @@ def incremental_ingest(
     }
     with temporary_settings(spark, _small_file_settings(spark)):
         _append_available(streams, location)
-    blanks = pages.screen_files(empty_files(spark, landing_folder), prefix)
-    _empty_files_table(spark, location).replace(pages.load_rejects(blanks, "raw_record"))
+    blanks = pages.load_rejects(pages.screen_files(empty_files(spark, landing_folder), prefix))
+    _empty_files_table(spark, location).upsert(blanks, ["file_path"])
     spark.catalog.refreshTable(table_name)
     return spark.table(table_name)
 
@@ -44,7 +45,8 @@ def incremental_ingest(
 def read_rejects(spark: SparkSession, location: str) -> DataFrame:
     """Everything that ``incremental_ingest`` has set aside so far."""
     streamed = spark.read.parquet(f"{location}/rejects")
-    return streamed.unionByName(_empty_files_table(spark, location).read())
+    blanks = _empty_files_table(spark, location).read()
+    return streamed.unionByName(blanks, allowMissingColumns=True)
 
 
 def _append_available(streams: Mapping[str, DataFrame], location: str) -> None:
