@@ -31,3 +31,24 @@ def test_a_loaded_table_feeds_staging_and_refuses_a_second_load(spark, vacantia,
     assert vacantia(*load) == 1
     assert vacantia("stage", tmp_path / "raw", tmp_path) == 0
     assert output_table(spark, str(tmp_path), "staging").read().count() == 1
+
+
+def test_an_ingested_table_feeds_batch_and_streaming_jobs(spark, vacantia, tmp_path):
+    folder = land(tmp_path / "landing", {page_name(): page({"id": "1"}, {"id": "2"}, {})})
+    assert vacantia("ingest", folder, unique_name("raw"), tmp_path / "raw") == 0
+    assert vacantia("stage", tmp_path / "raw", tmp_path) == 0
+    assert vacantia("stream", "run-monitor", tmp_path / "raw", tmp_path / "runs") == 0
+    assert output_table(spark, str(tmp_path), "staging").read().count() == 2
+    assert output_table(spark, str(tmp_path), "runs").read().first()["total_rows"] == 2
+
+
+@pytest.mark.parametrize("first, second", [("load", "ingest"), ("ingest", "load")])
+def test_the_two_ways_of_loading_do_not_mix(vacantia, tmp_path, first, second):
+    folder = land(tmp_path / "landing", {page_name(): page({"id": "1"})})
+    assert vacantia(first, folder, unique_name("raw"), tmp_path / "raw") == 0
+    assert vacantia(second, folder, unique_name("raw"), tmp_path / "raw") == 1
+
+
+def test_a_folder_without_postings_publishes_nothing(vacantia, tmp_path):
+    assert vacantia("stage", tmp_path, tmp_path / "clean") == 1
+    assert not (tmp_path / "clean").exists()

@@ -13,9 +13,14 @@ def test_titles_in_three_languages_meet_in_one_role(spark):
         "Ingeniera de Datos Jr.": ("data engineer", "junior"),
         "Inge\u0301nieur(e) donne\u0301es confirméH/F": ("data engineer", "senior"),
         "Programadora web": ("web developer", "unstated"),
-        "Consultor DPO": ("data protection officer", "unstated"),
+        "Consultor DPO": ("data protection consultant", "unstated"),
+        "Delegada de Protección de Datos": ("data protection officer", "unstated"),
+        "DPO - Data Quality": ("data protection officer", "unstated"),
+        "Risk Consultant, Tax": ("risk consultant", "unstated"),
+        "Consultor/a de Riesgos - Fiscalidad": ("risk consultant", "unstated"),
+        "Abogada": ("lawyer", "unstated"),
         "Paralegal - reports to the Legal Counsel": ("paralegal", "unstated"),
-        "Auditeur logistique_H/F": ("auditor", "unstated"),
+        "Auditeur logistique_H/F": ("logistics auditor", "unstated"),
         "Internal Leadership Coach": (UNCLASSIFIED, "unstated"),
         "": (UNCLASSIFIED, "unstated"),
         None: (UNCLASSIFIED, "unstated"),
@@ -32,7 +37,7 @@ def test_a_very_long_title_is_read_to_its_end(spark):
 
 def test_another_lexicon_can_be_passed(spark):
     titles = table(spark, "title string", [("Panadero/a",), ("Recruiter",)])
-    found = with_roles(titles, roles={"baker": ["panadero"]}, broad_roles={})
+    found = with_roles(titles, occupations={"baker": ["panadero"]}, fields={}, fixed_roles={})
     assert rows_of(found, "role") == [("baker",), (UNCLASSIFIED,)]
 
 

@@ -159,7 +159,7 @@ COMMANDS: dict[Command, str] = {
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if a load was refused."""
+    """Run one command. The exit status is 1 if a load was refused or its input is missing."""
     args = _parser().parse_args(argv)
     if args.command is None:
         for name, plan in all_plans().items():
@@ -170,8 +170,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("vacantia").setLevel(logging.INFO)
     try:
         result = args.command(build_session(args.master), args)
-    except LoadRefused as refusal:
-        logging.getLogger(__name__).error("Load refused: %s", refusal)
+    except (LoadRefused, FileNotFoundError) as problem:
+        logging.getLogger(__name__).error("%s", problem)
         return 1
     if result is not None:
         result.show(args.rows, truncate=60)
@@ -196,4 +196,8 @@ def _postings(spark: SparkSession, args: Args) -> DataFrame:
     loads = VersionedTable(spark, args.postings)
     if loads.current_version():
         return pages.accepted_postings(read_load(loads))
-    return spark.read.schema(schema.POSTINGS).parquet(args.postings)
+    postings = spark.read.schema(schema.POSTINGS).parquet(args.postings)
+    # A mistyped folder would otherwise replace good results with empty ones.
+    if postings.isEmpty():
+        raise FileNotFoundError(f"There are no postings at {args.postings}.")
+    return postings

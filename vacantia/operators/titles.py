@@ -11,9 +11,11 @@ from vacantia.functions.text import fold
 from vacantia.operators.mentions import with_mentions
 from vacantia.operators.ordering import largest_first
 from vacantia.operators.salaries import salary_levels
-from vacantia.operators.shaping import constant, constant_rows
+from vacantia.operators.shaping import constant_rows
 from vacantia.operators.staging import dedupe_postings, drop_test_records
-from vacantia.role_lexicon import BROAD_ROLES, LINKING_WORDS, ROLES, SENIORITY_WORDS
+from vacantia.role_lexicon import FIELDS, FIXED_ROLES, LINKING_WORDS, OCCUPATIONS, SENIORITY_WORDS
+
+Lexicon = Mapping[str, Sequence[str]]
 
 UNCLASSIFIED = "unclassified"
 
@@ -27,46 +29,33 @@ _INFLECTION = r"(?<=\p{L}{3})[aeo]+s?\b"
 
 def with_roles(
     frame: DataFrame,
-    roles: Mapping[str, Sequence[str]] = ROLES,
-    broad_roles: Mapping[str, Sequence[str]] = BROAD_ROLES,
+    occupations: Lexicon = OCCUPATIONS,
+    fields: Lexicon = FIELDS,
+    fixed_roles: Lexicon = FIXED_ROLES,
 ) -> DataFrame:
     """Add ``clean_title``, ``role`` and ``seniority`` to a table with a ``title``.
 
-    Of the roles that a title names, a specific one beats a broad one, then the earlier phrase the
-    later, then the longer the shorter. A title that names none is ``unclassified``.
+    The role is the first occupation or fixed role that the title names. An occupation is qualified
+    by the first field, so the order of the two makes no difference and a sector at the end of the
+    title does not displace it. A title that names no job is ``unclassified``.
     """
-    phrases = [
-        {"phrase": phrase, "role": role, "is_broad": role not in roles}
-        for role, translations in {**broad_roles, **roles}.items()
-        for phrase in (role, *translations)
-    ]
-    fields = "phrase: string, role: string, is_broad: boolean"
-    lexicon = constant_rows(frame.sparkSession, phrases, fields).withColumn(
-        "phrase", _stems(clean_title("phrase"))
+    cleaned = frame.withColumn("clean_title", clean_title("title"))
+    named = (
+        cleaned.withColumn("_stems", _stems(F.col("clean_title")))
+        .transform(_with_first_named, "_job", {**occupations, **fixed_roles})
+        .transform(_with_first_named, "_field", fields)
     )
-    # The lexicon is an argument of this function, so its size does not depend on the data.
-    by_phrase = {row["phrase"]: row.asDict() for row in lexicon.collect()}
-    entry = constant(by_phrase, f"map<string, struct<{fields}>>")
-
-    def precedence(phrase: Column) -> Column:
-        at = F.position(phrase, "_stems")
-        found = entry[phrase]
-        return F.struct(found["is_broad"], at, -F.length(phrase), found["role"].alias("role"))
-
+    job = F.col("_job")
+    role = F.when(job.isin(*occupations), F.concat_ws(" ", "_field", job)).otherwise(job)
     levels = [
         F.when(F.col("clean_title").rlike(_any_word(words)), level)
         for level, words in SENIORITY_WORDS.items()
     ]
-    cleaned = frame.withColumn("clean_title", clean_title("title"))
-    stemmed = cleaned.withColumn("_stems", _stems(F.col("clean_title")))
-    named = with_mentions(stemmed, lexicon.select("phrase", "phrase"), {"_phrases": "_stems"})
-    role = F.array_min(F.transform("_phrases", precedence))["role"]
-    return named.withColumns(
-        {
-            "role": F.coalesce(role, F.lit(UNCLASSIFIED)),
-            "seniority": F.coalesce(*levels, F.lit("unstated")),
-        }
-    ).drop("_stems", "_phrases")
+    return named.select(
+        *cleaned.columns,
+        F.coalesce(role, F.lit(UNCLASSIFIED)).alias("role"),
+        F.coalesce(*levels, F.lit("unstated")).alias("seniority"),
+    )
 
 
 def clean_title(title: Column | str) -> Column:
@@ -113,6 +102,26 @@ def _real_postings(postings: DataFrame) -> DataFrame:
     return drop_test_records(dedupe_postings(postings.select(needed)))
 
 
+def _with_first_named(frame: DataFrame, column: str, lexicon: Lexicon) -> DataFrame:
+    """Add the English name of the lexicon's earliest phrase in ``_stems``, the longest in a tie."""
+    entries = [
+        {"phrase": phrase, "name": name}
+        for name, translations in lexicon.items()
+        for phrase in (name, *translations)
+    ]
+    phrases = constant_rows(frame.sparkSession, entries, "phrase: string, name: string")
+    stems = _stems(clean_title("phrase"))
+    vocabulary = phrases.select(stems, F.concat_ws("=", stems, "name"))
+
+    def placed(label: Column) -> Column:
+        phrase, name = (F.substring_index(label, "=", side) for side in (1, -1))
+        at = F.position(F.format_string(" %s ", phrase), F.format_string(" %s ", "_stems"))
+        return F.struct(at, -F.length(phrase), name.alias("name"))
+
+    found = with_mentions(frame, vocabulary, {column: "_stems"})
+    return found.withColumn(column, F.array_min(F.transform(column, placed))["name"])
+
+
 def _stems(words: Column) -> Column:
     return F.regexp_replace(words, _INFLECTION, "")
 

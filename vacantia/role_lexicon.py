@@ -1,78 +1,89 @@
-"""Standard roles, and how Spanish and French titles name them. The English name always matches.
+"""The words that job titles are made of: each English name with its Spanish and French forms.
 
-Phrases are cleaned like titles, so accents, gender endings and linking words make no difference.
+The English name always matches too. Phrases are cleaned like titles, so accents, gender endings,
+plurals and linking words make no difference.
 """
 
-ROLES = {
-    # Data and technology
-    "data analyst": ("analista de datos", "analyste de données"),
-    "data engineer": ("ingeniero de datos", "ingénieur de données", "ingénieur data"),
-    "data scientist": ("científico de datos", "scientifique des données"),
-    "data steward": ("custodio de datos", "chargé de gouvernance des données"),
-    "biostatistician": ("bioestadístico", "biostatisticien"),
-    "backend developer": ("desarrollador backend", "programador backend", "développeur backend"),
-    "web developer": ("desarrollador web", "programador web", "développeur web"),
-    "cloud architect": ("arquitecto cloud", "architecte cloud"),
-    "systems administrator": ("administrador de sistemas", "administrateur systèmes"),
-    "security specialist": ("especialista en ciberseguridad", "expert en cybersécurité"),
-    "support technician": ("técnico de soporte", "technicien support"),
-    "project manager": ("jefe de proyecto", "chef de projet", "chargé de projet"),
-    # People
-    "recruiter": ("técnico de selección", "chargé de recrutement", "recruteur"),
-    "hr assistant": ("auxiliar de rrhh", "assistant rh"),
-    "people manager": ("responsable de personas", "responsable rh", "hr manager"),
-    "talent director": ("director de talento", "directeur des talents"),
-    "payroll officer": ("gestor de nóminas", "gestionnaire de paie", "chargé de paie"),
-    "rewards analyst": ("analista de compensación", "analyste rémunération"),
-    "training officer": ("técnico de formación", "chargé de formation"),
-    # Legal
-    "corporate lawyer": ("abogado mercantil", "avocat d'affaires"),
-    "employment lawyer": ("abogado laboralista", "avocat en droit du travail"),
-    "legal counsel": ("asesor jurídico", "conseiller juridique", "juriste"),
-    "paralegal": ("auxiliar jurídico", "assistant juridique"),
-    "compliance officer": ("oficial de cumplimiento", "chargé de conformité"),
-    "data protection officer": (
-        "delegado de protección de datos",
-        "délégué à la protection des données",
-        "chargé de protection des données",
-        "dpo",
-        "dpd",
-    ),
-    # Consulting, finance and operations
-    "business consultant": ("consultor de negocio", "consultant métier"),
-    "risk consultant": ("consultor de riesgos", "consultant en risques"),
-    "functional analyst": ("analista funcional", "analyste fonctionnel"),
-    "process auditor": ("auditor de procesos", "auditeur de processus"),
-    "strategy manager": ("gerente de estrategia", "responsable de la stratégie"),
-    "financial analyst": ("analista financiero", "analyste financier"),
-    "accountant": ("contable", "comptable"),
-    "treasurer": ("tesorero", "trésorier"),
-    "quality technician": ("técnico de calidad", "technicien qualité"),
-    "area manager": ("responsable de zona", "responsable de secteur"),
-}
-
-# Occupations without a field. They apply only to titles that name none of the roles above.
-BROAD_ROLES = {
+# Most roles are an occupation in a field, such as "data analyst" for "analista de datos".
+OCCUPATIONS = {
+    "administrator": ("administrador", "administrateur"),
     "adviser": ("asesor", "conseiller", "advisor"),
     "analyst": ("analista", "analyste"),
+    "architect": ("arquitecto", "architecte"),
     "assistant": ("auxiliar", "asistente"),
     "auditor": ("auditeur",),
     "consultant": ("consultor",),
-    "developer": ("desarrollador", "programador", "développeur"),
-    "director": ("directeur",),
+    "coordinator": ("coordinador", "coordinateur"),
+    "developer": ("desarrollador", "programador", "développeur", "programmer"),
+    "director": ("directeur", "directrice"),
     "engineer": ("ingeniero", "ingénieur"),
     "lawyer": ("abogado", "avocat"),
-    "manager": ("gerente", "jefe", "responsable"),
-    "officer": ("gestor", "gestionnaire", "chargé"),
-    "specialist": ("especialista", "expert"),
+    "manager": ("gerente", "jefe", "responsable", "chef"),
+    "officer": ("gestor", "oficial", "delegado", "gestionnaire", "chargé", "délégué"),
+    "scientist": ("científico", "scientifique"),
+    "specialist": ("especialista", "spécialiste", "expert"),
+    "steward": ("custodio",),
     "technician": ("técnico", "technicien"),
 }
 
+FIELDS = {
+    "ai": ("ia", "inteligencia artificial", "intelligence artificielle", "machine learning"),
+    "backend": ("back end",),
+    "billing": ("facturación", "facturation"),
+    "business": ("negocio", "métier"),
+    "cloud": (),
+    "compliance": ("cumplimiento", "conformité"),
+    "corporate": ("mercantil", "affaires"),
+    "customer": ("cliente", "clientèle"),
+    "data": ("datos", "données"),
+    "data governance": ("gobernanza de datos", "gobierno del dato", "gouvernance des données"),
+    "data protection": ("protección de datos", "protection des données", "gdpr", "rgpd", "dpo"),
+    "employment": ("laboralista", "droit du travail"),
+    "export": ("exportación",),
+    "financial": ("financiero", "financier", "finance"),
+    "functional": ("funcional", "fonctionnel"),
+    "hr": ("rrhh", "recursos humanos", "rh", "ressources humaines"),
+    "legal": ("jurídico", "juridique"),
+    "logistics": ("logística", "logistique"),
+    "payroll": ("nóminas", "paie"),
+    "people": ("personas",),
+    "process": ("procesos", "processus"),
+    "procurement": ("compras", "achats"),
+    "project": ("proyecto", "projet"),
+    "quality": ("calidad", "qualité"),
+    "rewards": ("compensación", "rémunération"),
+    "risk": ("riesgos", "risques"),
+    "sales": ("ventas", "comercial", "commercial"),
+    "security": ("seguridad", "ciberseguridad", "sécurité", "cybersécurité"),
+    "software": ("logiciel",),
+    "strategy": ("estrategia", "stratégie"),
+    "support": ("soporte",),
+    "systems": ("sistemas", "systèmes"),
+    "talent": ("talento", "talents", "recrutement"),
+    "tax": ("fiscal", "fiscalidad"),
+    "training": ("formación", "formation"),
+    "web": (),
+}
+
+# Roles whose names do not translate word by word.
+FIXED_ROLES = {
+    "accountant": ("contable", "comptable"),
+    "area manager": ("responsable de zona", "responsable de secteur"),
+    "biostatistician": ("bioestadístico", "biostatisticien"),
+    "data protection officer": ("dpo", "dpd"),
+    "legal counsel": ("asesor jurídico", "conseiller juridique", "juriste"),
+    "paralegal": ("auxiliar jurídico", "assistant juridique"),
+    "project manager": ("chargé de projet",),
+    "recruiter": ("técnico de selección", "chargé de recrutement", "recruteur"),
+    "training officer": ("técnico de formación",),
+    "treasurer": ("tesorero", "trésorier"),
+}
+
 # Words, without accents, that state a seniority. The first level that a title names applies.
 SENIORITY_WORDS = {
-    "intern": ("intern", "trainee", "becario", "practicas", "stage", "stagiaire"),
+    "intern": ("intern", "trainee", "becario", "becaria", "practicas", "stage", "stagiaire"),
     "lead": ("lead", "principal"),
-    "senior": ("senior", "sr", "confirme"),
+    "senior": ("senior", "sr", "confirme", "confirmee"),
     "junior": ("junior", "jr"),
 }
 

@@ -77,26 +77,29 @@ class RawTable:
             )
 
 
-def register_raw_table(spark: SparkSession, name: str, folder: str, within: str) -> None:
-    """Enter the Parquet files of a folder in the catalog as a described raw table.
+def register_raw_table(spark: SparkSession, name: str, location: str, subfolder: str = "") -> None:
+    """Enter a folder, or one of its subfolders, in the catalog as a described raw table.
 
-    An existing entry is kept if it points ``within`` the given folder. Otherwise it is some other
-    table that merely has the same name, and the load is refused.
+    An existing entry is kept if it points into that folder. Otherwise it is some other table that
+    merely has the same name, and the load is refused.
     """
+    location = folders.qualify(spark, location)
     if not spark.catalog.tableExists(name):
-        folders.make_folder(spark, folder)
-        path = folders.qualify(spark, folder)
-        spark.catalog.createTable(name, path, "parquet", DESCRIBED_SCHEMA, TABLE_DESCRIPTION)
+        files = f"{location}/{subfolder}"
+        folders.make_folder(spark, files)
+        spark.catalog.createTable(name, files, "parquet", DESCRIBED_SCHEMA, TABLE_DESCRIPTION)
         return
     details = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", args={"name": name})
     stored_at = {key: value for key, value, _ in details.collect()}.get("Location", "")
-    if not unquote(f"{stored_at}/").startswith(unquote(f"{folders.qualify(spark, within)}/")):
-        raise LoadRefused(f"The table {name} is stored at {stored_at!r}, not in {within}.")
+    if not unquote(f"{stored_at}/").startswith(unquote(f"{location}/")):
+        raise LoadRefused(f"The table {name} is stored at {stored_at!r}, not in {location}.")
 
 
 def create_raw_table(spark: SparkSession, name: str, location: str) -> RawTable:
     """Create the raw table empty, or take up the one that an earlier session left there."""
-    register_raw_table(spark, name, f"{location}/empty", within=location)
+    if folders.exists(spark, f"{location}/_spark_metadata"):
+        raise LoadRefused(f"{location} is being filled by a stream.")
+    register_raw_table(spark, name, location, "empty")
     table = RawTable(name, VersionedTable(spark, folders.qualify(spark, location)))
     table.follow_storage()
     return table

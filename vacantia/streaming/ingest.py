@@ -8,10 +8,14 @@ from vacantia import rules
 from vacantia.session import temporary_settings
 from vacantia.sources import pages
 from vacantia.sources.landing import empty_files, stream_raw_pages
-from vacantia.sources.raw_table import register_raw_table
+from vacantia.sources.raw_table import LoadRefused, register_raw_table
 from vacantia.sources.tables import VersionedTable
 from vacantia.streaming.runner import start
 
+# Readers of the table skip folders whose names start with an underscore.
+_REJECTS = "_set_aside/rejects"
+_EMPTY_FILES = "_set_aside/empty_files"
+
 
 def incremental_ingest(
     spark: SparkSession,
@@ -27,35 +31,37 @@ def incremental_ingest(
     stop nothing; ``read_rejects`` lists them. As a file is read only once, it must appear whole,
     the way ``write_files`` saves it.
     """
-    register_raw_table(spark, table_name, f"{location}/rows", within=f"{location}/rows")
+    if VersionedTable(spark, location).current_version():
+        raise LoadRefused(f"{location} holds a batch load, which cannot be appended to.")
+    register_raw_table(spark, table_name, location)
     files = stream_raw_pages(spark, landing_folder, max_files_per_batch)
     screened = pages.screen_files(files, prefix)
     streams = {
-        "rows": pages.accepted_postings(screened),
-        "rejects": pages.load_rejects(screened, "raw_record"),
+        location: pages.accepted_postings(screened),
+        f"{location}/{_REJECTS}": pages.load_rejects(screened, "raw_record"),
     }
     with temporary_settings(spark, _small_file_settings(spark)):
-        _append_available(streams, location)
+        _append_available(streams)
     blanks = pages.load_rejects(pages.screen_files(empty_files(spark, landing_folder), prefix))
-    _empty_files_table(spark, location).upsert(blanks, ["file_path"])
+    VersionedTable(spark, f"{location}/{_EMPTY_FILES}").upsert(blanks, ["file_path"])
     spark.catalog.refreshTable(table_name)
     return spark.table(table_name)
 
 
 def read_rejects(spark: SparkSession, location: str) -> DataFrame:
     """Everything that ``incremental_ingest`` has set aside so far."""
-    streamed = spark.read.parquet(f"{location}/rejects")
-    blanks = _empty_files_table(spark, location).read()
+    streamed = spark.read.parquet(f"{location}/{_REJECTS}")
+    blanks = VersionedTable(spark, f"{location}/{_EMPTY_FILES}").read()
     return streamed.unionByName(blanks, allowMissingColumns=True)
 
 
-def _append_available(streams: Mapping[str, DataFrame], location: str) -> None:
+def _append_available(streams: Mapping[str, DataFrame]) -> None:
     """The Parquet sink logs which files belong to which batch, so a replayed batch adds nothing."""
     queries = []
     try:
-        for name, rows in streams.items():
-            writer = rows.writeStream.format("parquet").option("path", f"{location}/{name}")
-            queries.append(start(writer, f"{location}/checkpoint/{name}", interval=None))
+        for path, rows in streams.items():
+            writer = rows.writeStream.format("parquet").option("path", path)
+            queries.append(start(writer, f"{path}/_checkpoint", interval=None))
         for query in queries:
             query.awaitTermination()
     finally:
@@ -70,7 +76,3 @@ def _small_file_settings(spark: SparkSession) -> dict[str, str]:
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
         "spark.sql.files.openCostInBytes": "64KB",
     }
-
-
-def _empty_files_table(spark: SparkSession, location: str) -> VersionedTable:
-    return VersionedTable(spark, f"{location}/empty_files")
