@@ -1,6 +1,10 @@
-"""A first look at any table: shape, gaps, duplicates, numbers and frequent values."""
+"""A first look at any table: shape, gaps, duplicates, numbers and frequent values.
 
-from collections.abc import Collection
+Different texts and rows are counted by 128-bit fingerprints, so that they are not shuffled in full.
+Among a trillion values, the chance that any two share one is about 1 in 10¹⁵.
+"""
+
+from collections.abc import Collection, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +18,10 @@ from vacantia.operators.ordering import largest_first
 from vacantia.operators.profiling import column_distributions, frequencies, most_frequent
 from vacantia.operators.shaping import aggregate_rows, count_by, for_every_column, record, unfold
 from vacantia.schema import FREE_TEXT_COLUMNS
+from vacantia.scratch import checkpoint
+
+# The name under which the census lists whole rows.
+_WHOLE_ROW = "(whole row)"
 
 
 def table_shape(frame: DataFrame) -> DataFrame:
@@ -28,36 +36,12 @@ def table_shape(frame: DataFrame) -> DataFrame:
 
 def null_profile(frame: DataFrame) -> DataFrame:
     """The columns that have nulls, with their number and percentage, most first."""
-    rows = F.count("*")
-    gaps = [
-        record(column_name=name, nulls=rows - F.count(observed(frame, name)), rows=rows)
-        for name in frame.columns
-    ]
-    return (
-        aggregate_rows(frame, gaps)
-        .where(F.col("nulls") > 0)
-        .select("column_name", "nulls", F.bround(percent("nulls", "rows"), 2).alias("null_pct"))
-        .orderBy(largest_first("nulls", "column_name"))
-    )
+    return _gaps(_null_counts(frame)).orderBy(largest_first("nulls", "column_name"))
 
 
 def duplicate_counts(frame: DataFrame, key: str = "id") -> DataFrame:
-    """The rows, the different keys, and the surplus rows by key and by whole row.
-
-    Nulls compare equal. Whole rows are compared by key and a 128-bit hash, not shuffled in full.
-    """
-    hashes = [content_hash(frame.columns, seed).alias(f"hash_{seed}") for seed in (1, 2)]
-    versions = count_by(frame, observed(frame, key).alias("key"), *hashes, name="copies")
-    keys = versions.groupBy("key").agg(
-        F.sum("copies").alias("rows"), F.count("*").alias("versions")
-    )
-    rows = quantiles.total("rows")
-    return keys.agg(
-        rows.alias("total_rows"),
-        F.count("*").alias("distinct_ids"),
-        (rows - F.count("*")).alias("duplicate_ids"),
-        (rows - quantiles.total("versions")).alias("duplicate_rows"),
-    )
+    """The rows, the different keys, and the surplus rows by key and by whole row. Nulls match."""
+    return _duplicates(_census(frame, [key]), key)
 
 
 def numeric_describe(frame: DataFrame) -> DataFrame:
@@ -80,72 +64,110 @@ def categorical_profile(
     frame: DataFrame, free_text: Collection[str] = FREE_TEXT_COLUMNS, n: int = 10
 ) -> DataFrame:
     """The ``top`` ``n`` values of each string column, or a ``distinct`` count for free text."""
-    strings = columns_of_type(frame, StringType)
-    parts = []
-    if counted := [name for name in strings if name in free_text]:
-        parts.append(_distinct_texts(frame, counted))
-    if listed := [name for name in strings if name not in free_text]:
-        top = most_frequent(frequencies(frame, {name: named(name) for name in listed}), n)
-        parts.append(top.select("column_name", F.lit("top"), "value", "occurrences"))
-    if not parts:
-        raise ValueError("The table has no string columns.")
-    return reduce(DataFrame.union, parts).toDF("column_name", "metric", "item", "amount")
+    census = _census(frame, _free_text_of(frame, free_text), whole_rows=False)
+    return _text_profile(frame, census, free_text, n)
 
 
 def eda_report(
-    frame: DataFrame, key: str = "id", free_text: Collection[str] = FREE_TEXT_COLUMNS
+    frame: DataFrame, key: str = "id", free_text: Collection[str] = FREE_TEXT_COLUMNS, n: int = 10
 ) -> DataFrame:
-    """All five overviews as one table of ``section, column_name, metric, item, amount``."""
-    types = [_figure("shape", name, "type", data_type, None) for name, data_type in frame.dtypes]
-    size = count_by(frame, name="rows").withColumn("columns", F.lit(len(types)))
+    """All five overviews as one table of ``section, column_name, metric, item, amount``.
+
+    Free text is most of a table's bytes, so all figures that need it come from one pass.
+    """
+    counted = {key, *_free_text_of(frame, free_text)}
+    census = checkpoint(_census(frame, counted))
+    size = census.where(F.col("column_name") == _WHOLE_ROW).select(
+        "rows", F.lit(len(frame.columns)).alias("columns")
+    )
+    types = [{"column_name": name, "item": data_type} for name, data_type in frame.dtypes]
     sections = [
-        unfold(size, [*types, *_figure_per_column(size, "shape")]),
-        _section(null_profile(frame), "missing"),
-        _section(duplicate_counts(frame, key).drop("total_rows"), "duplicates"),
+        _section(size, "shape"),
+        constant_rows(frame.sparkSession, types, "column_name: string, item: string").withColumns(
+            {"section": F.lit("shape"), "metric": F.lit("type")}
+        ),
+        _section(_gaps(census), "missing"),
+        _section(_duplicates(census, key).drop("total_rows"), "duplicates"),
+        _text_profile(frame, census, free_text, n).withColumn("section", F.lit("text")),
     ]
+    if (others := frame.drop(*counted)).columns:
+        sections.append(_section(_gaps(_null_counts(others)), "missing"))
     if columns_of_type(frame, NumericType):
         sections.append(_section(numeric_describe(frame), "numeric"))
-    if columns_of_type(frame, StringType):
-        texts = categorical_profile(frame, free_text)
-        sections.append(unfold(texts, [_figure("text", *map(F.col, texts.columns))]))
-    return reduce(DataFrame.union, sections)
+    report = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), sections)
+    return report.select("section", "column_name", "metric", "item", "amount")
 
 
-def _distinct_texts(frame: DataFrame, columns: list[str]) -> DataFrame:
-    # 128 bits stand in for each text, so that descriptions are not shuffled in full.
-    hashes = {
-        name: F.when(
-            named(name).isNotNull(), F.struct(content_hash([name], 1), content_hash([name], 2))
-        )
-        for name in columns
+def _null_counts(frame: DataFrame) -> DataFrame:
+    rows = F.count("*")
+    counts = [
+        record(column_name=name, rows=rows, nulls=rows - F.count(observed(frame, name)))
+        for name in frame.columns
+    ]
+    return aggregate_rows(frame, counts)
+
+
+def _census(frame: DataFrame, columns: Collection[str], whole_rows: bool = True) -> DataFrame:
+    """``rows``, ``nulls`` and ``distinct`` non-null values per ``column_name``, in one pass."""
+    digests = {
+        name: F.when(observed(frame, name).isNotNull(), _fingerprint([name]))
+        for name in sorted(columns)
     }
-    counts = frequencies(frame, hashes).groupBy("column_name").agg(F.count("value").alias("texts"))
-    return for_every_column(counts, columns).select(
-        "column_name", F.lit("distinct"), F.lit(None).cast("string"), F.coalesce("texts", F.lit(0))
+    cells = {name: named(name) for name in digests}
+    cells[_WHOLE_ROW] = _fingerprint(frame.columns if whole_rows else [])
+    figures = (
+        frequencies(frame.withColumns(digests), cells)
+        .groupBy("column_name")
+        .agg(
+            F.sum("occurrences").alias("rows"),
+            F.sum(F.when(F.isnull("value"), F.col("occurrences"))).alias("nulls"),
+            F.count("value").alias("distinct"),
+        )
     )
+    return for_every_column(figures, list(cells)).fillna(0)
+
 
+def _fingerprint(columns: Sequence[str]) -> Column:
+    return record(high=content_hash(columns, seed=1), low=content_hash(columns, seed=2))
 
-def _section(table: DataFrame, section: str) -> DataFrame:
-    return unfold(table, _figure_per_column(table, section))
 
+def _free_text_of(frame: DataFrame, free_text: Collection[str]) -> list[str]:
+    return [name for name in columns_of_type(frame, StringType) if name in free_text]
 
-def _figure_per_column(table: DataFrame, section: str) -> list[Column]:
-    subject = F.col("column_name") if "column_name" in table.columns else None
-    metrics = table.drop("column_name").columns
-    return [_figure(section, subject, metric, None, F.col(metric)) for metric in metrics]
 
+def _gaps(counts: DataFrame) -> DataFrame:
+    null_pct = F.bround(percent("nulls", "rows"), 2).alias("null_pct")
+    return counts.where(F.col("nulls") > 0).select("column_name", "nulls", null_pct)
 
-def _figure(
-    section: str,
-    column: Column | str | None,
-    metric: Column | str,
-    item: Column | str | None,
-    amount: Column | None,
-) -> Column:
-    return record(
-        section=section,
-        column_name=F.lit(column).cast("string"),
-        metric=metric,
-        item=F.lit(item).cast("string"),
-        amount=F.lit(amount).cast("double"),
+
+def _duplicates(census: DataFrame, key: str) -> DataFrame:
+    def different(name: str) -> Column:
+        with_null = F.col("distinct") + (F.col("nulls") > 0).cast("int")
+        return F.max(F.when(F.col("column_name") == name, with_null))
+
+    return census.agg(
+        F.max("rows").alias("total_rows"),
+        different(key).alias("distinct_ids"),
+        (F.max("rows") - different(key)).alias("duplicate_ids"),
+        (F.max("rows") - different(_WHOLE_ROW)).alias("duplicate_rows"),
+    )
+
+
+def _text_profile(
+    frame: DataFrame, census: DataFrame, free_text: Collection[str], n: int
+) -> DataFrame:
+    profile = census.where(F.col("column_name").isin(_free_text_of(frame, free_text))).select(
+        "column_name", F.lit("distinct"), F.lit(None).cast("string"), "distinct"
     )
+    if coded := [name for name in columns_of_type(frame, StringType) if name not in free_text]:
+        top = most_frequent(frequencies(frame, {name: named(name) for name in coded}), n)
+        profile = profile.union(top.select("column_name", F.lit("top"), "value", "occurrences"))
+    return profile.toDF("column_name", "metric", "item", "amount")
+
+
+def _section(figures: DataFrame, section: str) -> DataFrame:
+    """One ``metric, amount`` row for each column of figures."""
+    metrics = figures.drop("column_name").columns
+    amounts = [record(metric=name, amount=F.col(name).cast("double")) for name in metrics]
+    subject = figures.drop(*metrics).columns
+    return unfold(figures, amounts, keep=subject).withColumn("section", F.lit(section))

@@ -23,7 +23,7 @@ def constant_rows(spark: SparkSession, rows: Sequence[Mapping], fields: str) ->
 
 def record(**fields: Column | str | float | None) -> Column:
     """A struct with these fields. Plain Python values, strings too, become literals."""
-    return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
+    return F.named_struct(*(F.lit(part) for field in fields.items() for part in field))
 
 
 def unfold(frame: DataFrame, records: Sequence[Column], keep: Sequence[str] = ()) -> DataFrame:

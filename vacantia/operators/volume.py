@@ -9,7 +9,7 @@ from vacantia.functions.columns import columns_of_type
 from vacantia.functions.numbers import share
 from vacantia.functions.times import format_utc
 from vacantia.operators.ordering import largest_first
-from vacantia.operators.shaping import grand_total, long_form
+from vacantia.operators.shaping import count_by, grand_total, long_form
 
 
 def load_verification(postings: DataFrame) -> DataFrame:
@@ -49,10 +49,10 @@ def category_frequency(postings: DataFrame) -> DataFrame:
     ).orderBy(largest_first("total_postings", "search_category"))
 
 
-def page_counts(postings: DataFrame) -> DataFrame:
+def page_counts(postings: DataFrame, by_run: bool = True) -> DataFrame:
     """Rows on every retrieved page. A page that is not full shows where the source ran out."""
-    page = ["extracted_at", "search_category", "source_page"]
-    return postings.groupBy(page).agg(F.count("*").alias("postings_on_page")).orderBy(page)
+    page = [*(["extracted_at"] if by_run else []), "search_category", "source_page"]
+    return count_by(postings, *page, name="postings_on_page").orderBy(page)
 
 
 def page_matrix(postings: DataFrame, max_pages: int = rules.MAX_PAGES) -> DataFrame:
