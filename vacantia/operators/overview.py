@@ -16,7 +16,14 @@ from vacantia.functions.numbers import percent
 from vacantia.operators import quantiles
 from vacantia.operators.ordering import largest_first
 from vacantia.operators.profiling import column_distributions, frequencies, most_frequent
-from vacantia.operators.shaping import aggregate_rows, count_by, for_every_column, record, unfold
+from vacantia.operators.shaping import (
+    aggregate_rows,
+    constant_rows,
+    count_by,
+    for_every_column,
+    record,
+    unfold,
+)
 from vacantia.schema import FREE_TEXT_COLUMNS
 from vacantia.scratch import checkpoint
 
