@@ -60,6 +60,13 @@ def test_a_load_accounts_for_every_file_and_record(spark, tmp_path):
     ]
 
 
+def test_a_load_works_on_a_file_system_that_only_hadoop_knows(spark, tmp_path):
+    land(tmp_path / "landing", FAULTY_FOLDER)
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.lake.link./jobs", tmp_path.as_uri())
+    report = run_load(spark, "viewfs://lake/jobs/landing", "remote_raw", "viewfs://lake/jobs/raw")
+    assert (report.rows_loaded, report.records_rejected, report.files_rejected) == (2, 2, 3)
+
+
 def test_a_strict_load_writes_nothing_if_anything_is_faulty(spark, tmp_path):
     folder, name = land(tmp_path / "landing", FAULTY_FOLDER), unique_name("raw")
     with pytest.raises(FaultyInput):

@@ -57,6 +57,13 @@ def test_ingest_loads_each_file_once_however_late(spark, tmp_path):
     ]
 
 
+def test_ingest_of_a_folder_in_which_nothing_has_landed_yet(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    folder, location = str(tmp_path / "landing"), str(tmp_path / "raw")
+    assert ingest.incremental_ingest(spark, folder, unique_name("raw"), location).isEmpty()
+    assert ingest.read_rejects(spark, location).isEmpty()
+
+
 def test_dedupe_passes_a_posting_once_per_run_across_a_crash(spark, deliver, monkeypatch):
     first = [posting(1, title="first")] * 2 + [posting(2, title="job for testing")]
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):

@@ -23,6 +23,22 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def file_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The length of every file under the folder, by its path within the folder."""
+    file_system, location = _resolve(spark, folder)
+    if not file_system.exists(location):
+        raise FileNotFoundError(f"There is no folder {folder}.")
+    sizes = {}
+    for status in file_system.listStatus(location):
+        name = status.getPath().getName()
+        if status.isFile():
+            sizes[name] = status.getLen()
+        else:
+            inner = file_sizes(spark, f"{folder}/{name}")
+            sizes |= {f"{name}/{path}": size for path, size in inner.items()}
+    return sizes
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create the folder and its parents unless they exist."""
     file_system, location = _resolve(spark, folder)

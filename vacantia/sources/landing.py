@@ -3,7 +3,6 @@
 import re
 import uuid
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
@@ -27,10 +26,11 @@ def scan_raw_pages(spark: SparkSession, folder: str) -> DataFrame:
     A filter on ``file_path`` is applied to the listing, so files that an operator does not ask for,
     such as those in subfolders, are never opened.
     """
-    listing = _list_files(spark, folder)
+    sizes = _file_sizes(spark, folder)
     # Spark counts every file as 4 MB or more, which would give a task only some 30 small pages.
-    tasks = max(spark.sparkContext.defaultParallelism, listing.total_bytes // _BYTES_PER_TASK)
-    return _whole_files(spark, spark.read, folder).coalesce(tasks).unionByName(listing.empty_files)
+    tasks = max(spark.sparkContext.defaultParallelism, sum(sizes.values()) // _BYTES_PER_TASK)
+    files = _whole_files(spark, spark.read, folder).coalesce(tasks)
+    return files.unionByName(_empty_among(spark, sizes))
 
 
 def stream_raw_pages(
@@ -46,7 +46,7 @@ def stream_raw_pages(
 
 def empty_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files of zero bytes, which Spark's file sources pass over without a word."""
-    return _list_files(spark, folder).empty_files
+    return _empty_among(spark, _file_sizes(spark, folder))
 
 
 def write_files(files: DataFrame, folder: str) -> DataFrame:
@@ -84,20 +84,20 @@ def write_files(files: DataFrame, folder: str) -> DataFrame:
     return files.mapInArrow(save_batches, files.drop("payload").schema)
 
 
-class _Listing(NamedTuple):
-    total_bytes: int
-    empty_files: DataFrame
+def _file_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
+    """Arrow lists a folder in one call. Hadoop takes a few per file, but knows every scheme."""
+    try:
+        file_system, root = _arrow_location(spark, folder)
+        entries = file_system.get_file_info(arrow_fs.FileSelector(root, recursive=True))
+    except (OSError, pa.ArrowException):
+        return folders.file_sizes(spark, folder)
+    return {entry.path[len(root) + 1 :]: entry.size for entry in entries if entry.is_file}
 
 
-def _list_files(spark: SparkSession, folder: str) -> _Listing:
-    file_system, root = _arrow_location(spark, folder)
-    entries = file_system.get_file_info(arrow_fs.FileSelector(root, recursive=True))
-    empty = [entry.path[len(root) + 1 :] for entry in entries if entry.size == 0]
-    visible = pa.array([path for path in empty if not _HIDDEN.search(path)], pa.string())
-    return _Listing(
-        sum(entry.size for entry in entries if entry.is_file),
-        spark.createDataFrame(pa.table({"file_path": visible})).withColumn("payload", F.lit("")),
-    )
+def _empty_among(spark: SparkSession, sizes: dict[str, int]) -> DataFrame:
+    paths = [path for path, size in sizes.items() if size == 0 and not _HIDDEN.search(path)]
+    names = pa.table({"file_path": pa.array(paths, pa.string())})
+    return spark.createDataFrame(names).withColumn("payload", F.lit(""))
 
 
 def _whole_files(

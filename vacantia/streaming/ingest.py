@@ -38,11 +38,11 @@ def incremental_ingest(
     screened = pages.screen_files(files, prefix)
     streams = {
         location: pages.accepted_postings(screened),
-        f"{location}/{_REJECTS}": pages.load_rejects(screened, "raw_record"),
+        f"{location}/{_REJECTS}": _set_aside(screened),
     }
     with temporary_settings(spark, _small_file_settings(spark)):
         _append_available(streams)
-    blanks = pages.load_rejects(pages.screen_files(empty_files(spark, landing_folder), prefix))
+    blanks = _set_aside(pages.screen_files(empty_files(spark, landing_folder), prefix))
     VersionedTable(spark, f"{location}/{_EMPTY_FILES}").upsert(blanks, ["file_path"])
     spark.catalog.refreshTable(table_name)
     return spark.table(table_name)
@@ -50,9 +50,12 @@ def incremental_ingest(
 
 def read_rejects(spark: SparkSession, location: str) -> DataFrame:
     """Everything that ``incremental_ingest`` has set aside so far."""
-    streamed = spark.read.parquet(f"{location}/{_REJECTS}")
     blanks = VersionedTable(spark, f"{location}/{_EMPTY_FILES}").read()
-    return streamed.unionByName(blanks, allowMissingColumns=True)
+    return spark.read.schema(blanks.schema).parquet(f"{location}/{_REJECTS}").union(blanks)
+
+
+def _set_aside(screened: DataFrame) -> DataFrame:
+    return pages.load_rejects(screened, "raw_record")
 
 
 def _append_available(streams: Mapping[str, DataFrame]) -> None:
