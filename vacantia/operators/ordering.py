@@ -6,9 +6,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vacantia.operators.shaping import join_groups
+from vacantia.operators.shaping import count_by, join_groups
 from vacantia.operators.skew import rows_per_task
-from vacantia.scratch import checkpoint, checkpoint_counted
+from vacantia.scratch import checkpoint
 
 
 def ascending(*columns: Column | str) -> list[Column]:
@@ -50,15 +50,16 @@ def running_totals(
     The new columns are ``<name>_before`` and ``<name>_total``. ``order`` must be unique within a
     group, and ``max_group_rows`` is a measured upper bound on the size of the largest group.
 
-    If that fits one task, a plain window does it. Otherwise the rows are cut into sorted slices
-    that do. Each slice sums up its own rows and adds the totals of the slices before it, so the
-    only per-group work is over one row per slice.
+    If every group fits one task, a plain window does it. Otherwise the rows are cut into sorted
+    slices that do. Each slice sums up its own rows and adds the totals of the slices before it, so
+    the only per-group work is over one row per slice.
     """
     limit = rows_per_task(frame.sparkSession)
     if max_group_rows > limit:
-        frame, size = checkpoint_counted(frame)
-        if size > limit:
-            return _sums_by_slice(frame, keys, order, amounts, math.ceil(size / limit))
+        frame = checkpoint(frame)
+        rows, largest = count_by(frame, *keys, name="_n").agg(F.sum("_n"), F.max("_n")).first()
+        if rows and largest > limit:
+            return _sums_by_slice(frame, keys, order, amounts, math.ceil(rows / limit))
     return frame.withColumns(_window_sums(keys, order, amounts))
 
 
