@@ -1,16 +1,25 @@
 """The batch load from a landing folder into the raw table."""
 
 import logging
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vacantia import rules
-from vacantia.operators.volume import reconcile_load
+from vacantia.operators.shaping import constant_rows
+from vacantia.operators.volume import load_verification, reconcile_load
 from vacantia.sources import pages
 from vacantia.sources.landing import scan_raw_pages
-from vacantia.sources.raw_table import LoadRefused, create_raw_table, load_screened, read_load
+from vacantia.sources.raw_table import (
+    LoadRefused,
+    RawTable,
+    create_raw_table,
+    load_screened,
+    load_table,
+    read_load,
+)
 from vacantia.sources.tables import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -71,6 +80,27 @@ def run_load(
     return report
 
 
+def attempt_loads(table: RawTable, loads: Iterable[tuple[DataFrame, bool]]) -> DataFrame:
+    """Try each pair of rows and ``replace`` flag in turn, going on after a refusal.
+
+    The journal that is returned gives each attempt's outcome and what the table held afterwards.
+    """
+    journal = []
+    for attempt, (frame, replace) in enumerate(loads, start=1):
+        try:
+            load_table(frame, table, replace)
+            outcome = "loaded"
+        except LoadRefused as refusal:
+            log.info("Attempt %d on %s was refused. %s", attempt, table.name, refusal)
+            outcome = refusal.outcome
+        held = load_verification(table.read()).select(
+            F.col("total_rows").alias("table_rows"), "distinct_ids", "with_salary"
+        )
+        journal.append({"attempt": attempt, "outcome": outcome, **held.first().asDict()})
+    counts = "table_rows: bigint, distinct_ids: bigint, with_salary: bigint"
+    return constant_rows(table.storage.spark, journal, f"attempt: int, outcome: string, {counts}")
+
+
 def read_rejects(spark: SparkSession, location: str) -> DataFrame:
     """What the current load of a raw table set aside, with the JSON of each rejected record."""
     return pages.load_rejects(read_load(VersionedTable(spark, location)), "raw_record")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vacantia.jobs import landing
 from vacantia.operators import extraction
 from vacantia.plans import sql
-from vacantia.schema import POSTING_COLUMNS
+from vacantia.schema import POSTING_COLUMNS, POSTING_FIELDS
 from vacantia.scratch import unique_name, work_folder
 from vacantia.sources import archive, pages, raw_table
 from vacantia.sources.datasets import read_page_responses, read_postings, read_raw_pages
@@ -137,3 +137,13 @@ def data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     table = raw_table.create_raw_table(spark, name, work_folder(spark, "raw"))
     raw_table.load_table(read_postings(spark, data_dir), table)
     return raw_table.data_dictionary(spark, name)
+
+
+DATA_DICTIONARY_SQL = " UNION ALL ".join(
+    f"""
+SELECT '{name}' AS column_name, {ordinal} AS ordinal, '{data_type.typeName()}' AS data_type,
+       {name == "id"} AS mandatory, $${description}$$ AS description,
+       count({name}) AS present_rows, count(*) AS total_rows
+FROM postings"""
+    for ordinal, (name, data_type, _, description) in enumerate(POSTING_FIELDS, start=1)
+)

@@ -37,11 +37,15 @@ def stream_raw_pages(
     spark: SparkSession, folder: str, max_files_per_batch: int | None = None
 ) -> DataFrame:
     """Like ``scan_raw_pages``, as a stream that delivers each file once, ``empty_files`` aside."""
-    # By default Spark ignores a file more than a week older than the newest it has seen.
+    return _whole_files(spark, file_stream_reader(spark, max_files_per_batch), folder)
+
+
+def file_stream_reader(spark: SparkSession, max_files_per_batch: int | None) -> DataStreamReader:
+    """A reader for which no file is too old. By default Spark ignores any that is a week late."""
     reader = spark.readStream.option("maxFileAge", "36500d")
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return _whole_files(spark, reader, folder)
+    return reader
 
 
 def empty_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -36,12 +36,16 @@ DESCRIBED_SCHEMA = StructType(
 
 
 class LoadRefused(Exception):
-    """A load was turned down, and the table is as it was."""
+    """A load was turned down, and the table is as it was. ``outcome`` says why, for journals."""
+
+    outcome = "refused"
 
 
 class SchemaMismatch(LoadRefused):
     """The columns to load are not those of the table."""
 
+    outcome = "schema_mismatch"
+
     def __init__(self, missing: list[str], unexpected: list[str], mistyped: list[str]):
         super().__init__(f"Missing: {missing}. Unexpected: {unexpected}. Wrong type: {mistyped}.")
         self.missing, self.unexpected, self.mistyped = missing, unexpected, mistyped
@@ -50,10 +54,14 @@ class SchemaMismatch(LoadRefused):
 class TableNotEmpty(LoadRefused):
     """The table holds rows, and replacing them was not asked for."""
 
+    outcome = "not_empty"
+
 
 class MissingId(LoadRefused):
     """Some of the rows to load have no id."""
 
+    outcome = "missing_id"
+
 
 @dataclass(frozen=True)
 class RawTable:

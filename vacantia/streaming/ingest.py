@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vacantia import rules
 from vacantia.session import temporary_settings
@@ -48,6 +49,16 @@ def incremental_ingest(
     return spark.table(table_name)
 
 
+def loaded_files(table: DataFrame) -> DataFrame:
+    """What each page file contributed to a raw table."""
+    return table.groupBy("extracted_at", "search_category", "source_page").agg(
+        F.count("*").alias("rows_loaded"),
+        F.count_distinct("id").alias("distinct_ids"),
+        F.count("salary_min").alias("with_salary"),
+        F.max("created").alias("latest_posting"),
+    )
+
+
 def read_rejects(spark: SparkSession, location: str) -> DataFrame:
     """Everything that ``incremental_ingest`` has set aside so far."""
     blanks = VersionedTable(spark, f"{location}/{_EMPTY_FILES}").read()

@@ -6,17 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from vacantia.schema import POSTINGS
+from vacantia.session import temporary_settings
+from vacantia.sources.landing import file_stream_reader
 from vacantia.sources.tables import VersionedTable
 
+# Rows are summed up before the shuffle, so running totals need only a few state stores. Each store
+# costs a commit per batch, and their number is fixed when a stream first starts.
+TOTALS_STATE_PARTITIONS = 8
+
 
 def stream_postings(
     spark: SparkSession, folder: str, max_files_per_batch: int | None = None
 ) -> DataFrame:
     """The raw-table rows in the Parquet files of a folder, as they arrive."""
-    reader = spark.readStream.schema(POSTINGS).option("maxFileAge", "36500d")
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.parquet(folder)
+    return file_stream_reader(spark, max_files_per_batch).schema(POSTINGS).parquet(folder)
 
 
 def start(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
@@ -41,4 +44,6 @@ def keep_current(
             changes.unpersist()
 
     writer = totals.writeStream.outputMode("update").foreachBatch(upsert)
-    return start(writer, f"{output}/checkpoint", interval)
+    partitions = {"spark.sql.shuffle.partitions": str(TOTALS_STATE_PARTITIONS)}
+    with temporary_settings(totals.sparkSession, partitions):
+        return start(writer, f"{output}/checkpoint", interval)
