@@ -8,7 +8,7 @@ regression trained on the others. So no score has seen its own company's verdict
 from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import IDF, HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,11 +40,12 @@ def intermediary_classifier(
     postings: DataFrame, labels: DataFrame, folds: int = FOLDS
 ) -> DataFrame:
     """Every company with its ``editor_label`` and the chance that it is an intermediary."""
-    companies = checkpoint(
+    profiles = checkpoint(
         _company_profiles(postings)
         .join(editor_verdicts(labels), "company_key", "left")
         .withColumn("fold", F.pmod(F.xxhash64("company_key"), F.lit(folds)))
     )
+    companies = _with_features(profiles)
     label = F.col("editor_label").cast("double").alias("label")
     labelled = checkpoint(companies.select("fold", "features", label).dropna(subset="label"))
     # One row per fold.
@@ -121,6 +122,13 @@ def _without_training_summary(
     return LogisticRegressionModel.load(path)
 
 
+def _with_features(profiles: DataFrame) -> DataFrame:
+    """Mute the words that all companies use, so that no verdicts are spent on learning that."""
+    if profiles.isEmpty():
+        return profiles.withColumnRenamed("word_counts", "features")
+    return IDF(inputCol="word_counts", outputCol="features").fit(profiles).transform(profiles)
+
+
 def _company_profiles(postings: DataFrame) -> DataFrame:
     named = postings.select(company_key().alias("company_key"), "id", "description")
     ads = first_per_key(
@@ -149,5 +157,5 @@ def _company_profiles(postings: DataFrame) -> DataFrame:
     )
     name_tokens = F.array_repeat(folded_words("company_key"), FULL_SHARE)
     tokens = companies.withColumn("tokens", F.flatten(F.concat(ad_tokens, name_tokens)))
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=FEATURE_BUCKETS)
-    return hashing.transform(tokens).select("company_key", "distinct_postings", "features")
+    hashing = HashingTF(inputCol="tokens", outputCol="word_counts", numFeatures=FEATURE_BUCKETS)
+    return hashing.transform(tokens).select("company_key", "distinct_postings", "word_counts")

@@ -15,6 +15,7 @@ from vacantia.functions.postings import annual_salary, city, company_key
 from vacantia.functions.text import folded_words
 from vacantia.functions.times import days_before
 from vacantia.operators import quantiles
+from vacantia.operators.skew import lookup
 from vacantia.operators.staging import dedupe_postings
 from vacantia.scratch import checkpoint
 
@@ -69,9 +70,9 @@ def estimate_quality(estimates: DataFrame) -> DataFrame:
         for keys in (["search_category"], [])
     )
     baseline = F.coalesce("median", overall.scalar())
+    held_out = known.where("held_out")
     errors = (
-        known.where("held_out")
-        .join(by_category, "search_category", "left")
+        lookup(held_out, by_category, ["search_category"], held_out.count(), "left")
         .select(F.abs(F.col("estimated_salary") - salary), F.abs(baseline - salary))
         .toDF("model", "baseline")
     )

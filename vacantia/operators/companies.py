@@ -31,25 +31,23 @@ def top_companies(postings: DataFrame, n: int = 20) -> DataFrame:
 
     Variants in case and outer white space are merged, and an id counts once per category.
     """
-    listings = (
-        postings.where(F.isnotnull("company"))
-        .select(company_key().alias("company_key"), "search_category", "id")
-        .distinct()
-    )
+    named = postings.where(F.isnotnull("company")).withColumn("company_key", company_key())
+    listings = named.select("company_key", "search_category", "id").distinct()
     counts = (
         count_by(listings, "company_key", "search_category")
         .groupBy("company_key")
         .agg(F.sum("postings").alias("postings"), F.count("*").alias("categories_present"))
     )
-    top = counts.orderBy(largest_first("postings", "company_key")).limit(n)
-    display_names = (
-        spellings(postings)
-        .groupBy(company_key().alias("company_key"))
-        .agg(commonest_spelling().alias("company"))
-    )
+    order = largest_first("postings", "company_key")
+    top = counts.orderBy(order).limit(n)
+    # Only the n winners, a fixed number of rows, need their spellings looked up.
+    written = named.join(F.broadcast(top), "company_key")
     return (
-        display_names.join(top, "company_key")
-        .orderBy(largest_first("postings", "company_key"))
+        count_by(written, F.struct(top.columns).alias("winner"), "company")
+        .groupBy("winner")
+        .agg(commonest_spelling().alias("company"))
+        .select("winner.company_key", "company", "winner.postings", "winner.categories_present")
+        .orderBy(order)
         .limit(n)
         .withColumn("pct_of_named", share("postings", grand_total(counts, "postings")))
     )

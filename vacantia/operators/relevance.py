@@ -78,6 +78,7 @@ def concept_trend(postings: DataFrame, terms: DataFrame) -> DataFrame:
         _each_and_overall(F.col("concepts")).alias("concept"),
     )
     counts = checkpoint(count_by(found.distinct(), *cell, "concept", name="mentioning_postings"))
+    # The concepts are those of the hand-kept list, and do not grow with the postings.
     all_concepts = terms.agg(F.collect_set("concept")).scalar()
     return (
         counts.where(F.isnull("concept"))
