@@ -56,5 +56,12 @@ def test_random_texts_agree_with_a_search_at_every_position(spark, max_compiled)
     assert mentioned(spark, texts, terms, max_compiled) == expected
 
 
+def test_every_character_is_found_by_itself_and_by_its_other_case(spark, max_compiled):
+    codes = [*range(0x21, 0x7F), *range(0xA1, 0x180), *range(0x2010, 0x2028), 0x2260, 0x1F680]
+    chars = sorted(map(chr, codes))
+    expected = [[term for term in chars if mentions_by_hand(text, term)] for text in chars]
+    assert mentioned(spark, chars, chars, max_compiled) == expected
+
+
 def test_an_empty_vocabulary_matches_nothing(spark, max_compiled):
     assert mentioned(spark, ["ai", ""], [], max_compiled) == [[], []]

@@ -5,8 +5,10 @@ directly before or after. Terms may overlap, and each is found.
 """
 
 import re
+import unicodedata
 from collections import defaultdict
 from collections.abc import Mapping
+from functools import cache
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
@@ -23,6 +25,9 @@ MAX_COMPILED_ENTRIES = 2000
 _WORD = r"[\p{L}\p{Nd}]"
 _NOT_WORD = r"\P{javaLetterOrDigit}"
 
+# Text of nothing but Latin-1, punctuation, currency signs and emoji.
+_EVERYDAY_TEXT = r"\A[\x00-\xff\u2010-\u20bf\x{1f300}-\x{1faff}]*+\z"
+
 
 def with_mentions(
     frame: DataFrame,
@@ -40,12 +45,12 @@ def with_mentions(
         .withColumn("term", fold("term"))
         .where(trim_space("term") != "")
     )
-    folded = {name: F.coalesce(fold(text), F.lit("")) for name, text in texts.items()}
-    sample = entries.take(max_compiled + 1)
-    if len(sample) <= max_compiled:
-        return _match_by_pattern(frame, sample, folded)
-    for name, text in folded.items():
-        frame = _match_by_join(frame, entries, name, text)
+    filled = {name: F.coalesce(text, F.lit("")) for name, text in texts.items()}
+    listed = entries.take(max_compiled + 1)
+    if len(listed) <= max_compiled:
+        return _match_by_pattern(frame, listed, filled)
+    for name, text in filled.items():
+        frame = _match_by_join(frame, entries, name, fold(text))
     return frame
 
 
@@ -65,8 +70,10 @@ def _match_by_pattern(
     pattern = F.lit(f"{_NOT_WORD}(?=({_alternatives(sorted(labels))})(?!{_WORD}))")
 
     def found(text: Column) -> Column:
-        terms = F.regexp_extract_all(F.concat(F.lit(" "), text), pattern)
-        mentioned = F.flatten(F.transform(terms, lambda term: labels_of[term]))
+        # Folding costs more than the search, so the pattern itself copes with everyday accents.
+        searched = F.when(text.rlike(_EVERYDAY_TEXT), text).otherwise(fold(text))
+        terms = F.regexp_extract_all(F.concat(F.lit(" "), searched), pattern)
+        mentioned = F.flatten(F.transform(terms, lambda term: labels_of[fold(term)]))
         return F.sort_array(F.array_distinct(mentioned))
 
     # Passing through a generator keeps Spark from repeating the search in a later filter.
@@ -82,11 +89,23 @@ def _leading_parts(term: str) -> list[str]:
 
 def _alternatives(terms: list[str]) -> str:
     """A pattern for any of the sorted terms, longest first, that tests each initial only once."""
+    if not terms:
+        return "(?!)"
     branches = []
     for initial, alike in groupby(terms, key=lambda term: term[0]):
         endings = sorted((term[1:] for term in alike), key=len, reverse=True)
-        branches.append(f"{re.escape(initial)}(?:{'|'.join(map(re.escape, endings))})")
-    return "|".join(branches) or "(?!)"
+        spelled = ("".join(map(_any_form, ending)) for ending in endings)
+        branches.append(f"{_any_form(initial)}(?:{'|'.join(spelled)})")
+    initials = "".join(sorted({term[0] for term in terms}))
+    return f"(?={_any_form(initials)})(?:{'|'.join(branches)})"
+
+
+@cache
+def _any_form(folded: str) -> str:
+    """A character class of the folded characters and of those in Latin-1 that fold to them."""
+    latin_1 = map(chr, range(256))
+    forms = {char for char in latin_1 if unicodedata.normalize("NFD", char.lower())[0] in folded}
+    return f"[{re.escape(''.join(sorted(forms.union(folded))))}]"
 
 
 def _match_by_join(frame: DataFrame, entries: DataFrame, name: str, text: Column) -> DataFrame:
