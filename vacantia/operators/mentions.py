@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacantia.functions.text import fold, trim_space
-from vacantia.operators.shaping import constant
+from vacantia.operators.shaping import constant, record, unfold
 from vacantia.operators.skew import lookup
 from vacantia.scratch import checkpoint_counted
 
@@ -69,16 +69,18 @@ def _match_by_pattern(
     labels_of = constant(implied, "map<string, array<string>>")
     pattern = F.lit(f"{_NOT_WORD}(?=({_alternatives(sorted(labels))})(?!{_WORD}))")
 
-    def found(text: Column) -> Column:
+    def hits(text: Column) -> Column:
         # Folding costs more than the search, so the pattern itself copes with everyday accents.
         searched = F.when(text.rlike(_EVERYDAY_TEXT), text).otherwise(fold(text))
-        terms = F.regexp_extract_all(F.concat(F.lit(" "), searched), pattern)
-        mentioned = F.flatten(F.transform(terms, lambda term: labels_of[fold(term)]))
-        return F.sort_array(F.array_distinct(mentioned))
+        return F.regexp_extract_all(F.concat(F.lit(" "), searched), pattern)
+
+    def labelled(found: str) -> Column:
+        every = F.flatten(F.transform(found, lambda hit: labels_of[fold(hit)]))
+        return F.when(F.size(found) > 0, F.sort_array(F.array_distinct(every))).otherwise(F.array())
 
     # Passing through a generator keeps Spark from repeating the search in a later filter.
-    results = F.struct(*(found(text).alias(name) for name, text in texts.items()))
-    return frame.select("*", F.inline(F.array(results)))
+    all_hits = record(**{name: hits(text) for name, text in texts.items()})
+    return unfold(frame, [all_hits], keep=["*"]).withColumns({n: labelled(n) for n in texts})
 
 
 def _leading_parts(term: str) -> list[str]:

@@ -12,19 +12,22 @@ from vacantia.sources.datasets import (
 )
 
 
+def _fenced_sql(text: str) -> str:
+    """The folded text with an S wherever a term may start, and an E wherever one may end."""
+    marked = rf"regexp_replace(strip_accents(lower({text})), '[^\pL\p{{Nd}}]', 'E\0S', 'g')"
+    return f"'S' || {marked} || 'E'"
+
+
 def _mentions_sql(text: str) -> str:
     """The entries of the keyword list that a column mentions."""
-    return f"""list_filter(entries, lambda e:
-      CASE WHEN contains(strip_accents(lower({text})), e.folded)
-           THEN regexp_matches(strip_accents(lower({text})), e.pattern) END)"""
+    return f"[[e FOR e IN entries IF contains(t, e.needle)] FOR t IN [{_fenced_sql(text)}]][1]"
 
 
 # Defines searched: the postings, each with the whole keyword list as entries.
-_WITH_TERMS = rf"""
+_WITH_TERMS = f"""
 WITH terms AS (
-  SELECT term, concept, strip_accents(lower(term)) AS folded,
-         '(^|[^\pL\p{{Nd}}])' || regexp_escape(folded) || '($|[^\pL\p{{Nd}}])' AS pattern
-  FROM relevance_terms WHERE {sql.trimmed("folded")} <> ''
+  SELECT term, concept, {_fenced_sql("term")} AS needle
+  FROM relevance_terms WHERE {sql.trimmed("strip_accents(term)")} <> ''
 ), searched AS (
   SELECT *, (SELECT coalesce(list(terms), []) FROM terms) AS entries FROM postings
 )"""
