@@ -2,8 +2,10 @@ import sys
 import unicodedata
 from datetime import date
 from fractions import Fraction
+from itertools import product
 from math import floor
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import rows_of, table, utc
@@ -99,7 +101,8 @@ def test_json_states(spark):
     assert applied_to_json(spark, variants.json_state, values) == expected
 
 
-def test_content_hash_notices_a_value_that_moves_between_columns(spark):
-    rows = [("x", None), (None, "x"), ("x", ""), ("", "x"), (None, None)]
-    hashes = rows_of(table(spark, "a string, b string", rows), content_hash(["a", "b"]))
-    assert len(set(hashes)) == len(rows)
+@pytest.mark.parametrize("data_type, values", [("string", ["", "x"]), ("int", [0, 1, 2])])
+def test_content_hash_notices_a_value_that_moves_between_columns(spark, data_type, values):
+    rows = list(product([None, *values], repeat=3))
+    frame = table(spark, ", ".join(f"{name} {data_type}" for name in "abc"), rows)
+    assert len(set(rows_of(frame, content_hash(frame.columns)))) == len(rows)

@@ -36,6 +36,7 @@ def test_terms_match_as_whole_words_in_any_case_and_accents(spark, max_compiled)
         "GESTIO\u0301N DE DATOS": ["de datos", "gestión de datos"],
         "gestion  de datos": ["de datos"],
         "ai actor": ["AI"],
+        "\U0001d400ai ai\U0001d400": [],
         "Thai, ai2, e\u0301ai, IxAx": [],
         "_ai_ (I.A.) c++": ["AI", "C++", "I.A."],
         "x " * 20_000 + "AI": ["AI"],

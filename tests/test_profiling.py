@@ -4,6 +4,7 @@ import pytest
 
 from tests.helpers import assert_same_rows, only_row, rows_of, sorted_rows, table
 from vacantia.operators import overview, profiling
+from vacantia.sources.datasets import read_kpi_scores
 
 NAN = float("nan")
 
@@ -59,3 +60,21 @@ def test_null_competes_only_where_asked(orders):
 def test_the_crosstab_has_no_row_for_an_answer_that_never_occurs(orders):
     crosstab = profiling.presence_crosstab(orders.where("kind = 'a'"), "kind", "paid")
     assert sorted_rows(crosstab) == [(True, "false", 1), (True, "true", 2)]
+
+
+def test_nested_values_are_compared_in_full(spark):
+    rows = [(1, [1, None], {"a": 1}), (1, [None, 1], {"a": 1}), (1, [None, 1], {"a": 1})]
+    frame = table(spark, "id int, numbers array<int>, tags map<string, int>", rows)
+    assert only_row(overview.duplicate_counts(frame))["duplicate_rows"] == 1
+
+
+def test_the_report_on_a_table_of_scores_matches_pandas(spark, data_folder):
+    scores = read_kpi_scores(spark, data_folder("sf0.01"))
+    data = scores.toPandas()
+    report = rows_of(overview.eda_report(scores, key="response_id"))
+    amount = {(column, metric, item): value for _, column, metric, item, value in report}
+    assert amount[None, "duplicate_rows", None] == data.duplicated().sum()
+    assert amount[None, "duplicate_ids", None] == data.response_id.duplicated().sum()
+    assert amount["pay", "nulls", None] == data.pay.isna().sum()
+    assert amount["pay", "std", None] == pytest.approx(data.pay.std())
+    assert amount["segment", "top", data.segment.mode()[0]] == data.segment.value_counts().max()

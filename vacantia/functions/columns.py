@@ -19,9 +19,9 @@ def require_columns(frame: DataFrame, names: Iterable[str]) -> None:
         raise ValueError(f"No such columns: {missing}. The table has {frame.columns}.")
 
 
-def columns_of_type(frame: DataFrame, kind: type[DataType]) -> list[str]:
-    """The names of the columns of a type, in table order."""
-    return [field.name for field in frame.schema if isinstance(field.dataType, kind)]
+def columns_of_type(frame: DataFrame, *kinds: type[DataType]) -> list[str]:
+    """The names of the columns of any of the types, in table order."""
+    return [field.name for field in frame.schema if isinstance(field.dataType, kinds)]
 
 
 def observed(frame: DataFrame, name: str) -> Column:
@@ -42,7 +42,7 @@ def content_hash(names: Sequence[str], seed: int = 0) -> Column:
     """64 bits that stand for the columns' values, so that long texts need not be shuffled.
 
     Spark's hash skips nulls, which would let a value move to a neighbouring column unnoticed, so
-    each column's position is hashed before its value.
+    the pattern of nulls is hashed first.
     """
-    parts = [part for at, name in enumerate(names) for part in (F.lit(at), named(name))]
-    return F.xxhash64(F.lit(seed), *parts)
+    columns = [named(name) for name in names]
+    return F.xxhash64(F.lit(seed), *map(F.isnull, columns), *columns)

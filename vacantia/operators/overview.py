@@ -1,7 +1,7 @@
 """A first look at any table: shape, gaps, duplicates, numbers and frequent values.
 
 Different texts and rows are counted by 128-bit fingerprints, so that they are not shuffled in full.
-Among a trillion values, the chance that any two share one is about 1 in 10¹⁵.
+At that length, accidental collisions are negligible even among a trillion values.
 """
 
 from collections.abc import Collection, Sequence
@@ -9,7 +9,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType
+from pyspark.sql.types import ArrayType, MapType, NumericType, StringType, StructType
 
 from vacantia.functions.columns import columns_of_type, content_hash, named, observed
 from vacantia.functions.numbers import percent
@@ -116,6 +116,9 @@ def _null_counts(frame: DataFrame) -> DataFrame:
 
 def _census(frame: DataFrame, columns: Collection[str], whole_rows: bool = True) -> DataFrame:
     """``rows``, ``nulls`` and ``distinct`` non-null values per ``column_name``, in one pass."""
+    # Spark cannot hash maps, and overlooks where the nulls are in arrays and structs.
+    nested = columns_of_type(frame, ArrayType, MapType, StructType)
+    frame = frame.withColumns({name: F.to_json(named(name)) for name in nested})
     digests = {
         name: F.when(observed(frame, name).isNotNull(), _fingerprint([name]))
         for name in sorted(columns)
