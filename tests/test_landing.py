@@ -99,6 +99,8 @@ def test_the_archive_takes_runs_late_twice_and_in_parts(spark, tmp_path):
         (RUN, "it-jobs", 1, " {} \n"),
         (RUN, "it-jobs", 2, ""),
     ]
+    restored = dict(rows_of(archive.archived_files(spark, str(tmp_path))))
+    assert restored == first_page | late_page | other_run
 
 
 def test_catalogues_are_read_from_their_subfolder(spark, tmp_path):

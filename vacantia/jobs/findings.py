@@ -29,18 +29,17 @@ def landing_to_findings(
 ) -> DataFrame:
     """Publish the three ``LAYERS`` from the in-scope page files, and return the last.
 
-    A complete run adds one version to each layer. So a layer that is a version ahead of the
-    findings was finished by a run that then stopped, and a restart goes on from there.
+    A raw layer that is newer than the findings was left by a run that stopped. A restart then goes
+    on from the last finished layer; after a complete run, all three are built anew.
     """
     raw, staging, findings = (output_table(spark, output, layer) for layer in LAYERS)
-    completed_runs = len(findings.published_versions())
-    if len(raw.published_versions()) <= completed_runs:
+    if raw.published_at() <= findings.published_at():
         in_scope = scope_filter(pages.page_files(scan_raw_pages(spark, landing_folder), prefix))
         _load_verified(in_scope, raw)
     # The position on the page stays with the row, as it decides which of an id's records is first.
     raw_rows = pages.accepted_postings(read_load(raw), "result_pos")
     staged = stage_postings(raw_rows)
-    if len(staging.published_versions()) <= completed_runs:
+    if staging.published_at() <= raw.published_at():
         staging.replace(staged)
     return findings.replace(salary_findings(raw_rows, staging.read(staged.schema)))
 

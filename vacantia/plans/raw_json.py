@@ -54,10 +54,11 @@ def field_presence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FIELD_PRESENCE_SQL = f"""
-SELECT field_path, CAST(sum(COLUMNS('_count$')) AS BIGINT),
-       CAST(sum(category_records) AS BIGINT) AS total_records,
-       {sql.pct_half_even("sum(present_count)", "total_records", 2)} AS pct_present
-FROM ({FIELD_STATES_SQL}) GROUP BY 1"""
+SELECT field_path, CAST(coalesce(sum(COLUMNS('.*_count')), 0) AS BIGINT) AS '\\0',
+       CAST(coalesce(sum(category_records), 0) AS BIGINT) AS total_records,
+       coalesce({sql.pct_half_even("sum(present_count)", "total_records", 2)}, 0) AS pct_present
+FROM (SELECT unnest({list(DOCUMENTED_PATHS)}) AS field_path)
+LEFT JOIN ({FIELD_STATES_SQL}) USING (field_path) GROUP BY 1"""
 
 
 def field_presence_drift(spark: SparkSession, data_dir: str) -> DataFrame:

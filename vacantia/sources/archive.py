@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vacantia.sources.pages import PAGE_KEY
+from vacantia import rules
+from vacantia.sources.pages import PAGE_KEY, page_file_name
 from vacantia.sources.tables import RunLedger
 
 _COLUMNS = "extracted_at timestamp, search_category string, page_number int, payload string"
@@ -19,6 +20,12 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     return RunLedger(spark, path, PAGE_KEY, _COLUMNS).read()
 
 
+def archived_files(spark: SparkSession, path: str, prefix: str = rules.FILE_PREFIX) -> DataFrame:
+    """The archive in the shape of a landing folder, so that it can be profiled or loaded again."""
+    name = page_file_name(*PAGE_KEY, prefix).alias("file_path")
+    return read_archive(spark, path).select(name, "payload")
+
+
 def archive_inventory(archive: DataFrame) -> DataFrame:
     """The size and checksum of each archived payload."""
     size = F.octet_length("payload").cast("bigint").alias("payload_bytes")

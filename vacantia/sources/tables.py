@@ -40,6 +40,11 @@ class VersionedTable:
         """All published folders, oldest first. All but the last can be left to expire."""
         return list(filter(self._is_published, self._version_folders()))
 
+    def published_at(self) -> int:
+        """When the current version was published, in milliseconds; 0 before the first write."""
+        version = self.current_version()
+        return folders.modified_at(self.spark, f"{version}/{_PUBLISHED}") if version else 0
+
     def require_version(self) -> str:
         """The newest published folder. Raises FileNotFoundError before the first write."""
         if version := self.current_version():
