@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from vacantia.jobs.publishing import output_table
 from vacantia.operators.history import SIGHTING_COLUMNS, order_within_run, sightings
 from vacantia.operators.ordering import first_per_key
+from vacantia.operators.skew import broadcast_if_small
 from vacantia.schema import POSTINGS, STATE_COLUMNS
 from vacantia.scratch import checkpoint_counted
 from vacantia.sources.tables import RunLedger, VersionedTable
@@ -38,7 +39,7 @@ def merge_postings(postings: DataFrame, output: str) -> None:
     """
     spark = postings.sparkSession
     seen, size = checkpoint_counted(sightings(postings))
-    ids = seen.select("id").distinct()
+    ids = broadcast_if_small(seen.select("id").distinct(), size)
     ledger = RunLedger(
         spark, f"{output}/sightings", ["id", "extracted_at"], "id string, extracted_at timestamp"
     )
@@ -52,7 +53,8 @@ def merge_postings(postings: DataFrame, output: str) -> None:
     stored = _Stored.read(spark, output)
     is_due = size + stored.changes.count() > MAX_CHANGED_SHARE * stored.base.count()
     target, carried = (base, stored.current()) if is_due else (stored.changes_table, stored.changes)
-    known = stored.current().join(ids, "id", "semi").select(seen.columns)
+    # A base row that has been superseded simply loses again.
+    known = stored.base.union(stored.changes).join(ids, "id", "semi").select(seen.columns)
     updated = _summarise(seen.unionByName(known), runs)
     target.replace(updated.unionByName(carried.join(ids, "id", "anti")))
 

@@ -20,6 +20,14 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
 
 
+def broadcast_if_small(keys: DataFrame, rows: int) -> DataFrame:
+    """Broadcast a narrow table if its measured number of rows fits one task.
+
+    Adaptive execution would reach the same verdict, but only after shuffling the large side.
+    """
+    return F.broadcast(keys) if rows <= rows_per_task(keys.sparkSession) else keys
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], max_rows: int, how: str = "inner"
 ) -> DataFrame:

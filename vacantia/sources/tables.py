@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 
 from vacantia.functions.times import utc_period
 from vacantia.operators.shaping import join_groups
+from vacantia.operators.skew import broadcast_if_small
+from vacantia.scratch import checkpoint_counted
 from vacantia.sources import folders
 
 _VERSION_NAME = re.compile(r"v\d{8}")
@@ -114,16 +116,21 @@ class RunLedger:
 
     def append_new(self, rows: DataFrame) -> None:
         """Add the rows, unique by key, that are not stored yet. Doing so again adds nothing."""
-        stored = self._stored()
-        week = utc_period("extracted_at", "week")
-        rows = rows.withColumn("run_week", week).select(stored.columns)
+        week = utc_period("extracted_at", "week").alias("run_week")
+        rows = rows.select(*StructType.fromDDL(self.columns).names, week)
         if folders.child_names(self.spark, self.path):
-            weeks = rows.agg(F.collect_set("run_week")).first()[0]
-            rows = rows.join(stored.where(F.col("run_week").isin(weeks)), list(self.keys), "anti")
+            known, size = checkpoint_counted(self._keys_near(rows))
+            rows = rows.join(broadcast_if_small(known, size), list(self.keys), "anti")
         # Each append has a folder of its own. In a shared one, Hadoop's committer would also adopt
         # the files that a killed job left behind, and their rows would be there twice.
         rows.write.parquet(f"{self.path}/append={uuid.uuid4().hex}", partitionBy="run_week")
 
+    def _keys_near(self, rows: DataFrame) -> DataFrame:
+        run = F.unix_micros("extracted_at")
+        weeks, first, last = rows.agg(F.collect_set("run_week"), F.min(run), F.max(run)).first()
+        is_near = F.col("run_week").isin(weeks) & run.between(first, last)
+        return self._stored().where(is_near).select(*self.keys)
+
     def _stored(self) -> DataFrame:
         folders.make_folder(self.spark, self.path)
         reader = self.spark.read.schema(f"{self.columns}, append string, run_week date")
