@@ -88,6 +88,25 @@ def test_a_score_never_depends_on_its_own_verdict(spark):
     assert score_of_first(True) == pytest.approx(as_employer)
 
 
+def test_scores_do_not_depend_on_how_a_company_is_split_up(spark, either_path, monkeypatch):
+    texts = ["for our client in", "join our own team in"]
+    rows = [
+        posting(f"{n}{place}", company=f"Firm {n}", description=f"{texts[n % 2]} {place}")
+        for n in range(30)
+        for place in "abcdefghijk"[: 3 + n % 9]
+    ]
+    ads = postings(spark, *rows, *rows[:40], posting("blank", company="Firm 0"))
+    labels = table(spark, COMPANY_LABELS, [(f"Firm {n}", n % 2 == 0) for n in range(30)])
+
+    def scores():
+        result = intermediaries.intermediary_classifier(ads, labels)
+        return dict(rows_of(result, "company_key", "score"))
+
+    in_one_bundle = scores()
+    monkeypatch.setattr(intermediaries, "ADS_PER_BUNDLE", 2)
+    assert scores() == pytest.approx(in_one_bundle, abs=1e-6)
+
+
 def test_conflicting_missing_and_unmatched_verdicts(spark):
     names = ["A", " a", "B", "C", "D", " ", None]
     ads = postings(spark, *(posting(n, company=name) for n, name in enumerate(names)))

@@ -1,40 +1,49 @@
 """Telling agencies and aggregators from employers, from an editor's verdicts on some of them.
 
-A company is described by the words of its name and by the share of its ads that use each word.
+A company is described by its habitual words: those of its name and those that recur in its ads.
 Companies are dealt into folds by a hash of their key, and each fold is scored by a logistic
 regression trained on the others. So no score has seen its own company's verdict.
 """
 
 from functools import reduce
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import IDF, HashingTF
+from pyspark.ml.feature import IDF, Binarizer, HashingTF, Normalizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vacantia.concurrency import map_concurrently
 from vacantia.functions.numbers import share
 from vacantia.functions.postings import company_key
-from vacantia.functions.text import folded_words, letter_runs
+from vacantia.functions.text import letter_runs
 from vacantia.operators import quantiles
-from vacantia.operators.ordering import ascending, first_per_key, largest_first
-from vacantia.operators.shaping import count_by, grand_total
+from vacantia.operators.ordering import largest_first
+from vacantia.operators.shaping import grand_total
+from vacantia.operators.skew import lookup, rows_per_task
 from vacantia.scratch import checkpoint, work_folder
 
 FOLDS = 5
 
-# Words of ads are hashed into this many buckets, which bounds the profile of the largest company.
-WORD_BUCKETS = 2**12
 FEATURE_BUCKETS = 2**15
 
-# A word that is in all of a company's ads counts this many times; rarer words proportionally less.
-FULL_SHARE = 4
+# A word is habitual if more than this share of a company's different ads use it.
+HABITUAL_SHARE = 0.12
+
+# A company's ads are read in bundles of about this many, so that the largest agency is spread over
+# many tasks. Most companies have just one bundle.
+ADS_PER_BUNDLE = 500
 
 # The strength of the L2 penalty, in labelled companies.
-PRIOR_COMPANIES = 60.0
+PRIOR_COMPANIES = 10.0
 MAX_ITERATIONS = 20
 
+# Every ad counts the empty word this often. That makes it a company's largest count, even when two
+# of its words share a hash bucket, and dividing by it turns counts into shares.
+_YARDSTICK = 2
+
 
 def intermediary_classifier(
     postings: DataFrame, labels: DataFrame, folds: int = FOLDS
@@ -123,39 +132,46 @@ def _without_training_summary(
 
 
 def _with_features(profiles: DataFrame) -> DataFrame:
-    """Mute the words that all companies use, so that no verdicts are spent on learning that."""
+    """Keep the habitual words, and mute those that all companies have in common."""
     if profiles.isEmpty():
-        return profiles.withColumnRenamed("word_counts", "features")
-    return IDF(inputCol="word_counts", outputCol="features").fit(profiles).transform(profiles)
+        return profiles.withColumnRenamed("counts", "features")
+    stages = [
+        Normalizer(inputCol="counts", outputCol="shares", p=float("inf")),
+        Binarizer(inputCol="shares", outputCol="habits", threshold=HABITUAL_SHARE / _YARDSTICK),
+        IDF(inputCol="habits", outputCol="features"),
+    ]
+    return Pipeline(stages=stages).fit(profiles).transform(profiles)
 
 
 def _company_profiles(postings: DataFrame) -> DataFrame:
-    named = postings.select(company_key().alias("company_key"), "id", "description")
-    ads = first_per_key(
-        named.where(F.col("company_key") != ""), ["company_key", "id"], ascending("description")
-    )
-    # Every ad also counts in the extra bucket -1, so the greatest count is the number of ads.
-    words = letter_runs(F.lower("description"))
-    buckets = F.transform(words, lambda word: F.pmod(F.hash(word), WORD_BUCKETS))
-    uses = ads.select(
-        "company_key", F.explode(F.array_union(buckets, F.array(F.lit(-1)))).alias("bucket")
-    )
-    companies = (
-        count_by(uses, "company_key", "bucket", name="ads")
-        .groupBy("company_key")
-        .agg(
-            F.max("ads").alias("distinct_postings"),
-            F.collect_list(F.struct("bucket", "ads")).alias("usage"),
+    """Per company: its number of postings, and how many of its different ads use each word."""
+    ads = postings.withColumn("company_key", company_key()).where(F.col("company_key") != "")
+    sizes = checkpoint(
+        ads.groupBy("company_key").agg(
+            F.count_distinct("id").alias("distinct_postings"),
+            F.ceil(F.count("*") / ADS_PER_BUNDLE).alias("bundles"),
         )
     )
-    ad_tokens = F.transform(
-        "usage",
-        lambda use: F.array_repeat(
-            use["bucket"].cast("string"),
-            (use["ads"] * FULL_SHARE / F.col("distinct_postings") + 0.5).cast("int"),
-        ),
+    large = sizes.where(F.col("bundles") > 1).select("company_key", "bundles")
+    if large.count() <= rows_per_task(postings.sparkSession):
+        sized = ads.join(F.broadcast(large), "company_key", "left")
+    else:
+        sized = lookup(ads, large, ["company_key"], postings.count(), "left")
+    bundle = F.pmod(F.xxhash64("description"), F.col("bundles")).alias("bundle")
+    bundles = sized.groupBy("company_key", bundle).agg(
+        F.collect_set(F.concat_ws(" ", "company_key", "description")).alias("texts")
     )
-    name_tokens = F.array_repeat(folded_words("company_key"), FULL_SHARE)
-    tokens = companies.withColumn("tokens", F.flatten(F.concat(ad_tokens, name_tokens)))
-    hashing = HashingTF(inputCol="tokens", outputCol="word_counts", numFeatures=FEATURE_BUCKETS)
-    return hashing.transform(tokens).select("company_key", "distinct_postings", "word_counts")
+    counted, is_only_bundle = checkpoint(_count_words(bundles)), F.isnull("bundle")
+    whole, parts = counted.where(is_only_bundle).drop("bundle"), counted.where(~is_only_bundle)
+    summed = parts.groupBy("company_key").agg(Summarizer.sum(F.col("counts")))
+    return whole.union(summed).join(sizes.drop("bundles"), "company_key")
+
+
+def _count_words(bundles: DataFrame) -> DataFrame:
+    def words_of(text: Column) -> Column:
+        different = F.array_distinct(letter_runs(F.lower(text)))
+        return F.concat(different, F.array_repeat(F.lit(""), _YARDSTICK))
+
+    words = bundles.withColumn("words", F.flatten(F.transform("texts", words_of)))
+    hashing = HashingTF(inputCol="words", outputCol="counts", numFeatures=FEATURE_BUCKETS)
+    return hashing.transform(words).drop("texts", "words")
