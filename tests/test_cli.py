@@ -1,6 +1,6 @@
 import pytest
 
-from tests.helpers import land, page, page_name
+from tests.helpers import RUN, land, page, page_name, posting, postings
 from vacantia import cli
 from vacantia.jobs.publishing import output_table
 from vacantia.scratch import unique_name
@@ -52,3 +52,26 @@ def test_the_two_ways_of_loading_do_not_mix(vacantia, tmp_path, first, second):
 def test_a_folder_without_postings_publishes_nothing(vacantia, tmp_path):
     assert vacantia("stage", tmp_path, tmp_path / "clean") == 1
     assert not (tmp_path / "clean").exists()
+
+
+@pytest.mark.parametrize(
+    "command",
+    ["merge", "history", "market", "quarters", *(f"stream {job}" for job in cli.STREAMS)],
+)
+def test_every_job_on_postings_writes_its_output(spark, vacantia, tmp_path, command):
+    postings(spark, posting(1, created=RUN)).write.parquet(str(tmp_path / "postings"))
+    assert vacantia(*command.split(), tmp_path / "postings", tmp_path / "output") == 0
+    assert any((tmp_path / "output").rglob("*.parquet"))
+
+
+def test_the_landing_commands_follow_one_another(vacantia, data_folder, tmp_path, capsys):
+    responses, folder = f"{data_folder('awkward')}/page_responses.parquet", tmp_path / "landing"
+    assert vacantia("land", responses, folder, tmp_path / "land", "--prefix", "site") == 0
+    for command in ("archive", "profile", "findings"):
+        assert vacantia(command, folder, tmp_path / command, "--prefix", "site") == 0
+        assert any((tmp_path / command).rglob("*.parquet"))
+    land(folder, {"reference/site_categories_2026-01-05.json": page({"tag": "baking-jobs"})})
+    assert vacantia("catalogue", folder, "--prefix", "site") == 0
+    assert vacantia("validate", folder, "--prefix", "site") == 0
+    printed = capsys.readouterr().out
+    assert "baking-jobs" in printed and "missing_id" in printed and "stray_file" not in printed

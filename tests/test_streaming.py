@@ -1,4 +1,5 @@
 import os
+import time
 from datetime import timedelta
 
 import pytest
@@ -114,3 +115,23 @@ def test_a_late_sighting_joins_two_spells(spark, deliver):
         *just_apart,
     ]
     assert spells_after(seen(1, 30), seen(1, 60), seen(1, 1)) == [("1", 0, 60, 4), *just_apart]
+
+
+def test_with_an_interval_a_job_keeps_running(spark, tmp_path):
+    inbox, output = str(tmp_path / "inbox"), str(tmp_path / "output")
+    postings(spark, posting(1)).write.parquet(inbox)
+    query = monitors.start_run_monitor(stream_postings(spark, inbox), output, "100 milliseconds")
+    try:
+        query.processAllAvailable()
+        postings(spark, posting(2)).write.parquet(inbox, mode="append")
+        deadline = time.monotonic() + 60
+        while rows_of(monitors.read_totals(spark, output), "total_rows") != [(2,)]:
+            assert query.isActive and time.monotonic() < deadline
+    finally:
+        query.stop()
+
+
+def test_a_versioned_table_is_not_mistaken_for_an_empty_stream(spark, tmp_path):
+    VersionedTable(spark, str(tmp_path)).replace(postings(spark, posting(1)))
+    with pytest.raises(ValueError, match="holds a batch load"):
+        stream_postings(spark, str(tmp_path))

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from vacantia import rules, schema
-from vacantia.jobs.current_postings import merge_postings
+from vacantia.jobs.current_postings import merge_postings, read_current_postings
 from vacantia.jobs.findings import landing_to_findings
 from vacantia.jobs.history import build_posting_history, build_quarterly_report
 from vacantia.jobs.landing import land_extraction_runs, profile_landing_folder
@@ -32,11 +32,12 @@ from vacantia.streaming.runner import stream_postings
 Args = argparse.Namespace
 Command = Callable[[SparkSession, Args], DataFrame | None]
 
+# How each streaming job is started, and how its result is read.
 STREAMS = {
-    "dedupe": dedupe.start_dedupe,
-    "weekly-counts": monitors.start_weekly_counts,
-    "run-monitor": monitors.start_run_monitor,
-    "listing-spells": spells.start_listing_spells,
+    "dedupe": (dedupe.start_dedupe, dedupe.read_deduped),
+    "weekly-counts": (monitors.start_weekly_counts, monitors.read_totals),
+    "run-monitor": (monitors.start_run_monitor, monitors.read_totals),
+    "listing-spells": (spells.start_listing_spells, spells.read_listing_spells),
 }
 
 ARGUMENTS = {
@@ -113,9 +114,10 @@ def stage(spark: SparkSession, args: Args) -> None:
     build_staging(_postings(spark, args), args.output)
 
 
-def merge(spark: SparkSession, args: Args) -> None:
+def merge(spark: SparkSession, args: Args) -> DataFrame:
     """Merge postings into the table of latest states."""
     merge_postings(_postings(spark, args), args.output)
+    return read_current_postings(spark, args.output)
 
 
 def history(spark: SparkSession, args: Args) -> None:
@@ -133,10 +135,11 @@ def quarters(spark: SparkSession, args: Args) -> DataFrame:
     return build_quarterly_report(_postings(spark, args), args.output, args.quarter)
 
 
-def stream(spark: SparkSession, args: Args) -> None:
+def stream(spark: SparkSession, args: Args) -> DataFrame:
     """Run a streaming job on a folder in which postings arrive."""
-    query = STREAMS[args.job](stream_postings(spark, args.postings), args.output, args.interval)
-    query.awaitTermination()
+    start, read = STREAMS[args.job]
+    start(stream_postings(spark, args.postings), args.output, args.interval).awaitTermination()
+    return read(spark, args.output)
 
 
 COMMANDS: dict[Command, str] = {

@@ -58,7 +58,7 @@ def _accent_table() -> tuple[str, str]:
     """Arguments that make ``translate`` decompose canonically and drop the combining marks.
 
     Spark has no Unicode normalisation of its own. ``translate`` deletes the characters that have no
-    counterpart, so the marks come last.
+    counterpart, so the marks come last. Hangul syllables carry no marks and stay composed.
     """
     bases, marks = {}, []
     for char in map(chr, chain(*_MARKED_RANGES)):

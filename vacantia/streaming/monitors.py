@@ -1,14 +1,12 @@
-"""Running totals over arriving postings. State is one row of counters per group.
+"""Running totals over arriving postings. State is one row of counters per group."""
 
-Read a result with ``VersionedTable(spark, output).read()``.
-"""
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vacantia.functions.postings import age_counts, annual_salary, below_floor, disagree
 from vacantia.functions.times import utc_period
+from vacantia.sources.tables import VersionedTable
 from vacantia.streaming.runner import keep_current
 
 
@@ -50,3 +48,8 @@ def start_run_monitor(
 ) -> StreamingQuery:
     """Keep ``run_health`` current while each run's rows arrive."""
     return keep_current(run_health(postings), ["extracted_at"], output, interval)
+
+
+def read_totals(spark: SparkSession, output: str) -> DataFrame:
+    """The current totals of either job."""
+    return VersionedTable(spark, output).read()

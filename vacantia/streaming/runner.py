@@ -19,6 +19,8 @@ def stream_postings(
     spark: SparkSession, folder: str, max_files_per_batch: int | None = None
 ) -> DataFrame:
     """The raw-table rows in the Parquet files of a folder, as they arrive."""
+    if VersionedTable(spark, folder).current_version():
+        raise ValueError(f"{folder} holds a batch load. Stream from an ingested table instead.")
     return file_stream_reader(spark, max_files_per_batch).schema(POSTINGS).parquet(folder)
 
 
