@@ -1,3 +1,5 @@
+"""Every command, run in the process of the tests."""
+
 import pytest
 
 from tests.helpers import RUN, land, page, page_name, posting, postings

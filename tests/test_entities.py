@@ -1,3 +1,5 @@
+"""Company entities held against a comparison of all pairs of names."""
+
 import random
 import re
 from collections import Counter

@@ -1,3 +1,5 @@
+"""Column expressions on their boundary cases."""
+
 import sys
 import unicodedata
 from datetime import date

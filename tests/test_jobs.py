@@ -1,3 +1,5 @@
+"""Batch jobs: what they write, and how they behave when stopped or repeated."""
+
 import json
 from datetime import date, timedelta
 

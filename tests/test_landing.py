@@ -1,3 +1,5 @@
+"""Landing, archiving and reading files. All contents, broken ones included, are made up."""
+
 from pathlib import Path
 
 import pytest

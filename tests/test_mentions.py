@@ -1,3 +1,5 @@
+"""Keyword search held against a search at every position. The scribbled texts are made up."""
+
 import random
 import unicodedata
 

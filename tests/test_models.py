@@ -1,3 +1,5 @@
+"""Held-out accuracy of the models, and that no answer leaks into its own prediction."""
+
 from datetime import timedelta
 
 import pytest

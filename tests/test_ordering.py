@@ -1,3 +1,5 @@
+"""The building blocks for large groups, on both their small and their spread-out strategy."""
+
 import random
 
 import numpy as np

@@ -1,3 +1,5 @@
+"""Estimates held against exact figures from DuckDB."""
+
 import pytest
 
 from tests.helpers import rows_of, run_sql

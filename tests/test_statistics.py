@@ -1,3 +1,5 @@
+"""Statistics held against their definitions, computed with numpy and pandas."""
+
 import random
 
 import numpy as np

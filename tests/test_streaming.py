@@ -1,3 +1,5 @@
+"""Streaming jobs across late input, stops and crashes. Broken payloads are made up on purpose."""
+
 import os
 import time
 from datetime import timedelta

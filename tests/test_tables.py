@@ -1,3 +1,5 @@
+"""The guarantees of stored tables: atomic replacement, idempotent appends and load guards."""
+
 from types import SimpleNamespace
 
 import pytest

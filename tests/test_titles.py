@@ -1,3 +1,5 @@
+"""Mapping titles to roles."""
+
 from pyspark.sql import functions as F
 
 from tests.helpers import posting, postings, rows_of, table

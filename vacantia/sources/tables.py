@@ -1,10 +1,10 @@
 """Two ways to keep a Parquet table up to date that survive a failed or repeated write.
 
-Neither ever deletes a file. Both assume one writer at a time.
+Neither ever deletes data. Both assume one writer at a time.
 """
 
 import re
-import uuid
+import secrets
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -101,7 +101,7 @@ class VersionedTable:
 class RunLedger:
     """An append-only table that holds each key once. The keys include the run, ``extracted_at``.
 
-    It is partitioned by the run's week, so an append compares its rows only with the weeks that it
+    It is partitioned by the run's week, so an append lists and reads only the weeks that it
     touches, however long the history.
     """
 
@@ -112,26 +112,33 @@ class RunLedger:
 
     def read(self) -> DataFrame:
         """All rows; none before the first append."""
-        return self._stored().drop("run_week")
+        folders.make_folder(self.spark, self.path)
+        return self._read(self.path).drop("run_week")
 
     def append_new(self, rows: DataFrame) -> None:
         """Add the rows, unique by key, that are not stored yet. Doing so again adds nothing."""
         week = utc_period("extracted_at", "week").alias("run_week")
         rows = rows.select(*StructType.fromDDL(self.columns).names, week)
-        if folders.child_names(self.spark, self.path):
-            known, size = checkpoint_counted(self._keys_near(rows))
+        if (near := self._keys_near(rows)) is not None:
+            known, size = checkpoint_counted(near)
             rows = rows.join(broadcast_if_small(known, size), list(self.keys), "anti")
-        # Each append has a folder of its own. In a shared one, Hadoop's committer would also adopt
-        # the files that a killed job left behind, and their rows would be there twice.
-        rows.write.parquet(f"{self.path}/append={uuid.uuid4().hex}", partitionBy="run_week")
-
-    def _keys_near(self, rows: DataFrame) -> DataFrame:
+        # All jobs are attempt 0 to Hadoop unless told otherwise. Its committer would then also
+        # adopt the files that a killed job left behind, and their rows would be there twice.
+        writer = rows.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        writer.parquet(self.path, mode="append", partitionBy="run_week")
+
+    def _keys_near(self, rows: DataFrame) -> DataFrame | None:
+        """The stored keys in the weeks and the span of time of ``rows``, if there can be any."""
+        stored = set(folders.child_names(self.spark, self.path))
+        if not stored:
+            return None
         run = F.unix_micros("extracted_at")
         weeks, first, last = rows.agg(F.collect_set("run_week"), F.min(run), F.max(run)).first()
-        is_near = F.col("run_week").isin(weeks) & run.between(first, last)
-        return self._stored().where(is_near).select(*self.keys)
-
-    def _stored(self) -> DataFrame:
-        folders.make_folder(self.spark, self.path)
-        reader = self.spark.read.schema(f"{self.columns}, append string, run_week date")
-        return reader.parquet(self.path).drop("append")
+        touched = stored & {f"run_week={week}" for week in weeks}
+        if not touched:
+            return None
+        in_weeks = self._read(*(f"{self.path}/{name}" for name in sorted(touched)))
+        return in_weeks.where(run.between(first, last)).select(*self.keys)
+
+    def _read(self, *paths: str) -> DataFrame:
+        return self.spark.read.schema(self.columns).parquet(*paths)
