@@ -1,10 +1,13 @@
 """Properties of the physical plans that decide how the library behaves on a large cluster."""
 
 import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.helpers import land, page, page_name
+from tests.helpers import land, page, page_name, rows_of
+from vacantia.operators import ordering, skew
 from vacantia.plans import all_plans
 from vacantia.session import temporary_settings
 from vacantia.sources import landing, pages
@@ -83,3 +86,32 @@ def test_a_load_needs_no_shuffle_and_opens_no_discarded_file(spark, tmp_path):
     assert len(rows.collect()) == 1
     scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
     assert scan.metrics().apply("numFiles").value() == 1
+
+
+@pytest.fixture
+def skewed(spark):
+    """9,000 rows, a third of them under one key, and none of Spark's own remedies for that."""
+    settings = {
+        skew.ROWS_PER_TASK_SETTING: "300",
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "30",
+    }
+    with temporary_settings(spark, settings):
+        yield spark.range(9000, numPartitions=30).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+
+
+def busiest_task(frame):
+    """The most rows that any one task produces."""
+    return max(Counter(row[-1] for row in rows_of(frame, "*", F.spark_partition_id())).values())
+
+
+def test_running_totals_split_a_hot_group(skewed):
+    summed = ordering.running_totals(skewed, ["key"], ["id"], {"rows": F.lit(1)}, 9000)
+    assert busiest_task(summed) < 1500
+
+
+def test_a_lookup_leaves_a_hot_key_spread_out(skewed):
+    table = skewed.select("key").distinct().withColumn("double", F.col("key") * 2)
+    assert busiest_task(skewed.join(table, "key")) >= 3000
+    assert busiest_task(skew.lookup(skewed, table, ["key"], 9000)) <= 300
