@@ -27,7 +27,7 @@ def scan_raw_pages(spark: SparkSession, folder: str) -> DataFrame:
     such as those in subfolders, are never opened.
     """
     sizes = _file_sizes(spark, folder)
-    # Spark counts every file as 4 MB or more, which would give a task only some 30 small pages.
+    # By default Spark counts a file as 4 MB or more, which gives a task only some 30 small pages.
     tasks = max(spark.sparkContext.defaultParallelism, sum(sizes.values()) // _BYTES_PER_TASK)
     files = _whole_files(spark, spark.read, folder).coalesce(tasks)
     return files.unionByName(_empty_among(spark, sizes))
