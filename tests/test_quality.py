@@ -42,6 +42,18 @@ def test_salary_checks_have_no_percentage_without_salaries(repeats):
     assert scorecard["below_floor"] == [0, 0, None]
 
 
+def test_the_scorecard_follows_other_thresholds(spark):
+    facts = {"description": "abc", "location_name": "France", "created": RUN - timedelta(2)}
+    frame = postings(spark, posting(1, salary_min=50000.0, **facts))
+    limits = {"floor": 60000, "high_salary": 40000, "stale_days": 1, "ceiling": 3}
+    usual, strict = (
+        set(rows_of(quality.quality_report(frame, **given).where("failing > 0"), "check_name"))
+        for given in ({}, {"country": "France", **limits})
+    )
+    added = {"below_floor", "high_salary", "stale", "truncated_description", "country_only"}
+    assert {name for (name,) in strict - usual} == added
+
+
 def test_paging_is_judged_by_the_last_page(spark):
     landed = {
         page_name(1, "it-jobs"): page({}, count=999),

@@ -17,21 +17,28 @@ from vacantia.operators.shaping import aggregate_rows, count_by, record, unfold
 COLUMN_PAIRS = {"salary": ("salary_min", "salary_max"), "coordinates": ("latitude", "longitude")}
 
 
-def quality_report(postings: DataFrame) -> DataFrame:
+def quality_report(
+    postings: DataFrame,
+    floor: float = rules.WAGE_FLOOR,
+    high_salary: float = rules.HIGH_SALARY,
+    stale_days: int = rules.STALE_DAYS,
+    ceiling: int = rules.DESCRIPTION_CEILING,
+    country: str = rules.COUNTRY,
+) -> DataFrame:
     """Twelve checks, each with its failing rows and the rows that it applies to."""
     of_all_rows = {
         "missing_company": F.isnull("company"),
         "missing_salary": F.isnull("salary_min"),
         "missing_coordinates": F.isnull("latitude"),
-        "truncated_description": row.is_truncated(),
+        "truncated_description": row.is_truncated(ceiling),
         "category_mismatch": row.disagree(),
-        "country_only": ~row.is_locatable(),
+        "country_only": ~row.is_locatable(country),
         "test_record": row.is_test_record(),
-        "stale": row.is_older_than(rules.STALE_DAYS, "extracted_at"),
+        "stale": row.is_older_than(stale_days, "extracted_at"),
     }
     of_salaried_rows = {
-        "below_floor": row.below_floor(),
-        "high_salary": F.col("salary_min") > rules.HIGH_SALARY,
+        "below_floor": row.below_floor(floor),
+        "high_salary": F.col("salary_min") > high_salary,
         "inverted_range": F.col("salary_min") > F.col("salary_max"),
     }
     conditions = of_all_rows | of_salaried_rows
