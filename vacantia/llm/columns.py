@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from vacantia.scratch import unique_name
 
-# A word is a run of ASCII digits, small ASCII letters and anything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# A word is a run of ASCII digits, ASCII letters and anything beyond ASCII.
+WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def or_empty(name: str) -> Column:
@@ -23,6 +23,11 @@ def normalised_words(text: Column) -> Column:
     return F.regexp_extract_all(lowered, F.lit(WORD), 0)
 
 
+def word_count(text: Column) -> Column:
+    """The number of ``normalised_words``."""
+    return F.regexp_count(text, F.lit(WORD)).cast("long")
+
+
 def row_key() -> Column:
     """A key that brings findings back to their text, even if ``doc_id`` is null or repeats."""
     return F.concat_ws(":", F.col("doc_id").cast("string"), F.hex(F.xxhash64(or_empty("text"))))
