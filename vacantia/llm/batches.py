@@ -1,8 +1,8 @@
 """Array work inside tasks: bounded slices of Arrow batches, and words as 64-bit hashes."""
 
 import string
-from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -52,6 +52,14 @@ def rows_of(batches: Iterable[pa.RecordBatch], step: int = 256) -> Iterator[dict
             yield from batch[start : start + step].to_pylist()
 
 
+def batches_of(
+    rows: Iterable[tuple], names: Sequence[str], step: int = 10_000
+) -> Iterator[pa.RecordBatch]:
+    """Narrow rows of integers and strings, none of them null, as batches."""
+    for part in batched(rows, step):
+        yield pa.record_batch([pa.array(column) for column in zip(*part)], names=list(names))
+
+
 def struct_of(**fields: pa.Array | np.ndarray) -> pa.StructArray:
     """One struct per row of the equally long fields."""
     return pa.StructArray.from_arrays(list(fields.values()), names=list(fields))

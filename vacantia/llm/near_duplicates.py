@@ -13,7 +13,7 @@ only the links that join two classes.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate, batched, groupby
+from itertools import accumulate, groupby
 from math import comb
 from operator import itemgetter
 
@@ -33,7 +33,6 @@ from vacantia.scratch import checkpoint, checkpoint_counted, unique_name
 # Only the low bits of a register are kept. Chance agreement adds candidates and loses none.
 _REGISTER = np.dtype("<u2")
 _ROUNDING = 1e-9
-_ROWS_PER_OUTPUT_BATCH = 10_000
 
 
 @dataclass(frozen=True)
@@ -277,7 +276,7 @@ def _screen(search: Search, rows: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
                 likely[others[fits]], likely[at] = True, fits.any()
             yield from ((tile, members[at]["node"]) for at in np.flatnonzero(likely))
 
-    return _in_batches(likely_members(), ["tile", "node"])
+    return batches.batches_of(likely_members(), ["tile", "node"])
 
 
 def _verify(tiles: DataFrame, classed: DataFrame, search: Search) -> DataFrame:
@@ -310,14 +309,9 @@ def _link_within_tiles(search: Search, rows: Iterator[pa.RecordBatch]) -> Iterat
                         classes.merge(*ends)
                         yield ends
 
-    return _in_batches(links(), ["a", "b"])
+    return batches.batches_of(links(), ["a", "b"])
 
 
 def _registers(members: list[dict]) -> np.ndarray:
     signatures = b"".join(row["signature"] for row in members)
     return np.frombuffer(signatures, _REGISTER).reshape(len(members), -1)
-
-
-def _in_batches(pairs: Iterator[tuple[int, int]], names: list[str]) -> Iterator[pa.RecordBatch]:
-    for part in batched(pairs, _ROWS_PER_OUTPUT_BATCH):
-        yield pa.record_batch([pa.array(column, pa.int64()) for column in zip(*part)], names=names)
