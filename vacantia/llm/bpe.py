@@ -25,6 +25,7 @@ from vacantia.llm.columns import with_fields
 
 # Splits a text into the pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 MAX_VOCABULARY = 1_000_000
 PACKED_ID = np.dtype("<u4")
 

@@ -8,10 +8,20 @@ DuckDB, and the tests hold the two against each other.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vacantia.llm import bpe, decontamination, language, near_duplicates, pseudo_likelihood
-from vacantia.llm.tables import read_benchmark, read_documents
-
-VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
+from vacantia.llm import (
+    bpe,
+    decontamination,
+    language,
+    licenses,
+    main_text,
+    near_duplicates,
+    pii,
+    pseudo_likelihood,
+    quality,
+    warc,
+)
+from vacantia.llm.tables import read_benchmark, read_documents, read_pages
+from vacantia.scratch import work_folder
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,8 +33,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of what they decode to."""
-    docs = read_documents(spark, data_dir)
-    return bpe.round_trip(docs, bpe.read_ranks(VOCABULARY_FILE), packed=True).select(
+    docs, ranks = read_documents(spark, data_dir), bpe.read_ranks(bpe.DEFAULT_VOCABULARY)
+    return bpe.round_trip(docs, ranks, packed=True).select(
         "doc_id",
         (F.length("token_ids") / bpe.PACKED_ID.itemsize).cast("long").alias("n_tokens"),
         _sha256("token_ids").alias("ids_sha256"),
@@ -37,6 +47,42 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates.near_duplicate_classes(read_documents(spark, data_dir))
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality measures, and whether it is usual for its language and source."""
+    return quality.judge(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        F.array_join("failed_rules", ",").alias("failed_rules"),
+    )
+
+
+def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, then find each through the capture index and read its record back."""
+    pages, folder = read_pages(spark, data_dir), work_folder(spark, "archive")
+    warc.write_archive(pages, folder)
+    return warc.read_captures(warc.find_captures(pages, folder), folder).select(
+        "page_id",
+        F.length("payload").cast("long").alias("payload_bytes"),
+        _sha256("payload").alias("payload_digest"),
+        "record_type",
+        "refers_to",
+    )
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page, without what surrounds it."""
+    texts = main_text.extract_main_text(read_pages(spark, data_dir))
+    return texts.select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "n_shared_lines"
+    )
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words stand in benchmark passages, and from which items."""
     docs, items = read_documents(spark, data_dir), read_benchmark(spark, data_dir)
@@ -63,5 +109,30 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data as ``kind:start:end``, with counts of the certain kinds."""
+
+    def listed(spans: Column) -> Column:
+        written = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(written, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long")
+
+    base = F.filter("pii_spans", lambda span: span["is_base"])
+    return pii.find_personal_data(read_documents(spark, data_dir)).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")),
+        _sha256(listed(base)).alias("base_sha256"),
+        listed(F.col("pii_spans")).alias("spans"),
+    )
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document names or quotes."""
+    found = licenses.scan_licenses(read_documents(spark, data_dir))
+    return found.withColumns({name: F.array_join(name, ",") for name in ("base_labels", "labels")})
+
+
 def _sha256(value: Column | str) -> Column:
     return F.sha2(value, 256)
