@@ -19,6 +19,7 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.checkpoint.dir": str(folder / "checkpoints"),
         "spark.ui.showConsoleProgress": "false",
+        "spark.executorEnv.PYTHONPATH": str(Path(__file__).resolve().parents[1]),
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -33,6 +34,8 @@ def data_folder(tmp_path_factory):
     awkward_data.write_tables(built["empty"], empty=True)
 
     def folder(name):
+        if name not in built and "TEST_DATA_DIR" not in os.environ:
+            pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
         path = built.get(name) or Path(os.environ["TEST_DATA_DIR"]) / name
         if name == "odd" and not path.exists():
             pytest.skip("The optional data set 'odd' is not installed.")
@@ -47,3 +50,23 @@ def either_path(request, spark):
     rows_per_task = "1000000" if request.param == "one task" else "25"
     with temporary_settings(spark, {ROWS_PER_TASK_SETTING: rows_per_task}):
         yield
+
+
+@pytest.fixture
+def executed_plans(spark):
+    """Gives the physical plans of all the SQL executions that a function starts, as one text."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def latest_id():
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        count = store.executionsCount()
+        return store.executionsList(count - 1, 1).head().executionId() if count else -1
+
+    def run(action):
+        first = latest_id() + 1
+        with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": "9999"}):
+            action()
+        executions = (store.execution(number) for number in range(first, latest_id() + 1))
+        return "\n".join(e.get().physicalPlanDescription() for e in executions if e.isDefined())
+
+    return run
