@@ -47,9 +47,9 @@ def find_personal_data(
 
     A span has ``kind``, ``start`` and ``end`` in code points (from 0, end exclusive), the same in
     bytes, the classifier's ``probability``, and ``is_base``: whether it passes the exact test of
-    its kind. Base spans always stay. Another is added if its probability exceeds
-    ``min_probability`` and it does not lie inside a span already found. Spans are sorted by start,
-    then by the order of ``KINDS``. Without ``model``, one is trained on these documents.
+    its kind. Base spans always stay. Another is added if some labeler voted for it, its probability
+    exceeds ``min_probability`` and it does not lie inside a span already found. Spans are sorted by
+    start, then by the order of ``KINDS``. Without ``model``, one is trained on these documents.
 
     A null or empty text has no spans. Every row gets those of its own whole text, whether or not
     its ``doc_id`` is null or repeats, and no rows give no rows.
@@ -152,7 +152,8 @@ def _with_spans(
 ) -> DataFrame:
     proposals = checkpoint(propose(docs))
     scored = proposals.withColumn("probability", (model or train(proposals)).probability())
-    accepted = scored.where(F.col("is_base") | (F.col("probability") > min_probability))
+    is_likely = (F.col("probability") > min_probability) & (F.greatest(*pii_labelers.votes()) > 0)
+    accepted = scored.where(F.col("is_base") | is_likely)
 
     key, found = unique_name("key"), unique_name("found")
     return (

@@ -147,7 +147,7 @@ KINDS = (
             r"""|(?<=[=:]|[=:][\x20"']|[=:]\x20["'])"""
             rf"""(?<=(?i:{_any_of(_SECRET_NAMES)})["']?\x20?[=:]\x20?["']?)[^\s"']++)"""
         ),
-        typical=r"^(?=.*[0-9])(?=.*[A-Za-z])|^[A-Z]{20}$",
+        typical=r"^(?![0-9a-f]{32,}+$)(?=.*[0-9])(?=.*[A-Za-z])|^[A-Z]{20}$",
         odd=r"^\p{L}?\p{Ll}++[.,;]?$|^[$<{%]",
         known=f"^{_any_of(KEY_PREFIXES)}",
         harmless=rf"(?i)^(?:{_any_of(PLACEHOLDERS)}|\*\*\*)",
