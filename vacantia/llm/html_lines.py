@@ -41,9 +41,9 @@ _OVERLONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _TELLING_ATTRIBUTE = re.compile(r"\b(?:class|hidden|id|itemprop|role|style)\b", re.IGNORECASE)
 
 # The flags of a line's place. A form or a class name may also wrap a whole page, so these make a
-# line only likely furniture.
-ARTICLE, MAIN, FURNITURE, LIKELY_FURNITURE, HEADER, HEADING, LINK, _UNSEEN = (
-    2**bit for bit in range(8)
+# line only likely furniture, and an article inside them is merely wrapped.
+ARTICLE, MAIN, FURNITURE, LIKELY_FURNITURE, WRAPPED, HEADER, HEADING, LINK, _UNSEEN = (
+    2**bit for bit in range(9)
 )
 
 
@@ -150,9 +150,13 @@ def _place_inside(name: str, attributes: str, outside: int) -> int:
     if words & _FURNITURE_WORDS or name == "form":
         return outside | LIKELY_FURNITURE
     if name == "article" or role == "article" or given.get("itemprop") == "articlebody":
-        return outside | ARTICLE
+        return _as_content(outside) | ARTICLE
     if name == "main" or role == "main":
-        return outside & ~LIKELY_FURNITURE | MAIN
+        return _as_content(outside) | MAIN
     if name == "header" or "header" in words:
         return outside | HEADER
     return outside | (HEADING if name in _HEADINGS else LINK if name == "a" else 0)
+
+
+def _as_content(place: int) -> int:
+    return place ^ LIKELY_FURNITURE | WRAPPED if place & LIKELY_FURNITURE else place

@@ -20,10 +20,20 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vacantia.llm import html_lines
 from vacantia.llm.batches import sliced_udf, struct_of
 from vacantia.llm.columns import or_empty
-from vacantia.llm.html_lines import Line, text_lines
+from vacantia.llm.html_lines import (
+    ARTICLE,
+    FURNITURE,
+    HEADER,
+    HEADING,
+    LIKELY_FURNITURE,
+    LINK,
+    MAIN,
+    WRAPPED,
+    Line,
+    text_lines,
+)
 from vacantia.llm.urls import host_key, path_key
 from vacantia.operators.shaping import constant
 from vacantia.scratch import checkpoint
@@ -85,34 +95,21 @@ def common_subsequence(own: np.ndarray, other: np.ndarray) -> list[int]:
 
 def main_lines(lines: Sequence[Line], shared: set[int]) -> list[str]:
     """The lines that remain, given the positions of those that the nearest pages have too."""
-
-    def unless_empty(chosen: dict[int, Line], flag: int, wanted: bool) -> dict[int, Line]:
-        return {at: own for at, own in chosen.items() if bool(own.place & flag) == wanted} or chosen
-
-    remaining = {at: line for at, line in enumerate(lines) if not _is_furniture(line.place)}
-    remaining = {
-        at: line
-        for at, line in remaining.items()
-        if line.place & html_lines.ARTICLE or not line.place & html_lines.LIKELY_FURNITURE
-    }
-    remaining = {
-        at: line
-        for at, line in remaining.items()
-        if line.place & html_lines.ARTICLE or at not in shared
-    } or remaining
-    remaining = unless_empty(remaining, html_lines.LIKELY_FURNITURE, False)
-    remaining = unless_empty(remaining, html_lines.MAIN, True)
-    return [line.text for line in unless_empty(remaining, html_lines.ARTICLE, True).values()]
+    possible = [(at, line) for at, line in enumerate(lines) if not _is_furniture(line.place)]
+    own = [line for at, line in possible if at not in shared or line.place & ARTICLE]
+    remaining = own or [line for _, line in possible]
+    for flag, wanted in ((WRAPPED, False), (MAIN, True), (ARTICLE, True)):
+        remaining = [line for line in remaining if bool(line.place & flag) == wanted] or remaining
+    return [line.text for line in remaining]
 
 
 def _is_furniture(place: int) -> bool:
     """Of a header only the content's own heading stays; a bare link only within an article."""
-    in_content = place & (html_lines.ARTICLE | html_lines.MAIN)
-    if place & html_lines.HEADER and not (in_content and place & html_lines.HEADING):
+    if place & HEADER and not (place & (ARTICLE | MAIN) and place & HEADING):
         return True
-    if place & html_lines.LINK and not place & (html_lines.ARTICLE | html_lines.HEADING):
+    if place & LINK and not place & (ARTICLE | HEADING):
         return True
-    return bool(place & html_lines.FURNITURE)
+    return bool(place & (FURNITURE | LIKELY_FURNITURE))
 
 
 def _outlines(located: DataFrame) -> DataFrame:
