@@ -5,6 +5,8 @@ state a result, or the part of it that no model decides, a constant beside the q
 DuckDB, and the tests hold the two against each other.
 """
 
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,10 @@ from vacantia.llm import (
 from vacantia.llm.tables import read_benchmark, read_documents, read_pages
 from vacantia.scratch import work_folder
 
+_WORDS_SQL = rf"""regexp_extract_all(
+  translate(coalesce(text, ''), '{string.ascii_uppercase}', '{string.ascii_lowercase}'),
+  '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"""
+
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is under a window network trained on all of them."""
@@ -62,6 +68,27 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+QUALITY_MEASURES_SQL = r"""
+WITH split AS (
+  SELECT doc_id, coalesce(text, '') AS body, regexp_extract_all(body, '[^ \t-\r]+') AS words,
+         [line FOR line IN string_split(body, chr(10)) IF regexp_matches(line, '[^ \t-\r]')] AS lines
+  FROM documents
+), repeated AS (
+  SELECT doc_id, i
+  FROM (SELECT doc_id, unnest([{'i': i, 'run': words[i:i + 2]} FOR i IN range(1, len(words) - 1)],
+                              max_depth := 2) FROM split)
+  QUALIFY count(*) OVER (PARTITION BY doc_id, run) > 1
+), covered AS (
+  SELECT doc_id, count(DISTINCT place) AS n
+  FROM (SELECT doc_id, unnest([i, i + 1, i + 2]) AS place FROM repeated) GROUP BY 1
+)
+SELECT doc_id, len(words) AS n_words, coalesce(length(array_to_string(words, '')), 0) AS word_chars,
+       len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols,
+       len(lines) - len(list_distinct(lines)) AS n_dup_lines, coalesce(n, 0) AS n_repeat_words,
+       n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
+FROM split LEFT JOIN covered USING (doc_id)"""
+
+
 def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, then find each through the capture index and read its record back."""
     pages, folder = read_pages(spark, data_dir), work_folder(spark, "archive")
@@ -75,6 +102,14 @@ def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+ARCHIVE_ROUND_TRIP_SQL = """
+SELECT page_id, strlen(payload) AS payload_bytes, sha256(payload) AS payload_digest,
+       if(payload_bytes >= 100 AND page_id > original, 'revisit', 'response') AS record_type,
+       if(record_type = 'revisit', original, NULL) AS refers_to
+FROM (SELECT page_id, coalesce(html, '') AS payload,
+             min(page_id) OVER (PARTITION BY coalesce(html, '')) AS original FROM pages)"""
+
+
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each page, without what surrounds it."""
     texts = main_text.extract_main_text(read_pages(spark, data_dir))
@@ -96,6 +131,29 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+BENCHMARK_OVERLAP_SQL = f"""
+WITH docs AS (SELECT doc_id, {_WORDS_SQL} AS words FROM documents), windows AS (
+  SELECT item_id, size, unnest([array_to_string(words[i:i + size - 1], ' ')
+                                FOR i IN range(1, len(words) - size + 2)]) AS run
+  FROM (SELECT CAST(item_id AS VARCHAR) AS item_id, {_WORDS_SQL} AS words,
+               least(len(words), 10) AS size FROM benchmark)
+  WHERE size > 0
+), runs AS (
+  SELECT doc_id, unnest([{{'i': i, 'run': array_to_string(words[i:i + size - 1], ' ')}}
+                         FOR i IN range(1, len(words) - size + 2)], max_depth := 2)
+  FROM (SELECT *, unnest((SELECT list(DISTINCT size) FROM windows)) AS size FROM docs)
+), hits AS (
+  SELECT doc_id, count(DISTINCT place) AS places, list_sort(list(DISTINCT item_id)) AS items
+  FROM (SELECT doc_id, item_id, unnest(range(i, i + size)) AS place
+        FROM runs JOIN windows USING (run))
+  GROUP BY 1
+)
+SELECT doc_id, len(words) AS n_words, coalesce(places, 0) AS n_hit,
+       coalesce(len(items), 0) AS n_items,
+       sha256(coalesce(array_to_string(items, ','), '')) AS items_sha256, n_hit > 0 AS contaminated
+FROM docs LEFT JOIN hits USING (doc_id)"""
+
+
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model that has not seen the held-out quarter of them."""
     docs = read_documents(spark, data_dir)
@@ -134,5 +192,20 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumns({name: F.array_join(name, ",") for name in ("base_labels", "labels")})
 
 
+LICENSE_PHRASES_SQL = f"""
+SELECT doc_id, len(words) AS n_words, len(places) AS n_base,
+       places[1].start AS first_word, places[-1].start AS last_word,
+       coalesce(array_to_string(list_sort(list_distinct([p.label FOR p IN places])), ','), '')
+         AS base_labels
+FROM (
+  SELECT *, [p FOR p IN [{{'start': i - 1, 'label': CASE
+      WHEN words[i:i + 1] = ['cc', 'by'] THEN 'cc-by'
+      WHEN words[i:i + 2] = ['general', 'public', 'license'] THEN 'gpl'
+      WHEN words[i:i + 2] = ['all', 'rights', 'reserved'] THEN 'reserved' END}}
+    FOR i IN range(1, len(words))] IF p.label IS NOT NULL] AS places
+  FROM (SELECT doc_id, {_WORDS_SQL} AS words FROM documents)
+)"""
+
+
 def _sha256(value: Column | str) -> Column:
     return F.sha2(value, 256)
