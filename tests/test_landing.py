@@ -9,7 +9,7 @@ from tests.helpers import RUN, files, land, page, page_name, rows_of, sorted_row
 from vacantia.jobs.landing import land_extraction_runs, profile_landing_folder
 from vacantia.jobs.publishing import output_table
 from vacantia.schema import PAGE_RESPONSES
-from vacantia.sources import archive, catalogue, landing, pages
+from vacantia.sources import archive, catalogue, landing, listing, pages
 
 # Made-up files with awkward names and content.
 AWKWARD_FILES = {
@@ -19,6 +19,9 @@ AWKWARD_FILES = {
     "not_really.gz": "text",
     "discarded/deeper/b.json": "b",
     "day=1/c.json": "c",
+    "_x.json": "underscore",
+    ".x.tmp": "dot",
+    "x._COPYING_": "half a copy",
 }
 
 
@@ -32,10 +35,28 @@ def test_files_are_written_and_read_back_byte_for_byte(spark, tmp_path):
     written = landing.write_files(files(spark, AWKWARD_FILES), folder)
     assert len(rows_of(written)) == len(AWKWARD_FILES)
     assert contents_of(folder) == AWKWARD_FILES
-    scanned = landing.scan_raw_pages(spark, folder + "/")
+    scanned = landing.scan_raw_pages(spark, folder + "/", subfolders=True)
     assert sorted(rows_of(scanned)) == sorted(AWKWARD_FILES.items())
 
 
+def test_a_listing_is_stored_in_batches_and_skips_only_unfinished_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(listing, "FILES_PER_BATCH", 3)
+    folder = land(tmp_path, AWKWARD_FILES | {listing.UNFINISHED_NAME.format("0" * 32): "half"})
+    at_top = sorted((path,) for path in AWKWARD_FILES if "/" not in path)
+    found = listing.list_files(spark, folder)
+    assert sorted(rows_of(found.files, "file_path")) == at_top
+    assert (found.count, len(found.files.inputFiles())) == (7, 3)
+    assert found.digest() == listing.list_files(spark, folder).digest()
+    assert found.digest() != listing.list_files(spark, land(folder, {"blank.json": "{}"})).digest()
+
+
+def test_nothing_may_follow_a_payload_not_even_the_end_mark(spark):
+    endings = ["", f',"{pages._END_MARK}"', f',"{pages._END_MARK}",null', ",1", "]"]
+    landed = {page_name(n): page({"id": "1"}) + ending for n, ending in enumerate(endings, 1)}
+    reasons = sorted_rows(pages.screen_files(files(spark, landed)), "file_path", "reason")
+    assert [reason for _, reason in reasons] == [None, *["unreadable"] * 4]
+
+
 def test_a_landed_file_is_never_replaced(spark, tmp_path):
     folder = land(tmp_path, {"a.json": "first"})
     landing.write_files(files(spark, {"a.json": "first"}), folder).collect()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.helpers import posting, postings, rows_of, sorted_rows, table
 from vacantia.schema import POSTING_FIELDS
 from vacantia.scratch import shared_folder, unique_name
-from vacantia.sources import raw_table
+from vacantia.sources import folders, raw_table
 from vacantia.sources.tables import RunLedger, VersionedTable
 
 
@@ -34,6 +34,16 @@ def test_a_failed_write_or_audit_leaves_the_earlier_version(spark, tmp_path):
     assert len(stored.published_versions()) == 2
 
 
+def test_a_write_does_not_list_the_earlier_versions(spark, tmp_path, monkeypatch):
+    stored = VersionedTable(spark, str(tmp_path))
+    stored.replace(spark.range(1))
+    monkeypatch.setattr(folders, "child_names", None)
+    assert stored.upsert(spark.range(2), ["id"]).count() == 2
+    # A writer that stops just after publishing leaves an outdated hint like this one.
+    folders.write_note(spark, f"{tmp_path}/_LATEST", "1")
+    assert stored.read().count() == 2
+
+
 def test_replacing_leaves_other_files_in_the_folder_alone(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("mine")
     for size in (1, 2):

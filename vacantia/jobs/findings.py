@@ -11,7 +11,8 @@ from vacantia.operators.salaries import salary_levels
 from vacantia.operators.shaping import count_by
 from vacantia.operators.staging import scope_filter, stage_postings
 from vacantia.sources import pages
-from vacantia.sources.landing import scan_raw_pages
+from vacantia.sources.landing import read_files
+from vacantia.sources.listing import list_files
 from vacantia.sources.raw_table import LoadRefused, read_load, store_load
 from vacantia.sources.tables import VersionedTable
 
@@ -29,19 +30,20 @@ def landing_to_findings(
 ) -> DataFrame:
     """Publish the three ``LAYERS`` from the in-scope page files, and return the last.
 
-    A raw layer that is newer than the findings was left by a run that stopped. A restart then goes
-    on from the last finished layer; after a complete run, all three are built anew.
+    Each layer is stored with a digest of the folder's listing. A restart goes on from the last
+    finished layer only if the folder is still the same; otherwise all layers are built anew.
     """
     raw, staging, findings = (output_table(spark, output, layer) for layer in LAYERS)
-    if raw.published_at() <= findings.published_at():
-        in_scope = scope_filter(pages.page_files(scan_raw_pages(spark, landing_folder), prefix))
-        _load_verified(in_scope, raw)
+    listing = list_files(spark, landing_folder)
+    source = f"{prefix} {listing.digest()}"
+    if raw.source() != source:
+        _load_verified(scope_filter(pages.page_files(read_files(listing), prefix)), raw, source)
     # The position on the page stays with the row, as it decides which of an id's records is first.
     raw_rows = pages.accepted_postings(read_load(raw), "result_pos")
     staged = stage_postings(raw_rows)
-    if staging.published_at() <= raw.published_at():
-        staging.replace(staged)
-    return findings.replace(salary_findings(raw_rows, staging.read(staged.schema)))
+    if staging.source() != source:
+        staging.replace(staged, source=source)
+    return findings.replace(salary_findings(raw_rows, staging.read(staged.schema)), source=source)
 
 
 def salary_findings(raw: DataFrame, staged: DataFrame) -> DataFrame:
@@ -54,7 +56,7 @@ def salary_findings(raw: DataFrame, staged: DataFrame) -> DataFrame:
     )
 
 
-def _load_verified(page_files: DataFrame, raw: VersionedTable) -> None:
+def _load_verified(page_files: DataFrame, raw: VersionedTable, source: str) -> None:
     def verify(stored: DataFrame) -> None:
         expected = pages.page_records(page_files).count()
         found = stored.where(F.col("result_pos") >= 0).count()
@@ -62,4 +64,4 @@ def _load_verified(page_files: DataFrame, raw: VersionedTable) -> None:
             raise RowCountMismatch(f"The pages hold {expected} records, but {found} were stored.")
         log.info("All %d records are loaded or set aside", found)
 
-    store_load(pages.screen_pages(page_files), raw, audit=verify)
+    store_load(pages.screen_pages(page_files), raw, audit=verify, source=source)

@@ -1,11 +1,14 @@
 """Intermediate results on shared storage, where the loss of an executor cannot touch them."""
 
+import logging
 import tempfile
 import uuid
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -17,11 +20,14 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     configured, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    is_local = context.master.partition("[")[0] == "local"
     if configured:
         if current is None or urlparse(configured).path.strip("./") not in current:
             context.setCheckpointDir(configured)
+            if context.getCheckpointDir().startswith("file:") and not is_local:
+                log.warning("%s is a local path, so every machine must mount it.", configured)
     elif current is None:
-        if not context.master.startswith("local"):
+        if not is_local:
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="vacantia-"))
     return context.getCheckpointDir()

@@ -37,6 +37,14 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A sibling of the session with some other settings, which its own queries never see."""
+    sibling = spark.newSession()
+    for name, value in {**spark.conf.getAll, **settings}.items() - sibling.conf.getAll.items():
+        sibling.conf.set(name, value)
+    return sibling
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change settings of the session for the length of a block."""

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from vacantia import rules
 from vacantia.functions.variants import at_path, json_string
+from vacantia.schema import CATALOGUE_FILES
+from vacantia.sources import folders
 from vacantia.sources.landing import scan_raw_pages
 from vacantia.sources.pages import page_records, with_envelope
 
@@ -15,8 +17,13 @@ from vacantia.sources.pages import page_records, with_envelope
 def read_category_catalogue(
     spark: SparkSession, landing_folder: str, prefix: str = rules.FILE_PREFIX
 ) -> DataFrame:
-    """``category_catalogue`` of the multi-line JSON files saved in a landing folder."""
-    return category_catalogue(scan_raw_pages(spark, landing_folder), prefix=prefix)
+    """``category_catalogue`` of the multi-line JSON files in a landing folder's ``reference``."""
+    folder = f"{landing_folder}/reference"
+    if folders.exists(spark, landing_folder) and not folders.exists(spark, folder):
+        return category_catalogue(spark.createDataFrame([], CATALOGUE_FILES))
+    path = F.concat(F.lit("reference/"), "file_path")
+    files = scan_raw_pages(spark, folder).withColumn("file_path", path)
+    return category_catalogue(files, prefix=prefix)
 
 
 def category_catalogue(

@@ -1,8 +1,20 @@
 """The few file-system questions that Spark's readers do not answer, for any Hadoop file system."""
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
 from pyspark.sql import SparkSession
 
 
+class Entry(NamedTuple):
+    """A file or folder, with its bytes and when it was last written, in milliseconds since 1970."""
+
+    name: str
+    is_folder: bool
+    size: int
+    modified: int
+
+
 def qualify(spark: SparkSession, path: str) -> str:
     """The absolute path with its scheme, which means the same on every machine."""
     file_system, location = _resolve(spark, path)
@@ -15,12 +27,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def modified_at(spark: SparkSession, path: str) -> int:
-    """When the file was last written, in milliseconds since 1970."""
-    file_system, location = _resolve(spark, path)
-    return file_system.getFileStatus(location).getModificationTime()
-
-
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside the folder, sorted; none if it does not exist."""
     file_system, location = _resolve(spark, folder)
@@ -29,20 +35,14 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def file_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
-    """The length of every file under the folder, by its path within the folder."""
+def entries(spark: SparkSession, folder: str) -> Iterator[Entry]:
+    """What lies directly inside the folder, fetched page by page where the file system can."""
     file_system, location = _resolve(spark, folder)
-    if not file_system.exists(location):
-        raise FileNotFoundError(f"There is no folder {folder}.")
-    sizes = {}
-    for status in file_system.listStatus(location):
+    found = file_system.listStatusIterator(location)
+    while found.hasNext():
+        status = found.next()
         name = status.getPath().getName()
-        if status.isFile():
-            sizes[name] = status.getLen()
-        else:
-            inner = file_sizes(spark, f"{folder}/{name}")
-            sizes |= {f"{name}/{path}": size for path, size in inner.items()}
-    return sizes
+        yield Entry(name, status.isDirectory(), status.getLen(), status.getModificationTime())
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
@@ -57,6 +57,35 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a short text, in place of any earlier one."""
+    file_system, location = _resolve(spark, path)
+    stream = file_system.create(location, True)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text of ``write_note``; empty if there is none."""
+    file_system, location = _resolve(spark, path)
+    if not file_system.exists(location):
+        return ""
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file another path on the same file system, failing if that path is taken."""
+    (file_system, old), (_, new) = _resolve(spark, source), _resolve(spark, target)
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"{source} could not be moved to {target}.")
+
+
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -6,38 +6,55 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from vacantia.scratch import checkpoint
 from vacantia.sources import folders
+from vacantia.sources.listing import UNFINISHED_NAME, Listing, list_files
 
 _WHOLE_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _LOCATION = re.compile(r"(?P<scheme>[^:]+):(?://(?P<host>[^/]*))?(?P<path>.*)")
-_BYTES_PER_TASK = 256 * 2**20
+_BYTES_PER_TASK = 64 * 2**20
 
-# As everywhere in Spark, names that start with a dot or an underscore are bookkeeping, not data.
-_HIDDEN = re.compile("(^|/)[._]")
 
+def scan_raw_pages(spark: SparkSession, folder: str, subfolders: bool = False) -> DataFrame:
+    """One row per file in the folder, whatever its name: its path within it and its whole text."""
+    return read_files(list_files(spark, folder, subfolders))
 
-def scan_raw_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file under the folder: its path within the folder and its whole text.
 
-    A filter on ``file_path`` is applied to the listing, so files that an operator does not ask for,
-    such as those in subfolders, are never opened.
+def read_files(listing: Listing) -> DataFrame:
+    """The ``file_path`` and ``payload`` of the listed files. Each task opens its own share of them.
+
+    A file is opened only if a query uses its payload, so filters on ``file_path`` save the read.
     """
-    sizes = _file_sizes(spark, folder)
-    # By default Spark counts a file as 4 MB or more, which gives a task only some 30 small pages.
-    tasks = max(spark.sparkContext.defaultParallelism, sum(sizes.values()) // _BYTES_PER_TASK)
-    files = _whole_files(spark, spark.read, folder).coalesce(tasks)
-    return files.unionByName(_empty_among(spark, sizes))
+    spark = listing.files.sparkSession
+    try:
+        file_system, root = _arrow_location(spark, listing.folder)
+    except (OSError, pa.ArrowException):
+        return _read_through_hadoop(listing)
+
+    @F.arrow_udf("binary")
+    def content(paths: pa.Array) -> pa.Array:
+        def read(path: str) -> bytes:
+            with file_system.open_input_file(f"{root}/{path}") as file:
+                return file.read()
+
+        return pa.array(map(read, paths.to_pylist()), pa.binary())
+
+    cores = min(spark.sparkContext.defaultParallelism, listing.count)
+    tasks = max(cores, listing.total_bytes // _BYTES_PER_TASK + 1)
+    shares = checkpoint(listing.files.select("file_path").repartition(tasks))
+    return shares.withColumn("payload", content("file_path").cast("string"))
 
 
 def stream_raw_pages(
     spark: SparkSession, folder: str, max_files_per_batch: int | None = None
 ) -> DataFrame:
-    """Like ``scan_raw_pages``, as a stream that delivers each file once, ``empty_files`` aside."""
-    return _whole_files(spark, file_stream_reader(spark, max_files_per_batch), folder)
+    """A stream that delivers each JSON file at the top once, except those ``is_passed_over``."""
+    reader = file_stream_reader(spark, max_files_per_batch)
+    return _whole_files(spark, reader, folder, "/*.json")
 
 
 def file_stream_reader(spark: SparkSession, max_files_per_batch: int | None) -> DataStreamReader:
@@ -48,9 +65,9 @@ def file_stream_reader(spark: SparkSession, max_files_per_batch: int | None) ->
     return reader
 
 
-def empty_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of zero bytes, which Spark's file sources pass over without a word."""
-    return _empty_among(spark, _file_sizes(spark, folder))
+def is_passed_over() -> Column:
+    """Whether Spark's file sources skip a listed file without a word: it is empty or hidden."""
+    return (F.col("size") == 0) | F.col("file_path").rlike(r"(^|/)[._]|\._COPYING_(/|\z)")
 
 
 def write_files(files: DataFrame, folder: str) -> DataFrame:
@@ -79,7 +96,7 @@ def write_files(files: DataFrame, folder: str) -> DataFrame:
             return
         parent = target.rpartition("/")[0]
         file_system.create_dir(parent)
-        unfinished = f"{parent}/.{uuid.uuid4().hex}.part"
+        unfinished = f"{parent}/{UNFINISHED_NAME.format(uuid.uuid4().hex)}"
         with file_system.open_output_stream(unfinished) as stream:
             stream.write(content)
         file_system.move(unfinished, target)
@@ -88,31 +105,23 @@ def write_files(files: DataFrame, folder: str) -> DataFrame:
     return files.mapInArrow(save_batches, files.drop("payload").schema)
 
 
-def _file_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
-    """Arrow lists a folder in one call. Hadoop takes a few per file, but knows every scheme."""
-    try:
-        file_system, root = _arrow_location(spark, folder)
-        entries = file_system.get_file_info(arrow_fs.FileSelector(root, recursive=True))
-    except (OSError, pa.ArrowException):
-        return folders.file_sizes(spark, folder)
-    return {entry.path[len(root) + 1 :]: entry.size for entry in entries if entry.is_file}
-
-
-def _empty_among(spark: SparkSession, sizes: dict[str, int]) -> DataFrame:
-    paths = [path for path, size in sizes.items() if size == 0 and not _HIDDEN.search(path)]
-    names = pa.table({"file_path": pa.array(paths, pa.string())})
-    return spark.createDataFrame(names).withColumn("payload", F.lit(""))
+def _read_through_hadoop(listing: Listing) -> DataFrame:
+    """For file systems that Arrow does not know. Spark cannot open hidden files: they read as null."""
+    spark = listing.files.sparkSession
+    opened = _whole_files(spark, spark.read, listing.folder)
+    payload = F.when(F.col("size") == 0, "").otherwise(F.col("payload")).alias("payload")
+    return listing.files.join(opened, "file_path", "left").select("file_path", payload)
 
 
 def _whole_files(
-    spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str
+    spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str, pattern: str = ""
 ) -> DataFrame:
     # A recursive listing keeps Spark from taking a subfolder named like a=b for a partition.
     files = (
         reader.format("binaryFile")
         .schema(_WHOLE_FILE_SCHEMA)
         .option("recursiveFileLookup", True)
-        .load(folder)
+        .load(folder + pattern)
     )
     depth = _LOCATION.match(folders.qualify(spark, folder))["path"].rstrip("/").count("/")
     within = F.regexp_replace("_metadata.file_path", f"^[^:]+:(//[^/]*)?(/[^/]+){{{depth}}}/", "")

@@ -77,7 +77,8 @@ def with_envelope(files: DataFrame) -> DataFrame:
     # Spark stops parsing after the first value and ignores the rest. Inside an array, with a mark
     # behind the payload, trailing text either breaks the array or displaces the mark.
     marked = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit(f',"{_END_MARK}"]')))
-    is_whole = F.try_variant_get("_marked", "$[1]", "string") == _END_MARK
+    second, third = (F.try_variant_get("_marked", f"$[{at}]", "variant") for at in (1, 2))
+    is_whole = (second.try_cast("string") == _END_MARK) & third.isNull()
     envelope = F.when(is_whole, F.try_variant_get("_marked", "$[0]", ENVELOPE_SCHEMA))
     return files.withColumn("_marked", marked).withColumn("envelope", envelope).drop("_marked")
 

@@ -21,6 +21,9 @@ from vacantia.sources import folders
 from vacantia.sources.pages import SCREENING_FIELDS
 from vacantia.sources.tables import VersionedTable
 
+# The folder by which a table that is filled by a stream can be told.
+STREAM_CHECKPOINT = "_checkpoint"
+
 TABLE_DESCRIPTION = (
     "Job postings as the provider sent them: one row each time a run saw a posting. "
     "Repeats, test records and odd salaries are kept; cleaning happens in staging."
@@ -105,7 +108,7 @@ def register_raw_table(spark: SparkSession, name: str, location: str, subfolder:
 
 def create_raw_table(spark: SparkSession, name: str, location: str) -> RawTable:
     """Create the raw table empty, or take up the one that an earlier session left there."""
-    if folders.exists(spark, f"{location}/_spark_metadata"):
+    if folders.exists(spark, f"{location}/{STREAM_CHECKPOINT}"):
         raise LoadRefused(f"{location} is being filled by a stream.")
     register_raw_table(spark, name, location, "empty")
     table = RawTable(name, VersionedTable(spark, folders.qualify(spark, location)))
@@ -151,11 +154,14 @@ def load_screened(screened: DataFrame, table: RawTable, replace: bool = False) -
 
 
 def store_load(
-    screened: DataFrame, storage: VersionedTable, audit: Callable[[DataFrame], None]
+    screened: DataFrame,
+    storage: VersionedTable,
+    audit: Callable[[DataFrame], None] | None = None,
+    source: str = "",
 ) -> DataFrame:
     """Write accepted and rejected rows in one pass, and publish them if they pass the audit."""
     marked = screened.withColumn("rejected", F.isnotnull("reason"))
-    return storage.replace(marked, partition_by=["rejected"], audit=audit)
+    return storage.replace(marked, partition_by=["rejected"], audit=audit, source=source)
 
 
 def read_load(storage: VersionedTable) -> DataFrame:

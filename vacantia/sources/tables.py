@@ -8,6 +8,7 @@ import secrets
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -20,6 +21,8 @@ from vacantia.sources import folders
 
 _VERSION_NAME = re.compile(r"v\d{8}")
 _PUBLISHED = "_PUBLISHED"
+_SOURCE = "_SOURCE"
+_LATEST_HINT = "_LATEST"
 
 
 @dataclass(frozen=True)
@@ -36,16 +39,17 @@ class VersionedTable:
 
     def current_version(self) -> str | None:
         """The newest published folder, or None before the first write."""
-        return next(filter(self._is_published, reversed(self._version_folders())), None)
+        newest_first = map(self._folder, range(self._last_number(), 0, -1))
+        return next(filter(self._is_published, newest_first), None)
 
     def published_versions(self) -> list[str]:
         """All published folders, oldest first. All but the last can be left to expire."""
         return list(filter(self._is_published, self._version_folders()))
 
-    def published_at(self) -> int:
-        """When the current version was published, in milliseconds; 0 before the first write."""
+    def source(self) -> str:
+        """What ``replace`` was told that the current version is made from; else empty."""
         version = self.current_version()
-        return folders.modified_at(self.spark, f"{version}/{_PUBLISHED}") if version else 0
+        return folders.read_note(self.spark, f"{version}/{_SOURCE}") if version else ""
 
     def require_version(self) -> str:
         """The newest published folder. Raises FileNotFoundError before the first write."""
@@ -63,18 +67,22 @@ class VersionedTable:
         frame: DataFrame,
         partition_by: Sequence[str] = (),
         audit: Callable[[DataFrame], None] | None = None,
+        source: str = "",
     ) -> DataFrame:
         """Make ``frame`` the content and return it as stored.
 
         ``audit`` sees the stored rows first. If it raises, the table stays as it was.
         """
-        taken = self._version_folders()
-        version = f"{self.root}/v{int(taken[-1][-8:]) + 1 if taken else 1:08d}"
+        number = self._last_number() + 1
+        version = self._folder(number)
         frame.write.parquet(version, partitionBy=list(partition_by))
         stored = self.spark.read.schema(frame.schema).parquet(version).select(frame.columns)
         if audit:
             audit(stored)
+        if source:
+            folders.write_note(self.spark, f"{version}/{_SOURCE}", source)
         folders.create_marker(self.spark, f"{version}/{_PUBLISHED}")
+        folders.write_note(self.spark, f"{self.root}/{_LATEST_HINT}", str(number))
         return stored
 
     def upsert(
@@ -89,6 +97,25 @@ class VersionedTable:
             changes = changes.unionByName(others)
         return self.replace(changes, partition_by)
 
+    def _last_number(self) -> int:
+        """The highest number taken, published or not. A hint saves listing all earlier versions."""
+        number = self._hinted_number()
+        if not number:
+            return max((int(version[-8:]) for version in self._version_folders()), default=0)
+        while folders.exists(self.spark, self._folder(number + 1)):
+            number += 1
+        return number
+
+    def _hinted_number(self) -> int:
+        try:
+            return int(folders.read_note(self.spark, f"{self.root}/{_LATEST_HINT}"))
+        except (ValueError, Py4JJavaError):
+            # There is no hint yet, or the writer is replacing it just now.
+            return 0
+
+    def _folder(self, number: int) -> str:
+        return f"{self.root}/v{number:08d}"
+
     def _version_folders(self) -> list[str]:
         names = folders.child_names(self.spark, self.root)
         return [f"{self.root}/{name}" for name in names if _VERSION_NAME.fullmatch(name)]
@@ -115,13 +142,17 @@ class RunLedger:
         folders.make_folder(self.spark, self.path)
         return self._read(self.path).drop("run_week")
 
+    def unseen(self, rows: DataFrame) -> DataFrame:
+        """The ledger's columns of the rows whose keys are not stored yet."""
+        rows = rows.select(*StructType.fromDDL(self.columns).names)
+        if (near := self._keys_near(rows)) is None:
+            return rows
+        known, size = checkpoint_counted(near)
+        return rows.join(broadcast_if_small(known, size), list(self.keys), "anti")
+
     def append_new(self, rows: DataFrame) -> None:
         """Add the rows, unique by key, that are not stored yet. Doing so again adds nothing."""
-        week = utc_period("extracted_at", "week").alias("run_week")
-        rows = rows.select(*StructType.fromDDL(self.columns).names, week)
-        if (near := self._keys_near(rows)) is not None:
-            known, size = checkpoint_counted(near)
-            rows = rows.join(broadcast_if_small(known, size), list(self.keys), "anti")
+        rows = self.unseen(rows).withColumn("run_week", utc_period("extracted_at", "week"))
         # All jobs are attempt 0 to Hadoop unless told otherwise. Its committer would then also
         # adopt the files that a killed job left behind, and their rows would be there twice.
         writer = rows.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
@@ -132,9 +163,9 @@ class RunLedger:
         stored = set(folders.child_names(self.spark, self.path))
         if not stored:
             return None
-        run = F.unix_micros("extracted_at")
-        weeks, first, last = rows.agg(F.collect_set("run_week"), F.min(run), F.max(run)).first()
-        touched = stored & {f"run_week={week}" for week in weeks}
+        run, week = F.unix_micros("extracted_at"), utc_period("extracted_at", "week")
+        weeks, first, last = rows.agg(F.collect_set(week), F.min(run), F.max(run)).first()
+        touched = stored & {f"run_week={start}" for start in weeks}
         if not touched:
             return None
         in_weeks = self._read(*(f"{self.path}/{name}" for name in sorted(touched)))

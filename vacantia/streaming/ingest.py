@@ -1,21 +1,23 @@
 """Loading page files into the raw table as they land."""
 
-from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vacantia import rules
-from vacantia.session import temporary_settings
-from vacantia.sources import pages
-from vacantia.sources.landing import empty_files, stream_raw_pages
-from vacantia.sources.raw_table import LoadRefused, register_raw_table
+from vacantia.session import session_with
+from vacantia.sources import folders, pages
+from vacantia.sources.landing import is_passed_over, stream_raw_pages
+from vacantia.sources.listing import list_files
+from vacantia.sources.raw_table import STREAM_CHECKPOINT, LoadRefused, register_raw_table, store_load
 from vacantia.sources.tables import VersionedTable
 from vacantia.streaming.runner import start
 
 # Readers of the table skip folders whose names start with an underscore.
+_BATCHES = "_batches"
 _REJECTS = "_set_aside/rejects"
-_EMPTY_FILES = "_set_aside/empty_files"
+_UNOPENED = "_set_aside/unopened"
 
 
 def incremental_ingest(
@@ -29,22 +31,19 @@ def incremental_ingest(
     """Append the files that have landed since the last call, each exactly once; return the table.
 
     Rows are the same as in a batch load, and carry their own file's run. Faulty files and records
-    stop nothing; ``read_rejects`` lists them. As a file is read only once, it must appear whole,
-    the way ``write_files`` saves it.
+    stop nothing; ``read_rejects`` lists them. As a file is read and parsed only once, it must
+    appear whole, the way ``write_files`` saves it.
     """
     if VersionedTable(spark, location).current_version():
         raise LoadRefused(f"{location} holds a batch load, which cannot be appended to.")
     register_raw_table(spark, table_name, location)
-    files = stream_raw_pages(spark, landing_folder, max_files_per_batch)
-    screened = pages.screen_files(files, prefix)
-    streams = {
-        location: pages.accepted_postings(screened),
-        f"{location}/{_REJECTS}": _set_aside(screened),
-    }
-    with temporary_settings(spark, _small_file_settings(spark)):
-        _append_available(streams)
-    blanks = _set_aside(pages.screen_files(empty_files(spark, landing_folder), prefix))
-    VersionedTable(spark, f"{location}/{_EMPTY_FILES}").upsert(blanks, ["file_path"])
+    _set_aside_unopened(spark, landing_folder, location, prefix)
+
+    own_session = session_with(spark, _small_file_settings(spark))
+    files = stream_raw_pages(own_session, landing_folder, max_files_per_batch)
+    writer = pages.screen_pages(pages.page_files(files, prefix)).writeStream
+    append = writer.foreachBatch(partial(_append_batch, location))
+    start(append, f"{location}/{STREAM_CHECKPOINT}", interval=None).awaitTermination()
     spark.catalog.refreshTable(table_name)
     return spark.table(table_name)
 
@@ -61,26 +60,33 @@ def loaded_files(table: DataFrame) -> DataFrame:
 
 def read_rejects(spark: SparkSession, location: str) -> DataFrame:
     """Everything that ``incremental_ingest`` has set aside so far."""
-    blanks = VersionedTable(spark, f"{location}/{_EMPTY_FILES}").read()
-    return spark.read.schema(blanks.schema).parquet(f"{location}/{_REJECTS}").union(blanks)
-
-
-def _set_aside(screened: DataFrame) -> DataFrame:
-    return pages.load_rejects(screened, "raw_record")
-
-
-def _append_available(streams: Mapping[str, DataFrame]) -> None:
-    """The Parquet sink logs which files belong to which batch, so a replayed batch adds nothing."""
-    queries = []
-    try:
-        for path, rows in streams.items():
-            writer = rows.writeStream.format("parquet").option("path", path)
-            queries.append(start(writer, f"{path}/_checkpoint", interval=None))
-        for query in queries:
-            query.awaitTermination()
-    finally:
-        for query in queries:
-            query.stop()
+    unopened = VersionedTable(spark, f"{location}/{_UNOPENED}").read()
+    return spark.read.schema(unopened.schema).parquet(f"{location}/{_REJECTS}").union(unopened)
+
+
+def _set_aside_unopened(spark: SparkSession, landing_folder: str, location: str, prefix: str) -> None:
+    """Stray and empty files are judged by their listing. The stream would not show all of them."""
+    listed = pages.file_provenance(list_files(spark, landing_folder).files, prefix)
+    unopened = listed.where(F.isnull("extracted_at") | is_passed_over())
+    screened = pages.screen_files(unopened.select("file_path", F.lit("").alias("payload")), prefix)
+    table = VersionedTable(spark, f"{location}/{_UNOPENED}")
+    table.upsert(pages.load_rejects(screened, "raw_record"), ["file_path"])
+    folders.make_folder(spark, f"{location}/{_REJECTS}")
+
+
+def _append_batch(location: str, screened: DataFrame, number: int) -> None:
+    """Store the batch aside in one pass, then move its files into the table and the rejects.
+
+    A replayed batch finds itself stored already, and only moves the files that are left.
+    """
+    spark = screened.sparkSession
+    staged = VersionedTable(spark, f"{location}/{_BATCHES}/{number}")
+    if not staged.current_version():
+        store_load(screened, staged)
+    for part, target in {"rejected=false": location, "rejected=true": f"{location}/{_REJECTS}"}.items():
+        source = f"{staged.require_version()}/{part}"
+        for name in folders.child_names(spark, source):
+            folders.move(spark, f"{source}/{name}", f"{target}/{name}")
 
 
 def _small_file_settings(spark: SparkSession) -> dict[str, str]:
