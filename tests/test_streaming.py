@@ -10,6 +10,8 @@ from pyspark.errors import StreamingQueryException
 from tests.helpers import RUN, land, page, page_name, posting, postings, rows_of, sorted_rows, utc
 from vacantia.schema import POSTING_COLUMNS
 from vacantia.scratch import unique_name
+from vacantia.sources import folders
+from vacantia.sources.raw_table import LoadRefused, create_raw_table
 from vacantia.sources.tables import RunLedger, VersionedTable
 from vacantia.streaming import dedupe, ingest, monitors, spells
 from vacantia.streaming.runner import stream_postings
@@ -60,6 +62,26 @@ def test_ingest_loads_each_file_once_however_late(spark, tmp_path):
     ]
 
 
+def test_ingest_parses_each_file_once_even_across_a_crash(spark, tmp_path, monkeypatch):
+    records = [{"id": "1", "salary_min": 1, "created": "2026-07-01T00:00:00Z"}, {"id": "1"}, {}]
+    folder = land(tmp_path / "landing", {page_name(): page(*records), "_x.json": "{}", "y": "z"})
+    target = unique_name("raw"), str(tmp_path / "raw")
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        crash_after(patch, folders, "move")
+        ingest.incremental_ingest(spark, folder, *target)
+
+    land(folder, {page_name(): "A second read would find this instead."})
+    table = ingest.incremental_ingest(spark, folder, *target)
+    assert rows_of(ingest.loaded_files(table)) == [(RUN, "it-jobs", "p1", 2, 1, 1, utc("2026-07-01"))]
+    assert sorted_rows(ingest.read_rejects(spark, target[1]), "file_path", "reason") == [
+        ("_x.json", "stray_file"),
+        (page_name(), "missing_id"),
+        ("y", "stray_file"),
+    ]
+    with pytest.raises(LoadRefused, match="filled by a stream"):
+        create_raw_table(spark, *target)
+
+
 def test_ingest_of_a_folder_in_which_nothing_has_landed_yet(spark, tmp_path):
     (tmp_path / "landing").mkdir()
     folder, location = str(tmp_path / "landing"), str(tmp_path / "raw")
@@ -119,6 +141,16 @@ def test_a_late_sighting_joins_two_spells(spark, deliver):
     assert spells_after(seen(1, 30), seen(1, 60), seen(1, 1)) == [("1", 0, 60, 4), *just_apart]
 
 
+def test_compaction_leaves_one_fragment_per_posting_and_period(spark, deliver, monkeypatch):
+    monkeypatch.setattr(spells, "COMPACTION_BATCHES", 3)
+    for seconds in (0, 1, 1, 2):
+        run = RUN + timedelta(seconds=seconds)
+        output = deliver(spells.start_listing_spells, posting(1, extracted_at=run))
+    found = spells.read_listing_spells(spark, output)
+    assert rows_of(found) == [("1", RUN, run, 3)]
+    assert spark.read.parquet(*found.inputFiles()).count() == 2
+
+
 def test_with_an_interval_a_job_keeps_running(spark, tmp_path):
     inbox, output = str(tmp_path / "inbox"), str(tmp_path / "output")
     postings(spark, posting(1)).write.parquet(inbox)

@@ -1,12 +1,13 @@
 """What the streaming jobs share: their source, their trigger and the sink for running totals."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from vacantia.schema import POSTINGS
-from vacantia.session import temporary_settings
+from vacantia.scratch import unique_name
+from vacantia.session import session_with
 from vacantia.sources.landing import file_stream_reader
 from vacantia.sources.tables import VersionedTable
 
@@ -45,7 +46,17 @@ def keep_current(
         finally:
             changes.unpersist()
 
-    writer = totals.writeStream.outputMode("update").foreachBatch(upsert)
     partitions = {"spark.sql.shuffle.partitions": str(TOTALS_STATE_PARTITIONS)}
-    with temporary_settings(totals.sparkSession, partitions):
-        return start(writer, f"{output}/checkpoint", interval)
+    writer = _with_settings(totals, partitions).writeStream.outputMode("update")
+    return start(writer.foreachBatch(upsert), f"{output}/checkpoint", interval)
+
+
+def _with_settings(stream: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same stream in a session of its own. A global view carries it there."""
+    spark, view = stream.sparkSession, unique_name("stream")
+    stream.createGlobalTempView(view)
+    try:
+        database = spark.conf.get("spark.sql.globalTempDatabase")
+        return session_with(spark, settings).table(f"{database}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)

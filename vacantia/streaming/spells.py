@@ -4,6 +4,9 @@ A spell is a series of sightings with no gap longer than the limit. Time is cut
 that long, so all of an id's sightings within one period belong to the same spell, in whatever order
 they arrive. The stream only maintains these fragments, and reading joins them up. That is how a
 late sighting can bridge two spells without any output being taken back.
+
+Fragments merge by the union of their runs, so the stream needs no state and a replayed batch is
+harmless. Appended fragments are compacted from time to time.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -12,53 +15,55 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vacantia.functions.times import SECONDS_PER_DAY, days_before
 from vacantia.sources import folders
+from vacantia.sources.tables import VersionedTable
 from vacantia.streaming.runner import start
 
 MAX_GAP_DAYS = 30
 
-_FRAGMENTS = "id string, period bigint, first_seen timestamp, last_seen timestamp, runs_seen bigint"
+# Every so many batches, fragments are compacted if the appended ones exceed this share of all.
+COMPACTION_BATCHES = 16
+MAX_APPENDED_SHARE = 0.25
+
+_FRAGMENTS = "id string, period bigint, runs array<timestamp>"
 
 
 def start_listing_spells(
     postings: DataFrame, output: str, interval: str | None = None, gap_days: int = MAX_GAP_DAYS
 ) -> StreamingQuery:
-    """Append every fragment that a batch changes. The work per batch is that of its own rows."""
+    """Append each batch's fragments. Compaction aside, the work per batch is that of its rows."""
 
-    def append(changed: DataFrame, _: int) -> None:
-        changed.write.parquet(f"{output}/fragments", mode="append")
+    def append(batch: DataFrame, number: int) -> None:
+        spark = batch.sparkSession
+        stored = _fragment_folders(spark, output)
+        spell_fragments(batch, gap_days).write.parquet(stored[0], mode="append")
+        if (number + 1) % COMPACTION_BATCHES == 0:
+            appended, everything = _read(spark, stored[:1]), _read(spark, stored)
+            if appended.count() > MAX_APPENDED_SHARE * everything.count():
+                VersionedTable(spark, f"{output}/compacted").replace(_merged(everything))
 
-    folders.make_folder(postings.sparkSession, f"{output}/fragments")
-    writer = spell_fragments(postings, gap_days).writeStream.outputMode("update")
-    return start(writer.foreachBatch(append), f"{output}/checkpoint", interval)
+    writer = postings.select("id", "extracted_at").writeStream.foreachBatch(append)
+    return start(writer, f"{output}/checkpoint", interval)
 
 
 def read_listing_spells(
     spark: SparkSession, output: str, gap_days: int = MAX_GAP_DAYS
 ) -> DataFrame:
     """The spells so far, open ones included. ``gap_days`` must be that of the stream."""
-    # A fragment only ever grows, so its outdated and replayed copies vanish in the extremes.
-    latest = (
-        spark.read.schema(_FRAGMENTS)
-        .parquet(f"{output}/fragments")
-        .groupBy("id", "period")
-        .agg(
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-            F.max("runs_seen").alias("runs_seen"),
-        )
+    fragments = _merged(_read(spark, _fragment_folders(spark, output))).select(
+        "id",
+        "period",
+        F.array_min("runs").alias("first_seen"),
+        F.array_max("runs").alias("last_seen"),
+        F.size("runs").alias("runs_seen"),
     )
-    return join_fragments(latest, gap_days)
+    return join_fragments(fragments, gap_days)
 
 
 def spell_fragments(postings: DataFrame, gap_days: int = MAX_GAP_DAYS) -> DataFrame:
-    """An id's first and last sighting and number of runs per period, from a stream or a table."""
+    """The ``runs`` that saw each id in each period."""
     period = F.floor(F.unix_seconds("extracted_at") / (gap_days * SECONDS_PER_DAY)).alias("period")
     # The set holds the runs of one period, however many rows the id has and however long it lives.
-    return postings.groupBy("id", period).agg(
-        F.min("extracted_at").alias("first_seen"),
-        F.max("extracted_at").alias("last_seen"),
-        F.size(F.collect_set("extracted_at")).cast("bigint").alias("runs_seen"),
-    )
+    return postings.groupBy("id", period).agg(F.collect_set("extracted_at").alias("runs"))
 
 
 def join_fragments(fragments: DataFrame, gap_days: int = MAX_GAP_DAYS) -> DataFrame:
@@ -76,3 +81,20 @@ def join_fragments(fragments: DataFrame, gap_days: int = MAX_GAP_DAYS) -> DataFr
         )
         .drop("spell")
     )
+
+
+def _fragment_folders(spark: SparkSession, output: str) -> list[str]:
+    """The folder to append to, then any compacted one. Each compaction begins a new folder."""
+    compacted = VersionedTable(spark, f"{output}/compacted").current_version()
+    appended = f"{output}/appended/{compacted.rpartition('/')[2] if compacted else 'first'}"
+    folders.make_folder(spark, appended)
+    return [appended, compacted] if compacted else [appended]
+
+
+def _read(spark: SparkSession, paths: list[str]) -> DataFrame:
+    return spark.read.schema(_FRAGMENTS).parquet(*paths)
+
+
+def _merged(fragments: DataFrame) -> DataFrame:
+    sightings = fragments.withColumn("run", F.explode("runs"))
+    return sightings.groupBy("id", "period").agg(F.collect_set("run").alias("runs"))
