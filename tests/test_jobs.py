@@ -11,11 +11,18 @@ from vacantia.jobs.current_postings import merge_postings, read_current_postings
 from vacantia.jobs.history import build_posting_history, build_quarterly_report
 from vacantia.jobs.market_report import publish_market_report
 from vacantia.jobs.publishing import output_table
-from vacantia.jobs.raw_load import FaultyInput, LoadReport, read_rejects, reconcile_table, run_load
+from vacantia.jobs.raw_load import (
+    FaultyInput,
+    LoadReport,
+    attempt_loads,
+    read_rejects,
+    reconcile_table,
+    run_load,
+)
 from vacantia.jobs.staging import build_staging
 from vacantia.scratch import unique_name
-from vacantia.sources.raw_table import TableNotEmpty
-from vacantia.sources.tables import VersionedTable
+from vacantia.sources.raw_table import TableNotEmpty, create_raw_table
+from vacantia.sources.tables import RunLedger, VersionedTable
 
 # A made-up landing folder with one fault of each kind; the broken payloads are deliberate.
 FAULTY_FOLDER = {
@@ -76,6 +83,27 @@ def test_a_strict_load_writes_nothing_if_anything_is_faulty(spark, tmp_path):
     assert not (tmp_path / "raw").exists() and not spark.catalog.tableExists(name)
 
 
+@pytest.mark.parametrize("hidden", ["_x.json", ".x.tmp", "x._COPYING_"])
+def test_a_file_with_a_hidden_name_is_a_stray(spark, tmp_path, hidden):
+    folder = land(tmp_path / "landing", {page_name(): page({"id": "1"}), hidden: "{}"})
+    target = unique_name("raw"), str(tmp_path / "raw")
+    with pytest.raises(FaultyInput, match=hidden):
+        run_load(spark, folder, *target, strict=True)
+    assert run_load(spark, folder, *target).files_rejected == 1
+
+
+def test_the_journal_of_attempts_goes_on_after_refusals(spark, tmp_path):
+    raw = create_raw_table(spark, unique_name("raw"), str(tmp_path))
+    first, second = postings(spark, posting(1), posting(1)), postings(spark, posting(2, salary_min=1.0))
+    attempts = [(first, False), (second, False), (second.drop("title"), True), (second, True)]
+    assert rows_of(attempt_loads(raw, attempts)) == [
+        (1, "loaded", 2, 1, 0),
+        (2, "not_empty", 2, 1, 0),
+        (3, "schema_mismatch", 2, 1, 0),
+        (4, "loaded", 1, 1, 1),
+    ]
+
+
 def test_a_folder_is_loaded_only_once_unless_asked(spark, tmp_path):
     folder = land(tmp_path / "landing", {page_name(): page({"id": "1"})})
     target = unique_name("raw"), str(tmp_path / "raw")
@@ -124,6 +152,16 @@ def test_findings_resume_after_a_stop_and_refresh_after_a_full_run(spark, tmp_pa
     ]
 
 
+def test_a_restart_includes_the_pages_landed_since_the_stop(spark, tmp_path, monkeypatch):
+    folder = land(tmp_path / "landing", {page_name(): page({"id": "1"})})
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(findings, "salary_findings", fail)
+        findings.landing_to_findings(spark, folder, str(tmp_path / "output"))
+    land(folder, {page_name(2): page({"id": "2"})})
+    resumed = findings.landing_to_findings(spark, folder, str(tmp_path / "output"))
+    assert rows_of(resumed, "raw_rows", "staged_rows") == [(2, 2)]
+
+
 @pytest.mark.parametrize("bystanders", [0, 100], ids=["into the base", "into the changes"])
 @pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 1, 0, 2)])
 def test_merges_agree_in_any_order_and_when_repeated(spark, tmp_path, order, bystanders):
@@ -184,6 +222,24 @@ def test_a_failed_merge_leaves_the_table_readable_and_can_be_repeated(spark, tmp
     assert current() == [(2, "new")]
 
 
+def test_a_merge_that_stops_before_its_ledger_entry_counts_no_run_twice(spark, tmp_path, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(RunLedger, "append_new", fail)
+        merge_postings(postings(spark, posting(1)), str(tmp_path))
+    merge_postings(postings(spark, posting(1)), str(tmp_path))
+    assert rows_of(read_current_postings(spark, str(tmp_path)), "runs_seen") == [(1,)]
+
+
+def test_a_merge_reads_only_its_own_weeks_of_the_ledger(spark, tmp_path):
+    long_ago = RUN - timedelta(days=90)
+    merge_postings(postings(spark, posting(1, extracted_at=long_ago)), str(tmp_path))
+    (old_week,) = tmp_path.glob("sightings/*/*.parquet")
+    old_week.write_text("Broken on purpose: reading this file would fail the merge.")
+    merge_postings(postings(spark, posting(1)), str(tmp_path))
+    current = read_current_postings(spark, str(tmp_path))
+    assert rows_of(current, "first_seen", "last_seen", "runs_seen") == [(long_ago, RUN, 2)]
+
+
 def test_history_starts_a_version_at_every_change_even_back(spark, tmp_path, either_path):
     day = [RUN + timedelta(days) for days in range(60)]
     titles = [None] * 30 + ["edited"] + [None] * 29
@@ -214,6 +270,19 @@ def test_rewriting_one_quarter_leaves_the_others(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("quarter", [None, date(2026, 5, 1)])
+def test_a_quarter_rewritten_alone_keeps_its_changes_or_disappears(spark, tmp_path, quarter):
+    def rewritten(*rows):
+        report = build_quarterly_report(postings(spark, *rows), str(tmp_path), quarter)
+        return sorted_rows(report, "postings", "postings_change", "median_change")
+
+    first = posting(1, extracted_at=utc("2026-01-01"), salary_min=20000.0)
+    second = [posting(n, extracted_at=utc("2026-04-01"), salary_min=30000.0) for n in (1, 2)]
+    build_quarterly_report(postings(spark, first, *second), str(tmp_path))
+    assert rewritten(*second) == [(1, None, None), (2, 1, 10000.0)]
+    assert rewritten(second[0] | {"title": "job for testing"}) == [(1, None, None)]
+
+
 def test_the_market_report_publishes_fourteen_tables_and_replaces_them(spark, tmp_path):
     publish_market_report(postings(spark, posting(1)), str(tmp_path))
     rows = [posting(1, salary_min=1.0), posting(2), posting(3)]

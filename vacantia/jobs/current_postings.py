@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vacantia.jobs.publishing import output_table
+from vacantia.jobs.publishing import output_table, publish
 from vacantia.operators.history import SIGHTING_COLUMNS, order_within_run, sightings
 from vacantia.operators.ordering import first_per_key
 from vacantia.operators.skew import broadcast_if_small
 from vacantia.schema import POSTINGS, STATE_COLUMNS
-from vacantia.scratch import checkpoint_counted
+from vacantia.scratch import checkpoint, checkpoint_counted, unique_name
+from vacantia.sources import folders
 from vacantia.sources.tables import RunLedger, VersionedTable
 
 # The base is rewritten once the changes could exceed this share of it.
@@ -34,29 +35,37 @@ def merge_postings(postings: DataFrame, output: str) -> None:
     """Merge raw-table rows into the table, which the first call creates.
 
     Rows may come in any order, late, twice, or with a run split over several calls. To count runs
-    correctly all the same, a ``sightings`` ledger records each id and run once. It is written
-    first, so a merge that fails leaves the earlier table readable and can simply be repeated.
+    correctly all the same, a ``sightings`` ledger records each id and run once, and only sightings
+    that it lacks are counted; finding them reads just the weeks of the new rows.
+
+    A published version names the sightings that it has counted, and they enter the ledger after it.
+    So a merge that fails at any point leaves a readable table and can simply be repeated.
     """
     spark = postings.sparkSession
+    base = output_table(spark, output, "base")
+    stored = _Stored.read(spark, output) if base.current_version() else None
+    if stored:
+        _record_sightings(spark, output, stored.changes_table.source() or base.source())
+
     seen, size = checkpoint_counted(sightings(postings))
-    ids = broadcast_if_small(seen.select("id").distinct(), size)
-    ledger = RunLedger(
-        spark, f"{output}/sightings", ["id", "extracted_at"], "id string, extracted_at timestamp"
+    increment = unique_name("increments/merge")
+    counted = publish(_ledger(spark, output).unseen(seen), output, increment).select(
+        "id", F.col("extracted_at").alias("first_seen"), F.lit(1).alias("runs_seen")
     )
-    ledger.append_new(seen)
-    runs = ledger.read().join(ids, "id", "semi")
-
-    base = output_table(spark, output, "base")
-    if base.current_version() is None:
-        base.replace(_summarise(seen, runs))
-        return
-    stored = _Stored.read(spark, output)
-    is_due = size + stored.changes.count() > MAX_CHANGED_SHARE * stored.base.count()
-    target, carried = (base, stored.current()) if is_due else (stored.changes_table, stored.changes)
-    # A base row that has been superseded simply loses again.
-    known = stored.base.union(stored.changes).join(ids, "id", "semi").select(seen.columns)
-    updated = _summarise(seen.unionByName(known), runs)
-    target.replace(updated.unionByName(carried.join(ids, "id", "anti")))
+    if stored is None:
+        target, content = base, _summarise(seen, counted)
+    else:
+        ids = broadcast_if_small(seen.select("id").distinct(), size)
+        is_due = size + stored.changes.count() > MAX_CHANGED_SHARE * stored.base.count()
+        target = base if is_due else stored.changes_table
+        carried = stored.current() if is_due else stored.changes
+        known = checkpoint(stored.of(ids).current())
+        updated = _summarise(
+            seen.unionByName(known.select(seen.columns)), counted.union(known.select(counted.columns))
+        )
+        content = updated.unionByName(carried.join(ids, "id", "anti"))
+    target.replace(content, source=increment)
+    _record_sightings(spark, output, increment)
 
 
 def read_current_postings(spark: SparkSession, output: str) -> DataFrame:
@@ -80,13 +89,29 @@ class _Stored:
         table = output_table(spark, output, f"changes/{version.rpartition('/')[2]}")
         return cls(base, table.read(_STORED) if table.current_version() else base.limit(0), table)
 
+    def of(self, ids: DataFrame) -> "_Stored":
+        base, changes = (rows.join(ids, "id", "semi") for rows in (self.base, self.changes))
+        return _Stored(base, changes, self.changes_table)
+
     def current(self) -> DataFrame:
         return self.changes.unionByName(self.base.join(self.changes, "id", "anti"))
 
 
-def _summarise(candidates: DataFrame, runs: DataFrame) -> DataFrame:
+def _ledger(spark: SparkSession, output: str) -> RunLedger:
+    columns = "id string, extracted_at timestamp"
+    return RunLedger(spark, f"{output}/sightings", ["id", "extracted_at"], columns)
+
+
+def _record_sightings(spark: SparkSession, output: str, increment: str) -> None:
+    done = f"{output}/{increment}/_RECORDED"
+    if increment and not folders.exists(spark, done):
+        _ledger(spark, output).append_new(output_table(spark, output, increment).read())
+        folders.create_marker(spark, done)
+
+
+def _summarise(candidates: DataFrame, counts: DataFrame) -> DataFrame:
     latest = first_per_key(candidates, ["id"], [F.desc("extracted_at"), *order_within_run()])
-    spans = runs.groupBy("id").agg(
-        F.min("extracted_at").alias("first_seen"), F.count("*").alias("runs_seen")
+    spans = counts.groupBy("id").agg(
+        F.min("first_seen").alias("first_seen"), F.sum("runs_seen").alias("runs_seen")
     )
     return latest.join(spans, "id")

@@ -5,9 +5,9 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vacantia.functions.times import utc_period
 from vacantia.jobs.publishing import output_table, publish
-from vacantia.operators.history import posting_history, quarterly_report
-from vacantia.scratch import checkpoint
+from vacantia.operators.history import posting_history, quarterly_figures, with_quarterly_changes
 
 
 def build_posting_history(postings: DataFrame, output: str) -> DataFrame:
@@ -20,19 +20,25 @@ def build_quarterly_report(
 ) -> DataFrame:
     """Publish the table ``quarterly_report``, partitioned by quarter, and return all of it.
 
-    Only the quarters that are computed are rewritten: those in ``postings``, or just the one in
-    which the day ``quarter`` falls. Then only that quarter and the one before it are read.
+    The quarters in ``postings`` are rewritten, or just the one in which the day ``quarter`` falls;
+    then only that quarter and the one before it are read. A rewritten quarter without real postings
+    disappears. Where ``postings`` lack the quarter before, changes refer to its stored figures.
     """
-    if quarter is None:
-        report = quarterly_report(postings)
-    else:
+    if quarter is not None:
         previous, start, following = (_quarter_start(quarter, shift) for shift in (-1, 0, 1))
         run = F.col("extracted_at")
-        report = quarterly_report(postings.where((run >= previous) & (run < following))).where(
-            F.col("quarter_start") == start.date()
-        )
+        postings = postings.where((run >= previous) & (run < following))
+    (given,) = postings.agg(F.collect_set(utc_period("extracted_at", "quarter"))).first()
+    is_rewritten = F.col("quarter_start").isin(given if quarter is None else [start.date()])
+
     table = output_table(postings.sparkSession, output, "quarterly_report")
-    return table.upsert(checkpoint(report), ["quarter_start"], partition_by=["quarter_start"])
+    figures = quarterly_figures(postings)
+    nothing = with_quarterly_changes(figures).limit(0)
+    stored = table.read(nothing.schema) if table.current_version() else nothing
+    remembered = stored.where(~F.col("quarter_start").isin(given)).select(figures.columns)
+    rewritten = with_quarterly_changes(figures.union(remembered)).where(is_rewritten)
+    report = rewritten.unionByName(stored.where(~is_rewritten))
+    return table.replace(report, partition_by=["quarter_start"])
 
 
 def _quarter_start(day: date, shift: int) -> datetime:

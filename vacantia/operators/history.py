@@ -93,6 +93,11 @@ def weekly_turnover(postings: DataFrame) -> DataFrame:
 
 def quarterly_report(postings: DataFrame, floor: float = rules.WAGE_FLOOR) -> DataFrame:
     """The cleaned market per quarter and category, and its change since the quarter just before."""
+    return with_quarterly_changes(quarterly_figures(postings, floor))
+
+
+def quarterly_figures(postings: DataFrame, floor: float = rules.WAGE_FLOOR) -> DataFrame:
+    """The cleaned market per quarter and category. A posting counts once in each."""
     cell = ["quarter_start", "search_category"]
     real = drop_test_records(postings).withColumn(
         "quarter_start", utc_period("extracted_at", "quarter")
@@ -108,18 +113,19 @@ def quarterly_report(postings: DataFrame, floor: float = rules.WAGE_FLOOR) -> Da
         pct_with_salary=percent(F.sum("paid"), quantiles.row_count()),
         median_salary_min=quantiles.lower_median(),
     )
+    return figures.join(companies, cell).select(
+        *cell, "postings", "companies", "pct_with_salary", "median_salary_min"
+    )
+
+
+def with_quarterly_changes(figures: DataFrame) -> DataFrame:
+    """Add to ``quarterly_figures`` the changes since the calendar quarter just before."""
     quarters = Window.partitionBy("search_category").orderBy("quarter_start")
     follows_on = F.lag("quarter_start").over(quarters) == F.add_months("quarter_start", -3)
 
     def change(name: str) -> Column:
         return F.when(follows_on, F.col(name) - F.lag(name).over(quarters))
 
-    return figures.join(companies, cell).select(
-        *cell,
-        "postings",
-        "companies",
-        "pct_with_salary",
-        "median_salary_min",
-        change("postings").alias("postings_change"),
-        change("median_salary_min").alias("median_change"),
+    return figures.withColumns(
+        {"postings_change": change("postings"), "median_change": change("median_salary_min")}
     )
