@@ -80,12 +80,28 @@ def test_filters_reach_the_scan(plan_of, name, pushed):
 
 def test_a_load_needs_no_shuffle_and_opens_no_discarded_file(spark, tmp_path):
     discarded = f"discarded/{page_name()}"
-    folder = land(tmp_path, {page_name(): page({"id": "1"}), discarded: page({"id": "2"})})
-    rows = pages.accepted_postings(pages.screen_files(landing.scan_raw_pages(spark, folder)))
-    assert "Exchange" not in physical_plan(rows)
-    assert len(rows.collect()) == 1
-    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert scan.metrics().apply("numFiles").value() == 1
+    contents = {page_name(): page({"id": "1"}), discarded: page({"id": "2"}), "notes.txt": "stray"}
+    folder = land(tmp_path, contents)
+    # Listing the subfolder would fail on this link, and opening the stray file on its absence.
+    (tmp_path / "discarded/link").symlink_to("nowhere")
+    screened = pages.screen_files(landing.scan_raw_pages(spark, folder))
+    (tmp_path / "notes.txt").unlink()
+    assert "Exchange" not in physical_plan(screened)
+    assert rows_of(screened, "id", "reason") == [("1", None), (None, "stray_file")]
+
+
+@pytest.mark.parametrize(
+    "name, scans",
+    [("top_companies", ["postings"]), ("compare_correlations", ["kpi_scores", "postings"])],
+)
+def test_each_table_is_scanned_once(spark, data_folder, executed_plans, name, scans):
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        plans = executed_plans(lambda: PLANS[name](spark, data_folder("awkward")).collect())
+    assert sorted(re.findall(r"Location: .*/(\w+)\.parquet", plans)) == scans
+
+
+def test_finding_constant_columns_sorts_no_rows(plan_of):
+    assert "SortAggregate" not in plan_of("constant_columns")
 
 
 @pytest.fixture

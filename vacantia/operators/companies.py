@@ -11,6 +11,7 @@ from vacantia.functions.text import alphanumeric_key
 from vacantia.operators.ordering import largest_first
 from vacantia.operators.quantiles import total
 from vacantia.operators.shaping import count_by, grand_total
+from vacantia.scratch import checkpoint
 
 # The market's concentration is the share of this many largest advertisers.
 LEADING_GROUPS = (2, 10)
@@ -23,7 +24,7 @@ def spellings(postings: DataFrame) -> DataFrame:
 
 def commonest_spelling() -> Column:
     """An aggregate over ``spellings``: the name with most rows, the smaller one in a tie."""
-    return F.min(F.struct(-F.col("postings"), "company"))["company"]
+    return F.min(F.when(F.isnotnull("company"), F.struct(-F.col("postings"), "company")))["company"]
 
 
 def top_companies(postings: DataFrame, n: int = 20) -> DataFrame:
@@ -32,25 +33,22 @@ def top_companies(postings: DataFrame, n: int = 20) -> DataFrame:
     Variants in case and outer white space are merged, and an id counts once per category.
     """
     named = postings.where(F.isnotnull("company")).withColumn("company_key", company_key())
-    listings = named.select("company_key", "search_category", "id").distinct()
-    counts = (
-        count_by(listings, "company_key", "search_category")
-        .groupBy("company_key")
-        .agg(F.sum("postings").alias("postings"), F.count("*").alias("categories_present"))
-    )
-    order = largest_first("postings", "company_key")
-    top = counts.orderBy(order).limit(n)
-    # Only the n winners, a fixed number of rows, need their spellings looked up.
-    written = named.join(F.broadcast(top), "company_key")
-    return (
-        count_by(written, F.struct(top.columns).alias("winner"), "company")
-        .groupBy("winner")
-        .agg(commonest_spelling().alias("company"))
-        .select("winner.company_key", "company", "winner.postings", "winner.categories_present")
-        .orderBy(order)
-        .limit(n)
-        .withColumn("pct_of_named", share("postings", grand_total(counts, "postings")))
+    key, listing = ["company_key"], ["search_category", "id"]
+    # One pass gives a row per posting (with a null company) and a row per spelling.
+    both = named.groupingSets([key + listing, [*key, "company"]], *key, *listing, "company").count()
+    is_posting = F.isnull("company")
+    counts = checkpoint(
+        both.groupBy(*key, "search_category", "company")
+        .agg(F.sum(F.when(is_posting, 1).otherwise(F.col("count"))).alias("postings"))
+        .groupBy(key)
+        .agg(
+            commonest_spelling().alias("company"),
+            F.sum(F.when(is_posting, F.col("postings"))).alias("postings"),
+            F.count_if(is_posting).alias("categories_present"),
+        )
     )
+    top = counts.orderBy(largest_first("postings", "company_key")).limit(n)
+    return top.withColumn("pct_of_named", share("postings", grand_total(counts, "postings")))
 
 
 def company_structure(postings: DataFrame, tops: Sequence[int] = LEADING_GROUPS) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacantia.operators.ordering import running_totals
-from vacantia.operators.pairs import complete_pairs, correlation_matrix, normalised, varies
+from vacantia.operators.pairs import correlation_matrix, normalised, paired_values, varies
 from vacantia.operators.shaping import constant_rows, count_by
 from vacantia.operators.skew import lookup
 from vacantia.scratch import checkpoint_counted
@@ -38,12 +38,14 @@ def compare_correlations(
     When they differ by ``threshold`` or more, outliers or a curve distort Pearson's, and Spearman's
     is recommended. Where they are undefined, so are the labels.
     """
-    values = complete_pairs(frame, pairs)
+    cells, size = _cells(paired_values(frame, pairs))
+    complete = cells.dropna()
     names = [{"pair": at, "column_x": x, "column_y": y} for at, (x, y) in enumerate(pairs)]
     both = (
         constant_rows(frame.sparkSession, names, "pair: int, column_x: string, column_y: string")
-        .join(_pearson(values).toDF("pair", "n_validos", "pearson"), "pair", "left")
-        .join(_spearman(values).toDF("pair", "ranked", "spearman"), "pair", "left")
+        .join(cells.groupBy("pair").agg(F.sum("weight").alias("n_total")), "pair", "left")
+        .join(_pearson_of_cells(complete).toDF("pair", "n_validos", "pearson"), "pair", "left")
+        .join(_spearman_of_cells(complete, size).toDF("pair", "ranked", "spearman"), "pair", "left")
     )
     gap = F.abs(F.col("pearson") - F.col("spearman"))
     agree = gap < threshold
@@ -66,7 +68,7 @@ def compare_correlations(
         _strength(chosen).alias("fuerza"),
         direction.alias("direccion"),
         F.coalesce("n_validos", F.lit(0)).alias("n_validos"),
-        count_by(frame).scalar().alias("n_total"),
+        F.coalesce("n_total", F.lit(0)).alias("n_total"),
         F.when(gap.isNotNull(), explanation).alias("interpretacion"),
     )
 
@@ -88,8 +90,31 @@ def _pearson(values: DataFrame) -> DataFrame:
 
 
 def _spearman(values: DataFrame) -> DataFrame:
+    return _spearman_of_cells(*_cells(values))
+
+
+def _cells(values: DataFrame) -> tuple[DataFrame, int]:
+    """Each different ``pair, x, y`` with its number of rows as ``weight``, and how many there are."""
+    return checkpoint_counted(count_by(values, "pair", "x", "y", name="weight"))
+
+
+def _pearson_of_cells(cells: DataFrame) -> DataFrame:
+    weight = F.col("weight")
+    means = cells.groupBy("pair").agg(
+        *((F.sum(weight * F.col(name)) / F.sum(weight)).alias(f"mean_{name}") for name in "xy")
+    )
+    x, y = (F.col(name) - F.col(f"mean_{name}") for name in "xy")
+    coefficient = normalised(F.sum(weight * x * y), F.sum(weight * x * x), F.sum(weight * y * y))
+    # There is one row of means per pair of columns.
+    return (
+        cells.join(F.broadcast(means), "pair")
+        .groupBy("pair")
+        .agg(F.sum(weight), F.when(varies("x") & varies("y"), coefficient))
+    )
+
+
+def _spearman_of_cells(cells: DataFrame, size: int) -> DataFrame:
     """Rank different values rather than rows: x first, then y with the sums of x's ranks in tow."""
-    cells, size = checkpoint_counted(count_by(values, "pair", "x", "y", name="weight"))
     weight, rank = F.col("weight"), F.col("rank")
     x_values = cells.groupBy("pair", "x").agg(F.sum(weight).alias("weight"))
     x_ranks = _ranked(x_values, "x", size).select("pair", "x", "rank")

@@ -16,12 +16,16 @@ Measure = Callable[[DataFrame], DataFrame]
 
 def complete_pairs(frame: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """A row ``pair, x, y`` for each row and pair with both values; ``pair`` is the list index."""
+    return paired_values(frame, pairs).dropna()
+
+
+def paired_values(frame: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """Like ``complete_pairs``, but with the rows that lack a value."""
     names = sorted({name for pair in pairs for name in pair})
     require_columns(frame, names)
     numbers = frame.select(*(as_number(frame, n).alias(f"c{at}") for at, n in enumerate(names)))
     cells = [f"{at}, c{names.index(x)}, c{names.index(y)}" for at, (x, y) in enumerate(pairs)]
-    stacked = numbers.selectExpr(f"stack({len(pairs)}, {', '.join(cells)}) AS (pair, x, y)")
-    return stacked.dropna()
+    return numbers.selectExpr(f"stack({len(pairs)}, {', '.join(cells)}) AS (pair, x, y)")
 
 
 def varies(column: str) -> Column:

@@ -11,7 +11,9 @@ from vacantia.functions import postings as row
 from vacantia.functions.columns import columns_of_type, observed
 from vacantia.functions.numbers import percent
 from vacantia.operators.duplicates import SIGHTING
-from vacantia.operators.shaping import aggregate_rows, count_by, record, unfold
+from vacantia.operators.shaping import aggregate_rows, count_by, join_groups, long_form, record, unfold
+from vacantia.operators.skew import broadcast_if_small
+from vacantia.scratch import checkpoint_counted
 
 # Columns that should be filled together or not at all.
 COLUMN_PAIRS = {"salary": ("salary_min", "salary_max"), "coordinates": ("latitude", "longitude")}
@@ -100,25 +102,41 @@ def paired_presence(
 
 
 def constant_columns(frame: DataFrame, by: str = "extracted_at") -> DataFrame:
-    """Per run, the columns that tell nothing because they are ``all_null`` or ``constant``."""
+    """Per run, the columns that tell nothing because they are ``all_null`` or ``constant``.
+
+    Texts are compared by 64-bit hashes, since their own least and greatest would make Spark sort
+    whole rows. Only the text columns that are constant somewhere are read again, for their value.
+    """
     strings = columns_of_type(frame, StringType)
 
     def spread_of(name: str) -> Column:
         value = observed(frame, name)
+        compared = F.xxhash64(value) if name in strings else value
         return record(
             column_name=name,
             present=F.count(value),
-            has_one_value=F.min(value) == F.max(value),
-            text=F.min(value) if name in strings else F.lit(None).cast("string"),
+            has_one_value=F.min(compared) == F.max(compared),
             run_rows=F.count("*"),
         )
 
     columns = aggregate_rows(frame, [spread_of(name) for name in frame.columns if name != by], [by])
     is_constant = F.col("has_one_value") & (F.col("present") == F.col("run_rows"))
-    return columns.where(is_constant | (F.col("present") == 0)).select(
+    found, size = checkpoint_counted(columns.where(is_constant | (F.col("present") == 0)))
+    texts = found.where(is_constant & F.col("column_name").isin(strings))
+    return join_groups(found, _texts_of(frame, texts, size, by), [by, "column_name"], "left").select(
         by,
         "column_name",
         F.when(is_constant, "constant").otherwise("all_null").alias("verdict"),
-        F.col("text").alias("constant_text"),
+        F.col("value").alias("constant_text"),
         "run_rows",
     )
+
+
+def _texts_of(frame: DataFrame, constants: DataFrame, size: int, by: str) -> DataFrame:
+    """The one ``value`` of each group and ``column_name`` in ``constants``."""
+    wanted = constants.select(by, "column_name")
+    (names,) = wanted.agg(F.collect_set("column_name")).first()
+    if not names:
+        return wanted.withColumn("value", F.lit(None).cast("string"))
+    values = long_form(frame, {name: observed(frame, name) for name in sorted(names)}, keep=[by])
+    return join_groups(values, broadcast_if_small(wanted, size), wanted.columns, "semi").distinct()

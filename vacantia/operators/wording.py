@@ -46,7 +46,10 @@ def description_truncation(
     postings: DataFrame, ceiling: int = rules.DESCRIPTION_CEILING
 ) -> DataFrame:
     """Descriptions at and under the ceiling. Longer and missing ones are in neither count."""
-    return description_coverage(postings, ceiling).select(*TRUNCATION_FIGURES)
+    length = F.length("description")
+    at_ceiling = F.count_if(length == ceiling)
+    figures = at_ceiling, F.count_if(length < ceiling), share(at_ceiling, F.count("*"))
+    return postings.agg(*figures).toDF(*TRUNCATION_FIGURES)
 
 
 def title_pattern_count(
