@@ -1,14 +1,16 @@
 """Held-out accuracy of the models, and that no answer leaks into its own prediction."""
 
+import random
 from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import RUN, assert_same_rows, only_row, posting, postings, rows_of, table
+from vacantia.functions.postings import company_key
 from vacantia.jobs.predictions import publish_intermediary_scores, publish_salary_estimates
 from vacantia.jobs.publishing import output_table
-from vacantia.models import intermediaries, salary
+from vacantia.models import convergence, intermediaries, salary
 from vacantia.schema import COMPANY_LABELS
 from vacantia.sources.datasets import read_company_labels, read_postings
 
@@ -27,8 +29,19 @@ def test_estimates_beat_category_medians_on_held_out_pay(spark, data_folder, dat
     error = (held_out.estimated_salary - held_out.annual_salary).abs().mean()
     assert estimates.id.is_unique and (estimates.estimated_salary > 0).all()
     assert error < 0.6 * baseline
-    reported = rows_of(output_table(spark, str(tmp_path), "estimate_quality").read())
-    assert reported == [pytest.approx((len(held_out), error, baseline))]
+    (reported,) = rows_of(output_table(spark, str(tmp_path), "estimate_quality").read())
+    assert reported[:-1] == pytest.approx((len(held_out), error, baseline))
+    assert 25 < reported[-1] < convergence.SAFETY_LIMIT
+
+
+def test_a_fit_that_ends_on_the_limit_is_an_error(spark, data_folder, monkeypatch):
+    monkeypatch.setattr(convergence, "SAFETY_LIMIT", 2)
+    folder = data_folder("sf0.001")
+    raw, labels = read_postings(spark, folder), read_company_labels(spark, folder)
+    with pytest.raises(convergence.NotConverged):
+        salary.salary_estimates(raw)
+    with pytest.raises(convergence.NotConverged):
+        intermediaries.intermediary_classifier(raw, labels)
 
 
 def test_held_out_pay_does_not_reach_the_estimates(spark):
@@ -73,6 +86,22 @@ def test_agencies_score_higher_than_employers(spark, data_folder, data_set, tmp_
     assert area > 0.8
     reported = only_row(output_table(spark, str(tmp_path), "classifier_quality").read())
     assert reported["roc_auc"] == pytest.approx(area)
+    assert 0 < reported["iterations"] < convergence.SAFETY_LIMIT
+
+
+@pytest.mark.parametrize("employers, draw", [(30, 0), (30, 1), (30, 2), (150, 3)])
+def test_thirty_agencies_are_enough_to_learn_from(spark, data_folder, employers, draw):
+    folder = data_folder("sf0.01")
+    raw, labels = read_postings(spark, folder), read_company_labels(spark, folder)
+    advertising = raw.select(company_key().alias("company_key"))
+    verdicts = sorted_rows(intermediaries.editor_verdicts(labels).join(advertising, "company_key", "semi"))
+    few = [
+        verdict
+        for label, size in ((True, 30), (False, employers))
+        for verdict in random.Random(draw).sample([v for v in verdicts if v[1] is label], size)
+    ]
+    scores = intermediaries.intermediary_classifier(raw, table(spark, COMPANY_LABELS, few))
+    assert only_row(intermediaries.classifier_quality(scores))["roc_auc"] >= 0.75
 
 
 def test_a_score_never_depends_on_its_own_verdict(spark):

@@ -1,6 +1,8 @@
 """Telling agencies and aggregators from employers, from an editor's verdicts on some of them.
 
-A company is described by its habitual words: those of its name and those that recur in its ads.
+A company is described by its habitual words (those of its name and those that recur in its ads)
+and by its behaviour: how much it advertises, and over how many categories and cities.
+
 Companies are dealt into folds by a hash of their key, and each fold is scored by a logistic
 regression trained on the others. So no score has seen its own company's verdict.
 """
@@ -9,16 +11,17 @@ from functools import reduce
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import IDF, Binarizer, HashingTF, Normalizer
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import IDF, Binarizer, HashingTF, Normalizer, VectorAssembler
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vacantia.concurrency import map_concurrently
 from vacantia.functions.numbers import share
-from vacantia.functions.postings import company_key
+from vacantia.functions.postings import city, company_key
 from vacantia.functions.text import letter_runs
+from vacantia.models.convergence import fit_to_convergence, iterations_of, with_iterations
 from vacantia.operators import quantiles
 from vacantia.operators.ordering import largest_first
 from vacantia.operators.shaping import grand_total
@@ -38,7 +41,10 @@ ADS_PER_BUNDLE = 500
 
 # The strength of the L2 penalty, in labelled companies.
 PRIOR_COMPANIES = 10.0
-MAX_ITERATIONS = 20
+
+# A feature is left out unless this many labelled companies can be expected to have it. Rare words
+# are mostly noise, which matters the more the fewer verdicts there are.
+MIN_EXPECTED_COMPANIES = 0.6
 
 # Every ad counts the empty word this often. That makes it a company's largest count, even when two
 # of its words share a hash bucket, and dividing by it turns counts into shares.
@@ -60,22 +66,24 @@ def intermediary_classifier(
     # One row per fold.
     tallies = labelled.groupBy("fold").agg(F.count("*"), F.sum("label")).collect()
 
-    def score_fold(fold: int) -> DataFrame:
+    def score_fold(fold: int) -> tuple[DataFrame, int]:
         members = companies.where(F.col("fold") == fold)
         verdicts = sum(count for other, count, _ in tallies if other != fold)
         agencies = sum(count for other, _, count in tallies if other != fold)
         if agencies in (0, verdicts):
-            return members.withColumn("score", F.lit((agencies + 1) / (verdicts + 2)))
-        model = LogisticRegression(
-            regParam=PRIOR_COMPANIES / verdicts, standardization=False, maxIter=MAX_ITERATIONS
-        ).fit(labelled.where(F.col("fold") != fold))
+            return members.withColumn("score", F.lit((agencies + 1) / (verdicts + 2))), 0
+        model, iterations = fit_to_convergence(
+            LogisticRegression(regParam=PRIOR_COMPANIES / verdicts, standardization=False),
+            labelled.where(F.col("fold") != fold),
+        )
         chances = _without_training_summary(model, members.sparkSession).transform(members)
-        return chances.withColumn("score", vector_to_array("probability")[1])
+        return chances.withColumn("score", vector_to_array("probability")[1]), iterations
 
     kept = ["company_key", "distinct_postings", "editor_label", "score"]
-    scored = map_concurrently(postings.sparkSession, score_fold, range(folds))
+    scored, iterations = zip(*map_concurrently(postings.sparkSession, score_fold, range(folds)))
     scores = reduce(DataFrame.union, (fold.select(kept) for fold in scored))
-    return scores.withColumn("predicted", F.col("score") >= 0.5)
+    verdicts = scores.withColumn("predicted", F.col("score") >= 0.5)
+    return with_iterations(verdicts, "score", max(iterations))
 
 
 def editor_verdicts(labels: DataFrame) -> DataFrame:
@@ -119,6 +127,7 @@ def classifier_quality(scores: DataFrame) -> DataFrame:
         roc_auc=F.try_divide(mean_rank - (agencies + 1) / 2, quantiles.row_count() - agencies),
         precision=F.try_divide(F.sum("hits"), F.sum("flagged")),
         recall=F.try_divide(F.sum("hits"), agencies),
+        iterations=iterations_of(scores, "score"),
     )
 
 
@@ -132,17 +141,31 @@ def _without_training_summary(
 
 
 def _with_features(profiles: DataFrame) -> DataFrame:
-    """Keep the habitual words, and mute those that all companies have in common."""
-    if profiles.isEmpty():
+    """Keep habitual words and behaviour, but mute what is too rare or common to all companies."""
+    companies, labelled = profiles.agg(F.count("*"), F.count("editor_label")).first()
+    if not labelled:
         return profiles.withColumnRenamed("counts", "features")
+    least = int(MIN_EXPECTED_COMPANIES * companies / labelled)
     stages = [
         Normalizer(inputCol="counts", outputCol="shares", p=float("inf")),
         Binarizer(inputCol="shares", outputCol="habits", threshold=HABITUAL_SHARE / _YARDSTICK),
-        IDF(inputCol="habits", outputCol="features"),
+        VectorAssembler(inputCols=["habits", "behaviour"], outputCol="traits"),
+        IDF(inputCol="traits", outputCol="features", minDocFreq=least),
     ]
     return Pipeline(stages=stages).fit(profiles).transform(profiles)
 
 
+def _behaviour() -> Column:
+    """An aggregate over a company's ads: which steps of volume and spread it reaches."""
+    steps = [
+        (F.count_distinct("id"), (2, 4, 8, 16, 32, 64)),
+        (F.count_distinct("search_category"), (2, 3, 4)),
+        (F.count_distinct(city()), (2, 4, 8, 16)),
+    ]
+    reached = [(count >= step).cast("double") for count, own in steps for step in own]
+    return array_to_vector(F.array(*reached))
+
+
 def _company_profiles(postings: DataFrame) -> DataFrame:
     """Per company: its number of postings, and how many of its different ads use each word."""
     ads = postings.withColumn("company_key", company_key()).where(F.col("company_key") != "")
@@ -150,6 +173,7 @@ def _company_profiles(postings: DataFrame) -> DataFrame:
         ads.groupBy("company_key").agg(
             F.count_distinct("id").alias("distinct_postings"),
             F.ceil(F.count("*") / ADS_PER_BUNDLE).alias("bundles"),
+            _behaviour().alias("behaviour"),
         )
     )
     large = sizes.where(F.col("bundles") > 1).select("company_key", "bundles")

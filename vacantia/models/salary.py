@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from vacantia.functions.postings import annual_salary, city, company_key
 from vacantia.functions.text import folded_words
 from vacantia.functions.times import days_before
+from vacantia.models.convergence import fit_to_convergence, iterations_of, with_iterations
 from vacantia.operators import quantiles
 from vacantia.operators.skew import lookup
 from vacantia.operators.staging import dedupe_postings
@@ -24,7 +25,6 @@ FEATURE_BUCKETS = 2**16
 
 # Every weight is pulled towards zero as if this many postings had shown it to have no effect.
 PRIOR_POSTINGS = 2.0
-MAX_ITERATIONS = 25
 
 
 def salary_estimates(postings: DataFrame, hold_out_days: int = HOLD_OUT_DAYS) -> DataFrame:
@@ -80,6 +80,7 @@ def estimate_quality(estimates: DataFrame) -> DataFrame:
         F.count("*").alias("held_out_salaries"),
         F.avg("model").alias("model_error"),
         F.avg("baseline").alias("category_median_error"),
+        iterations_of(estimates, "estimated_salary").alias("iterations"),
     )
 
 
@@ -103,14 +104,16 @@ def _fit(training: DataFrame) -> Callable[[DataFrame], DataFrame]:
         return lambda frame: frame.withColumn("estimated_salary", F.lit(lowest).cast("double"))
 
     hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=FEATURE_BUCKETS)
-    regression = LinearRegression(
-        regParam=PRIOR_POSTINGS / rows,
-        standardization=False,
-        solver="l-bfgs",
-        maxIter=MAX_ITERATIONS,
-    ).fit(hashing.transform(training).withColumn("label", F.log(salary)))
-    # A title of hundreds of words could otherwise multiply up to any amount.
-    within_range = F.greatest(F.lit(lowest), F.least(F.lit(highest), F.exp("prediction")))
-    return lambda frame: regression.transform(hashing.transform(frame)).withColumn(
-        "estimated_salary", within_range
+    regression, iterations = fit_to_convergence(
+        LinearRegression(regParam=PRIOR_POSTINGS / rows, standardization=False, solver="l-bfgs"),
+        hashing.transform(training).withColumn("label", F.log(salary)),
     )
+
+    def estimate(frame: DataFrame) -> DataFrame:
+        # A title of hundreds of words could otherwise multiply up to any amount.
+        within_range = F.greatest(F.lit(lowest), F.least(F.lit(highest), F.exp("prediction")))
+        predicted = regression.transform(hashing.transform(frame))
+        estimates = predicted.withColumn("estimated_salary", within_range)
+        return with_iterations(estimates, "estimated_salary", iterations)
+
+    return estimate
