@@ -16,7 +16,7 @@ from vacantia.jobs.landing import land_extraction_runs, profile_landing_folder
 from vacantia.jobs.market_report import publish_market_report
 from vacantia.jobs.publishing import publish
 from vacantia.jobs.raw_load import reconcile_table, run_load
-from vacantia.jobs.staging import build_staging
+from vacantia.jobs.staging import build_dashboard, build_staging
 from vacantia.plans import all_plans
 from vacantia.session import build_session
 from vacantia.sources import pages
@@ -114,6 +114,11 @@ def stage(spark: SparkSession, args: Args) -> None:
     build_staging(_postings(spark, args), args.output)
 
 
+def dashboard(spark: SparkSession, args: Args) -> DataFrame:
+    """Publish the cleaned market by category, month and city, with every subtotal."""
+    return build_dashboard(_postings(spark, args), args.output)
+
+
 def merge(spark: SparkSession, args: Args) -> DataFrame:
     """Merge postings into the table of latest states."""
     merge_postings(_postings(spark, args), args.output)
@@ -153,6 +158,7 @@ COMMANDS: dict[Command, str] = {
     ingest: "landing table location --prefix",
     findings: "landing output --prefix",
     stage: "postings output",
+    dashboard: "postings output",
     merge: "postings output",
     history: "postings output",
     market: "postings output",

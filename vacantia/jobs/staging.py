@@ -1,4 +1,4 @@
-"""Building the staging table from the raw table, which is only read."""
+"""Building the cleaned tables from the raw table, which is only read."""
 
 import logging
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vacantia.jobs.publishing import publish
+from vacantia.operators.dashboard import dashboard_mart
 from vacantia.operators.shaping import constant_rows
 from vacantia.operators.staging import stage_postings
 
@@ -31,3 +32,8 @@ def build_staging(postings: DataFrame, output: str) -> DataFrame:
     fields = "rule: string, effect: string, rows: bigint"
     publish(constant_rows(postings.sparkSession, effects, fields), output, "rule_effects")
     return table
+
+
+def build_dashboard(postings: DataFrame, output: str) -> DataFrame:
+    """Stage the raw rows, and publish and return their ``dashboard_mart``."""
+    return publish(dashboard_mart(stage_postings(postings)), output, "dashboard_mart")

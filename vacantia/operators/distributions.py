@@ -1,4 +1,4 @@
-"""The numbers behind histograms, box plots and segment comparisons."""
+"""The numbers behind histograms, box plots, scatter plots and segment comparisons."""
 
 from collections.abc import Sequence
 
@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from vacantia.functions.columns import as_number, observed
 from vacantia.operators import quantiles
 from vacantia.operators.ordering import running_totals
+from vacantia.operators.pairs import complete_pairs
 from vacantia.operators.profiling import column_distributions
 from vacantia.operators.shaping import aggregate_rows, count_by, for_every_column, record
 from vacantia.operators.skew import lookup
+from vacantia.scratch import checkpoint_counted
 
 TOP_SCORE = 10
 
@@ -81,12 +83,55 @@ def boxplot_stats(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 def grouped_boxplot(frame: DataFrame, by: str, column: str) -> DataFrame:
     """The box-plot figures of a column per group, numbered by ascending median."""
     values = quantiles.distribution(frame, [by], as_number(frame, column))
-    boxes = _box_figures(values)
-    ordered = running_totals(boxes, [], ["median_value", by], {"boxes": F.lit(1)}, values.size)
+    boxes, groups = checkpoint_counted(_box_figures(values))
+    ordered = running_totals(boxes, [], ["median_value", by], {"boxes": F.lit(1)}, groups)
     median_order = (F.col("boxes_before") + 1).cast("int").alias("median_order")
     return ordered.select(by, median_order, *boxes.columns[1:]).orderBy("median_order")
 
 
+def boxplot_outliers(distribution: quantiles.Distribution) -> DataFrame:
+    """Per box, every different value strictly beyond a fence, with its side, fence and count."""
+    low, high = quantiles.fences(quantiles.quantile(0.25), quantiles.quantile(0.75))
+    fences = distribution.summarise(low=low, high=high)
+    is_low = F.col("value") < F.col("low")
+    return (
+        lookup(distribution.counts, fences, distribution.keys, distribution.size)
+        .where(is_low | (F.col("value") > F.col("high")))
+        .select(
+            *distribution.keys,
+            F.col("value").alias("outlier_value"),
+            F.when(is_low, "low").otherwise("high").alias("side"),
+            F.when(is_low, F.col("low")).otherwise(F.col("high")).alias("fence"),
+            "occurrences",
+        )
+    )
+
+
+def scatter_density(frame: DataFrame, pairs: Sequence[tuple[str, str]], bins: int = 40) -> DataFrame:
+    """The points of each pair of columns, counted and averaged in the cells of a grid.
+
+    An axis has equally wide bins from its least value to its greatest, numbered from 1. If these
+    are equal, all points lie in the middle bin. Raises ValueError for unknown columns.
+    """
+
+    def bin_of(axis: str) -> Column:
+        low, high = F.col(f"min({axis})"), F.col(f"max({axis})")
+        index = F.floor(F.try_divide(bins * (F.col(axis) - low), high - low))
+        number = F.least(F.coalesce(index, F.lit(bins // 2)) + 1, F.lit(bins))
+        return number.cast("int").alias(f"bin_{axis}")
+
+    points = complete_pairs(frame, pairs)
+    # There is one row of ranges per pair of columns.
+    ranges = points.groupBy("pair").agg(F.min("x"), F.max("x"), F.min("y"), F.max("y"))
+    cells = (
+        points.join(F.broadcast(ranges), "pair")
+        .groupBy("pair", bin_of("x"), bin_of("y"))
+        .agg(F.count("*").alias("points"), F.avg("x").alias("mean_x"), F.avg("y").alias("mean_y"))
+    )
+    x_name, y_name = (F.lit(list(names))[F.col("pair")] for names in zip(*pairs))
+    return cells.select(x_name.alias("column_x"), y_name.alias("column_y"), *cells.columns[1:])
+
+
 def segment_means(frame: DataFrame, segment: str, kpis: Sequence[str]) -> DataFrame:
     """The number and mean of each KPI's values per segment. Rows without a segment are left out."""
     means = [

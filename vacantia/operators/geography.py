@@ -7,9 +7,13 @@ from pyspark.sql import functions as F
 
 from vacantia import rules
 from vacantia.functions.numbers import percent, share
-from vacantia.functions.postings import city, company_key, is_locatable
-from vacantia.operators.ordering import largest_first
+from vacantia.functions.postings import annual_salary, city, company_key, is_locatable
+from vacantia.functions.text import trim_space
+from vacantia.operators import quantiles
+from vacantia.operators.ordering import first_per_key, largest_first
 from vacantia.operators.shaping import count_by, grand_total
+from vacantia.operators.skew import lookup
+from vacantia.scratch import checkpoint, checkpoint_counted
 
 
 def location_granularity(postings: DataFrame, country: str = rules.COUNTRY) -> DataFrame:
@@ -82,3 +86,38 @@ def city_employer_dominance(postings: DataFrame, country: str = rules.COUNTRY) -
         )
         .withColumn("pct_top_company", percent("top_company_postings", "postings"))
     )
+
+
+def regional_distribution(postings: DataFrame, country: str = rules.COUNTRY) -> DataFrame:
+    """Locatable rows and their median annual pay per region, null for an unknown one.
+
+    A location states its region after its last comma. One that does not gets the region most often
+    stated for its place, or else is a region itself if some location states it as one.
+    """
+    last_part = trim_space(F.substring_index("location_name", ",", -1))
+    stated = F.when(F.col("location_name").contains(","), F.nullif(last_part, F.lit("")))
+    placed, size = checkpoint_counted(
+        postings.where(is_locatable(country)).select(
+            city().alias("place"), stated.alias("stated"), annual_salary().alias("salary")
+        )
+    )
+    regions = lookup(placed, _implied_regions(placed), ["place"], size, "left").withColumn(
+        "region", F.coalesce("stated", "implied")
+    )
+    salaries = quantiles.distribution(regions, ["region"], F.col("salary"), own=F.count("stated"))
+    return salaries.summarise(
+        postings=quantiles.row_count(),
+        stated_postings=F.sum("own"),
+        pct_of_locatable=percent(quantiles.row_count(), F.lit(size)),
+        median_salary_min=quantiles.lower_median(),
+    )
+
+
+def _implied_regions(placed: DataFrame) -> DataFrame:
+    """The ``implied`` region of each place that has one."""
+    stating = placed.where(F.isnotnull("stated"))
+    votes = checkpoint(count_by(stating, "place", F.col("stated").alias("implied")))
+    # A region is its own place's last choice: it gets no votes.
+    themselves = votes.select("implied", "implied", F.lit(0))
+    choices = votes.where(F.col("place") != "").union(themselves)
+    return first_per_key(choices, ["place"], largest_first("postings", "implied")).drop("postings")

@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 
 from vacantia.functions.numbers import percent
 from vacantia.functions.postings import company_key, is_truncated
+from vacantia.functions.text import trim_space
 from vacantia.functions.times import utc_period
+from vacantia.operators.entities import company_entities
 from vacantia.operators.mentions import with_mentions
-from vacantia.operators.ordering import largest_first
+from vacantia.operators.ordering import largest_first, running_totals
 from vacantia.operators.shaping import count_by, grand_total
-from vacantia.scratch import checkpoint
+from vacantia.operators.skew import lookup
+from vacantia.scratch import checkpoint, checkpoint_counted
 
 
 def relevance_filter(postings: DataFrame, terms: DataFrame) -> DataFrame:
@@ -114,6 +117,53 @@ def relevant_employer_ranking(
     )
 
 
+def resolved_employer_ranking(postings: DataFrame, terms: DataFrame, labels: DataFrame) -> DataFrame:
+    """Every entity of ``company_entities`` with its postings that have a term in their title.
+
+    An entity is an intermediary if a label says so of any of its spellings. The others are ranked
+    if they have a relevant posting; equal counts share a rank and leave a gap after it.
+    """
+    intermediaries = labels.where("is_intermediary").select(company_key(), "is_intermediary")
+    names = checkpoint(
+        company_entities(postings)
+        .where(trim_space("entity_name") != "")
+        .withColumn("key", company_key())
+        .join(intermediaries.toDF("key", "is_intermediary").distinct(), "key", "left")
+        .select("company", "entity_name", "is_intermediary")
+    )
+    titled = with_mentions(postings, terms.select("term", "concept"), {"concepts": "title"})
+    mentions, size = checkpoint_counted(
+        titled.where(F.isnotnull("company"))
+        .select("company", "id", F.explode_outer("concepts").alias("concept"))
+        .distinct()
+    )
+    entities, count = checkpoint_counted(
+        lookup(mentions, names, ["company"], size)
+        .groupBy("entity_name")
+        .agg(
+            F.count_distinct("id").alias("distinct_postings"),
+            F.count_distinct(F.when(F.isnotnull("concept"), F.col("id"))).alias("relevant_postings"),
+            F.sort_array(F.collect_set("concept")).alias("concepts"),
+            (F.count("is_intermediary") > 0).alias("is_intermediary"),
+        )
+    )
+    relevant = F.col("relevant_postings")
+    scored = entities.withColumn("score", F.when(~F.col("is_intermediary") & (relevant > 0), relevant))
+    return lookup(scored, _ranks_of_scores(scored, count), ["score"], count, "left").drop("score")
+
+
+def _ranks_of_scores(scored: DataFrame, max_rows: int) -> DataFrame:
+    """Rank the different scores rather than the employers, most of which tie."""
+    ties = count_by(scored.where(F.isnotnull("score")), "score", name="employers")
+    amounts = {"employers": F.col("employers"), "scores": F.col("employers") * F.col("score")}
+    summed = running_totals(ties.withColumn("order", -F.col("score")), [], ["order"], amounts, max_rows)
+    return summed.select(
+        "score",
+        (F.col("employers_before") + 1).alias("employer_rank"),
+        percent("score", "scores_total").alias("pct_of_relevant"),
+    )
+
+
 def _each_and_overall(labels: Column) -> Column:
     """One row per label plus one with a null label, so that one pass also gives the denominator."""
     return F.explode(F.array_append(labels, F.lit(None).cast("string")))

@@ -11,6 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from vacantia.plans import (
+    cleaned_market,
     curated,
     ingest,
     market,
@@ -24,7 +25,18 @@ from vacantia.plans import (
 
 Plan = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (ingest, raw_json, profiles, quality, market, curated, roles, statistics, predictions)
+_MODULES = (
+    ingest,
+    raw_json,
+    profiles,
+    quality,
+    market,
+    curated,
+    cleaned_market,
+    roles,
+    statistics,
+    predictions,
+)
 
 
 def all_plans() -> dict[str, Plan]:

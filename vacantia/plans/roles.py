@@ -105,6 +105,13 @@ WHERE company_key <> ''
 GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 20"""
 
 
+def resolved_employer_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All employers by their data, AI and governance postings, each under all of its spellings."""
+    postings, terms = read_postings(spark, data_dir), read_relevance_terms(spark, data_dir)
+    labels = read_company_labels(spark, data_dir)
+    return relevance.resolved_employer_ranking(postings, terms, labels)
+
+
 def title_normalisation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every job title mapped to a standard role and seniority, with its postings and pay."""
     return titles.title_normalisation(read_postings(spark, data_dir))

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vacantia.concurrency import map_concurrently
-from vacantia.operators import correlation, distributions, kendall, regression, trimming
+from vacantia.operators import correlation, distributions, kendall, quantiles, regression, trimming
+from vacantia.operators.profiling import column_distributions
 from vacantia.plans import sql
 from vacantia.schema import ATTRIBUTE_COLUMNS, KPI_COLUMNS, POSTING_NUMBERS, SCORE_COLUMNS
 from vacantia.sources.datasets import read_kpi_scores, read_postings, spread
@@ -99,6 +100,55 @@ SELECT g AS search_category,
 FROM ({_boxes_sql("(SELECT search_category, salary_min FROM postings)")})"""
 
 
+def boxplot_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values that the box plots of scores and of salaries draw beyond their whiskers."""
+    postings = read_postings(spark, data_dir)
+    charts = {
+        "scores": column_distributions(read_kpi_scores(spark, data_dir), SCORE_COLUMNS),
+        "salaries": quantiles.distribution(postings, ["search_category"], F.col("salary_min")),
+    }
+    scores, salaries = (
+        distributions.boxplot_outliers(boxes).select(F.lit(chart).alias("chart"), "*")
+        for chart, boxes in charts.items()
+    )
+    return scores.withColumnRenamed("column_name", "box_name").union(salaries)
+
+
+BOXPLOT_OUTLIERS_SQL = f"""
+WITH points (chart, box_name, v) AS (
+  SELECT 'scores', * FROM {sql.long_form("kpi_scores", SCORE_COLUMNS)}
+  UNION ALL SELECT 'salaries', search_category, salary_min FROM postings
+), fences AS (
+  SELECT chart, box_name, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.75) AS q3,
+         q1 - 1.5 * (q3 - q1) AS low, q3 + 1.5 * (q3 - q1) AS high
+  FROM points GROUP BY 1, 2
+)
+SELECT chart, box_name, v AS outlier_value, if(v < low, 'low', 'high') AS side,
+       if(v < low, low, high) AS fence, count(*) AS occurrences
+FROM points JOIN fences USING (chart, box_name) WHERE v < low OR v > high GROUP BY ALL"""
+
+
+def scatter_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scatter plot of each compared pair of columns, as counts on a grid."""
+    grids = _on_both_tables(spark, data_dir, distributions.scatter_density, _COMPARED_PAIRS)
+    return grids.drop("table_name")
+
+
+def _bin_sql(axis: str) -> str:
+    low, high = f"min({axis}) OVER pair", f"max({axis}) OVER pair"
+    number = f"least(1 + floor(40 * ({axis} - {low}) / ({high} - {low})), 40)"
+    return f"CAST(if({low} = {high}, 21, {number}) AS INT) AS bin_{axis}"
+
+
+SCATTER_DENSITY_SQL = f"""
+SELECT a AS column_x, b AS column_y, bin_x, bin_y, count(*) AS points, avg(x) AS mean_x,
+       avg(y) AS mean_y
+FROM (SELECT *, {_bin_sql("x")}, {_bin_sql("y")}
+      FROM ({" UNION ALL ".join(_pairs_sql(*entry) for entry in _COMPARED_PAIRS.items())})
+      WHERE x IS NOT NULL WINDOW pair AS (PARTITION BY a, b))
+GROUP BY ALL"""
+
+
 def salary_outlier_trimming(spark: SparkSession, data_dir: str) -> DataFrame:
     """Salaries per category and city once the box-plot rule finds no more outliers."""
     return trimming.salary_outlier_trimming(read_postings(spark, data_dir))
