@@ -106,6 +106,7 @@ def write_tables(folder, empty=False, seed=11):
         "kpi_scores": _kpi_scores,
         "company_labels": _company_labels,
         "relevance_terms": _relevance_terms,
+        "title_labels": _title_labels,
     }
     for name, build in builders.items():
         rows = build(draw)
@@ -233,3 +234,8 @@ def _company_labels(_):
 
 def _relevance_terms(_):
     return _table(TERMS, term=TEXT, concept=TEXT, lang=TEXT)
+
+
+def _title_labels(_):
+    rows = [("Recruiter", "recruiter"), ("RECRUITER ", "other"), ("", "other"), ("Abogada", None)]
+    return _table([*rows, ("Analista de datos", "data analyst")], title=TEXT, role=TEXT)

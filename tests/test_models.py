@@ -6,7 +6,16 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import RUN, assert_same_rows, only_row, posting, postings, rows_of, table
+from tests.helpers import (
+    RUN,
+    assert_same_rows,
+    only_row,
+    posting,
+    postings,
+    rows_of,
+    sorted_rows,
+    table,
+)
 from vacantia.functions.postings import company_key
 from vacantia.jobs.predictions import publish_intermediary_scores, publish_salary_estimates
 from vacantia.jobs.publishing import output_table

@@ -2,9 +2,11 @@
 
 from pyspark.sql import functions as F
 
-from tests.helpers import posting, postings, rows_of, table
+from tests.helpers import only_row, posting, postings, rows_of, table
+from vacantia.models.roles import fit_roles, role_accuracy
 from vacantia.operators.titles import UNCLASSIFIED, role_market, with_roles
 from vacantia.plans import roles
+from vacantia.sources.datasets import read_title_labels
 
 
 def test_titles_in_three_languages_meet_in_one_role(spark):
@@ -32,6 +34,30 @@ def test_titles_in_three_languages_meet_in_one_role(spark):
     assert {title: (role, seniority) for title, role, seniority in found} == cases
 
 
+def test_long_forms_and_feminine_forms_give_the_same_role(spark):
+    cases = {
+        "hr manager": ["Human Resources Manager", "Responsable de Recursos Humanos"],
+        "ai engineer": ["Artificial Intelligence Engineer", "Ingénieure intelligence artificielle"],
+        "security analyst": ["Cybersecurity Analyst", "Analista de Ciberseguridad"],
+        "hr director": ["Head of HR", "Directrice des ressources humaines"],
+        "hr business partner": ["HR Business Partner"],
+        "product manager": ["Product Owner", "Jefa de Producto"],
+        "web developer": ["Développeuse web"],
+        "quality technician": ["Technicienne qualité"],
+        "head chef": ["Chef de cuisine"],
+    }
+    expected = {title: role for role, titles in cases.items() for title in titles}
+    titles = table(spark, "title string", [(title,) for title in expected])
+    assert dict(rows_of(with_roles(titles), "title", "role")) == expected
+
+
+def test_accuracy_on_an_editors_held_out_titles(spark, data_folder):
+    labels = read_title_labels(spark, data_folder("sf0.01"))
+    measured = only_row(role_accuracy(labels, fit_roles(labels)))
+    assert measured["held_out_titles"] > 400
+    assert measured["lexicon_accuracy"] > 0.6 and measured["model_accuracy"] > 0.85
+
+
 def test_a_very_long_title_is_read_to_its_end(spark):
     titles = table(spark, "title string", [("- de " * 10_000 + "Tesorero",)])
     assert rows_of(with_roles(titles), "role") == [("treasurer",)]

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 
 from vacantia.jobs.publishing import publish
 from vacantia.models.intermediaries import classifier_quality, intermediary_classifier
+from vacantia.models.roles import fit_roles, role_accuracy
 from vacantia.models.salary import estimate_quality, salary_estimates
+from vacantia.operators.titles import title_normalisation
 
 log = logging.getLogger(__name__)
 
@@ -25,3 +27,11 @@ def publish_intermediary_scores(postings: DataFrame, labels: DataFrame, output:
     quality = publish(classifier_quality(scores), output, "classifier_quality")
     log.info("Intermediary scores: %s", quality.first().asDict())
     return scores
+
+
+def publish_title_roles(postings: DataFrame, labels: DataFrame, output: str) -> DataFrame:
+    """Publish and return ``title_roles``. Their held-out accuracy goes to ``role_accuracy``."""
+    predict = fit_roles(labels)
+    quality = publish(role_accuracy(labels, predict), output, "role_accuracy")
+    log.info("Title roles: %s", quality.first().asDict())
+    return publish(predict(title_normalisation(postings)), output, "title_roles")

@@ -12,8 +12,10 @@ from vacantia.operators.mentions import with_mentions
 from vacantia.operators.ordering import largest_first
 from vacantia.operators.salaries import salary_levels
 from vacantia.operators.shaping import constant_rows
+from vacantia.operators.skew import lookup
 from vacantia.operators.staging import dedupe_postings, drop_test_records
 from vacantia.role_lexicon import FIELDS, FIXED_ROLES, LINKING_WORDS, OCCUPATIONS, SENIORITY_WORDS
+from vacantia.scratch import checkpoint_counted
 
 Lexicon = Mapping[str, Sequence[str]]
 
@@ -26,6 +28,9 @@ _NOISE = r"[hfm](/[hfmdx])+\b|(?<=\p{L})(/[aoe]s?\b|\([aoe]\))|\bref\W*\d+"
 # The endings in which the masculine, feminine and plural of a word differ.
 _INFLECTION = r"(?<=\p{L}{3})[aeo]+s?\b"
 
+# French feminine endings that change more than the last vowel, with their masculine forms.
+_FRENCH_FEMININE = {r"euses?\b": "eur", r"trices?\b": "teur", r"iennes?\b": "ien", r"elles?\b": "el"}
+
 
 def with_roles(
     frame: DataFrame,
@@ -83,8 +88,10 @@ def title_normalisation(postings: DataFrame) -> DataFrame:
 
 def role_market(postings: DataFrame) -> DataFrame:
     """Demand and annual pay per role and seniority, across languages, most wanted first."""
+    real, size = checkpoint_counted(_real_postings(postings).select("title", "salary_min"))
+    roles = with_roles(real.select("title").distinct())
     return (
-        salary_levels(with_roles(_real_postings(postings)), "role", "seniority")
+        salary_levels(lookup(real, roles, ["title"], size), "role", "seniority")
         .select(
             "role",
             "seniority",
@@ -123,6 +130,8 @@ def _with_first_named(frame: DataFrame, column: str, lexicon: Lexicon) -> DataFr
 
 
 def _stems(words: Column) -> Column:
+    for feminine, masculine in _FRENCH_FEMININE.items():
+        words = F.regexp_replace(words, feminine, masculine)
     return F.regexp_replace(words, _INFLECTION, "")
 
 

@@ -1,11 +1,15 @@
-"""What the models add to the postings: pay where none is stated, and who is an intermediary."""
+"""What the models add to the postings: missing pay, who is an intermediary, and the role."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vacantia.jobs.predictions import publish_intermediary_scores, publish_salary_estimates
+from vacantia.jobs.predictions import (
+    publish_intermediary_scores,
+    publish_salary_estimates,
+    publish_title_roles,
+)
 from vacantia.models import intermediaries, salary
 from vacantia.scratch import work_folder
-from vacantia.sources.datasets import read_company_labels, read_postings
+from vacantia.sources.datasets import read_company_labels, read_postings, read_title_labels
 
 
 def salary_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,3 +32,9 @@ def employer_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty largest employers once known and predicted intermediaries are left out."""
     postings, labels = read_postings(spark, data_dir), read_company_labels(spark, data_dir)
     return intermediaries.employer_ranking(intermediaries.intermediary_classifier(postings, labels))
+
+
+def learned_title_roles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every title with the role that the editor would give it, published with its accuracy."""
+    postings, labels = read_postings(spark, data_dir), read_title_labels(spark, data_dir)
+    return publish_title_roles(postings, labels, work_folder(spark, "title_roles"))

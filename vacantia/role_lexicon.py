@@ -14,10 +14,10 @@ OCCUPATIONS = {
     "auditor": ("auditeur",),
     "consultant": ("consultor",),
     "coordinator": ("coordinador", "coordinateur"),
-    "developer": ("desarrollador", "programador", "développeur", "programmer"),
-    "director": ("directeur", "directrice"),
+    "developer": ("desarrollador", "programador", "développeur", "programmeur", "programmer"),
+    "director": ("directeur", "head"),
     "engineer": ("ingeniero", "ingénieur"),
-    "lawyer": ("abogado", "avocat"),
+    "lawyer": ("abogado", "letrado", "avocat", "attorney", "solicitor"),
     "manager": ("gerente", "jefe", "responsable", "chef"),
     "officer": ("gestor", "oficial", "delegado", "gestionnaire", "chargé", "délégué"),
     "scientist": ("científico", "scientifique"),
@@ -27,34 +27,43 @@ OCCUPATIONS = {
 }
 
 FIELDS = {
-    "ai": ("ia", "inteligencia artificial", "intelligence artificielle", "machine learning"),
+    "ai": (
+        "ia",
+        "artificial intelligence",
+        "inteligencia artificial",
+        "intelligence artificielle",
+        "machine learning",
+    ),
     "backend": ("back end",),
     "billing": ("facturación", "facturation"),
     "business": ("negocio", "métier"),
     "cloud": (),
     "compliance": ("cumplimiento", "conformité"),
-    "corporate": ("mercantil", "affaires"),
+    "corporate": ("mercantil", "mercantilista", "affaires"),
     "customer": ("cliente", "clientèle"),
     "data": ("datos", "données"),
     "data governance": ("gobernanza de datos", "gobierno del dato", "gouvernance des données"),
     "data protection": ("protección de datos", "protection des données", "gdpr", "rgpd", "dpo"),
-    "employment": ("laboralista", "droit du travail"),
+    "database": ("bases de datos", "bases de données"),
+    "employment": ("labour", "laboral", "laboralista", "droit du travail", "droit social"),
     "export": ("exportación",),
     "financial": ("financiero", "financier", "finance"),
     "functional": ("funcional", "fonctionnel"),
-    "hr": ("rrhh", "recursos humanos", "rh", "ressources humaines"),
+    "hr": ("human resources", "rrhh", "recursos humanos", "rh", "ressources humaines"),
     "legal": ("jurídico", "juridique"),
     "logistics": ("logística", "logistique"),
+    "mobile": ("móvil", "aplicaciones móviles"),
     "payroll": ("nóminas", "paie"),
     "people": ("personas",),
     "process": ("procesos", "processus"),
-    "procurement": ("compras", "achats"),
+    "procurement": ("purchasing", "compras", "achats"),
+    "product": ("producto", "produit"),
     "project": ("proyecto", "projet"),
     "quality": ("calidad", "qualité"),
-    "rewards": ("compensación", "rémunération"),
+    "rewards": ("compensation", "compensación", "retribución", "rémunération"),
     "risk": ("riesgos", "risques"),
     "sales": ("ventas", "comercial", "commercial"),
-    "security": ("seguridad", "ciberseguridad", "sécurité", "cybersécurité"),
+    "security": ("cybersecurity", "seguridad", "ciberseguridad", "sécurité", "cybersécurité"),
     "software": ("logiciel",),
     "strategy": ("estrategia", "stratégie"),
     "support": ("soporte",),
@@ -67,14 +76,21 @@ FIELDS = {
 
 # Roles whose names do not translate word by word.
 FIXED_ROLES = {
+    "account manager": ("gestor de cuentas", "ejecutivo de cuentas", "responsable de comptes"),
     "accountant": ("contable", "comptable"),
     "area manager": ("responsable de zona", "responsable de secteur"),
     "biostatistician": ("bioestadístico", "biostatisticien"),
+    "buyer": ("comprador", "acheteur"),
     "data protection officer": ("dpo", "dpd"),
+    "database administrator": ("dba",),
+    "head chef": ("jefe de cocina", "chef de cuisine"),
+    "hr business partner": ("hrbp", "business partner rrhh", "business partner rh"),
     "legal counsel": ("asesor jurídico", "conseiller juridique", "juriste"),
-    "paralegal": ("auxiliar jurídico", "assistant juridique"),
+    "paralegal": ("legal assistant", "auxiliar jurídico", "assistant juridique"),
+    "product manager": ("product owner", "propietario de producto"),
     "project manager": ("chargé de projet",),
-    "recruiter": ("técnico de selección", "chargé de recrutement", "recruteur"),
+    "recruiter": ("técnico de selección", "reclutador", "chargé de recrutement", "recruteur"),
+    "software tester": ("tester", "probador", "testeur", "qa engineer"),
     "training officer": ("técnico de formación",),
     "treasurer": ("tesorero", "trésorier"),
 }
@@ -82,9 +98,9 @@ FIXED_ROLES = {
 # Words, without accents, that state a seniority. The first level that a title names applies.
 SENIORITY_WORDS = {
     "intern": ("intern", "trainee", "becario", "becaria", "practicas", "stage", "stagiaire"),
-    "lead": ("lead", "principal"),
-    "senior": ("senior", "sr", "confirme", "confirmee"),
-    "junior": ("junior", "jr"),
+    "lead": ("lead", "lider", "principal"),
+    "senior": ("senior", "sr", "snr", "confirme", "confirmee", "experimente", "experimentee"),
+    "junior": ("junior", "jr", "graduate", "debutant", "debutante"),
 }
 
 # Words that only link the parts of a title.

@@ -72,3 +72,4 @@ CATALOGUE_FILES = "file_path string, payload string"
 KPI_SCORES = "response_id bigint, segment string, " + ", ".join(f"{c} int" for c in SCORE_COLUMNS)
 COMPANY_LABELS = "company string, is_intermediary boolean"
 RELEVANCE_TERMS = "term string, concept string, lang string"
+TITLE_LABELS = "title string, role string, seniority string, lang string"

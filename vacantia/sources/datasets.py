@@ -36,6 +36,11 @@ def read_company_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "company_labels", schema.COMPANY_LABELS)
 
 
+def read_title_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An editor's verdicts on the standard role and seniority of job titles."""
+    return _read(spark, data_dir, "title_labels", schema.TITLE_LABELS)
+
+
 def read_relevance_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hand-kept keywords for data, AI and governance roles."""
     return _read(spark, data_dir, "relevance_terms", schema.RELEVANCE_TERMS)
