@@ -18,6 +18,7 @@ from vacantia.llm.tables import read_documents
 
 RANKS = bpe.read_ranks(bpe.DEFAULT_VOCABULARY)
 TOKENIZER = bpe.Tokenizer(RANKS)
+BOUNDARY_BYTES = b"a\x80\x90\xa0\xbf\xc2\xe0\xe2\xed\xf0\xf4\xff"
 
 
 def library_encoder(ranks):
@@ -60,7 +61,7 @@ def test_tokens_are_emitted_long_before_the_piece_ends(piece):
 
 
 @settings(deadline=None, database=None, derandomize=True, max_examples=300)
-@given(st.lists(st.sampled_from(b"a\x80\x90\xa0\xbf\xc2\xe0\xe2\xed\xf0\xf4\xff")), st.integers(1, 4))
+@given(st.lists(st.sampled_from(BOUNDARY_BYTES)), st.integers(1, 4))
 def test_a_stream_of_broken_bytes_decodes_like_the_whole(data, step):
     ids = [RANKS[bytes([byte])] for byte in data]
     pieces = TOKENIZER.decode_stream(ids[at : at + step] for at in range(0, len(ids), step))

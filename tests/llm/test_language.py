@@ -77,7 +77,8 @@ def test_odd_rows_and_empty_tables(spark):
 
 def test_held_out_accuracy(spark, data_folder):
     folder = data_folder("sf0.01")
-    found = queries.language_predictions(spark, folder).join(read_documents(spark, folder), "doc_id")
+    docs = read_documents(spark, folder)
+    found = queries.language_predictions(spark, folder).join(docs, "doc_id")
     right = (F.col("lang") == F.col("lang_pred")).cast("int")
     rows, accuracy = found.where("held_out").agg(F.count("*"), F.avg(right)).first()
     assert rows > 200 and accuracy > 0.98

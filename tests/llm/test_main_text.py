@@ -100,4 +100,5 @@ def test_the_articles_of_a_crawl(spark, data_folder):
 
     pages = rows_of(read_pages(spark, data_folder("sf0.01")))
     found = rows_of(queries.page_main_texts(spark, data_folder("sf0.01")).drop("n_shared_lines"))
-    assert sorted(found) == sorted((n, url, article(own), len(article(own))) for n, url, own in pages)
+    expected = [(n, url, article(own), len(article(own))) for n, url, own in pages]
+    assert sorted(found) == sorted(expected)

@@ -97,7 +97,7 @@ def test_classes_equal_those_of_all_pairs(spark, block_size):
 
 
 def test_a_pair_exactly_at_the_threshold_is_linked(spark):
-    texts = [" ".join(words(104, seed)[:size]) for seed, size in [(0, 104), (0, 84), (1, 104), (1, 83)]]
+    texts = [prose(104, 0), prose(84, 0), prose(104, 1), prose(83, 1)]
     found = near_duplicate_classes(documents(spark, [*texts, texts[3].upper() + "!"]))
     assert sorted_rows(found) == [(0, 0), (1, 0), (2, 2), (3, 3), (4, 3)]
 

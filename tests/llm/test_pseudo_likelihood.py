@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.helpers import rows_of, sorted_rows
+from tests.helpers import sorted_rows
 from tests.llm.corpus import documents, odd_documents
 from vacantia.llm import pseudo_likelihood
 from vacantia.llm.pseudo_likelihood import Shape
@@ -62,7 +62,8 @@ def test_held_out_text_beats_its_own_words_shuffled(spark, model):
     scored = pseudo_likelihood.score(documents(spark, [text, shuffled]).coalesce(1), model)
     fluent, garbled = scored.orderBy("doc_id").collect()
     assert fluent.n_tokens == 300 and fluent.perplexity * 5 < garbled.perplexity
-    assert fluent.log_likelihood == pytest.approx(model.log_probabilities(pa.array([text]))[0].sum())
+    of_tokens, _ = model.log_probabilities(pa.array([text]))
+    assert fluent.log_likelihood == pytest.approx(of_tokens.sum())
 
 
 def test_odd_rows_and_empty_tables(spark):

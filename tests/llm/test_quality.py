@@ -1,4 +1,4 @@
-"""Quality measures by hand, the sketch against exact quantiles, and limits that follow the group."""
+"""Measures by hand, the sketch against exact quantiles, and limits that follow the group."""
 
 import numpy as np
 import pytest
@@ -32,7 +32,8 @@ def test_merged_sketches_give_quantiles_within_their_error(spark):
     merged = quantile_sketch.merge(quantile_sketch.sketch(frame, ["name", "part"]), ["name"])
     assert sorted_rows(merged) == sorted_rows(quantile_sketch.sketch(frame, ["name"]))
 
-    ((_, count, *found),) = rows_of(quantile_sketch.quantiles(merged, ["name"], {"a": 0.1, "b": 0.9}))
+    levels = {"low": 0.1, "high": 0.9}
+    ((_, count, *found),) = rows_of(quantile_sketch.quantiles(merged, ["name"], levels))
     exact = np.quantile(values, [0.1, 0.9], method="inverted_cdf")
     assert count == 1000 and found == pytest.approx(exact, rel=quantile_sketch.RELATIVE_ERROR)
 
@@ -70,5 +71,6 @@ def test_verdicts_agree_with_labels_that_they_never_saw(spark, data_folder):
         spark.read.parquet(f"{data_folder('sf0.01')}/{name}.parquet")
         for name in ("documents", "labels")
     )
-    rows = rows_of(quality.judge(docs).where("n_words >= 50").join(labels, "doc_id"), "kept", "quality")
+    labelled = quality.judge(docs).where("n_words >= 50").join(labels, "doc_id")
+    rows = rows_of(labelled, "kept", "quality")
     assert np.mean([kept == bool(label) for kept, label in rows]) > 0.97

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from tests.helpers import rows_of, sorted_rows, table, utc
+from tests.helpers import rows_of, table, utc
 from tests.llm.corpus import LONG_TEXT, PAGES, with_extras
 from vacantia.llm import warc
 from vacantia.llm.urls import url_key
@@ -63,10 +63,12 @@ def test_the_files_are_plain_warc(spark, tmp_path):
 def test_a_hot_url_and_payload_span_blocks_and_shards(spark, tmp_path, either_path):
     rows = [(n, f"http://a.org/{n if n % 3 else 'hot'}", f"{n % 40:0100}") for n in range(300)]
     warc.write_archive(table(spark, PAGES, rows), str(tmp_path), entries_per_block=7)
-    urls = ["https://www.A.org/hot/", "http://a.org/hot", "http://a.org/41", "http://a.org/410", "z"]
+    urls = ["https://www.A.org/hot/", *(f"http://a.org/{path}" for path in ("hot", 41, 410)), "z"]
     found = sorted(rows_of(read_back(spark, tmp_path, *urls), "page_id", "refers_to", "payload"))
     assert found == [
-        (n, n % 40 if n >= 40 else None, html.encode()) for n, _, html in rows if n % 3 == 0 or n == 41
+        (n, n % 40 if n >= 40 else None, html.encode())
+        for n, _, html in rows
+        if n % 3 == 0 or n == 41
     ]
 
 

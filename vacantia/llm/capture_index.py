@@ -61,7 +61,8 @@ def write_index(
     spark = captures.sparkSession
     shards = min(max(count // ENTRIES_PER_SHARD, spark.sparkContext.defaultParallelism), MAX_SHARDS)
     (
-        captures.select(index_key(F.col("url")).alias("key"), F.to_json(F.struct("*")).alias("entry"))
+        captures.select(index_key(F.col("url")), F.to_json(F.struct("*")))
+        .toDF("key", "entry")
         .repartitionByRange(shards, "key", "entry")
         .sortWithinPartitions("key", "entry")
         .mapInArrow(partial(_write_shard, Folder.at(spark, folder), entries_per_block), _RANGE)

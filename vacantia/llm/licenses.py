@@ -48,7 +48,7 @@ def scan_licenses(
 ) -> DataFrame:
     """A summary of ``find_licenses`` for every row of ``docs``, repeated rows too.
 
-    ``n_base`` counts the spans of the ``base`` templates, ``first_word`` and ``last_word`` are their
+    ``n_base`` counts the ``base`` templates' spans, ``first_word`` and ``last_word`` are their
     smallest and largest start, and ``base_labels`` their labels. ``labels`` are those of all spans,
     and ``score`` is the best coverage. Labels are distinct and sorted. Without a span, counts and
     score are 0, the labels empty and the starts null.

@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vacantia.llm.batches import sliced_udf, struct_of
@@ -50,7 +50,7 @@ _LINE_HASH = np.dtype("<u8")
 def extract_main_text(pages: DataFrame, neighbours: int = NEIGHBOURS) -> DataFrame:
     """``page_id, url, text, n_shared_lines`` for every row of ``page_id, url, html``.
 
-    ``text`` joins the remaining blocks of the whole page with blank lines. ``n_shared_lines`` counts
+    ``text`` joins the whole page's remaining blocks with blank lines. ``n_shared_lines`` counts
     the lines found in the nearest pages of the host.
 
     Null or empty html gives the empty text. Pages of a host with the same lines count as one, so
@@ -131,13 +131,14 @@ def _with_nearest(outlines: DataFrame, neighbours: int) -> DataFrame:
     and cut into blocks, and those near a block's edge are lent to the next block as well.
     """
 
-    def block(shift: int):
+    def block(shift: int) -> Column:
         return F.floor((F.col("rank") + shift) / max(_PAGES_PER_BLOCK, neighbours))
 
-    around = Window.partitionBy("block", "host").orderBy("rank").rowsBetween(-neighbours, neighbours)
+    in_order = Window.partitionBy("block", "host").orderBy("rank")
+    around = in_order.rowsBetween(-neighbours, neighbours)
     blocks = F.array_distinct(F.array(block(-neighbours), block(0), block(neighbours)))
 
-    def by_distance(other):
+    def by_distance(other: Column) -> Column:
         same = F.zip_with("steps", other["steps"], lambda mine, theirs: mine.eqNullSafe(theirs))
         alike = F.array_position(F.array_append(same, False), False)
         return F.struct(-alike, F.abs(other["rank"] - F.col("rank")), other["outline"].alias("of"))
@@ -149,13 +150,13 @@ def _with_nearest(outlines: DataFrame, neighbours: int) -> DataFrame:
         .withColumn("steps", F.split("path", "[/?]"))
         .withColumn("around", F.collect_list(F.struct("rank", "steps", "outline")).over(around))
         .where(F.col("block") == block(0))
-        .withColumn("nearest", F.slice(F.sort_array(F.transform(others, by_distance)), 1, neighbours))
-        .withColumn("nearest", F.col("nearest")["of"])
+        .withColumn("nearest", F.sort_array(F.transform(others, by_distance))["of"])
+        .withColumn("nearest", F.slice("nearest", 1, neighbours))
     )
 
 
 def _ranked(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add each row's ``rank`` in the given order. The driver gets one count per partition."""
+    """Add each row's ``rank`` in the given order. Only a count per partition is collected."""
     numbered = checkpoint(
         rows.orderBy(*order).withColumns(
             {"part": F.spark_partition_id(), "number": F.monotonically_increasing_id()}
@@ -178,7 +179,8 @@ def _outlined_pages(pages: pa.Array) -> pa.Array:
 
 
 def _packed_pages(pages: pa.Array) -> pa.Array:
-    parsed, compress = list(map(text_lines, pages.to_pylist())), zstandard.ZstdCompressor(1).compress
+    parsed = [text_lines(html) for html in pages.to_pylist()]
+    compress = zstandard.ZstdCompressor(level=1).compress
     packed = [compress(json.dumps(lines, ensure_ascii=False).encode()) for lines in parsed]
     return struct_of(outline=pa.array(map(_outline, parsed), pa.binary()), lines=pa.array(packed))
 

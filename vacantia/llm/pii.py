@@ -111,7 +111,7 @@ def propose(docs: DataFrame) -> DataFrame:
 def train(proposals: DataFrame) -> SpanModel:
     """Fit the label model and the classifier to all proposals.
 
-    The driver gets one row per kind and pattern of five votes and four traits, 34,992 at the most.
+    One count per kind and pattern of five votes and four traits is collected, 34,992 at the most.
     """
     features, labelers = _features(), list(pii_labelers.votes())
     patterns = proposals.groupBy(*(value.alias(name) for name, value in features.items())).count()
@@ -130,7 +130,8 @@ def train(proposals: DataFrame) -> SpanModel:
 
 def _features() -> dict[str, Column]:
     opinions = {name: F.col(name) for name in pii_labelers.votes() | pii_labelers.traits()}
-    return opinions | {f"is_{kind.name}": (F.col("kind") == kind.name).cast("int") for kind in KINDS}
+    kinds = {f"is_{kind.name}": (F.col("kind") == kind.name).cast("int") for kind in KINDS}
+    return opinions | kinds
 
 
 def _valid_text() -> Column:

@@ -212,7 +212,9 @@ def _descend(
 def _untrained(texts: DataFrame, shape: Shape) -> WindowModel:
     """A model that knows the exact word counts of the corpus, and nothing of contexts."""
     counts = checkpoint(
-        texts.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+        texts.mapInArrow(_count_words, "word long, n long")
+        .groupBy("word")
+        .agg(F.sum("n").alias("n"))
     )
     all_words, all_tokens = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     common = counts.orderBy(F.desc("n"), "word").limit(shape.vocabulary).toArrow()

@@ -36,7 +36,7 @@ _QUARTILES = {"q1": 0.25, "q3": 0.75}
 
 @dataclass(frozen=True)
 class Rule:
-    """A signal, the ratio of two measures. ``least_spread`` keeps a uniform group's limits apart."""
+    """The ratio of two measures. ``least_spread`` keeps a uniform group's limits apart."""
 
     name: str
     numerator: str
@@ -131,7 +131,7 @@ def measure(docs: DataFrame) -> DataFrame:
 
 
 def sketch_signals(measured: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """A sketch per ``lang, source`` and rule ``name``, of the documents that pass the base rules."""
+    """A sketch per ``lang, source`` and rule ``name``, of the texts that pass the base rules."""
     signals = F.inline(F.array(*(record(name=rule.name, value=rule.signal) for rule in rules)))
     values = measured.where(~F.col("base_failed")).select("lang", "source", signals)
     return quantile_sketch.sketch(values, ["lang", "source", "name"])

@@ -71,7 +71,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 QUALITY_MEASURES_SQL = r"""
 WITH split AS (
   SELECT doc_id, coalesce(text, '') AS body, regexp_extract_all(body, '[^ \t-\r]+') AS words,
-         [line FOR line IN string_split(body, chr(10)) IF regexp_matches(line, '[^ \t-\r]')] AS lines
+         [own FOR own IN string_split(body, chr(10)) IF regexp_matches(own, '[^ \t-\r]')] AS lines
   FROM documents
 ), repeated AS (
   SELECT doc_id, i

@@ -4,7 +4,7 @@
     index/     the blocks and directories of ``capture_index``
     shards/    the table that names them; written last, it commits the archive
 
-Each task archives the pages that it has read, so pages are not shuffled for writing. Files of failed
+Each task archives the pages that it has read, so writing them needs no shuffle. Files of failed
 task attempts may remain, but no index entry points into them.
 """
 
@@ -92,7 +92,7 @@ def write_archive(
 def find_captures(urls: DataFrame, folder: str) -> DataFrame:
     """The index entries of every capture of some ``url``, without opening an archive file.
 
-    URLs compare by ``urls.url_key``, so scheme, ``www.``, case and fragment do not matter. A capture
+    URLs compare by ``url_key``, so scheme, ``www.``, case and fragment do not matter. A capture
     comes once however often it is asked for, and a URL that was not archived gives no row.
     """
     return capture_index.look_up(urls, folder, _INDEXED)
@@ -144,7 +144,8 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     else:
         joined = lookup(payloads, repeated, ["payload_digest"], pages.count(), "left")
     refers_to = F.when(F.col("page_id") > F.col("original"), F.col("original"))
-    return joined.select("page_id", "url", "payload_digest", refers_to.alias("refers_to"), "payload")
+    described = ["page_id", "url", "payload_digest", refers_to.alias("refers_to")]
+    return joined.select(*described, "payload")
 
 
 def _record_id(page_id: int | None, digest: str) -> str:
