@@ -24,13 +24,14 @@ def test_each_stage_is_measured_on_its_own_rows(spark):
 
 
 def test_every_record_has_one_fate(spark):
-    second = [{}, {"id": "1", "created": "soon"}, {"id": "1"}, {"id": "2", "title": "job for testing"}]
+    second = [{}, {"id": "1", "created": "soon"}, {"id": "1"}]
+    second.append({"id": "2", "title": "job for testing"})
     landed = {
         page_name(category="a-trial"): page({"id": "1"}),
         page_name(10): page({"id": "1"}, {"id": "2"}, {"id": "3", "salary_min": 12}),
         page_name(2): page(*second),
     }
-    lineage = staging_audit.record_lineage(pages.screen_pages(pages.page_files(files(spark, landed))))
+    lineage = staging_audit.record_lineage(pages.screen_files(files(spark, landed)))
     assert [row[3:] for row in sorted_rows(lineage)] == [
         ("out_of_scope", None, None),
         ("duplicate", page_name(2), 2),
@@ -52,7 +53,7 @@ def test_subtotals_are_exact_and_differ_from_unknown_values(spark, tmp_path):
     build_dashboard(postings(spark, posting(9)), str(tmp_path))
     mart = build_dashboard(postings(spark, *rows, *rows), str(tmp_path))
     by_city = mart.where("NOT by_category AND NOT by_month")
-    assert sorted_rows(by_city.drop("by_category", "by_month", "search_category", "month_start")) == [
+    assert sorted_rows(by_city, "by_city", *mart.columns[5:]) == [
         (False, None, 3, 1, 3, 20000.0, 1),
         (True, "Vigo", 1, 1, 1, 30000.0, 0),
         (True, None, 2, 1, 2, 20000.0, 1),
@@ -61,12 +62,14 @@ def test_subtotals_are_exact_and_differ_from_unknown_values(spark, tmp_path):
 
 def test_opacity_compares_with_employers_and_with_the_month_just_before(spark):
     def ad(id, month, company, salary=None):
-        return posting(id, extracted_at=utc(f"2026-0{month}-01"), company=company, salary_min=salary)
+        run = utc(f"2026-0{month}-01")
+        return posting(id, extracted_at=run, company=company, salary_min=salary)
 
     rows = [ad(1, 1, "Agency"), ad(1, 1, "Agency"), ad(2, 1, "Firm", 1.0), ad(3, 1, "Firm")]
     rows += [ad(1, 2, "Agency", 1.0), ad(4, 2, "Both"), ad(5, 2, " "), ad(2, 3, "Firm")]
     labels = [("agency", True), ("Agency", None), ("FIRM", False), ("Both", True), ("Both", False)]
-    trend = opacity.salary_opacity_trend(postings(spark, *rows), table(spark, COMPANY_LABELS, labels))
+    verdicts = table(spark, COMPANY_LABELS, labels)
+    trend = opacity.salary_opacity_trend(postings(spark, *rows), verdicts)
     assert sorted_rows(trend.drop("search_category")) == [
         (date(2026, 1, 1), "employer", 2, 1, 50.0, 0.0, None),
         (date(2026, 1, 1), "intermediary", 1, 1, 100.0, 50.0, None),
@@ -78,8 +81,8 @@ def test_opacity_compares_with_employers_and_with_the_month_just_before(spark):
 
 
 def test_a_bare_place_takes_its_usual_region_or_is_one(spark):
-    places = ["Vigo, Pontevedra, Galicia", "Vigo, Lugo", "Vigo", "Vigo, ", "Galicia", "Lugo, Galicia"]
-    places += ["Lugo", "vigo", ", Lugo", "", "España", None]
+    places = ["Vigo, Pontevedra, Galicia", "Vigo, Lugo", "Vigo", "Vigo, ", "Galicia"]
+    places += ["Lugo, Galicia", "Lugo", "vigo", ", Lugo", "", "España", None]
     rows = [posting(n, location_name=name, salary_min=n * 10000.0) for n, name in enumerate(places)]
     assert sorted_rows(geography.regional_distribution(postings(spark, *rows))) == [
         ("Galicia", 6, 2, 60.0, 40000.0),

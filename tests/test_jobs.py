@@ -94,7 +94,8 @@ def test_a_file_with_a_hidden_name_is_a_stray(spark, tmp_path, hidden):
 
 def test_the_journal_of_attempts_goes_on_after_refusals(spark, tmp_path):
     raw = create_raw_table(spark, unique_name("raw"), str(tmp_path))
-    first, second = postings(spark, posting(1), posting(1)), postings(spark, posting(2, salary_min=1.0))
+    first = postings(spark, posting(1), posting(1))
+    second = postings(spark, posting(2, salary_min=1.0))
     attempts = [(first, False), (second, False), (second.drop("title"), True), (second, True)]
     assert rows_of(attempt_loads(raw, attempts)) == [
         (1, "loaded", 2, 1, 0),
@@ -222,7 +223,7 @@ def test_a_failed_merge_leaves_the_table_readable_and_can_be_repeated(spark, tmp
     assert current() == [(2, "new")]
 
 
-def test_a_merge_that_stops_before_its_ledger_entry_counts_no_run_twice(spark, tmp_path, monkeypatch):
+def test_a_stop_before_the_ledger_entry_counts_no_run_twice(spark, tmp_path, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(RunLedger, "append_new", fail)
         merge_postings(postings(spark, posting(1)), str(tmp_path))

@@ -39,7 +39,7 @@ def test_files_are_written_and_read_back_byte_for_byte(spark, tmp_path):
     assert sorted(rows_of(scanned)) == sorted(AWKWARD_FILES.items())
 
 
-def test_a_listing_is_stored_in_batches_and_skips_only_unfinished_files(spark, tmp_path, monkeypatch):
+def test_a_listing_is_stored_in_batches_without_unfinished_files(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(listing, "FILES_PER_BATCH", 3)
     folder = land(tmp_path, AWKWARD_FILES | {listing.UNFINISHED_NAME.format("0" * 32): "half"})
     at_top = sorted((path,) for path in AWKWARD_FILES if "/" not in path)

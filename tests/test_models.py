@@ -103,7 +103,8 @@ def test_thirty_agencies_are_enough_to_learn_from(spark, data_folder, employers,
     folder = data_folder("sf0.01")
     raw, labels = read_postings(spark, folder), read_company_labels(spark, folder)
     advertising = raw.select(company_key().alias("company_key"))
-    verdicts = sorted_rows(intermediaries.editor_verdicts(labels).join(advertising, "company_key", "semi"))
+    matched = intermediaries.editor_verdicts(labels).join(advertising, "company_key", "semi")
+    verdicts = sorted_rows(matched)
     few = [
         verdict
         for label, size in ((True, 30), (False, employers))

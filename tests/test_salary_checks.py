@@ -5,7 +5,8 @@ import pytest
 from tests.helpers import posting, postings, rows_of, sorted_rows
 from vacantia.operators import quality, salary_checks
 
-BOUNDS = [(0, 5), (30.5, 61), (12000, 1), (17093, None), (17094, 17094), (150000, None), (200000, None)]
+BOUNDS = [(0, 5), (30.5, 61), (12000, 1), (17093, None), (17094, 17094)]
+BOUNDS += [(150000, None), (200000, None)]
 
 
 @pytest.fixture(scope="module")

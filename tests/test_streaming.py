@@ -72,7 +72,8 @@ def test_ingest_parses_each_file_once_even_across_a_crash(spark, tmp_path, monke
 
     land(folder, {page_name(): "A second read would find this instead."})
     table = ingest.incremental_ingest(spark, folder, *target)
-    assert rows_of(ingest.loaded_files(table)) == [(RUN, "it-jobs", "p1", 2, 1, 1, utc("2026-07-01"))]
+    summary = RUN, "it-jobs", "p1", 2, 1, 1, utc("2026-07-01")
+    assert rows_of(ingest.loaded_files(table)) == [summary]
     assert sorted_rows(ingest.read_rejects(spark, target[1]), "file_path", "reason") == [
         ("_x.json", "stray_file"),
         (page_name(), "missing_id"),

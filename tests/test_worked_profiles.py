@@ -4,7 +4,7 @@ from datetime import date, timedelta
 
 import pytest
 
-from tests.helpers import RUN, posting, postings, postings_with, rows_of, sorted_rows, table, utc
+from tests.helpers import posting, postings, postings_with, rows_of, sorted_rows, table, utc
 from vacantia.operators import (
     companies,
     distributions,
@@ -74,7 +74,8 @@ def test_one_value_with_some_nulls_is_not_constant(spark):
 def test_weeks_start_on_monday_and_exactly_ninety_days_is_not_stale(spark):
     monday = utc("2026-07-06")
     cutoff, second = monday - timedelta(days=90), timedelta(seconds=1)
-    frame = postings_with(spark, "created", [monday, monday - second, cutoff, cutoff - second, None])
+    times = [monday, monday - second, cutoff, cutoff - second, None]
+    frame = postings_with(spark, "created", times)
     weeks = [(date(2026, 4, 6), 2), (date(2026, 6, 29), 1), (date(2026, 7, 6), 1)]
     assert rows_of(freshness.weekly_counts(frame)) == weeks
     assert rows_of(freshness.relative_staleness(frame)) == [(monday, cutoff, 1, 5, 20.0)]
@@ -89,7 +90,8 @@ def test_nulls_and_impossible_days_are_unparseable(spark):
 def test_profiles_of_a_column(scores):
     summary = "score", 5, 21.8, 3.0, 43.17, 1.0, 99.0, 16.7
     assert rows_of(profiling.summary_stats(scores, ["score"])) == [summary]
-    assert rows_of(profiling.column_coverage(scores, ["segment"], n=1)) == [("segment", 83.3, 2, ["a"])]
+    coverage = profiling.column_coverage(scores, ["segment"], n=1)
+    assert rows_of(coverage) == [("segment", 83.3, 2, ["a"])]
 
 
 def test_profiles_by_group_round_half_to_even(scores):
@@ -105,7 +107,8 @@ def test_profiles_by_group_round_half_to_even(scores):
 def test_a_stray_code_misses_the_bars_but_counts_in_mean_and_box(scores):
     bars = rows_of(distributions.kpi_distributions(scores, ["score"]))
     assert bars == [("score", n, int(1 <= n <= 4), 21.8, 3.0) for n in range(11)]
-    assert rows_of(distributions.boxplot_stats(scores, ["score"])) == [("score", 5, 2, 3, 4, 1, 4, 0, 1)]
+    boxes = distributions.boxplot_stats(scores, ["score"])
+    assert rows_of(boxes) == [("score", 5, 2, 3, 4, 1, 4, 0, 1)]
     outliers = distributions.boxplot_outliers(profiling.column_distributions(scores, ["score"]))
     assert rows_of(outliers) == [("score", 99, "high", 7, 1)]
 

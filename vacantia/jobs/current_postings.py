@@ -61,7 +61,8 @@ def merge_postings(postings: DataFrame, output: str) -> None:
         carried = stored.current() if is_due else stored.changes
         known = checkpoint(stored.of(ids).current())
         updated = _summarise(
-            seen.unionByName(known.select(seen.columns)), counted.union(known.select(counted.columns))
+            seen.unionByName(known.select(seen.columns)),
+            counted.unionByName(known.select(counted.columns)),
         )
         content = updated.unionByName(carried.join(ids, "id", "anti"))
     target.replace(content, source=increment)

@@ -26,6 +26,7 @@ _LEADING_WORDS = 3
 _GRAM_LETTERS = 4
 _LEXICON_WEIGHT = 8
 _SMOOTHING = 0.05
+_MEASURED = {"lexicon_accuracy": "role", "model_accuracy": "learned_role"}
 
 
 def is_held_out() -> Column:
@@ -34,12 +35,13 @@ def is_held_out() -> Column:
 
 
 def fit_roles(labels: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """Learn from ``title, role``; give a function that adds ``learned_role`` to ``with_roles`` rows.
+    """Learn from ``title, role``. The result adds ``learned_role`` to rows of ``with_roles``.
 
     The learned role is null for a title without words, or if there is no verdict to learn from.
     """
     known = labels.where(F.isnotnull("role") & ~is_held_out())
-    examples = checkpoint(_features(with_roles(known.select("title", F.col("role").alias("verdict")))))
+    verdicts = known.select("title", F.col("role").alias("verdict"))
+    examples = checkpoint(_features(with_roles(verdicts)))
     names = sorted(row.verdict for row in examples.select("verdict").distinct().take(MAX_ROLES + 1))
     if len(names) > MAX_ROLES:
         raise ValueError(f"The labels name more than {MAX_ROLES} roles.")
@@ -62,7 +64,7 @@ def role_accuracy(labels: DataFrame, predict: Callable[[DataFrame], DataFrame])
         F.count("*").alias("held_out_titles"),
         *(
             F.avg(F.col(column).eqNullSafe(F.col("verdict")).cast("int")).alias(name)
-            for name, column in {"lexicon_accuracy": "role", "model_accuracy": "learned_role"}.items()
+            for name, column in _MEASURED.items()
         ),
     )
 

@@ -94,7 +94,7 @@ def _spearman(values: DataFrame) -> DataFrame:
 
 
 def _cells(values: DataFrame) -> tuple[DataFrame, int]:
-    """Each different ``pair, x, y`` with its number of rows as ``weight``, and how many there are."""
+    """Each different ``pair, x, y`` with its rows as ``weight``, and how many there are."""
     return checkpoint_counted(count_by(values, "pair", "x", "y", name="weight"))
 
 

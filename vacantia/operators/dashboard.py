@@ -35,7 +35,7 @@ def dashboard_mart(staged: DataFrame) -> DataFrame:
     subtotals = [
         record(
             **dict(zip(DIMENSIONS, flags)),
-            **{name: F.when(F.lit(on), F.col(name)) for name, on in zip(DIMENSIONS.values(), flags)},
+            **{own: F.when(F.lit(on), F.col(own)) for own, on in zip(DIMENSIONS.values(), flags)},
         )
         for flags in product([True, False], repeat=len(DIMENSIONS))
     ]

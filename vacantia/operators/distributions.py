@@ -107,7 +107,9 @@ def boxplot_outliers(distribution: quantiles.Distribution) -> DataFrame:
     )
 
 
-def scatter_density(frame: DataFrame, pairs: Sequence[tuple[str, str]], bins: int = 40) -> DataFrame:
+def scatter_density(
+    frame: DataFrame, pairs: Sequence[tuple[str, str]], bins: int = 40
+) -> DataFrame:
     """The points of each pair of columns, counted and averaged in the cells of a grid.
 
     An axis has equally wide bins from its least value to its greatest, numbered from 1. If these

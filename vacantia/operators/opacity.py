@@ -15,10 +15,11 @@ def salary_opacity_trend(postings: DataFrame, labels: DataFrame) -> DataFrame:
 
     A real posting counts once per month and category. Its advertiser is ``unnamed``, or by the
     editor's unanimous verdicts an ``intermediary`` or ``employer``, or else ``undecided``.
-    ``gap_points`` compares with the employers, and ``change_points`` with the calendar month before.
+    ``gap_points`` compares with employers, and ``change_points`` with the calendar month before.
     """
     cell, key = ["month_start", "search_category"], company_key().alias("company_key")
-    real = drop_test_records(postings).withColumn("month_start", utc_period("extracted_at", "month"))
+    month = utc_period("extracted_at", "month")
+    real = drop_test_records(postings).withColumn("month_start", month)
     order = ascending("extracted_at", page_number(), "salary_min", "company")
     # Summing first leaves even the largest agency one row per month and category in the join.
     per_company = (

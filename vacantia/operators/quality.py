@@ -11,7 +11,14 @@ from vacantia.functions import postings as row
 from vacantia.functions.columns import columns_of_type, observed
 from vacantia.functions.numbers import percent
 from vacantia.operators.duplicates import SIGHTING
-from vacantia.operators.shaping import aggregate_rows, count_by, join_groups, long_form, record, unfold
+from vacantia.operators.shaping import (
+    aggregate_rows,
+    count_by,
+    join_groups,
+    long_form,
+    record,
+    unfold,
+)
 from vacantia.operators.skew import broadcast_if_small
 from vacantia.scratch import checkpoint_counted
 
@@ -123,7 +130,8 @@ def constant_columns(frame: DataFrame, by: str = "extracted_at") -> DataFrame:
     is_constant = F.col("has_one_value") & (F.col("present") == F.col("run_rows"))
     found, size = checkpoint_counted(columns.where(is_constant | (F.col("present") == 0)))
     texts = found.where(is_constant & F.col("column_name").isin(strings))
-    return join_groups(found, _texts_of(frame, texts, size, by), [by, "column_name"], "left").select(
+    values = _texts_of(frame, texts, size, by)
+    return join_groups(found, values, [by, "column_name"], "left").select(
         by,
         "column_name",
         F.when(is_constant, "constant").otherwise("all_null").alias("verdict"),

@@ -117,7 +117,9 @@ def relevant_employer_ranking(
     )
 
 
-def resolved_employer_ranking(postings: DataFrame, terms: DataFrame, labels: DataFrame) -> DataFrame:
+def resolved_employer_ranking(
+    postings: DataFrame, terms: DataFrame, labels: DataFrame
+) -> DataFrame:
     """Every entity of ``company_entities`` with its postings that have a term in their title.
 
     An entity is an intermediary if a label says so of any of its spellings. The others are ranked
@@ -142,13 +144,14 @@ def resolved_employer_ranking(postings: DataFrame, terms: DataFrame, labels: Dat
         .groupBy("entity_name")
         .agg(
             F.count_distinct("id").alias("distinct_postings"),
-            F.count_distinct(F.when(F.isnotnull("concept"), F.col("id"))).alias("relevant_postings"),
+            F.count_distinct(F.nvl2("concept", "id", F.lit(None))).alias("relevant_postings"),
             F.sort_array(F.collect_set("concept")).alias("concepts"),
             (F.count("is_intermediary") > 0).alias("is_intermediary"),
         )
     )
     relevant = F.col("relevant_postings")
-    scored = entities.withColumn("score", F.when(~F.col("is_intermediary") & (relevant > 0), relevant))
+    is_ranked = ~F.col("is_intermediary") & (relevant > 0)
+    scored = entities.withColumn("score", F.when(is_ranked, relevant))
     return lookup(scored, _ranks_of_scores(scored, count), ["score"], count, "left").drop("score")
 
 
@@ -156,7 +159,8 @@ def _ranks_of_scores(scored: DataFrame, max_rows: int) -> DataFrame:
     """Rank the different scores rather than the employers, most of which tie."""
     ties = count_by(scored.where(F.isnotnull("score")), "score", name="employers")
     amounts = {"employers": F.col("employers"), "scores": F.col("employers") * F.col("score")}
-    summed = running_totals(ties.withColumn("order", -F.col("score")), [], ["order"], amounts, max_rows)
+    descending = ties.withColumn("order", -F.col("score"))
+    summed = running_totals(descending, [], ["order"], amounts, max_rows)
     return summed.select(
         "score",
         (F.col("employers_before") + 1).alias("employer_rank"),

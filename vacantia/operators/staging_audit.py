@@ -25,7 +25,7 @@ def staging_impact(postings: DataFrame) -> DataFrame:
     shuffled once, for removing repeats; all else works on sums per stage and company.
     """
     raw, deduplicated, staged = STAGES
-    later = F.when(row.is_test_record(), F.lit([deduplicated])).otherwise(F.lit([deduplicated, staged]))
+    later = F.array_compact(F.array(F.lit(deduplicated), F.when(~row.is_test_record(), staged)))
     rows = postings.withColumn("stage", F.lit(raw)).unionByName(
         dedupe_postings(postings).withColumn("stage", F.explode(later))
     )
@@ -107,7 +107,10 @@ def _stage_totals(rows: DataFrame) -> DataFrame:
     )
     leaders = top_per_key(companies.where(is_named), ["stage"], [size.desc()], max(LEADING_GROUPS))
     held = leaders.groupBy("stage").agg(
-        *(F.sum(F.when(F.col("place") <= n, size)).alias(f"top_{n}_companies") for n in LEADING_GROUPS)
+        *(
+            F.sum(F.when(F.col("place") <= n, size)).alias(f"top_{n}_companies")
+            for n in LEADING_GROUPS
+        )
     )
     stages = constant_rows(rows.sparkSession, [{"stage": name} for name in STAGES], "stage: string")
     return stages.join(totals, "stage", "left").join(held, "stage", "left").fillna(0)

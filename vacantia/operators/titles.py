@@ -29,7 +29,7 @@ _NOISE = r"[hfm](/[hfmdx])+\b|(?<=\p{L})(/[aoe]s?\b|\([aoe]\))|\bref\W*\d+"
 _INFLECTION = r"(?<=\p{L}{3})[aeo]+s?\b"
 
 # French feminine endings that change more than the last vowel, with their masculine forms.
-_FRENCH_FEMININE = {r"euses?\b": "eur", r"trices?\b": "teur", r"iennes?\b": "ien", r"elles?\b": "el"}
+_FRENCH_FEMININE = {"euse": "eur", "trice": "teur", "ienne": "ien", "elle": "el"}
 
 
 def with_roles(
@@ -131,7 +131,7 @@ def _with_first_named(frame: DataFrame, column: str, lexicon: Lexicon) -> DataFr
 
 def _stems(words: Column) -> Column:
     for feminine, masculine in _FRENCH_FEMININE.items():
-        words = F.regexp_replace(words, feminine, masculine)
+        words = F.regexp_replace(words, rf"{feminine}s?\b", masculine)
     return F.regexp_replace(words, _INFLECTION, "")
 
 

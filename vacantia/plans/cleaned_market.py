@@ -19,17 +19,18 @@ def staging_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _STAGE_FINDINGS = " UNION ALL ".join(
-    f"SELECT '{stage}' AS stage, * FROM ({MARKET_REPORT_SQL.replace('FROM postings', f'FROM {stage}')})"
+    f"SELECT '{stage}' AS stage, * FROM ({MARKET_REPORT_SQL.replace(' postings', f' {stage}')})"
     for stage in staging_audit.STAGES
 )
 STAGING_IMPACT_SQL = f"""
-WITH raw AS (FROM postings), deduplicated AS ({DEDUPE_POSTINGS_SQL}), staged AS ({STAGING_BUILD_SQL})
+WITH raw AS (FROM postings), deduplicated AS ({DEDUPE_POSTINGS_SQL}),
+     staged AS ({STAGING_BUILD_SQL})
 SELECT *, pct - max(pct) FILTER (stage = 'raw') OVER (PARTITION BY finding) AS shift_points
 FROM (SELECT * REPLACE ({sql.pct("numerator", "denominator")} AS pct) FROM ({_STAGE_FINDINGS}))"""
 
 
 def record_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fate of every landed record in staging, and for a duplicate the record that came first."""
+    """Every landed record's fate in staging, and for a duplicate the record that came first."""
     page_files = pages.page_files(read_raw_pages(spark, data_dir))
     return staging_audit.record_lineage(pages.screen_pages(page_files))
 
@@ -75,7 +76,8 @@ def salary_opacity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SALARY_OPACITY_TREND_SQL = f"""
 WITH kept AS (
-  SELECT *, {sql.utc_period("extracted_at", "month")} AS month_start, {sql.COMPANY_KEY} AS company_key
+  SELECT *, {sql.utc_period("extracted_at", "month")} AS month_start,
+         {sql.COMPANY_KEY} AS company_key
   FROM postings WHERE NOT {sql.IS_TEST_RECORD}
   QUALIFY row_number() OVER (PARTITION BY month_start, search_category, id
                              ORDER BY extracted_at, {sql.PAGE_NUMBER}, salary_min, company) = 1

@@ -106,7 +106,7 @@ def write_files(files: DataFrame, folder: str) -> DataFrame:
 
 
 def _read_through_hadoop(listing: Listing) -> DataFrame:
-    """For file systems that Arrow does not know. Spark cannot open hidden files: they read as null."""
+    """For file systems that Arrow lacks. Spark cannot open hidden files, so they read as null."""
     spark = listing.files.sparkSession
     opened = _whole_files(spark, spark.read, listing.folder)
     payload = F.when(F.col("size") == 0, "").otherwise(F.col("payload")).alias("payload")

@@ -47,14 +47,15 @@ def list_files(spark: SparkSession, folder: str, subfolders: bool = False) -> Li
     folders.make_folder(spark, manifest)
     for batch in batched(_walk(spark, folders.qualify(spark, folder), subfolders), FILES_PER_BATCH):
         paths, sizes, times = zip(*batch)
-        rows = spark.createDataFrame(pa.table({"file_path": paths, "size": sizes, "modified": times}))
-        rows.coalesce(1).write.parquet(manifest, mode="append")
+        columns = pa.table({"file_path": paths, "size": sizes, "modified": times})
+        spark.createDataFrame(columns).coalesce(1).write.parquet(manifest, mode="append")
         count, total_bytes = count + len(batch), total_bytes + sum(sizes)
     return Listing(folder, spark.read.schema(_MANIFEST).parquet(manifest), count, total_bytes)
 
 
 def _walk(spark: SparkSession, folder: str, subfolders: bool) -> Iterator[tuple[str, int, int]]:
-    entries = _local_entries(folder) if folder.startswith("file:") else folders.entries(spark, folder)
+    is_local = folder.startswith("file:")
+    entries = _local_entries(folder) if is_local else folders.entries(spark, folder)
     for entry in entries:
         if not entry.is_folder:
             if not _UNFINISHED.fullmatch(entry.name):
@@ -69,4 +70,5 @@ def _local_entries(folder: str) -> Iterator[folders.Entry]:
     with os.scandir(re.sub("^file:/+", "/", folder)) as found:
         for entry in found:
             status = entry.stat()
-            yield folders.Entry(entry.name, entry.is_dir(), status.st_size, status.st_mtime_ns // 10**6)
+            milliseconds = status.st_mtime_ns // 10**6
+            yield folders.Entry(entry.name, entry.is_dir(), status.st_size, milliseconds)

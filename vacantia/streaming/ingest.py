@@ -10,7 +10,12 @@ from vacantia.session import session_with
 from vacantia.sources import folders, pages
 from vacantia.sources.landing import is_passed_over, stream_raw_pages
 from vacantia.sources.listing import list_files
-from vacantia.sources.raw_table import STREAM_CHECKPOINT, LoadRefused, register_raw_table, store_load
+from vacantia.sources.raw_table import (
+    STREAM_CHECKPOINT,
+    LoadRefused,
+    register_raw_table,
+    store_load,
+)
 from vacantia.sources.tables import VersionedTable
 from vacantia.streaming.runner import start
 
@@ -64,7 +69,9 @@ def read_rejects(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.schema(unopened.schema).parquet(f"{location}/{_REJECTS}").union(unopened)
 
 
-def _set_aside_unopened(spark: SparkSession, landing_folder: str, location: str, prefix: str) -> None:
+def _set_aside_unopened(
+    spark: SparkSession, landing_folder: str, location: str, prefix: str
+) -> None:
     """Stray and empty files are judged by their listing. The stream would not show all of them."""
     listed = pages.file_provenance(list_files(spark, landing_folder).files, prefix)
     unopened = listed.where(F.isnull("extracted_at") | is_passed_over())
@@ -83,7 +90,8 @@ def _append_batch(location: str, screened: DataFrame, number: int) -> None:
     staged = VersionedTable(spark, f"{location}/{_BATCHES}/{number}")
     if not staged.current_version():
         store_load(screened, staged)
-    for part, target in {"rejected=false": location, "rejected=true": f"{location}/{_REJECTS}"}.items():
+    targets = {"rejected=false": location, "rejected=true": f"{location}/{_REJECTS}"}
+    for part, target in targets.items():
         source = f"{staged.require_version()}/{part}"
         for name in folders.child_names(spark, source):
             folders.move(spark, f"{source}/{name}", f"{target}/{name}")
