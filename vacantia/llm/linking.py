@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from vacantia.operators.skew import lookup, rows_per_task
 from vacantia.scratch import checkpoint, checkpoint_counted
 
+_ROOTS = "node long, root long"
+
 
 class DisjointSets:
     """Sets of ids that can be merged, each named by its smallest member."""
@@ -37,20 +39,18 @@ def smallest_linked(links: DataFrame) -> DataFrame:
     """A ``node, root`` row for each id in ``links``: the smallest id that a chain leads to.
 
     Each task takes a bounded share of the links and joins what it can. A node that several tasks
-    gave different roots links these roots, and that smaller graph is solved in the same way. Shares
-    are ranges of links, so the links of one hot node are split over tasks too.
+    gave different roots links these roots, and that smaller graph is solved in the same way, until
+    it is a single share. Shares are ranges of links, so those of one hot node are split too.
     """
     stored, size = checkpoint_counted(links.toDF("a", "b"))
-    if not size:
-        return stored.toDF("node", "root")
     tasks = size // rows_per_task(links.sparkSession) + 1
+    if tasks == 1:
+        return checkpoint(stored.coalesce(1).mapInArrow(_join_locally, _ROOTS))
+
     a_first = F.xxhash64("a", F.lit(size)) < F.xxhash64("b", F.lit(size))
     shared_end = F.when(a_first, F.col("a")).otherwise(F.col("b"))
     shares = stored.repartitionByRange(tasks, shared_end, "a", "b")
-    local = checkpoint(shares.mapInArrow(_join_locally, "node long, root long"))
-    if tasks == 1:
-        return local
-
+    local = checkpoint(shares.mapInArrow(_join_locally, _ROOTS))
     least = checkpoint(local.groupBy("node").agg(F.min("root").alias("least")))
     disagreeing = local.join(least, "node").where(F.col("root") != F.col("least"))
     joined = smallest_linked(disagreeing.select("least", "root").distinct()).toDF("least", "root")

@@ -72,7 +72,7 @@ def near_duplicate_classes(docs: DataFrame, search: Search = Search()) -> DataFr
     rows stay repeated, and different texts under one id are one class. A row without an id takes no
     part and has a null class. Other columns are ignored, and no rows give no rows.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), or_empty("text").alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), or_empty("text")).toDF("doc_id", "text")
     sign = batches.sliced_udf(partial(_sign, search), "struct<digest: binary, signature: binary>")
     signed, rows = checkpoint_counted(
         texts.select("doc_id", sign("text").alias("signed")).select("doc_id", "signed.*")
@@ -82,7 +82,7 @@ def near_duplicate_classes(docs: DataFrame, search: Search = Search()) -> DataFr
     candidates = checkpoint(_with_texts(members, different, texts))
 
     first_links = _verify(_around_first_texts(members, search), _classed(candidates), search)
-    first_roots = checkpoint(smallest_linked(first_links))
+    first_roots = smallest_linked(first_links)
     classed = _classed(candidates, first_roots)
     other_links = _verify(_open_tiles(members, places, classed, search), classed, search)
     roots = smallest_linked(first_roots.union(other_links))
@@ -173,7 +173,7 @@ def _blocks(size: Column, search: Search) -> Column:
 
 
 def _around_first_texts(members: DataFrame, search: Search) -> DataFrame:
-    """``tile, node`` rows that put each text in one tile with the earliest text it collides with."""
+    """``tile, node`` rows that put each text in a tile with the first text it collides with."""
     followers = (
         members.where(F.col("node") != F.col("first"))
         .groupBy("node")
