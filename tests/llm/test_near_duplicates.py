@@ -11,6 +11,7 @@ import pytest
 
 from tests.helpers import rows_of, sorted_rows, table
 from tests.llm.corpus import documents, odd_documents, prose, words
+from vacantia.llm import near_duplicates
 from vacantia.llm.batches import GOLDEN_GAMMA, mix, word_hashes
 from vacantia.llm.linking import smallest_linked
 from vacantia.llm.near_duplicates import Search, drop_near_duplicates, near_duplicate_classes
@@ -96,6 +97,20 @@ def test_classes_equal_those_of_all_pairs(spark, block_size):
     assert dict(rows_of(found)) == expected
 
 
+def test_a_large_family_is_joined_without_a_full_search_even_behind_an_outlier(spark, monkeypatch):
+    original, searched = prose(100, 0), []
+    texts = [prose(80, 0), *(f"{original} copy{n}" for n in range(2000))]
+
+    def open_tiles(*arguments, real=near_duplicates._open_tiles):
+        searched.append(real(*arguments))
+        return searched[-1]
+
+    monkeypatch.setattr(near_duplicates, "_open_tiles", open_tiles)
+    found = near_duplicate_classes(documents(spark, texts), Search(block_size=32))
+    assert Counter(rows_of(found, "class_id")) == {(0,): 1, (1,): 2000}
+    assert searched[0].count() < 2 * len(texts)
+
+
 def test_a_pair_exactly_at_the_threshold_is_linked(spark):
     texts = [prose(104, 0), prose(84, 0), prose(104, 1), prose(83, 1)]
     found = near_duplicate_classes(documents(spark, [*texts, texts[3].upper() + "!"]))

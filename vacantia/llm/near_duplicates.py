@@ -33,6 +33,7 @@ from vacantia.scratch import checkpoint, checkpoint_counted, unique_name
 # Only the low bits of a register are kept. Chance agreement adds candidates and loses none.
 _REGISTER = np.dtype("<u2")
 _ROUNDING = 1e-9
+_GUESTS_PER_BLOCK = 2
 
 
 @dataclass(frozen=True)
@@ -69,8 +70,8 @@ def near_duplicate_classes(docs: DataFrame, search: Search = Search()) -> DataFr
     the threshold, ignoring case and ASCII punctuation. A class is what chains of links connect.
 
     A text without words is linked only to equal texts, and null equals the empty text. Repeated
-    rows stay repeated, and different texts under one id are one class. A row without an id takes no
-    part and has a null class. Other columns are ignored, and no rows give no rows.
+    rows stay repeated, and different texts under one id may pool their links. A row without an id
+    takes no part and has a null class. Other columns are ignored, and no rows give no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long"), or_empty("text")).toDF("doc_id", "text")
     sign = batches.sliced_udf(partial(_sign, search), "struct<digest: binary, signature: binary>")
@@ -102,9 +103,10 @@ def drop_near_duplicates(docs: DataFrame, search: Search = Search()) -> DataFram
     """
     rows = unique_name("rows")
     classes = near_duplicate_classes(docs, search).where(F.col("doc_id").isNotNull())
-    heads = F.count_if(F.col("doc_id") == F.col("class_id")).alias(rows)
+    # Per id its number of rows if it heads a class, else 0. Most have 1, and need not be named.
+    heading = F.when(F.bool_or(F.col("doc_id") == F.col("class_id")), F.count("*")).otherwise(0)
     exceptions, count = checkpoint_counted(
-        classes.groupBy("doc_id").agg(heads).where(F.col(rows) != 1)
+        classes.groupBy("doc_id").agg(heading.alias(rows)).where(F.col(rows) != 1)
     )
     kept = _matching(docs, exceptions, count, "anti")
     repeated = exceptions.where(F.col(rows) > 1)
@@ -163,9 +165,9 @@ def _classed(candidates: DataFrame, roots: DataFrame | None = None) -> DataFrame
     return candidates.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
-def _block(size: Column, search: Search) -> Column:
+def _block(size: Column, search: Search, *salts: str) -> Column:
     """Deals ``size`` nodes evenly over as many blocks as they need."""
-    return F.pmod(F.xxhash64("node"), _blocks(size, search))
+    return F.pmod(F.xxhash64("node", *salts), _blocks(size, search))
 
 
 def _blocks(size: Column, search: Search) -> Column:
@@ -173,15 +175,23 @@ def _blocks(size: Column, search: Search) -> Column:
 
 
 def _around_first_texts(members: DataFrame, search: Search) -> DataFrame:
-    """``tile, node`` rows that put each text in a tile with the first text it collides with."""
-    followers = (
-        members.where(F.col("node") != F.col("first"))
-        .groupBy("node")
-        .agg(F.min("first").alias("first"), F.max("size").alias("size"))
+    """``tile, node`` rows that put each text in a tile with the first text it collides with.
+
+    The first text of a large family may itself be too different to hold the tiles together. So a
+    few texts of each crowded bucket also visit another tile.
+    """
+    size, followers = F.col("size"), members.where(F.col("node") != F.col("first"))
+    at_home = (
+        followers.groupBy("node")
+        .agg(F.min("first").alias("first"), F.max(size).alias("size"))
+        .select("node", "first", _block(size, search).alias("block"))
+    )
+    is_guest = F.pmod(F.xxhash64("bucket", "node"), F.lit(search.block_size)) < _GUESTS_PER_BLOCK
+    visiting = followers.where((size > search.block_size) & is_guest).select(
+        "node", "first", _block(size, search, "band")
     )
-    tile = F.xxhash64("first", _block(F.col("size"), search))
-    ends = F.explode(F.array("first", "node"))
-    return followers.select(tile.alias("tile"), ends.alias("node")).distinct()
+    tile, ends = F.xxhash64("first", "block"), F.explode(F.array("first", "node"))
+    return at_home.union(visiting).select(tile.alias("tile"), ends.alias("node")).distinct()
 
 
 def _open_tiles(members: DataFrame, places: int, classed: DataFrame, search: Search) -> DataFrame:
