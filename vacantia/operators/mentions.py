@@ -22,6 +22,9 @@ from vacantia.scratch import checkpoint_counted
 # A vocabulary up to this size is compiled into one pattern. A larger one is joined.
 MAX_COMPILED_ENTRIES = 2000
 
+# Nearly every text has the commonest words, so the join spreads each word over this many keys.
+_SALTS = 64
+
 _WORD = r"[\p{L}\p{Nd}]"
 _NOT_WORD = r"\P{javaLetterOrDigit}"
 
@@ -116,12 +119,14 @@ def _match_by_join(frame: DataFrame, entries: DataFrame, name: str, text: Column
         F.transform(_words("term"), lambda word: F.struct(F.length(word), word.alias("word")))
     )["word"]
     terms = entries.select(longest_word.alias("word"), _fenced("term").alias("needle"), "label")
+    terms = terms.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
     keyed, size = checkpoint_counted(frame.withColumn("_text", text))
     mentioned = (
         keyed.select("_text")
         .distinct()
-        .select("_text", F.explode(F.array_distinct(_words("_text"))).alias("word"))
-        .join(terms, "word")
+        .withColumn("salt", F.pmod(F.hash("_text"), F.lit(_SALTS)))
+        .withColumn("word", F.explode(F.array_distinct(_words("_text"))))
+        .join(terms, ["word", "salt"])
         .where(_fenced("_text").contains(F.col("needle")))
         .groupBy("_text")
         .agg(F.sort_array(F.collect_set("label")).alias(name))
