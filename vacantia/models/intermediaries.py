@@ -75,6 +75,7 @@ def intermediary_classifier(
         model, iterations = fit_to_convergence(
             LogisticRegression(regParam=PRIOR_COMPANIES / verdicts, standardization=False),
             labelled.where(F.col("fold") != fold),
+            verdicts,
         )
         chances = _without_training_summary(model, members.sparkSession).transform(members)
         return chances.withColumn("score", vector_to_array("probability")[1]), iterations

@@ -107,6 +107,7 @@ def _fit(training: DataFrame) -> Callable[[DataFrame], DataFrame]:
     regression, iterations = fit_to_convergence(
         LinearRegression(regParam=PRIOR_POSTINGS / rows, standardization=False, solver="l-bfgs"),
         hashing.transform(training).withColumn("label", F.log(salary)),
+        rows,
     )
 
     def estimate(frame: DataFrame) -> DataFrame:
