@@ -50,10 +50,14 @@ def test_the_alignment_is_a_longest_common_subsequence(seed):
         ('<form><div class="sidebar-layout"><article>x</article></div></form>', ["x"]),
         ("<p>a<span hidden>b</span><button><div>c</div></button>d<svg/>e", ["ade"]),
         ("<ul><li><a href=/>Home<li><a href=/b>Blog</ul><p>See <a href=/c>this</a>", ["See this"]),
+        ("<div><a>Home</a> | <a>News</a> | <a>Contact</a></div><div>x</div>", ["x"]),
+        ('<p>hi<h1>t</h1><div class="entry-content">x</div><p class="cookieBar">c<p>y', ["t", "x"]),
+        ('<div class="content">tip</div><p>the real text', ["tip", "the real text"]),
+        ("<p>x<h3>2 Comments</h3><p>First!", ["x"]),
         ("<p>&#" + "9" * 5000 + ";", ["�"]),
         ("<div><b>" * 30_000 + "x" + "<a " * 30_000, ["x"]),
     ],
-    ids=range(11),
+    ids=range(15),
 )
 def test_what_the_markup_alone_decides(page, lines):
     assert main_lines(text_lines(page), set()) == lines

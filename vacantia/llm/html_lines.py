@@ -23,12 +23,22 @@ _FURNITURE_ROLES = set(
     "alert alertdialog banner complementary contentinfo dialog menu navigation search".split()
 )
 _FURNITURE_WORDS = set(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent
-    cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination
-    popup promo related share sidebar social sponsor sponsored subscribe widget""".split()
+    """ad ads advert advertisement adverts aside banner breadcrumb breadcrumbs consent cookie
+    cookies copyright footer login masthead menu modal nav navbar navigation newsletter notice
+    pagination popup promo related share sidebar signup social sponsor sponsored subscribe toolbar
+    topbar widget""".split()
 )
+_COMMENT_WORDS = set("comment comments disqus replies reply".split())
 _DESCRIBING = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S*")
 
+# Class names and ids of an article's own text, and of the wider part of the page that holds it.
+_ARTICLE_NAME = re.compile(r"(?<!\S)(?:article|entry|post|story)[-_]*(?:body|content|text)(?!\S)")
+_MAIN_NAME = re.compile(r"(?<!\S)(?:article|content|entry|main|main[-_]?content|post|story)(?!\S)")
+_CAMEL_HUMP = re.compile("(?<=[a-z])(?=[A-Z])")
+
+# A line counts as a link if links make up this much of it, as in "Home | News | Contact".
+_LINK_SHARE = 0.7
+
 _MARKUP = re.compile(
     r"""<(?:(/?)([A-Za-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>?"""
     r"|!--(?:-?>|.*?(?:-->|\Z))|[!?/][^>]*+>?)",
@@ -38,13 +48,15 @@ _RAW_TEXT_END = {name: re.compile(rf"</{name}\b[^>]*+>?|\Z", re.IGNORECASE) for
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _OVERLONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+_NAMING_ATTRIBUTES = "class", "id", "itemprop"
 _TELLING_ATTRIBUTE = re.compile(r"\b(?:class|hidden|id|itemprop|role|style)\b", re.IGNORECASE)
 
 # The flags of a line's place. A form or a class name may also wrap a whole page, so these make a
 # line only likely furniture, and an article inside them is merely wrapped.
-ARTICLE, MAIN, FURNITURE, LIKELY_FURNITURE, WRAPPED, HEADER, HEADING, LINK, _UNSEEN = (
-    2**bit for bit in range(9)
+ARTICLE, MAIN, FURNITURE, LIKELY_FURNITURE, WRAPPED, HEADER, HEADING, TITLE, LINK, _UNSEEN = (
+    2**bit for bit in range(10)
 )
+_OWN_FLAGS = dict.fromkeys(_HEADINGS, HEADING) | {"h1": HEADING | TITLE, "a": LINK}
 
 
 class Line(NamedTuple):
@@ -60,18 +72,28 @@ def text_lines(html: str) -> list[Line]:
     Broken markup is read as browsers roughly do: an end tag closes whatever is still open inside
     its element, and a stray one is ignored.
     """
-    lines, parts, common = [], [], -1
+    lines, runs = [], []
     for text, place in _text_runs(html):
         if text is not None:
-            parts.append(unescape(_OVERLONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text)
-            common &= -1 if text.isspace() else place
-        elif parts:
-            if line := " ".join("".join(parts).split()):
-                lines.append(Line(line, common))
-            parts, common = [], -1
+            decoded = unescape(_OVERLONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
+            runs.append((decoded, place))
+        elif runs:
+            if line := " ".join("".join(part for part, _ in runs).split()):
+                lines.append(Line(line, runs[0][1] if len(runs) == 1 else _common_place(runs)))
+            runs = []
     return lines
 
 
+def _common_place(runs: list[tuple[str, int]]) -> int:
+    common, size, linked = -1, 0, 0
+    for text, place in runs:
+        if length := len(text.strip()):
+            common &= place
+            size += length
+            linked += length if place & LINK else 0
+    return common | LINK if linked >= _LINK_SHARE * size else common
+
+
 def _text_runs(html: str) -> Iterator[tuple[str | None, int]]:
     """Each visible run of text with its place, and None wherever a block ends."""
     elements = _OpenElements()
@@ -134,28 +156,28 @@ class _OpenElements:
 
 
 def _place_inside(name: str, attributes: str, outside: int) -> int:
-    given = {}
+    given, names, words = {}, "", set()
     if _TELLING_ATTRIBUTE.search(attributes):
-        given = {key: "".join(value) for key, *value in _ATTRIBUTE.findall(attributes.lower())}
-    role = given.get("role")
-    words = set()
+        plain = _CAMEL_HUMP.sub("-", attributes).lower()
+        given = {key: "".join(value) for key, *value in _ATTRIBUTE.findall(plain)}
     if given and name not in ("html", "body") and name not in _HEADINGS:
-        names = _DESCRIBING.sub("", f"{given.get('class', '')} {given.get('id', '')}")
+        names = _DESCRIBING.sub("", " ".join(given.get(key, "") for key in _NAMING_ATTRIBUTES))
         words = set(re.findall("[a-z]+", names))
+    role = given.get("role")
 
     if name in _NOT_PROSE or "hidden" in given or _INVISIBLE_STYLE.search(given.get("style", "")):
         return outside | _UNSEEN
-    if name in _FURNITURE or role in _FURNITURE_ROLES or words & {"comment", "comments"}:
+    if name in _FURNITURE or role in _FURNITURE_ROLES or words & _COMMENT_WORDS:
         return outside | FURNITURE
     if words & _FURNITURE_WORDS or name == "form":
         return outside | LIKELY_FURNITURE
-    if name == "article" or role == "article" or given.get("itemprop") == "articlebody":
+    if name == "article" or role == "article" or _ARTICLE_NAME.search(names):
         return _as_content(outside) | ARTICLE
     if name == "main" or role == "main":
         return _as_content(outside) | MAIN
     if name == "header" or "header" in words:
         return outside | HEADER
-    return outside | (HEADING if name in _HEADINGS else LINK if name == "a" else 0)
+    return outside | (MAIN if _MAIN_NAME.search(names) else _OWN_FLAGS.get(name, 0))
 
 
 def _as_content(place: int) -> int:

@@ -11,7 +11,9 @@ Pages are paired by the hashes of their lines. Their text is shuffled once, comp
 """
 
 import json
+import re
 from collections.abc import Iterator, Sequence
+from itertools import takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +32,7 @@ from vacantia.llm.html_lines import (
     LIKELY_FURNITURE,
     LINK,
     MAIN,
+    TITLE,
     WRAPPED,
     Line,
     text_lines,
@@ -46,6 +49,15 @@ _PAGES_PER_BLOCK = 64
 _SALTS = 1024
 _LINE_HASH = np.dtype("<u8")
 
+# Headings, in four languages, below which readers' comments begin.
+_COMMENTS_HEADING = re.compile(
+    r"(?:\d+ |reader )?(?:comments|kommentare|commentaires|comentarios)(?: \(\d+\))?"
+    r"|leave a (?:comment|reply)",
+    re.IGNORECASE,
+)
+# Weaker markup narrows the text down only to a part that has this share of it.
+_LEAST_MAIN_SHARE = 1 / 3
+
 
 def extract_main_text(pages: DataFrame, neighbours: int = NEIGHBOURS) -> DataFrame:
     """``page_id, url, text, n_shared_lines`` for every row of ``page_id, url, html``.
@@ -96,11 +108,29 @@ def common_subsequence(own: np.ndarray, other: np.ndarray) -> list[int]:
 def main_lines(lines: Sequence[Line], shared: set[int]) -> list[str]:
     """The lines that remain, given the positions of those that the nearest pages have too."""
     possible = [(at, line) for at, line in enumerate(lines) if not _is_furniture(line.place)]
+    possible[1:] = takewhile(lambda entry: not _opens_comments(entry[1]), possible[1:])
     own = [line for at, line in possible if at not in shared or line.place & ARTICLE]
     remaining = own or [line for _, line in possible]
-    for flag, wanted in ((WRAPPED, False), (MAIN, True), (ARTICLE, True)):
-        remaining = [line for line in remaining if bool(line.place & flag) == wanted] or remaining
-    return [line.text for line in remaining]
+    remaining = _if_substantial([line for line in remaining if not line.place & WRAPPED], remaining)
+    remaining = _if_substantial(_within(remaining, MAIN), remaining)
+    return [line.text for line in _within(remaining, ARTICLE)]
+
+
+def _within(lines: list[Line], flag: int) -> list[Line]:
+    """The flagged lines if there are any, and with them the page's title if they have none."""
+    inside = [line for line in lines if line.place & flag]
+    if not inside or any(line.place & TITLE for line in inside):
+        return inside or lines
+    return [line for line in lines if line.place & (flag | TITLE)]
+
+
+def _if_substantial(part: list[Line], whole: list[Line]) -> list[Line]:
+    of_part, of_whole = (sum(len(line.text) for line in lines) for lines in (part, whole))
+    return part if of_part >= _LEAST_MAIN_SHARE * of_whole else whole
+
+
+def _opens_comments(line: Line) -> bool:
+    return bool(line.place & HEADING and _COMMENTS_HEADING.fullmatch(line.text))
 
 
 def _is_furniture(place: int) -> bool:
