@@ -1,6 +1,5 @@
 """The queries against SQL, on empty tables, and the plans of those that must stay in the JVM."""
 
-import inspect
 import re
 
 import pytest
@@ -8,12 +7,8 @@ import pytest
 from tests.helpers import assert_matches_sql, run_sql, table
 from tests.llm.corpus import BENCHMARK, DOCUMENTS, PAGES
 from vacantia.llm import queries
+from vacantia.llm.__main__ import QUERIES, main
 
-QUERIES = {
-    name: query
-    for name, query in inspect.getmembers(queries, inspect.isfunction)
-    if query.__module__ == queries.__name__ and not name.startswith("_")
-}
 STATEMENTS = {
     "quality_verdicts": queries.QUALITY_MEASURES_SQL,
     "archive_round_trip": queries.ARCHIVE_ROUND_TRIP_SQL,
@@ -48,3 +43,8 @@ def test_no_python_runs_on_the_executors(spark, data_folder, executed_plans, nam
     plans = executed_plans(lambda: QUERIES[name](spark, data_folder("sf0.001")).collect())
     assert "documents.parquet" in plans
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plans)
+
+
+def test_the_command_line_stores_a_result(spark, data_folder, tmp_path):
+    main(["benchmark_overlap", data_folder("sf0.001"), f"{tmp_path}/overlap"])
+    assert spark.read.parquet(f"{tmp_path}/overlap").count() == 200
