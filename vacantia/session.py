@@ -38,9 +38,11 @@ def build_session(
 
 
 def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
-    """A sibling of the session with some other settings, which its own queries never see."""
+    """A sibling with the session's SQL settings and some others, which the session never sees."""
     sibling = spark.newSession()
-    for name, value in {**spark.conf.getAll, **settings}.items() - sibling.conf.getAll.items():
+    changed = spark.conf.getAll.items() - sibling.conf.getAll.items()
+    inherited = {name: value for name, value in changed if sibling.conf.isModifiable(name)}
+    for name, value in (inherited | dict(settings)).items():
         sibling.conf.set(name, value)
     return sibling
 
