@@ -20,7 +20,7 @@ from vacantia.llm.license_templates import BASE_PHRASES, TEMPLATES, Template
 from vacantia.operators.shaping import constant_rows
 
 GRAM_WORDS = 4
-# For templates too short for that. Longer ones would match everyday pairs such as "of the".
+# Only for templates too short for that, since the pairs of longer ones include "of the".
 SHORT_GRAM_WORDS = 2
 # Diagonals at most this far apart are neighbours, so that many words may be inserted in one place.
 MAX_DRIFT = 8
@@ -118,9 +118,9 @@ def _votes(docs: DataFrame, template_grams: DataFrame) -> DataFrame:
     worded = docs.select(
         "doc_id", row_key().alias("row_key"), normalised_words(or_empty("text")).alias("words")
     ).withColumn("width", F.explode(F.lit([SHORT_GRAM_WORDS, GRAM_WORDS])))
-    # Comparing the words rules out collisions. Written as an equality it would join the key, and
+    # Comparing the words rules out collisions. As a plain equality it would become a join key, and
     # every k-gram of the corpus would be copied out of its document.
-    same_words = F.array_join(_gram(), " ").startswith(F.array_join("gram", " "))
+    same_words = F.arrays_overlap(F.array(_gram()), F.array("gram"))
     hits = _grams(worded).join(F.broadcast(template_grams.drop("width")), "hash").where(same_words)
     diagonal = (F.col("at") - F.col("template_at")).cast("long").alias("diagonal")
     return (
