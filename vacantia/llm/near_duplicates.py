@@ -151,7 +151,7 @@ def _bucket_members(different: DataFrame, rows: int, search: Search) -> DataFram
 
 
 def _with_texts(members: DataFrame, different: DataFrame, texts: DataFrame) -> DataFrame:
-    """``node, signature, text`` of the texts that share a bucket. Only these are read again."""
+    """``node, signature, text`` of the texts that share a bucket. Only these are shuffled."""
     ids, count = checkpoint_counted(members.select(F.col("node").alias("doc_id")).distinct())
     wanted = _matching(texts, ids, count, "semi").distinct().withColumnRenamed("doc_id", "node")
     signatures = different.select(F.col("node").alias("doc_id"), "signature").dropna()
@@ -211,7 +211,7 @@ def _open_tiles(members: DataFrame, places: int, classed: DataFrame, search: Sea
         .count()
         .groupBy("bucket")
         .agg(
-            F.max_by("root", "count").alias("main_root"),
+            F.max(F.struct("count", "root"))["root"].alias("main_root"),
             F.max("count").alias("inside"),
             (F.sum("count") - F.max("count")).alias("outside"),
         )
