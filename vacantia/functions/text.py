@@ -15,6 +15,7 @@ WHITE_SPACE = (
 
 # The stretches of Unicode in which combining marks and decomposable characters occur.
 _MARKED_RANGES = (range(0x80, 0x30000), range(0xE0100, 0xE01F0))
+_HANGUL_SYLLABLES = range(0xAC00, 0xD7A4)
 
 
 def trim_space(text: Column | str) -> Column:
@@ -64,6 +65,6 @@ def _accent_table() -> tuple[str, str]:
     for char in map(chr, chain(*_MARKED_RANGES)):
         if unicodedata.category(char).startswith("M"):
             marks.append(char)
-        elif unicodedata.decomposition(char) and not unicodedata.is_normalized("NFD", char):
+        elif ord(char) not in _HANGUL_SYLLABLES and not unicodedata.is_normalized("NFD", char):
             bases[char] = unicodedata.normalize("NFD", char)[0]
     return "".join([*bases, *marks]), "".join(bases.values())
