@@ -7,8 +7,9 @@ from itertools import batched, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Working arrays are some tens of times the size of their text, so a batch is taken in slices.
 SLICE_BYTES = 2**18
@@ -38,6 +39,27 @@ def sliced_udf(compute: Callable[..., pa.Array], result_type: str) -> Callable[.
     return F.arrow_udf(by_slices, result_type).asNondeterministic()
 
 
+def with_streamed_columns(
+    frame: DataFrame, source: str, compute: Callable[[pa.Array], Sequence[pa.Array]], added: str
+) -> DataFrame:
+    """Add the columns that ``compute`` makes of ``source``, replacing those of the same names.
+
+    A UDF must answer a whole batch at once. This gives each slice back as soon as it is done, which
+    suits results that are larger than their input.
+    """
+    fields, at = StructType.fromDDL(added), frame.columns.index(source)
+    numbered = frame.toDF(*(f"_{number}" for number in range(len(frame.columns))))
+    names = numbered.columns + fields.names
+
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches, names[at]):
+            yield pa.record_batch([*batch.columns, *compute(batch.column(at))], names=names)
+
+    extended = numbered.mapInArrow(extend, StructType([*numbered.schema, *fields]))
+    origins = dict(zip(frame.columns + fields.names, names))
+    return extended.select(*origins.values()).toDF(*origins)
+
+
 def sliced(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
     """The same rows, with about ``SLICE_BYTES`` of the column at a time. No row is cut."""
     for batch in batches:

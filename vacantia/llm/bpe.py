@@ -9,6 +9,7 @@ Both directions map over the rows without a shuffle. Only the vocabulary is broa
 """
 
 import base64
+import marshal
 import os
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import pairwise
@@ -20,8 +21,7 @@ import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from vacantia.llm.batches import offsets_of, sliced_udf, struct_of
-from vacantia.llm.columns import with_fields
+from vacantia.llm.batches import offsets_of, with_streamed_columns
 
 # Splits a text into the pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -34,6 +34,8 @@ MAX_REMEMBERED_MOVES = 500_000
 MAX_REMEMBERED_PIECES = 300_000
 _LONGEST_REMEMBERED_PIECE = 64
 _IDS_PER_DECODING_STEP = 4096
+# The last format of ``marshal`` in which equal values always give equal bytes.
+_CANONICAL_FORMAT = 2
 _REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
 
 # For each first byte of a UTF-8 sequence: the bytes still to come, and the range of the next one.
@@ -69,8 +71,12 @@ def encode(
     text has no ids. Every row is encoded alone, so repeated rows stay and no rows give no rows.
     """
     shared = _broadcast(docs, ranks, pattern)
-    to_ids = sliced_udf(lambda texts: shared.value.encode(texts, packed), _id_type(packed))
-    return docs.withColumn("token_ids", to_ids("text"))
+
+    def to_ids(texts: pa.Array) -> list[pa.Array]:
+        return [shared.value.encode(texts, packed)]
+
+    added = f"token_ids {_id_type(packed)}"
+    return with_streamed_columns(docs, "text", to_ids, added)
 
 
 def decode(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
@@ -80,8 +86,9 @@ def decode(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     ids that are null or not in the vocabulary become U+FFFD.
     """
     shared = _broadcast(encoded, ranks, SPLIT_PATTERN)
-    to_text = sliced_udf(lambda rows: shared.value.decode(rows), "string")
-    return encoded.withColumn("decoded", to_text("token_ids"))
+    return with_streamed_columns(
+        encoded, "token_ids", lambda rows: [shared.value.decode(rows)], "decoded string"
+    )
 
 
 def round_trip(
@@ -90,12 +97,12 @@ def round_trip(
     """``encode`` and then ``decode``, without sending the ids to the JVM and back in between."""
     shared = _broadcast(docs, ranks, pattern)
 
-    def there_and_back(texts: pa.Array) -> pa.Array:
+    def there_and_back(texts: pa.Array) -> list[pa.Array]:
         ids = shared.value.encode(texts, packed)
-        return struct_of(token_ids=ids, decoded=shared.value.decode(ids))
+        return [ids, shared.value.decode(ids)]
 
-    both = sliced_udf(there_and_back, f"struct<token_ids: {_id_type(packed)}, decoded: string>")
-    return with_fields(docs, both("text"), ["token_ids", "decoded"])
+    added = f"token_ids {_id_type(packed)}, decoded string"
+    return with_streamed_columns(docs, "text", there_and_back, added)
 
 
 class Tokenizer:
@@ -160,23 +167,27 @@ class Transducer:
         for byte in data:
             emitted, state = self._moves.get(state << 8 | byte) or self._add_move(state, byte)
             yield emitted
-        held_back, _ = self._states[state][-1]
-        yield held_back
+        yield self._endings[state]
 
     def _forget(self) -> None:
         self._moves: dict[int, tuple[bytes, int]] = {}
-        self._states: list[tuple[Guess, ...]] = []
-        self._numbers: dict[tuple[Guess, ...], int] = {}
-        self._number(((b"", b""),))
-
-    def _number(self, guesses: tuple[Guess, ...]) -> int:
-        number = self._numbers.setdefault(guesses, len(self._states))
+        # States are kept serialised, and equal runs of ids only once, in half the memory.
+        self._states: list[bytes] = []
+        self._numbers: dict[bytes, int] = {}
+        self._endings: list[bytes] = []
+        self._runs: dict[bytes, bytes] = {}
+        self._number([(b"", b"")])
+
+    def _number(self, guesses: list[Guess]) -> int:
+        state, (ending, _) = marshal.dumps(guesses, _CANONICAL_FORMAT), guesses[-1]
+        number = self._numbers.setdefault(state, len(self._states))
         if number == len(self._states):
-            self._states.append(guesses)
+            self._states.append(state)
+            self._endings.append(ending)
         return number
 
     def _add_move(self, state: int, byte: int) -> tuple[bytes, int]:
-        before = self._states[state]
+        before = marshal.loads(self._states[state])
         if len(self._moves) >= self._max_moves:
             self._forget()
             state = self._number(before)
@@ -187,8 +198,9 @@ class Transducer:
         first, last, agreed = min(guesses)[0], max(guesses)[0], 0
         while agreed < len(first) and first[agreed : agreed + 4] == last[agreed : agreed + 4]:
             agreed += 4
-        after = self._number(tuple((held[agreed:], begun) for held, begun in guesses))
-        move = self._moves[state << 8 | byte] = first[:agreed], after
+        after = self._number([(held[agreed:], begun) for held, begun in guesses])
+        emitted = self._runs.setdefault(first[:agreed], first[:agreed])
+        move = self._moves[state << 8 | byte] = emitted, after
         return move
 
     def _end_token(self, guesses: Sequence[Guess]) -> bytes:

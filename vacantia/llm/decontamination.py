@@ -22,7 +22,7 @@ WORDS_PER_AUTOMATON = 500_000
 
 _OVERLAP_DDL = (
     "struct<n_words: long, n_hit: long, item_ids: array<string>,"
-    " spans: array<struct<start: long, end: long>>>"
+    " spans: array<struct<start: long, end: long>>, remainder: string>"
 )
 _OVERLAP = pa.struct(
     {
@@ -30,6 +30,7 @@ _OVERLAP = pa.struct(
         "n_hit": pa.int64(),
         "item_ids": pa.list_(pa.string()),
         "spans": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})),
+        "remainder": pa.string(),
     }
 )
 
@@ -55,7 +56,8 @@ def find_overlaps(
     A benchmark of over ``words_per_automaton`` words takes several passes, with the same result.
     """
     marked, overlap = _mark(docs, items, min_words, words_per_automaton)
-    return with_fields(marked, F.col(overlap), [field.name for field in _OVERLAP]).drop(overlap)
+    added = ["n_words", "n_hit", "item_ids", "spans"]
+    return with_fields(marked, F.col(overlap), added).drop(overlap)
 
 
 def decontaminate(
@@ -74,7 +76,7 @@ def decontaminate(
     overlap = F.col(name)
     return (
         marked.where(overlap["n_hit"] <= max_coverage * overlap["n_words"])
-        .withColumn("text", sliced_udf(_cut_spans, "string")("text", overlap["spans"]))
+        .withColumn("text", F.coalesce(overlap["remainder"], "text"))
         .drop(name)
     )
 
@@ -220,7 +222,8 @@ def _add_matches(automaton: Broadcast, earlier: Column) -> Column:
             spans.append(span)
             item_ids |= window_items
         runs = _merged(spans)
-        return len(words), sum(end - start for start, end in runs), sorted(item_ids), runs
+        hit = sum(end - start for start, end in runs)
+        return len(words), hit, sorted(item_ids), runs, _without(text, runs) if runs else None
 
     return sliced_udf(match_texts, _OVERLAP_DDL)(F.col("text").cast("binary"), earlier)
 
@@ -235,15 +238,10 @@ def _merged(spans: Iterable[Span]) -> list[Span]:
     return runs
 
 
-def _cut_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    rows = zip(texts.to_pylist(), spans.to_pylist())
-    return pa.array([_without(text, cuts) if cuts else text for text, cuts in rows], pa.string())
-
-
-def _without(text: str, spans: Sequence[dict]) -> str:
-    data = text.encode()
-    in_word = np.frombuffer(data.translate(NORMALISE), np.uint8) != SPACE
+def _without(text: bytes, spans: Sequence[Span]) -> str:
+    in_word = np.frombuffer(text.translate(NORMALISE), np.uint8) != SPACE
     starts, ends = np.flatnonzero(np.diff(in_word, prepend=False, append=False)).reshape(-1, 2).T
-    resumes = [0, *(ends[span["end"] - 1] for span in spans)]
-    stops = [*(starts[span["start"]] for span in spans), len(data)]
-    return b"\n".join(data[resume:stop] for resume, stop in zip(resumes, stops)).decode()
+    resumes = [0, *(ends[end - 1] for _, end in spans)]
+    stops = [*(starts[start] for start, _ in spans), len(text)]
+    kept = (text[resume:stop] for resume, stop in zip(resumes, stops))
+    return b"\n".join(kept).decode(errors="replace")

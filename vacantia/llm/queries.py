@@ -40,7 +40,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of what they decode to."""
     docs, ranks = read_documents(spark, data_dir), bpe.read_ranks(bpe.DEFAULT_VOCABULARY)
-    return bpe.round_trip(docs, ranks, packed=True).select(
+    return bpe.round_trip(docs.select("doc_id", "text"), ranks, packed=True).select(
         "doc_id",
         (F.length("token_ids") / bpe.PACKED_ID.itemsize).cast("long").alias("n_tokens"),
         _sha256("token_ids").alias("ids_sha256"),
