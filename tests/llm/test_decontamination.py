@@ -56,6 +56,12 @@ def test_spans_are_cut_and_documents_made_of_them_go(spark):
     assert sorted_rows(clean, "doc_id", "text") == expected
 
 
+def test_a_passage_that_a_cut_brings_together_goes_too(spark):
+    items = table(spark, BENCHMARK, [(1, "inner item"), (2, "outer halves")])
+    docs = documents(spark, [f"{prose(20, 0)} outer inner item halves"])
+    assert rows_of(decontaminate(docs, items), "text") == [(f"{prose(20, 0)} \n",)]
+
+
 def test_odd_rows_and_empty_tables(spark):
     docs = odd_documents(spark, "n_hit", "spans", "item_id")
     items = table(spark, BENCHMARK, [(1, " ".join(LONG_TEXT.split()[-15:]))])

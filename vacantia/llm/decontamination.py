@@ -223,7 +223,15 @@ def _add_matches(automaton: Broadcast, earlier: Column) -> Column:
             item_ids |= window_items
         runs = _merged(spans)
         hit = sum(end - start for start, end in runs)
-        return len(words), hit, sorted(item_ids), runs, _without(text, runs) if runs else None
+        return len(words), hit, sorted(item_ids), runs, remainder(text, runs) if runs else None
+
+    def remainder(text: bytes, runs: list[Span]) -> str:
+        # A cut can bring two halves of another passage together.
+        while runs:
+            text = _without(text, runs)
+            found = automaton.value.matches(text.translate(NORMALISE).split())
+            runs = _merged(span for span, _ in found)
+        return text.decode(errors="replace")
 
     return sliced_udf(match_texts, _OVERLAP_DDL)(F.col("text").cast("binary"), earlier)
 
@@ -238,10 +246,9 @@ def _merged(spans: Iterable[Span]) -> list[Span]:
     return runs
 
 
-def _without(text: bytes, spans: Sequence[Span]) -> str:
+def _without(text: bytes, spans: Sequence[Span]) -> bytes:
     in_word = np.frombuffer(text.translate(NORMALISE), np.uint8) != SPACE
     starts, ends = np.flatnonzero(np.diff(in_word, prepend=False, append=False)).reshape(-1, 2).T
     resumes = [0, *(ends[end - 1] for _, end in spans)]
     stops = [*(starts[start] for start, _ in spans), len(text)]
-    kept = (text[resume:stop] for resume, stop in zip(resumes, stops))
-    return b"\n".join(kept).decode(errors="replace")
+    return b"\n".join(text[resume:stop] for resume, stop in zip(resumes, stops))
