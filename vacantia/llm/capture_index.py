@@ -82,7 +82,7 @@ def look_up(urls: DataFrame, folder: str, fields: str) -> DataFrame:
         .distinct()
         .orderBy("key")
         .mapInArrow(find_blocks, "key string, file string, offset long, length long")
-        .repartition("file", "offset")
+        .repartition(max(len(shards), 1), "file", "offset")
         .sortWithinPartitions("file", "offset")
         .mapInArrow(partial(_read_blocks, files), "entry string")
         .select(F.inline(F.array(F.from_json("entry", fields))))

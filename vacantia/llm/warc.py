@@ -48,6 +48,7 @@ _READ = pa.schema(
     }
 )
 _BYTES_PER_BATCH = 2**22
+_BYTES_PER_TASK = 2**27
 
 # Values that the WARC and HTTP standards prescribe.
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -104,8 +105,15 @@ def read_captures(captures: DataFrame, folder: str) -> DataFrame:
     Records are read by byte range. A revisit gets the payload of its response, whose page id is
     ``refers_to``. A payload that does not have the digest in its record's header fails the job.
     """
-    read = partial(_read_records, Folder.at(captures.sparkSession, folder))
-    return captures.sortWithinPartitions("place").mapInArrow(read, from_arrow_schema(_READ))
+    spark, stored = captures.sparkSession, checkpoint(captures)
+    # An entry is tiny beside its record, so tasks are sized by the bytes that they will read.
+    total_bytes = stored.agg(F.sum("payload_bytes")).first()[0] or 0
+    tasks = max(total_bytes // _BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
+    return (
+        stored.repartitionByRange(tasks, "place")
+        .sortWithinPartitions("place")
+        .mapInArrow(partial(_read_records, Folder.at(spark, folder)), from_arrow_schema(_READ))
+    )
 
 
 def format_record(headers: Mapping[str, object], block: bytes) -> bytes:
