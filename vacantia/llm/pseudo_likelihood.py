@@ -216,8 +216,7 @@ def _untrained(texts: DataFrame, shape: Shape) -> WindowModel:
         .groupBy("word")
         .agg(F.sum("n").alias("n"))
     )
-    all_words, all_tokens = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    common = counts.orderBy(F.desc("n"), "word").limit(shape.vocabulary).toArrow()
+    common, all_words, all_tokens = _commonest(counts, shape.vocabulary)
     n = common["n"].to_numpy()
 
     # One more word than was seen leaves room for those of other corpora.
@@ -234,6 +233,21 @@ def _untrained(texts: DataFrame, shape: Shape) -> WindowModel:
     return WindowModel(shape, words, word_class, np.log(shares), weights)
 
 
+def _commonest(counts: DataFrame, size: int) -> tuple[pa.Table, int, int]:
+    """The ``size`` commonest words, and the numbers of all words and of all their tokens.
+
+    A plain top-k would send ``size`` words from every partition to one task. A histogram over the
+    logarithm of the counts, a few hundred rows, first tells how common a word has to be.
+    """
+    bands = counts.groupBy(F.floor(8 * F.log2("n"))).agg(F.min("n"), F.count("*"), F.sum("n"))
+    least = words = tokens = 0
+    for _, smallest, own_words, own_tokens in sorted(bands.collect(), reverse=True):
+        least = smallest if words < size else least
+        words, tokens = words + own_words, tokens + own_tokens
+    common = counts.where(F.col("n") >= least).orderBy(F.desc("n"), "word").limit(size)
+    return common.toArrow(), words, tokens
+
+
 def _frequency_classes(counts: np.ndarray, classes: int) -> np.ndarray:
     """Cut falling counts into runs, each with an even share of the tokens that are still left."""
     before, result, start = batches.offsets_of(counts), np.zeros(len(counts), np.int64), 0
