@@ -13,6 +13,7 @@ Pages are paired by the hashes of their lines. Their text is shuffled once, comp
 import json
 import re
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 from itertools import takewhile
 
 import numpy as np
@@ -22,7 +23,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vacantia.llm.batches import sliced_udf, struct_of
+from vacantia.llm.batches import offsets_of, sliced_udf, struct_of
 from vacantia.llm.columns import or_empty
 from vacantia.llm.html_lines import (
     ARTICLE,
@@ -254,8 +255,18 @@ def _equal_run(own: np.ndarray, other: np.ndarray) -> int:
 
 
 def _lengths(own: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """The length of a longest common subsequence of ``own`` with each beginning of ``other``."""
-    row = np.zeros(len(other) + 1, np.int32)
-    for value in own:
-        row[1:] = np.maximum.accumulate(np.maximum(row[1:], row[:-1] + (other == value)))
-    return row
+    """The length of a longest common subsequence of ``own`` with each beginning of ``other``.
+
+    A row of the usual table is one integer, with a zero bit where the length grows (Hyyrö, 2004).
+    """
+
+    @lru_cache(maxsize=1024)
+    def places_of(value: int) -> int:
+        return int.from_bytes(np.packbits(other == value, bitorder="little").tobytes(), "little")
+
+    row = all_ones = (1 << len(other)) - 1
+    for value in own.tolist():
+        matched = row & places_of(value)
+        row = ((row + matched) | (row - matched)) & all_ones
+    growth = np.frombuffer((row ^ all_ones).to_bytes(len(other) // 8 + 1, "little"), np.uint8)
+    return offsets_of(np.unpackbits(growth, count=len(other), bitorder="little"))
