@@ -31,6 +31,8 @@ from vacantia.scratch import checkpoint
 # Tokens are split at white space only, so that stray punctuation lowers a score.
 _WHITE_SPACE = bytes.maketrans(string.whitespace.encode(), b" " * len(string.whitespace))
 _TOKENS_PER_STEP = 4096
+# Hidden units that differ from the start take the same role in every task, so averaging keeps it.
+_INITIAL_SPREAD = 0.2
 _TOKENS_PER_COUNT = 2**22
 _SCORES = ["n_tokens", "log_likelihood", "perplexity"]
 
@@ -190,15 +192,15 @@ def _descend(
     """One AdaGrad pass over a task's tokens. Gives the weights that changed, and by how much."""
     model = shared.value
     weights, squares = model.weights.copy(), np.ones_like(model.weights)
-    layers, tokens = model.shape.split(weights), 0
+    layers, tokens, draw = model.shape.split(weights), 0, np.random.default_rng(0)
     for batch in batches.sliced(rows, "text"):
         words, neighbours, _ = model.windows(batch["text"])
         tokens += len(words)
         # Each step takes tokens from all over the slice, so that no one text steers it.
-        steps = -(-len(words) // _TOKENS_PER_STEP)
-        for step in range(steps):
-            own = np.ascontiguousarray(neighbours[:, step::steps])
-            parts = gradient(layers, own, model.word_class[words[step::steps]])
+        order = draw.permutation(len(words))
+        for step in _steps(len(words)):
+            own = order[step]
+            parts = gradient(layers, neighbours.take(own, axis=1), model.word_class[words[own]])
             slope = np.concatenate([part.ravel() for part in parts])
             squares += slope * slope
             weights -= learning_rate * slope / np.sqrt(squares)
@@ -225,9 +227,8 @@ def _untrained(texts: DataFrame, shape: Shape) -> WindowModel:
     shares = np.append(n / class_tokens[word_class[:-1]], 1 / (all_words - len(n) + 1))
 
     size = sum(prod(layer) for layer in shape.layers)
-    weights = np.random.default_rng(0).normal(0, 0.02, size).astype(np.float32)
-    embeddings, _, bias = shape.split(weights)
-    embeddings += 0.05
+    weights = np.random.default_rng(0).normal(0, _INITIAL_SPREAD, size).astype(np.float32)
+    *_, bias = shape.split(weights)
     bias[:, 0] = np.log(np.maximum(class_tokens, 1e-9) / class_tokens.sum())
     words = pd.Index(common["word"].to_numpy())
     return WindowModel(shape, words, word_class, np.log(shares), weights)
