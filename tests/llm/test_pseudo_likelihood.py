@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.helpers import sorted_rows
+from tests.helpers import rows_of, sorted_rows
 from tests.llm.corpus import documents, odd_documents
 from vacantia.llm import pseudo_likelihood
 from vacantia.llm.pseudo_likelihood import Shape
@@ -26,8 +26,12 @@ def model(spark):
     return pseudo_likelihood.train(docs, Shape(window=1), epochs=2)
 
 
+def log_probabilities(model, text):
+    return model.network.log_probabilities(model.network.windows(pa.array([text])))
+
+
 def chance_of_middle(model, text):
-    return np.exp(model.log_probabilities(pa.array([text]))[0][1])
+    return np.exp(log_probabilities(model, text)[1])
 
 
 def test_the_gradient_matches_finite_differences():
@@ -62,12 +66,27 @@ def test_held_out_text_beats_its_own_words_shuffled(spark, model):
     scored = pseudo_likelihood.score(documents(spark, [text, shuffled]).coalesce(1), model)
     fluent, garbled = scored.orderBy("doc_id").collect()
     assert fluent.n_tokens == 300 and fluent.perplexity * 5 < garbled.perplexity
-    of_tokens, _ = model.log_probabilities(pa.array([text]))
-    assert fluent.log_likelihood == pytest.approx(of_tokens.sum())
+    assert fluent.log_likelihood == pytest.approx(log_probabilities(model, text).sum())
+
+
+def test_words_beyond_the_vocabulary_are_as_likely_as_their_counts_say(spark, either_path):
+    counts = {"the": 90, "of": 50, "tied": 50, "seldom": 7, "twice": 2, "once": 1, "unseen": 0}
+    training = documents(spark, [f"{word} " * n for word, n in counts.items()])
+    model = pseudo_likelihood.train(training, Shape(vocabulary=2, classes=3))
+    mixed = "the seldom twice unseen seldom"
+    scored = pseudo_likelihood.score(documents(spark, [*counts, *[mixed] * 40]), model)
+    totals = [total for _, total in sorted(rows_of(scored, "doc_id", "log_likelihood"))]
+
+    chances = dict(zip(counts, np.exp(totals)))
+    assert sum(chances.values()) == pytest.approx(1, abs=1e-4)
+    ratios = [chances[word] / chances["once"] for word in ("seldom", "twice", "unseen")]
+    assert ratios == pytest.approx([7, 2, 1], rel=1e-4)
+    expected = log_probabilities(model, mixed).sum() + np.log(7 * 2 * 7)
+    assert totals[len(counts) :] == pytest.approx([expected] * 40)
 
 
 def test_odd_rows_and_empty_tables(spark):
-    docs = odd_documents(spark, "perplexity", "word", "weight")
+    docs = odd_documents(spark, "perplexity", "word", "weight", "row", "scores")
     for training in (docs, documents(spark, [])):
         scored = pseudo_likelihood.score(docs, pseudo_likelihood.train(training))
         rows = sorted_rows(scored, "doc_id", "n_tokens", "log_likelihood", "perplexity")

@@ -7,7 +7,8 @@ the commonest words are classes of their own, and a word's count gives its share
 
 Training reads every token. Each task descends from the same weights on its own rows, and the
 changes are averaged by a Spark aggregation (McDonald, Hall and Mann, 2010). The sizes in ``Shape``
-bound all that is collected or broadcast.
+bound all that is collected or broadcast. The counts of all other words grow with the corpus, so
+they stay in a table, and scoring joins the rare tokens to it.
 """
 
 import string
@@ -15,6 +16,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 from math import prod
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -25,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vacantia.llm import batches
-from vacantia.llm.columns import with_fields
+from vacantia.operators.skew import lookup
 from vacantia.scratch import checkpoint
 
 # Tokens are split at white space only, so that stray punctuation lowers a score.
@@ -34,15 +36,20 @@ _TOKENS_PER_STEP = 4096
 # Hidden units that differ from the start take the same role in every task, so averaging keeps it.
 _INITIAL_SPREAD = 0.2
 _TOKENS_PER_COUNT = 2**22
-_SCORES = ["n_tokens", "log_likelihood", "perplexity"]
+# Logarithms are added as whole multiples of this, so that their order cannot change a score.
+_LOG_UNIT = 2.0**-24
+_NETWORK_SCORES = (
+    "struct<n_tokens: long, log_likelihood: double, rare: array<long>, times: array<int>>"
+)
 
 
 @dataclass(frozen=True)
 class Shape:
     """The sizes of the model.
 
-    Words beyond the commonest ``vocabulary`` share one class evenly. As neighbours, words beyond
-    the commonest ``context_words`` are known by their class. ``window`` counts tokens per side.
+    Words beyond the commonest ``vocabulary`` are rare, and form one class. As neighbours, words
+    beyond the commonest ``context_words`` are known by their class. ``window`` counts tokens per
+    side.
     """
 
     vocabulary: int = 100_000
@@ -68,11 +75,24 @@ class Shape:
         return [part.reshape(layer) for part, layer in zip(parts, self.layers)]
 
 
+class Windows(NamedTuple):
+    """The tokens of several texts, end to end.
+
+    Each has its hash, its word's number (-1 if rare) and a column of its neighbours' embedding
+    rows. ``offsets`` say where each text begins.
+    """
+
+    hashes: np.ndarray
+    words: np.ndarray
+    neighbours: np.ndarray
+    offsets: np.ndarray
+
+
 @dataclass(frozen=True)
-class WindowModel:
+class Network:
     """The words' hashes by falling frequency, what is known of each, and the network's weights.
 
-    The arrays by word have a further, last entry for all other words.
+    The arrays by word have a further, last entry for a rare word that was seen once.
     """
 
     shape: Shape
@@ -81,11 +101,11 @@ class WindowModel:
     log_share_of_class: np.ndarray
     weights: np.ndarray
 
-    def windows(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each token's word, the embedding rows of its neighbours, and the texts' offsets."""
+    def windows(self, texts: pa.Array) -> Windows:
+        """All tokens of the texts, each with its neighbours."""
         shape = self.shape
-        hashes, offsets = batches.word_hashes(texts, _WHITE_SPACE)
-        words = self.words.get_indexer(hashes.view(np.int64))
+        hashes, offsets = _tokens(texts)
+        words = self.words.get_indexer(hashes)
         is_common = (words >= 0) & (words < shape.context_words)
 
         places = np.arange(len(words)) + (batches.owners_of(offsets) + 1) * shape.window
@@ -93,17 +113,25 @@ class WindowModel:
         padded[places] = np.where(is_common, words, shape.context_words + self.word_class[words])
         distances = [*range(-shape.window, 0), *range(1, shape.window + 1)]
         rows = [padded[places + gap] + side * shape.symbols for side, gap in enumerate(distances)]
-        return words, np.stack(rows), offsets
+        return Windows(hashes, words, np.stack(rows), offsets)
 
-    def log_probabilities(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The log-probability of every token given its neighbours, and the texts' offsets."""
-        words, neighbours, offsets = self.windows(texts)
+    def log_probabilities(self, windows: Windows) -> np.ndarray:
+        """The log-probability of every token given its neighbours, a rare one as if seen once."""
+        words, neighbours = windows.words, windows.neighbours
         result, layers = self.log_share_of_class[words], self.shape.split(self.weights)
         for step in _steps(len(words)):
             _, chances = _forward(layers, neighbours[:, step])
             chosen = chances[self.word_class[words[step]], np.arange(chances.shape[1])]
             result[step] += np.log(np.maximum(chosen, np.finfo(np.float32).tiny))
-        return result, offsets
+        return result
+
+
+@dataclass(frozen=True)
+class WindowModel:
+    """The network, and a table of ``word, n`` for the rare words that were seen more than once."""
+
+    network: Network
+    rare_counts: DataFrame
 
 
 def train(
@@ -115,9 +143,10 @@ def train(
     how the rows are partitioned, but not on which tasks were retried.
     """
     texts = docs.select("text")
-    model = _untrained(texts, shape)
+    untrained = _untrained(texts, shape)
+    network = untrained.network
     for _ in range(epochs):
-        shared = docs.sparkSession.sparkContext.broadcast(model)
+        shared = docs.sparkSession.sparkContext.broadcast(network)
         descend = partial(_descend, shared, learning_rate)
         changes = (
             texts.mapInArrow(descend, "weight long, change double, tokens long")
@@ -125,31 +154,45 @@ def train(
             .agg((F.sum(F.col("change") * F.col("tokens")) / F.sum("tokens")).alias("change"))
             .toArrow()
         )
-        weights = model.weights.copy()
+        weights = network.weights.copy()
         weights[changes["weight"].to_numpy()] += changes["change"].to_numpy()
-        model = replace(model, weights=weights)
-    return model
+        network = replace(network, weights=weights)
+    return replace(untrained, network=network)
 
 
 def score(docs: DataFrame, model: WindowModel) -> DataFrame:
-    """Add ``n_tokens, log_likelihood, perplexity``, replacing columns of these names.
+    """``doc_id, n_tokens, log_likelihood, perplexity`` for every row.
 
     Tokens are the lower-cased runs between white space of the whole ``text``. ``log_likelihood``
     sums their natural log-probabilities, and ``perplexity`` is e to the minus mean; lower is more
-    like the training corpus. A null or blank text has 0 tokens, a sum of 0 and a null perplexity.
-    Every row is scored alone.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    like the training corpus. A word that the model has never seen counts as seen once.
 
-    def score_texts(texts: pa.Array) -> pa.Array:
-        of_tokens, offsets = shared.value.log_probabilities(texts)
-        sizes = np.diff(offsets)
-        totals = np.bincount(batches.owners_of(offsets), of_tokens, len(sizes)).astype(float)
-        perplexity = pa.array(np.exp(-totals / np.maximum(sizes, 1)), mask=sizes == 0)
-        return batches.struct_of(n_tokens=sizes, log_likelihood=totals, perplexity=perplexity)
-
-    result_type = "struct<n_tokens: long, log_likelihood: double, perplexity: double>"
-    return with_fields(docs, batches.sliced_udf(score_texts, result_type)("text"), _SCORES)
+    A null or blank text has 0 tokens, a sum of 0 and a null perplexity. Every row is scored alone,
+    whether or not its id is null or repeats. Other columns are ignored, and no rows give no rows.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model.network)
+    by_network = batches.sliced_udf(partial(_network_scores, shared), _NETWORK_SCORES)
+    # The checkpoint pins the row numbers, which a retried task might hand out differently.
+    scored = checkpoint(
+        docs.select("doc_id", by_network("text").alias("scores")).select(
+            "doc_id", "scores.*", F.monotonically_increasing_id().alias("row")
+        )
+    )
+    rare = scored.select("row", F.inline(F.arrays_zip("rare", "times")).alias("word", "times"))
+    size = scored.agg(F.sum(F.size("rare"))).first()[0] or 0
+    log_count = F.rint(F.log("n") / _LOG_UNIT).cast("long")
+    gains = (
+        lookup(rare, model.rare_counts, ["word"], size)
+        .groupBy("row")
+        .agg((F.sum(F.col("times") * log_count) * _LOG_UNIT).alias("gain"))
+    )
+    total = F.col("log_likelihood") + F.coalesce("gain", F.lit(0.0))
+    return scored.join(gains, "row", "left").select(
+        "doc_id",
+        "n_tokens",
+        total.alias("log_likelihood"),
+        F.exp(-F.try_divide(total, "n_tokens")).alias("perplexity"),
+    )
 
 
 def gradient(
@@ -167,6 +210,28 @@ def gradient(
     return [by_unit.T, errors @ hidden, errors.sum(axis=1, keepdims=True)]
 
 
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    hashes, offsets = batches.word_hashes(texts, _WHITE_SPACE)
+    return hashes.view(np.int64), offsets
+
+
+def _network_scores(shared: Broadcast, texts: pa.Array) -> pa.Array:
+    """Per text the network's sum, and its different ``rare`` words with the ``times`` of each."""
+    windows = shared.value.windows(texts)
+    text, is_rare = batches.owners_of(windows.offsets), windows.words < 0
+    totals = np.bincount(text, shared.value.log_probabilities(windows), len(texts)).astype(float)
+
+    numbers, rare = pd.factorize(windows.hashes[is_rare])
+    pairs, times = np.unique(text[is_rare] << 32 | numbers, return_counts=True)
+    offsets = np.searchsorted(pairs >> 32, np.arange(len(texts) + 1))
+    return batches.struct_of(
+        n_tokens=np.diff(windows.offsets),
+        log_likelihood=totals,
+        rare=pa.ListArray.from_arrays(offsets, rare[pairs & 0xFFFFFFFF]),
+        times=pa.ListArray.from_arrays(offsets, times.astype(np.int32)),
+    )
+
+
 def _forward(layers: list[np.ndarray], neighbours: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The hidden units (a row per token) and the class probabilities (a column per token)."""
     embeddings, output, bias = layers
@@ -190,22 +255,22 @@ def _descend(
     shared: Broadcast, learning_rate: float, rows: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """One AdaGrad pass over a task's tokens. Gives the weights that changed, and by how much."""
-    model = shared.value
-    weights, squares = model.weights.copy(), np.ones_like(model.weights)
-    layers, tokens, draw = model.shape.split(weights), 0, np.random.default_rng(0)
+    network = shared.value
+    weights, squares = network.weights.copy(), np.ones_like(network.weights)
+    layers, tokens, draw = network.shape.split(weights), 0, np.random.default_rng(0)
     for batch in batches.sliced(rows, "text"):
-        words, neighbours, _ = model.windows(batch["text"])
+        _, words, neighbours, _ = network.windows(batch["text"])
         tokens += len(words)
         # Each step takes tokens from all over the slice, so that no one text steers it.
         order = draw.permutation(len(words))
         for step in _steps(len(words)):
             own = order[step]
-            parts = gradient(layers, neighbours.take(own, axis=1), model.word_class[words[own]])
+            parts = gradient(layers, neighbours.take(own, axis=1), network.word_class[words[own]])
             slope = np.concatenate([part.ravel() for part in parts])
             squares += slope * slope
             weights -= learning_rate * slope / np.sqrt(squares)
-    changed = np.flatnonzero(weights != model.weights)
-    change = (weights - model.weights)[changed].astype(float)
+    changed = np.flatnonzero(weights != network.weights)
+    change = (weights - network.weights)[changed].astype(float)
     yield pa.record_batch(
         {"weight": changed, "change": change, "tokens": np.full(len(changed), tokens)}
     )
@@ -218,24 +283,25 @@ def _untrained(texts: DataFrame, shape: Shape) -> WindowModel:
         .groupBy("word")
         .agg(F.sum("n").alias("n"))
     )
-    common, all_words, all_tokens = _commonest(counts, shape.vocabulary)
+    common, all_tokens = _commonest(counts, shape.vocabulary)
     n = common["n"].to_numpy()
 
-    # One more word than was seen leaves room for those of other corpora.
+    # One more token than was seen leaves room for the words of other corpora.
     word_class = np.append(_frequency_classes(n, shape.classes - 1), shape.classes - 1)
     class_tokens = np.bincount(word_class, np.append(n, all_tokens - n.sum() + 1), shape.classes)
-    shares = np.append(n / class_tokens[word_class[:-1]], 1 / (all_words - len(n) + 1))
+    shares = np.append(n, 1) / class_tokens[word_class]
 
     size = sum(prod(layer) for layer in shape.layers)
     weights = np.random.default_rng(0).normal(0, _INITIAL_SPREAD, size).astype(np.float32)
     *_, bias = shape.split(weights)
     bias[:, 0] = np.log(np.maximum(class_tokens, 1e-9) / class_tokens.sum())
     words = pd.Index(common["word"].to_numpy())
-    return WindowModel(shape, words, word_class, np.log(shares), weights)
+    rare_counts = counts.where(F.col("n").between(2, int(n.min(initial=all_tokens))))
+    return WindowModel(Network(shape, words, word_class, np.log(shares), weights), rare_counts)
 
 
-def _commonest(counts: DataFrame, size: int) -> tuple[pa.Table, int, int]:
-    """The ``size`` commonest words, and the numbers of all words and of all their tokens.
+def _commonest(counts: DataFrame, size: int) -> tuple[pa.Table, int]:
+    """The ``size`` commonest words, and the number of all tokens.
 
     A plain top-k would send ``size`` words from every partition to one task. A histogram over the
     logarithm of the counts, a few hundred rows, first tells how common a word has to be.
@@ -246,7 +312,7 @@ def _commonest(counts: DataFrame, size: int) -> tuple[pa.Table, int, int]:
         least = smallest if words < size else least
         words, tokens = words + own_words, tokens + own_tokens
     common = counts.where(F.col("n") >= least).orderBy(F.desc("n"), "word").limit(size)
-    return common.toArrow(), words, tokens
+    return common.toArrow(), tokens
 
 
 def _frequency_classes(counts: np.ndarray, classes: int) -> np.ndarray:
@@ -266,7 +332,7 @@ def _count_words(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     waiting, size = [], 0
     for batch in batches.sliced(rows, "text"):
-        waiting.append(batches.word_hashes(batch["text"], _WHITE_SPACE)[0].view(np.int64))
+        waiting.append(_tokens(batch["text"])[0])
         size += len(waiting[-1])
         if size >= _TOKENS_PER_COUNT:
             yield counted(waiting)

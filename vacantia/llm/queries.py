@@ -33,8 +33,7 @@ _WORDS_SQL = rf"""regexp_extract_all(
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is under a window network trained on all of them."""
     docs = read_documents(spark, data_dir)
-    scored = pseudo_likelihood.score(docs, pseudo_likelihood.train(docs))
-    return scored.select("doc_id", "n_tokens", "log_likelihood", "perplexity")
+    return pseudo_likelihood.score(docs, pseudo_likelihood.train(docs))
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
