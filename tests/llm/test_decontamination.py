@@ -56,10 +56,22 @@ def test_spans_are_cut_and_documents_made_of_them_go(spark):
     assert sorted_rows(clean, "doc_id", "text") == expected
 
 
-def test_a_passage_that_a_cut_brings_together_goes_too(spark):
+@pytest.mark.parametrize("words_per_automaton", [1000, 2])
+def test_a_passage_that_a_cut_brings_together_goes_too(spark, words_per_automaton):
     items = table(spark, BENCHMARK, [(1, "inner item"), (2, "outer halves")])
-    docs = documents(spark, [f"{prose(20, 0)} outer inner item halves"])
-    assert rows_of(decontaminate(docs, items), "text") == [(f"{prose(20, 0)} \n",)]
+    nested = ["outer inner item halves", "inner outer halves item"]
+    docs = documents(spark, [f"{prose(20, 0)} {ending}" for ending in nested])
+    clean = decontaminate(docs, items, words_per_automaton=words_per_automaton)
+    assert rows_of(clean, "text") == [(f"{prose(20, 0)} \n",)] * 2
+
+
+def test_several_automata_treat_odd_rows_as_one_does(spark):
+    docs = odd_documents(spark, "row_key", "own", "hits")
+    items = table(spark, BENCHMARK, [(5, prose(15, 5)), (6, prose(50, 6)), (8, prose(12, 8))])
+    for operator in (find_overlaps, decontaminate):
+        in_parts, at_once = operator(docs, items, words_per_automaton=12), operator(docs, items)
+        assert in_parts.columns == at_once.columns
+        assert sorted_rows(in_parts) == sorted_rows(at_once)
 
 
 def test_odd_rows_and_empty_tables(spark):

@@ -1,10 +1,14 @@
 """Finds and removes benchmark passages, by streaming documents through a suffix automaton.
 
 The automaton accepts every run of words of every test item (Blumer et al., 1987), so one pass over
-a document gives the longest match that ends at each of its words. The corpus is never shuffled.
+a document gives the longest match that ends at each of its words. That needs no shuffle.
+
+A benchmark too large for one automaton takes a pass for each part. These passes store only their
+hits, which are joined to the documents for the last one.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -13,17 +17,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacantia.llm.batches import NORMALISE, SPACE, sliced_udf
-from vacantia.llm.columns import with_fields
+from vacantia.llm.columns import row_key, with_fields
 from vacantia.scratch import checkpoint, unique_name
 
 MIN_WORDS = 10
 # An automaton takes about 600 bytes per word in each worker.
 WORDS_PER_AUTOMATON = 500_000
 
-_OVERLAP_DDL = (
-    "struct<n_words: long, n_hit: long, item_ids: array<string>,"
-    " spans: array<struct<start: long, end: long>>, remainder: string>"
-)
+_HITS_DDL = "item_ids: array<string>, spans: array<struct<start: long, end: long>>"
+_OVERLAP_DDL = f"struct<n_words: long, n_hit: long, {_HITS_DDL}, remainder: string>"
 _OVERLAP = pa.struct(
     {
         "n_words": pa.int64(),
@@ -55,9 +57,9 @@ def find_overlaps(
     are listed once, and a null id is listed as the empty text. Each document row is judged alone.
     A benchmark of over ``words_per_automaton`` words takes several passes, with the same result.
     """
-    marked, overlap = _mark(docs, items, min_words, words_per_automaton)
-    added = ["n_words", "n_hit", "item_ids", "spans"]
-    return with_fields(marked, F.col(overlap), added).drop(overlap)
+    name = unique_name("overlap")
+    marked = _mark(docs, _automata(items, min_words, words_per_automaton), name)
+    return with_fields(marked, F.col(name), ["n_words", "n_hit", "item_ids", "spans"]).drop(name)
 
 
 def decontaminate(
@@ -69,16 +71,25 @@ def decontaminate(
 ) -> DataFrame:
     """The documents with each span of ``find_overlaps`` replaced by a line break.
 
-    A document goes altogether if the spans cover more than ``max_coverage`` of its words. Texts
-    without a span, null ones too, and all other columns stay exactly as they are.
+    A document goes altogether if the spans cover more than ``max_coverage`` of its words. A passage
+    whose halves a cut brings together is cut too, so none is left. Texts without a span, null ones
+    too, and all other columns stay exactly as they are.
     """
-    marked, name = _mark(docs, items, min_words, words_per_automaton)
+    automata, name = _automata(items, min_words, words_per_automaton), unique_name("overlap")
     overlap = F.col(name)
-    return (
-        marked.where(overlap["n_hit"] <= max_coverage * overlap["n_words"])
-        .withColumn("text", F.coalesce(overlap["remainder"], "text"))
-        .drop(name)
-    )
+
+    def cut(marked: DataFrame) -> DataFrame:
+        return marked.withColumn("text", F.coalesce(overlap["remainder"], "text")).drop(name)
+
+    kept = _mark(docs, automata, name).where(overlap["n_hit"] <= max_coverage * overlap["n_words"])
+    if len(automata) == 1:
+        return cut(kept)
+    # A task checks its cuts only against the automaton that it holds. The others follow here.
+    clean = kept.where(overlap["n_hit"] == 0)
+    while not (changed := checkpoint(cut(kept.where(overlap["n_hit"] > 0)))).isEmpty():
+        kept = _mark(changed, automata, name)
+        clean = clean.union(kept.where(overlap["n_hit"] == 0))
+    return clean.drop(name)
 
 
 class SuffixAutomaton:
@@ -177,20 +188,30 @@ class SuffixAutomaton:
             self._next_marked[state] = state if state in self._windows else inherited
 
 
-def _mark(
-    docs: DataFrame, items: DataFrame, min_words: int, words_per_automaton: int
-) -> tuple[DataFrame, str]:
-    """The documents with their overlaps in one more column, and that column's name."""
+def _automata(items: DataFrame, min_words: int, words_per_automaton: int) -> list[Broadcast]:
     if min_words < 1:
         raise ValueError("min_words must be at least 1.")
-    name = unique_name("overlap")
-    marked = docs.withColumn(name, F.lit(None).cast(_OVERLAP_DDL))
-    for number, block in enumerate(_item_blocks(items, words_per_automaton)):
-        # Storing the last pass keeps a worker from holding two automata at once.
-        marked = checkpoint(marked) if number else marked
-        automaton = docs.sparkSession.sparkContext.broadcast(SuffixAutomaton(block, min_words))
-        marked = marked.withColumn(name, _add_matches(automaton, F.col(name)))
-    return marked, name
+    blocks, context = _item_blocks(items, words_per_automaton), items.sparkSession.sparkContext
+    return [context.broadcast(SuffixAutomaton(block, min_words)) for block in blocks]
+
+
+def _mark(docs: DataFrame, automata: Sequence[Broadcast], name: str) -> DataFrame:
+    """The documents with their overlaps in one more column."""
+    *earlier, last = automata
+    nothing = F.lit(None).cast(f"array<struct<{_HITS_DDL}>>")
+    if not earlier:
+        return docs.withColumn(name, _overlap(last, nothing))
+
+    # Each pass is a job of its own, so that no worker holds two automata at once.
+    def hits(automaton: Broadcast) -> DataFrame:
+        found = docs.select(row_key().alias("row_key"), _overlap(automaton, nothing).alias("own"))
+        listed = F.struct("own.item_ids", "own.spans").alias("hits")
+        return checkpoint(found.where("own.n_hit > 0").select("row_key", listed))
+
+    key, passes = unique_name("key"), reduce(DataFrame.union, map(hits, earlier))
+    known = passes.groupBy("row_key").agg(F.collect_set("hits")).toDF(key, name)
+    joined = docs.join(known, row_key() == F.col(key), "left").drop(key)
+    return joined.withColumn(name, _overlap(last, F.col(name)))
 
 
 def _item_blocks(items: DataFrame, max_words: int) -> Iterator[list[Item]]:
@@ -210,14 +231,16 @@ def _item_blocks(items: DataFrame, max_words: int) -> Iterator[list[Item]]:
     yield block
 
 
-def _add_matches(automaton: Broadcast, earlier: Column) -> Column:
-    def match_texts(texts: pa.Array, overlaps: pa.Array) -> pa.Array:
-        return pa.array(map(match_text, texts.to_pylist(), overlaps.to_pylist()), _OVERLAP)
+def _overlap(automaton: Broadcast, earlier: Column) -> Column:
+    """The automaton's matches in ``text``, together with the hits of ``earlier`` passes."""
+
+    def match_texts(texts: pa.Array, hits: pa.Array) -> pa.Array:
+        return pa.array(map(match_text, texts.to_pylist(), hits.to_pylist()), _OVERLAP)
 
-    def match_text(text: bytes | None, known: dict | None) -> tuple:
+    def match_text(text: bytes | None, known: list[dict] | None) -> tuple:
         words = (text or b"").translate(NORMALISE).split()
-        spans = [(span["start"], span["end"]) for span in known["spans"]] if known else []
-        item_ids = set(known["item_ids"] if known else ())
+        spans = [(span["start"], span["end"]) for hits in known or () for span in hits["spans"]]
+        item_ids = {item_id for hits in known or () for item_id in hits["item_ids"]}
         for span, window_items in automaton.value.matches(words):
             spans.append(span)
             item_ids |= window_items
