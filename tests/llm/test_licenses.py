@@ -51,6 +51,19 @@ def test_the_summary_of_phrases_and_notices(spark):
     ]
 
 
+def test_a_wording_inside_a_longer_one_gives_no_label_unless_it_is_a_base_phrase(spark):
+    notice = next(own.text for own in NOTICES if own.label == "gpl-3.0")
+    expected = {
+        notice: ["gpl", "gpl-3.0"],
+        notice.replace("General", "Lesser General"): ["gpl", "lgpl"],
+        "the GNU Affero General Public License, version 3": ["agpl", "gpl"],
+        "Creative Commons Attribution-NonCommercial-ShareAlike 4.0": ["cc-by-nc-sa"],
+        "CC BY-NC-ND, but the code is under the MIT License": ["cc-by", "cc-by-nc-nd", "mit"],
+    }
+    found = scan_licenses(documents(spark, expected))
+    assert sorted_rows(found, "doc_id", "labels") == list(enumerate(expected.values()))
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark, "words", "label", "hash", "score", "width")
     assert sorted_rows(scan_licenses(docs))[0] == (1, 0, 0, None, None, [], [], 0.0)

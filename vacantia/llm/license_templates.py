@@ -32,6 +32,14 @@ NAMES = (
     Template("cc-by", "Creative Commons Attribution", min_coverage=1.0),
     Template("cc-by-nc", "CC BY-NC", min_coverage=1.0),
     Template("cc-by-nc", "Creative Commons Attribution-NonCommercial", min_coverage=1.0),
+    Template("cc-by-nc-nd", "CC BY-NC-ND", min_coverage=1.0),
+    Template(
+        "cc-by-nc-nd", "Creative Commons Attribution-NonCommercial-NoDerivatives", min_coverage=1.0
+    ),
+    Template("cc-by-nc-sa", "CC BY-NC-SA", min_coverage=1.0),
+    Template(
+        "cc-by-nc-sa", "Creative Commons Attribution-NonCommercial-ShareAlike", min_coverage=1.0
+    ),
     Template("cc-by-nd", "CC BY-ND", min_coverage=1.0),
     Template("cc-by-nd", "Creative Commons Attribution-NoDerivatives", min_coverage=1.0),
     Template("cc-by-sa", "CC BY-SA", min_coverage=1.0),
@@ -39,9 +47,12 @@ NAMES = (
     Template("cc0", "CC0 1.0 Universal", min_coverage=1.0),
     Template("gfdl", "GNU Free Documentation License", min_coverage=1.0),
     Template("agpl", "Affero General Public License", min_coverage=1.0),
+    Template("agpl", "Affero General Public License, version 3", min_coverage=1.0),
     Template("gpl-2.0", "General Public License, version 2", min_coverage=1.0),
     Template("gpl-3.0", "General Public License, version 3", min_coverage=1.0),
     Template("lgpl", "Lesser General Public License", min_coverage=1.0),
+    Template("lgpl", "Lesser General Public License, version 2.1", min_coverage=1.0),
+    Template("lgpl", "Lesser General Public License, version 3", min_coverage=1.0),
     Template("mit", "MIT License", min_coverage=1.0),
     Template("mpl", "Mozilla Public License", min_coverage=1.0),
 )
@@ -63,13 +74,20 @@ NOTICES = (
     ),
     *(
         Template(
-            f"gpl-{version}.0",
+            label,
             "is free software: you can redistribute it and/or modify it under the terms of the GNU"
-            " General Public License as published by the Free Software Foundation, either version"
-            f" {version} of the License, or (at your option) any later version.",
-            required=str(version),
+            f" {variant} General Public License as published by the Free Software Foundation,"
+            f" either version {version} of the License, or (at your option) any later version.",
+            required=f"{variant} {version}",
+        )
+        for label, variant, version in (
+            ("agpl", "Affero", "3"),
+            ("gpl-2.0", "", "2"),
+            ("gpl-3.0", "", "3"),
+            ("lgpl", "Library", "2"),
+            ("lgpl", "Lesser", "2.1"),
+            ("lgpl", "Lesser", "3"),
         )
-        for version in (2, 3)
     ),
     Template(
         "isc",
@@ -84,6 +102,11 @@ NOTICES = (
         " without restriction, including without limitation the rights to use, copy, modify, merge,"
         " publish, distribute, sublicense, and/or sell copies of the Software",
     ),
+    Template(
+        "mpl",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a"
+        " copy of the MPL was not distributed with this file, You can obtain one at",
+    ),
     Template(
         "unlicense",
         "This is free and unencumbered software released into the public domain. Anyone is free to"

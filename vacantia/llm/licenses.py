@@ -31,12 +31,16 @@ _OF_TEMPLATE = ["template", "label", "size", "width", "required", "min_coverage"
 
 
 def find_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) -> DataFrame:
-    """A row per verified span: ``doc_id, row_key, template, label, start, end, coverage``.
+    """Per verified span ``doc_id, row_key, template, label, start, end, coverage, is_nested``.
 
     ``template`` is a position in ``templates``. ``start`` and ``end`` count words from 0, the end
     exclusive, with A-Z lower-cased and ASCII punctuation ignored. ``coverage`` is the share of the
-    template's words that the span has. A null or empty text has no spans, repeated rows give their
-    spans once, and other columns are ignored. A template needs two words to be found.
+    template's words that the span has. A span is nested if it lies within a wider one, or an equal
+    one that matches more words: it is then only a part of another license's wording. Of spans that
+    tie in both, that of the first template is not nested.
+
+    A null or empty text has no spans, repeated rows give their spans once, and other columns are
+    ignored. A template needs two words to be found.
     """
     return _verified(_merged_diagonals(_votes(docs, _template_grams(docs.sparkSession, templates))))
 
@@ -49,9 +53,9 @@ def scan_licenses(
     """A summary of ``find_licenses`` for every row of ``docs``, repeated rows too.
 
     ``n_base`` counts the ``base`` templates' spans, ``first_word`` and ``last_word`` are their
-    smallest and largest start, and ``base_labels`` their labels. ``labels`` are those of all spans,
-    and ``score`` is the best coverage. Labels are distinct and sorted. Without a span, counts and
-    score are 0, the labels empty and the starts null.
+    smallest and largest start, and ``base_labels`` their labels. ``labels`` adds those of all spans
+    that are not nested, and ``score`` is the best coverage. Labels are distinct and sorted. Without
+    a span, counts and score are 0, the labels empty and the starts null.
     """
     is_base = F.col("template").isin([at for at, known in enumerate(templates) if known in base])
     summaries = (
@@ -62,7 +66,7 @@ def scan_licenses(
             F.min(F.when(is_base, F.col("start"))).alias("first_word"),
             F.max(F.when(is_base, F.col("start"))).alias("last_word"),
             F.collect_set(F.when(is_base, F.col("label"))).alias("base_labels"),
-            F.collect_set("label").alias("labels"),
+            F.collect_set(F.when(is_base | ~F.col("is_nested"), F.col("label"))).alias("labels"),
             F.max("coverage").alias("score"),
         )
     )
@@ -156,8 +160,13 @@ def _verified(spans: DataFrame) -> DataFrame:
     # A word of the document cannot stand for two of the template.
     matched = F.least(F.size(F.array_distinct(F.flatten(covered))), F.col("end") - F.col("start"))
     missing = F.array_except("required", F.flatten(F.col("votes")["gram"]))
+    widest_first = "start", F.desc("end"), F.desc("matched"), "template"
+    earlier = Window.partitionBy("row_key").rowsBetween(Window.unboundedPreceding, -1)
+    reach = F.max("end").over(earlier.orderBy(*widest_first))
     return (
-        spans.withColumn("coverage", matched / F.col("size"))
+        spans.withColumn("matched", matched)
+        .withColumn("coverage", F.col("matched") / F.col("size"))
         .where((F.col("coverage") >= F.col("min_coverage")) & (F.size(missing) == 0))
-        .select("doc_id", "row_key", "template", "label", "start", "end", "coverage")
+        .withColumn("is_nested", F.coalesce(reach >= F.col("end"), F.lit(False)))
+        .select("doc_id", "row_key", "template", "label", "start", "end", "coverage", "is_nested")
     )
