@@ -75,8 +75,8 @@ def test_stopping_early_does_not_change_a_signature():
     assert signatures == [hashes[firsts].tolist(), [0] * 16, sets[2].hashes.tolist() * 16]
 
 
-@pytest.mark.parametrize("block_size", [256, 4])
-def test_classes_equal_those_of_all_pairs(spark, block_size):
+@pytest.mark.parametrize("search", [Search(), Search(block_size=4), Search(shingles_per_load=2)])
+def test_classes_equal_those_of_all_pairs(spark, search):
     draw, texts = random.Random(0), []
     for family in range(6):
         # Each text is an edit of some earlier one, which gives chains and pairs near the threshold.
@@ -92,7 +92,7 @@ def test_classes_equal_those_of_all_pairs(spark, block_size):
     draw.shuffle(texts)
 
     expected = classes_by_all_pairs(texts)
-    found = near_duplicate_classes(documents(spark, texts), Search(block_size=block_size))
+    found = near_duplicate_classes(documents(spark, texts), search)
     assert 50 < len(set(expected.values())) < 130
     assert dict(rows_of(found)) == expected
 
@@ -111,6 +111,20 @@ def test_a_large_family_is_joined_without_a_full_search_even_behind_an_outlier(s
     assert searched[0].count() < 2 * len(texts)
 
 
+def test_long_texts_get_smaller_tiles(spark, monkeypatch):
+    original, largest = prose(20_000, 0), []
+    texts = [f"{original} copy{n}" for n in range(64)]
+
+    def verify(tiles, *arguments, real=near_duplicates._verify):
+        largest.append(max(Counter(rows_of(tiles, "tile")).values(), default=0))
+        return real(tiles, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_verify", verify)
+    found = near_duplicate_classes(documents(spark, texts), Search(block_size=64))
+    assert rows_of(found, "class_id") == [(0,)] * 64
+    assert max(largest) < 32
+
+
 def test_a_pair_exactly_at_the_threshold_is_linked(spark):
     texts = [prose(104, 0), prose(84, 0), prose(104, 1), prose(83, 1)]
     found = near_duplicate_classes(documents(spark, [*texts, texts[3].upper() + "!"]))

@@ -32,6 +32,7 @@ from vacantia.scratch import checkpoint, checkpoint_counted, unique_name
 
 # Only the low bits of a register are kept. Chance agreement adds candidates and loses none.
 _REGISTER = np.dtype("<u2")
+_SIGNED = "struct<digest: binary, signature: binary, load: long>"
 _ROUNDING = 1e-9
 _GUESTS_PER_BLOCK = 2
 
@@ -41,7 +42,10 @@ class Search:
     """What counts as a near duplicate, and how it is looked for.
 
     With the defaults, a pair exactly at the threshold shares no band with probability 5e-5, and a
-    pair at 0.9 with 2e-10. ``block_size`` bounds the work of a task and never changes the result.
+    pair at 0.9 with 2e-10.
+
+    The last two settings bound the work and memory of a task, and never change the result. A text's
+    load is 1, and 1 more for every ``shingles_per_load``; a block has a load of ``block_size``.
     """
 
     threshold: float = 0.8
@@ -49,6 +53,7 @@ class Search:
     bands: int = 25
     band_rows: int = 5
     block_size: int = 256
+    shingles_per_load: int = 4096
 
     @property
     def registers(self) -> int:
@@ -74,11 +79,13 @@ def near_duplicate_classes(docs: DataFrame, search: Search = Search()) -> DataFr
     takes no part and has a null class. Other columns are ignored, and no rows give no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long"), or_empty("text")).toDF("doc_id", "text")
-    sign = batches.sliced_udf(partial(_sign, search), "struct<digest: binary, signature: binary>")
+    sign = batches.sliced_udf(partial(_sign, search), _SIGNED)
     signed, rows = checkpoint_counted(
         texts.select("doc_id", sign("text").alias("signed")).select("doc_id", "signed.*")
     )
-    different = checkpoint(signed.groupBy("digest", "signature").agg(F.min("doc_id").alias("node")))
+    different = checkpoint(
+        signed.groupBy("digest", "signature", "load").agg(F.min("doc_id").alias("node"))
+    )
     members, places = checkpoint_counted(_bucket_members(different, rows, search))
     candidates = checkpoint(_with_texts(members, different, texts))
 
@@ -91,7 +98,7 @@ def near_duplicate_classes(docs: DataFrame, search: Search = Search()) -> DataFr
     classes = different.join(roots, "node", "left").select(
         "digest", F.coalesce("root", "node").alias("class_id")
     )
-    return lookup(signed.drop("signature"), classes, ["digest"], rows).select(
+    return lookup(signed.select("doc_id", "digest"), classes, ["digest"], rows).select(
         "doc_id", F.when(F.col("doc_id").isNotNull(), F.col("class_id")).alias("class_id")
     )
 
@@ -127,25 +134,32 @@ def _matching(docs: DataFrame, ids: DataFrame, count: int, how: str) -> DataFram
 def _sign(search: Search, texts: pa.Array) -> pa.Array:
     sets = weighted_shingles(texts, search.shingle_words)
     registers = prob_minhash(sets, search.registers).astype(_REGISTER)
-    wordless = np.diff(sets.offsets) == 0
+    shingles = np.diff(sets.offsets)
     return batches.struct_of(
         digest=pa.array(map(xxhash.xxh3_128_digest, texts.cast(pa.large_binary()).to_pylist())),
-        signature=pa.array([row.tobytes() for row in registers], pa.binary(), mask=wordless),
+        signature=pa.array([row.tobytes() for row in registers], pa.binary(), mask=shingles == 0),
+        load=np.minimum(1 + shingles // search.shingles_per_load, search.block_size),
     )
 
 
 def _bucket_members(different: DataFrame, rows: int, search: Search) -> DataFrame:
-    """``bucket, band, node, size, first`` for every bucket of two or more different texts."""
+    """``bucket, band, node, load, size, first`` for every bucket of two or more different texts.
+
+    ``size`` is the load of the whole bucket.
+    """
     width = search.band_rows * _REGISTER.itemsize
     keys = [
         F.xxhash64(F.lit(band), F.substring("signature", band * width + 1, width))
         for band in range(search.bands)
     ]
-    places = different.dropna().select("node", F.posexplode(F.array(*keys)).alias("band", "bucket"))
+    places = different.dropna().select(
+        "node", "load", F.posexplode(F.array(*keys)).alias("band", "bucket")
+    )
     shared = (
         places.groupBy("bucket")
-        .agg(F.count("*").alias("size"), F.min("node").alias("first"))
-        .where(F.col("size") > 1)
+        .agg(F.count("*").alias("texts"), F.sum("load").alias("size"), F.min("node").alias("first"))
+        .where(F.col("texts") > 1)
+        .drop("texts")
     )
     return lookup(places, shared, ["bucket"], rows * search.bands)
 
@@ -166,7 +180,7 @@ def _classed(candidates: DataFrame, roots: DataFrame | None = None) -> DataFrame
 
 
 def _block(size: Column, search: Search, *salts: str) -> Column:
-    """Deals ``size`` nodes evenly over as many blocks as they need."""
+    """Deals nodes with a total load of ``size`` evenly over as many blocks as they need."""
     return F.pmod(F.xxhash64("node", *salts), _blocks(size, search))
 
 
@@ -204,16 +218,16 @@ def _open_tiles(members: DataFrame, places: int, classed: DataFrame, search: Sea
     members = checkpoint(
         members.join(_too_individual(members, classed, search), ["node", "crowded"], "anti")
         .join(classed, "node")
-        .select("bucket", "band", "node", "root")
+        .select("bucket", "band", "node", "load", "root")
     )
     buckets = (
         members.groupBy("bucket", "root")
-        .count()
+        .agg(F.sum("load").alias("load"))
         .groupBy("bucket")
         .agg(
-            F.max(F.struct("count", "root"))["root"].alias("main_root"),
-            F.max("count").alias("inside"),
-            (F.sum("count") - F.max("count")).alias("outside"),
+            F.max(F.struct("load", "root"))["root"].alias("main_root"),
+            F.max("load").alias("inside"),
+            (F.sum("load") - F.max("load")).alias("outside"),
         )
         .where(F.col("outside") > 0)
     )
