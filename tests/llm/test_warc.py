@@ -72,6 +72,17 @@ def test_a_hot_url_and_payload_span_blocks_and_shards(spark, tmp_path, either_pa
     ]
 
 
+def test_a_domain_is_found_with_its_subdomains_and_no_lookalikes(spark, tmp_path):
+    own = ["site.org", "www.site.org", "blog.site.org", "a.b.site.org", "site.org:8080"]
+    hosts = [*own, "site-two.org", "sites.org", "mysite.org", "site.org.uk", "site.com", ""]
+    rows = [(n, f"http://{hosts[n // 20]}/{n}", f"page {n}") for n in range(20 * len(hosts))]
+    warc.write_archive(table(spark, PAGES, rows), str(tmp_path), entries_per_block=7)
+    asked = [("site.org",), ("https://blog.site.org/x",), ("absent.org",), (None,)]
+    found = warc.find_domain_captures(table(spark, "url string", asked), str(tmp_path))
+    pages = warc.read_captures(found, str(tmp_path))
+    assert sorted(rows_of(pages, "page_id", "payload")) == [(n, b"page %d" % n) for n in range(100)]
+
+
 def test_a_lookup_reads_only_its_own_block_and_record(spark, tmp_path):
     rows = [(n, f"http://a.org/{n:03}", f"page {n}") for n in range(400)]
     warc.write_archive(table(spark, PAGES, rows).coalesce(1), str(tmp_path), entries_per_block=2)

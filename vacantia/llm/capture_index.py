@@ -3,7 +3,8 @@
 An entry is a line of a key and a JSON object. Entries are sorted by key into shards, and a shard is
 a file of gzip blocks with a directory beside it: the first key, last key and byte range of each
 block. A small table names the shards. A lookup searches that table and one directory by bisection,
-and then reads only the blocks that can hold the key.
+and then reads only the blocks that can hold the key. Hosts are written backwards, so the captures
+of a domain and all its subdomains lie together, and are found in the same way.
 """
 
 import json
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from vacantia.llm.batches import batches_of, rows_of
 from vacantia.llm.gzip_members import Folder, MemberReader, MemberWriter, Place
-from vacantia.llm.urls import url_key
+from vacantia.llm.urls import host_key, url_key
 
 ENTRIES_PER_BLOCK = 1000
 ENTRIES_PER_SHARD = 2_000_000
@@ -29,6 +30,8 @@ ENTRIES_PER_SHARD = 2_000_000
 MAX_SHARDS = 20_000
 
 _RANGE = "first_key string, last_key string, file string, offset long, length long"
+# What follows a host in a key: the path, a subdomain or a port.
+_AFTER_HOST = "),:"
 
 
 class KeyRange(NamedTuple):
@@ -46,11 +49,6 @@ class KeyRange(NamedTuple):
         return Place(self.file, self.offset, self.length)
 
 
-def index_key(url: Column) -> Column:
-    """The ``url_key`` without the two characters that delimit entries."""
-    return F.replace(F.replace(url_key(url), F.lit(" "), F.lit("%20")), F.lit("\n"), F.lit("%0a"))
-
-
 def write_index(
     captures: DataFrame, count: int, folder: str, entries_per_block: int = ENTRIES_PER_BLOCK
 ) -> None:
@@ -61,7 +59,7 @@ def write_index(
     spark = captures.sparkSession
     shards = min(max(count // ENTRIES_PER_SHARD, spark.sparkContext.defaultParallelism), MAX_SHARDS)
     (
-        captures.select(index_key(F.col("url")), F.to_json(F.struct("*")))
+        captures.select(_escaped(url_key(F.col("url"))), F.to_json(F.struct("*")))
         .toDF("key", "entry")
         .repartitionByRange(shards, "key", "entry")
         .sortWithinPartitions("key", "entry")
@@ -72,29 +70,53 @@ def write_index(
 
 def look_up(urls: DataFrame, folder: str, fields: str) -> DataFrame:
     """Every indexed row, with ``fields``, whose key is that of some ``url``; each of them once."""
-    spark, files = urls.sparkSession, Folder.at(urls.sparkSession, folder)
+    keys = urls.select(_escaped(url_key(F.col("url"))))
+    return _parsed(_search(keys, folder, as_prefix=False), fields)
+
+
+def look_up_domains(urls: DataFrame, folder: str, fields: str) -> DataFrame:
+    """Every different indexed row from the host of some ``url``, or from a subdomain of it."""
+    hosts = urls.select(_escaped(host_key(F.col("url"))).alias("host")).where(F.col("host") != "")
+    prefixes = F.explode(F.array(*(F.concat("host", F.lit(mark)) for mark in _AFTER_HOST)))
+    return _parsed(_search(hosts.select(prefixes), folder, as_prefix=True).distinct(), fields)
+
+
+def overlapping(ranges: Sequence[KeyRange], low: str, high: str) -> Sequence[KeyRange]:
+    """Those of the sorted ranges that can hold a key from ``low`` to ``high``, both included."""
+    first = bisect_left(ranges, low, key=attrgetter("last_key"))
+    return ranges[first : bisect_right(ranges, high, first, key=attrgetter("first_key"))]
+
+
+def _escaped(key: Column) -> Column:
+    """The key without the two characters that delimit entries."""
+    return F.replace(F.replace(key, F.lit(" "), F.lit("%20")), F.lit("\n"), F.lit("%0a"))
+
+
+def _parsed(entries: DataFrame, fields: str) -> DataFrame:
+    return entries.select(F.inline(F.array(F.from_json("entry", fields))))
+
+
+def _bounds(key: str, as_prefix: bool) -> tuple[str, str]:
+    return key, key[:-1] + chr(ord(key[-1]) + 1) if as_prefix else key
+
+
+def _search(keys: DataFrame, folder: str, as_prefix: bool) -> DataFrame:
+    spark, files = keys.sparkSession, Folder.at(keys.sparkSession, folder)
     shards = sorted(map(KeyRange._make, spark.read.parquet(f"{folder}/shards").collect()))
-    find_blocks = partial(_find_blocks, files, spark.sparkContext.broadcast(shards))
+    find_blocks = partial(_find_blocks, files, spark.sparkContext.broadcast(shards), as_prefix)
     # Sorted keys make a task read few directories. Dealing by block then reads each block once and
     # spreads the blocks of a hot key.
     return (
-        urls.select(index_key(F.col("url")).alias("key"))
+        keys.toDF("key")
         .distinct()
         .orderBy("key")
         .mapInArrow(find_blocks, "key string, file string, offset long, length long")
         .repartition(max(len(shards), 1), "file", "offset")
         .sortWithinPartitions("file", "offset")
-        .mapInArrow(partial(_read_blocks, files), "entry string")
-        .select(F.inline(F.array(F.from_json("entry", fields))))
+        .mapInArrow(partial(_read_blocks, files, as_prefix), "entry string")
     )
 
 
-def holding(ranges: Sequence[KeyRange], key: str) -> Sequence[KeyRange]:
-    """Those of the sorted ranges that span the key."""
-    first = bisect_left(ranges, key, key=attrgetter("last_key"))
-    return ranges[first : bisect_right(ranges, key, first, key=attrgetter("first_key"))]
-
-
 def _write_shard(
     folder: Folder, entries_per_block: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -110,7 +132,7 @@ def _write_shard(
 
 
 def _find_blocks(
-    folder: Folder, shards: Broadcast, batches: Iterator[pa.RecordBatch]
+    folder: Folder, shards: Broadcast, as_prefix: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     with MemberReader(folder) as reader:
 
@@ -121,13 +143,15 @@ def _find_blocks(
         found = (
             (row["key"], *block.place)
             for row in rows_of(batches)
-            for shard in holding(shards.value, row["key"])
-            for block in holding(directory(shard), row["key"])
+            for shard in overlapping(shards.value, *_bounds(row["key"], as_prefix))
+            for block in overlapping(directory(shard), *_bounds(row["key"], as_prefix))
         )
         yield from batches_of(found, ["key", *Place._fields])
 
 
-def _read_blocks(folder: Folder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_blocks(
+    folder: Folder, as_prefix: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     with MemberReader(folder) as reader:
 
         @lru_cache(maxsize=1)
@@ -136,8 +160,8 @@ def _read_blocks(folder: Folder, batches: Iterator[pa.RecordBatch]) -> Iterator[
             return tuple(zip(*(line.split(" ", 1) for line in lines)))
 
         def entries(key: str, *place) -> Sequence[str]:
-            keys, contents = block(Place(*place))
-            return contents[bisect_left(keys, key) : bisect_right(keys, key)]
+            (keys, contents), (low, high) = block(Place(*place)), _bounds(key, as_prefix)
+            return contents[bisect_left(keys, low) : bisect_right(keys, high)]
 
         found = ((entry,) for row in rows_of(batches) for entry in entries(*row.values()))
         yield from batches_of(found, ["entry"])

@@ -99,6 +99,14 @@ def find_captures(urls: DataFrame, folder: str) -> DataFrame:
     return capture_index.look_up(urls, folder, _INDEXED)
 
 
+def find_domain_captures(urls: DataFrame, folder: str) -> DataFrame:
+    """As ``find_captures``, for every capture from the host of some ``url`` or its subdomains.
+
+    A bare name like ``example.org`` will do, and covers all ports. A null URL gives no row.
+    """
+    return capture_index.look_up_domains(urls, folder, _INDEXED)
+
+
 def read_captures(captures: DataFrame, folder: str) -> DataFrame:
     """``page_id, url, record_type, refers_to, payload`` for each row of ``find_captures``.
 
