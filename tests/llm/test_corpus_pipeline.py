@@ -4,7 +4,7 @@ import pyarrow as pa
 
 import corpus_pipeline
 from tests.helpers import rows_of, table
-from tests.llm.corpus import BENCHMARK, DOCUMENTS, ODD_ROWS, prose, with_extras
+from tests.llm.corpus import BENCHMARK, DOCUMENTS, ODD_ROWS, documents, prose, with_extras
 from vacantia.llm import bpe
 
 
@@ -35,3 +35,8 @@ def test_each_stage_acts_and_leaves_clean_documents_alone(spark, tmp_path):
 
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     assert run_on(spark, tmp_path, table(spark, DOCUMENTS, []), []).isEmpty()
+
+
+def test_a_corpus_without_language_labels_is_not_emptied(spark):
+    docs = documents(spark, [prose(60, 0), None, "12 ?"])
+    assert rows_of(corpus_pipeline.keep_identified_languages(spark, docs, ""), "doc_id") == [(0,)]

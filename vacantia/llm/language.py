@@ -56,7 +56,7 @@ def train(docs: DataFrame) -> LanguageModel:
 
     Rows without a language or without a letter teach nothing; repeated rows count again.
     """
-    labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    labelled = docs.where(F.col("lang").isNotNull() & _has_letter())
     counts = checkpoint(
         labelled.select("lang", "text")
         .mapInArrow(_count_ngrams, "lang string, bucket long, n long")
@@ -92,7 +92,12 @@ def identify(docs: DataFrame, model: LanguageModel, penalty: float = PENALTY) ->
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The unchanged rows to which ``identify`` gives a language, with at least ``min_score``."""
+    """The unchanged rows to which ``identify`` gives a language, with at least ``min_score``.
+
+    A model trained on nothing has no grounds to reject a text, and keeps all that have a letter.
+    """
+    if not model.languages:
+        return docs.where(_has_letter())
     name = unique_name("prediction")
     accepted = (F.size(F.col(name)["languages"]) > 0) & (F.col(name)["score"] >= min_score)
     return docs.withColumn(name, _predict(docs, model, PENALTY)).where(accepted).drop(name)
@@ -146,6 +151,10 @@ def fit_mixtures(
     return shares, fit
 
 
+def _has_letter() -> Column:
+    return F.col("text").rlike(r"\p{L}")
+
+
 def _ngram_buckets(texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
     """Per n-gram size the bucket of the n-gram that ends at each byte, and the texts' offsets."""
     data, offsets = batches.lowered_bytes(texts, _LETTERS)
@@ -202,7 +211,7 @@ def _predict(docs: DataFrame, model: LanguageModel, penalty: float) -> Column:
         return undetermined
     shared = docs.sparkSession.sparkContext.broadcast(model)
     infer = batches.sliced_udf(lambda texts: _infer(texts, shared.value, penalty), _PREDICTION)
-    return F.when(F.col("text").rlike(r"\p{L}"), infer("text")).otherwise(undetermined)
+    return F.when(_has_letter(), infer("text")).otherwise(undetermined)
 
 
 def _infer(texts: pa.Array, model: LanguageModel, penalty: float) -> pa.Array:
