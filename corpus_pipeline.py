@@ -1,7 +1,8 @@
 """From raw documents to token ids that are fit to train on.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and works on all
-that the stage before has kept. All but the last give back the columns of the documents.
+that the stage before has kept. All but the last give back the columns of the documents. In every
+stage texts are read whole, extra columns pass through, and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,27 +14,47 @@ from vacantia.scratch import work_folder
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter, or no language that clearly makes up half of them."""
+    """Drop the documents that have no letter, or no language that clearly makes up half of them.
+
+    Languages are learned from the rows that have a ``lang``; if none has, any text with a letter
+    stays. Null and empty texts go, and repeated rows share their verdict.
+    """
     return language.keep_identified(docs, language.train(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of exact and near copies."""
+    """Keep the first document of each group of exact and near copies.
+
+    Null and empty texts are copies of each other. Of rows that share an id, only that with the
+    least text can stay. Rows without an id all stay.
+    """
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages of test items, and drop the documents that mostly consist of them."""
+    """Cut out passages of test items, and drop the documents that mostly consist of them.
+
+    A document that is exactly half passages is cut and stays. Null and empty texts stay as they
+    are, and repeated rows are treated alike.
+    """
     return _recounted(decontamination.decontaminate(docs, read_benchmark(spark, sf_dir)))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace addresses, numbers, names and secrets by tags."""
+    """Replace addresses, numbers, names and secrets by tags.
+
+    No row goes. Null and empty texts stay as they are, and each row is masked by its own text,
+    whether or not its id is null or repeats.
+    """
     return _recounted(pii.redact(docs))
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``token_ids`` and ``n_tokens``. Ids that do not decode to their text fail the job."""
+    """Add ``token_ids`` and ``n_tokens``. Ids that do not decode to their text fail the job.
+
+    No row goes, and a null or empty text has no ids. Columns of these two names are replaced, and
+    one named ``decoded`` is dropped.
+    """
     coded = bpe.round_trip(docs, bpe.read_ranks(bpe.DEFAULT_VOCABULARY))
     complaint = F.format_string("The ids of document %s do not decode to its text.", "doc_id")
     is_faithful = F.col("decoded") == F.coalesce("text", F.lit(""))
