@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from vacantia.scratch import unique_name
 
-# A word is a run of ASCII digits, ASCII letters and anything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A word is a run of ASCII digits, ASCII letters and anything beyond ASCII. The separators are
+# listed singly: Java looks those up in one table, but tests ranges through a chain of calls.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+WORD = f"[^{_SEPARATORS}]+"
 
 
 def or_empty(name: str) -> Column:
