@@ -11,6 +11,7 @@ from tests.helpers import RUN, land, page, page_name, posting, postings, rows_of
 from vacantia.schema import POSTING_COLUMNS
 from vacantia.scratch import unique_name
 from vacantia.sources import folders
+from vacantia.sources.landing import stream_raw_pages
 from vacantia.sources.raw_table import LoadRefused, create_raw_table
 from vacantia.sources.tables import RunLedger, VersionedTable
 from vacantia.streaming import dedupe, ingest, monitors, spells
@@ -90,6 +91,35 @@ def test_ingest_of_a_folder_in_which_nothing_has_landed_yet(spark, tmp_path):
     assert ingest.read_rejects(spark, location).isEmpty()
 
 
+def test_the_page_stream_runs_no_job_to_look_up_the_whole_folder(spark, tmp_path):
+    # Spark looks up more than 32 paths by a job. The folder has more files, each batch fewer.
+    folder = land(tmp_path / "landing", {page_name(n): page() for n in range(1, 41)})
+    writer = stream_raw_pages(spark, folder, max_files_per_batch=20).writeStream.format("noop")
+    query = writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    assert [batch.numInputRows for batch in query.recentProgress] == [20, 20]
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(query.runId))) == 2
+
+
+@pytest.mark.parametrize("subfolder", ["day=1", "old.json", "_spark_metadata"])
+def test_the_page_stream_delivers_just_the_json_files_at_the_top(spark, tmp_path, subfolder):
+    at_top = {page_name(): page(), "a b+%20[1].json": "{}"}
+    others = {f"{subfolder}/{page_name(2)}": page(), "notes.txt": "text"}
+    folder, delivered = land(tmp_path / "_landing", at_top | others), []
+    writer = stream_raw_pages(spark, folder).writeStream.trigger(availableNow=True)
+    writer = writer.foreachBatch(lambda batch, _: delivered.extend(rows_of(batch)))
+    writer.start(checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
+    assert sorted(delivered) == sorted(at_top.items())
+
+
+def test_ingest_works_off_a_whole_backlog_in_bounded_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ingest, "MAX_FILES_PER_BATCH", 2)
+    folder = land(tmp_path / "landing", {page_name(n): page({"id": n}) for n in range(1, 6)})
+    table = ingest.incremental_ingest(spark, folder, unique_name("raw"), str(tmp_path / "raw"))
+    assert sorted_rows(table, "id") == [(str(n),) for n in range(1, 6)]
+    assert folders.child_names(spark, str(tmp_path / "raw/_batches")) == ["0", "1", "2"]
+
+
 def test_dedupe_passes_a_posting_once_per_run_across_a_crash(spark, deliver, monkeypatch):
     first = [posting(1, title="first")] * 2 + [posting(2, title="job for testing")]
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):

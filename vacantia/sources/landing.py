@@ -52,9 +52,15 @@ def read_files(listing: Listing) -> DataFrame:
 def stream_raw_pages(
     spark: SparkSession, folder: str, max_files_per_batch: int | None = None
 ) -> DataFrame:
-    """A stream that delivers each JSON file at the top once, except those ``is_passed_over``."""
-    reader = file_stream_reader(spark, max_files_per_batch)
-    return _whole_files(spark, reader, folder, "/*.json")
+    """A stream that delivers each JSON file at the top once, except those ``is_passed_over``.
+
+    Spark is given the folder itself, and so lists its subfolders too. Given a pattern, it would
+    look up every match singly and collect the answers at each start, even for files read long ago.
+    """
+    reader = file_stream_reader(spark, max_files_per_batch).option("pathGlobFilter", "*.json")
+    # Only a pattern keeps Spark from taking the log of a file sink for the folder's content.
+    pattern = "/*.json" if folders.exists(spark, f"{folder}/_spark_metadata") else ""
+    return _whole_files(spark, reader, folder, pattern).where(~F.col("file_path").contains("/"))
 
 
 def file_stream_reader(spark: SparkSession, max_files_per_batch: int | None) -> DataStreamReader:

@@ -19,6 +19,9 @@ from vacantia.sources.raw_table import (
 from vacantia.sources.tables import VersionedTable
 from vacantia.streaming.runner import start
 
+# Spark collects the status of all files of a batch at once, and of the last batch at each restart.
+MAX_FILES_PER_BATCH = 20_000
+
 # Readers of the table skip folders whose names start with an underscore.
 _BATCHES = "_batches"
 _REJECTS = "_set_aside/rejects"
@@ -37,7 +40,8 @@ def incremental_ingest(
 
     Rows are the same as in a batch load, and carry their own file's run. Faulty files and records
     stop nothing; ``read_rejects`` lists them. As a file is read and parsed only once, it must
-    appear whole, the way ``write_files`` saves it.
+    appear whole, the way ``write_files`` saves it. A backlog is worked off completely, in batches
+    of ``max_files_per_batch``, by default ``MAX_FILES_PER_BATCH``.
     """
     if VersionedTable(spark, location).current_version():
         raise LoadRefused(f"{location} holds a batch load, which cannot be appended to.")
@@ -45,7 +49,8 @@ def incremental_ingest(
     _set_aside_unopened(spark, landing_folder, location, prefix)
 
     own_session = session_with(spark, _small_file_settings(spark))
-    files = stream_raw_pages(own_session, landing_folder, max_files_per_batch)
+    batch_size = max_files_per_batch or MAX_FILES_PER_BATCH
+    files = stream_raw_pages(own_session, landing_folder, batch_size)
     writer = pages.screen_pages(pages.page_files(files, prefix)).writeStream
     append = writer.foreachBatch(partial(_append_batch, location))
     start(append, f"{location}/{STREAM_CHECKPOINT}", interval=None).awaitTermination()
@@ -98,9 +103,13 @@ def _append_batch(location: str, screened: DataFrame, number: int) -> None:
 
 
 def _small_file_settings(spark: SparkSession) -> dict[str, str]:
-    """By default Spark spends a task on looking up each file, and reads only some 30 per task."""
+    """By default Spark spends a task on looking up each file, and reads only some 30 per task.
+
+    It also asks where each file's blocks lie, which is no help to a task that reads hundreds.
+    """
     cores = spark.sparkContext.defaultParallelism
     return {
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+        "spark.sql.sources.ignoreDataLocality": "true",
         "spark.sql.files.openCostInBytes": "64KB",
     }
