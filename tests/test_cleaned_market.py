@@ -1,10 +1,11 @@
 """What staging changes and the tables built on it, worked out by hand."""
 
+import random
 from datetime import date, timedelta
 
 from tests.helpers import RUN, files, page, page_name, posting, postings, sorted_rows, table, utc
 from vacantia.jobs.staging import build_dashboard
-from vacantia.operators import geography, opacity, staging_audit
+from vacantia.operators import geography, opacity, staging, staging_audit
 from vacantia.schema import COMPANY_LABELS
 from vacantia.sources import pages
 
@@ -60,6 +61,45 @@ def test_subtotals_are_exact_and_differ_from_unknown_values(spark, tmp_path):
     ]
 
 
+def test_the_dashboard_reads_no_description_without_a_tie(spark, tmp_path, executed_plans):
+    rows = [posting(1, description="a"), posting(1, description="b")]
+    rows += [posting(2, title="a", company="A"), posting(2, title="b", company="B")]
+    postings(spark, *rows).write.parquet(str(tmp_path / "raw"))
+    raw = spark.read.parquet(str(tmp_path / "raw"))
+    plans = executed_plans(lambda: build_dashboard(raw, str(tmp_path)))
+    assert "location_name" in plans and "description" not in plans
+    assert "row_number(), 3, Partial" in plans
+
+
+def test_a_description_still_decides_which_row_the_dashboard_counts(spark, tmp_path):
+    def ad(id, description, place):
+        return posting(id, description=description, location_name=place)
+
+    rows = [ad(1, "b", "Lugo"), ad(1, "a", "Vigo"), ad(2, None, "Lugo"), ad(2, "", "Vigo")]
+    rows += [ad(3, "b", "Lugo")] * 5 + [ad(3, "a", "Vigo"), ad(4, None, "Vigo")]
+    mart = build_dashboard(postings(spark, *rows), str(tmp_path))
+    assert set(sorted_rows(mart.where("by_city"), "city", "postings")) == {("Vigo", 4)}
+
+
+def test_staging_some_columns_picks_the_same_rows_as_staging_all(spark, either_path):
+    draw = random.Random(3)
+    choices = {
+        "id": [None, "", *map(str, range(150))],
+        "extracted_at": [None, RUN],
+        "search_category": [None, "it-jobs"],
+        "source_page": [None, "p9", "p10"],
+        "title": [None, "job for testing"],
+        "description": [None, "", "a"],
+        "company": [None, "", "A"],
+        "location_name": [None, "Vigo"],
+    }
+    rows = [{name: draw.choice(values) for name, values in choices.items()} for _ in range(600)]
+    raw = postings(spark, *rows, *rows[:200])
+    narrow = staging.stage_postings(raw, ["location_name", "source_page"])
+    assert "description" not in narrow.columns
+    assert sorted_rows(narrow) == sorted_rows(staging.stage_postings(raw), *narrow.columns)
+
+
 def test_opacity_compares_with_employers_and_with_the_month_just_before(spark):
     def ad(id, month, company, salary=None):
         run = utc(f"2026-0{month}-01")

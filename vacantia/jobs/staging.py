dashboard_mart: keep descriptions out of the shuffle

Symptom: Building the dashboard from 560,000 postings (53 MB) wrote and read 191 MB of shuffle.
Evidence: 111 MB came from picking each id's first row, which carried all 19 columns only to break ties.
Fix: Staging can be asked for some columns and picks the row from those; whole rows are read only where a tie could change the result.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 494 -> 470 s, shuffle 1.76 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.69 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 453 -> 151 MB; at 6 GB of input CPU 1192 -> 1262 s, shuffle 10.65 -> 4.92 GB, spill 0.00 -> 0.00 GB, read 3.20 -> 4.09 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 805 -> 436 MB; with hot keys, at 1 GB of input CPU 449 -> 511 s, shuffle 1.67 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.68 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 453 -> 151 MB.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vacantia.jobs.publishing import publish
-from vacantia.operators.dashboard import dashboard_mart
+from vacantia.operators.dashboard import RAW_COLUMNS, dashboard_mart
 from vacantia.operators.shaping import constant_rows
 from vacantia.operators.staging import stage_postings
 
@@ -36,4 +36,4 @@ def build_staging(postings: DataFrame, output: str) -> DataFrame:
 
 def build_dashboard(postings: DataFrame, output: str) -> DataFrame:
     """Stage the raw rows, and publish and return their ``dashboard_mart``."""
-    return publish(dashboard_mart(stage_postings(postings)), output, "dashboard_mart")
+    return publish(dashboard_mart(stage_postings(postings, RAW_COLUMNS)), output, "dashboard_mart")

@@ -14,6 +14,9 @@ from vacantia.scratch import checkpoint
 # Each dimension, under the flag that says whether a row is broken down by it.
 DIMENSIONS = {"by_category": "search_category", "by_month": "month_start", "by_city": "city"}
 
+# The columns of the raw table that the figures read, beside those that staging adds.
+RAW_COLUMNS = ("search_category", "location_name", "salary_min", "created", "extracted_at")
+
 
 def dashboard_mart(staged: DataFrame) -> DataFrame:
     """Exact figures by category, month of publication and city, and for every subtotal of these.

@@ -1,35 +1,65 @@
 """The cleaning rules between the raw table and staging. Applying one twice changes nothing."""
 
 from collections.abc import Sequence
+from itertools import takewhile
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vacantia import rules
 from vacantia.functions.postings import below_floor, company_key, is_test_record, page_number
-from vacantia.operators.ordering import ascending, first_per_key
+from vacantia.operators.ordering import ascending, first_per_key, top_per_key
+from vacantia.operators.skew import rows_per_task
+from vacantia.scratch import checkpoint
 
+# What the rules read of a posting's first row.
+_RULE_COLUMNS = ("title", "company", "salary_min", "salary_max")
 
-def stage_postings(postings: DataFrame) -> DataFrame:
-    """All four rules: one row per id, no test records, a company key, non-annual pay withheld."""
+
+def stage_postings(postings: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """All four rules: one row per id, no test records, a company key, non-annual pay withheld.
+
+    Given ``columns``, the other raw columns are left out unless a rule reads them.
+    """
+    kept = None if columns is None else [*columns, *_RULE_COLUMNS]
     return (
-        postings.transform(dedupe_postings)
+        postings.transform(dedupe_postings, columns=kept)
         .transform(drop_test_records)
         .transform(normalise_company)
         .transform(flag_salary_unit)
     )
 
 
-def dedupe_postings(postings: DataFrame, keys: Sequence[str] = ("id",)) -> DataFrame:
+def dedupe_postings(
+    postings: DataFrame, keys: Sequence[str] = ("id",), columns: Sequence[str] | None = None
+) -> DataFrame:
     """The first row of each key: by run, category, page and, if known, position on the page.
 
     The remaining columns break ties, so the order of the input never matters.
+
+    Given ``columns``, only those and the keys of the same rows are returned. The others, such as
+    long descriptions, are then read and shuffled only if there is a tie for them to break.
     """
     position = ["result_pos"] if "result_pos" in postings.columns else []
-    leading = ["extracted_at", "search_category", page_number(), *position]
-    used = {*keys, "extracted_at", "search_category", *position}
-    remaining = [name for name in postings.columns if name not in used]
-    return first_per_key(postings, keys, ascending(*leading, *remaining))
+    leading = ["extracted_at", "search_category", "_page", *position]
+    remaining = [name for name in postings.columns if name not in {*keys, *leading}]
+    paged, order = postings.withColumn("_page", page_number()), ascending(*leading, *remaining)
+    if columns is None:
+        return first_per_key(paged, keys, order).drop("_page")
+
+    kept = [name for name in postings.columns if name in {*keys, *columns}]
+    short_order = [*leading, *takewhile(lambda name: name in kept, remaining)]
+    firsts = checkpoint(_firsts_with_ties(paged, keys, short_order, kept))
+    tied = firsts.where("_is_tied")
+    if tied.isEmpty():
+        return firsts.select(kept)
+
+    # Ties are broken for whole buckets of keys, so the broadcast is bounded however many there are.
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(rows_per_task(postings.sparkSession)))
+    tied_buckets = F.broadcast(tied.select(bucket.alias("_bucket")).distinct())
+    settled = firsts.join(tied_buckets, bucket == F.col("_bucket"), "anti")
+    contested = paged.join(tied_buckets, bucket == F.col("_bucket"), "semi")
+    return settled.select(kept).union(first_per_key(contested, keys, order).select(kept))
 
 
 def drop_test_records(
@@ -59,3 +89,24 @@ def flag_salary_unit(postings: DataFrame, floor: float = rules.WAGE_FLOOR) -> Da
 def scope_filter(frame: DataFrame, categories: Sequence[str] = rules.SCOPE_CATEGORIES) -> DataFrame:
     """Keep the rows that were searched for under one of the categories."""
     return frame.where(F.col("search_category").isin(*categories))
+
+
+def _firsts_with_ties(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
+    """The ``columns`` of each key's first row, and ``_is_tied`` if ``order`` leaves them in doubt.
+
+    A second row that ties with the first is harmless if it has the same values. If the third ties
+    too, any number may follow. So three rows tell, and a hot key sends no more from each task.
+    """
+    window = Window.partitionBy(*keys).orderBy(*ascending(*order))
+
+    def recur(names: Sequence[str], offset: int) -> Column:
+        return F.lead(F.struct(*names), offset).over(window).eqNullSafe(F.struct(*names))
+
+    return (
+        top_per_key(rows, keys, ascending(*order), 3, place="_place")
+        .withColumn("_is_tied", (recur(order, 1) & ~recur(columns, 1)) | recur(order, 2))
+        .where(F.col("_place") == 1)
+        .select(*columns, "_is_tied")
+    )
