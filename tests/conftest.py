@@ -5,6 +5,7 @@ import pytest
 
 from tests import awkward_data
 from vacantia.operators.skew import ROWS_PER_TASK_SETTING
+from vacantia.scratch import unique_name
 from vacantia.session import build_session, temporary_settings
 
 
@@ -52,6 +53,26 @@ def either_path(request, spark):
         yield
 
 
+@pytest.fixture
+def stages_of(spark):
+    """Gives Spark's counters for each stage that a function runs."""
+    context = spark.sparkContext
+
+    def run(action):
+        group, tracker = unique_name("counted"), context.statusTracker()
+        context.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            action()
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+        stages = {stage for job in jobs for stage in job.stageIds}
+        return [context._jsc.sc().statusStore().lastStageAttempt(stage) for stage in stages]
+
+    return run
+
+
 @pytest.fixture
 def executed_plans(spark):
     """Gives the physical plans of all the SQL executions that a function starts, as one text."""

@@ -100,6 +100,30 @@ def test_staging_some_columns_picks_the_same_rows_as_staging_all(spark, either_p
     assert sorted_rows(narrow) == sorted_rows(staging.stage_postings(raw), *narrow.columns)
 
 
+def test_a_company_is_not_shuffled_once_per_subtotal(spark, tmp_path, stages_of):
+    raw = postings(spark, *(posting(n, company=f"Firm {n}") for n in range(1000)))
+    stages = stages_of(lambda: build_dashboard(raw, str(tmp_path)))
+    assert max(stage.shuffleWriteRecords() for stage in stages) <= 2 * 1000
+
+
+def test_a_company_counts_once_per_subtotal_and_a_missing_one_never(spark, tmp_path, either_path):
+    rows = [
+        posting(1, company="A", location_name="Vigo", created=RUN),
+        posting(2, company="a", location_name="Vigo", search_category=None),
+        posting(3, company="A"),
+        posting(4, company=""),
+        posting(5, location_name=""),
+    ]
+    mart = build_dashboard(postings(spark, *rows), str(tmp_path))
+    by_city = mart.where("NOT by_category AND NOT by_month")
+    assert sorted_rows(by_city, "by_city", "city", "companies") == [
+        (False, None, 2),
+        (True, "", 0),
+        (True, "Vigo", 1),
+        (True, None, 2),
+    ]
+
+
 def test_opacity_compares_with_employers_and_with_the_month_just_before(spark):
     def ad(id, month, company, salary=None):
         run = utc(f"2026-0{month}-01")

dashboard_mart: form company subtotals after the shuffle

Symptom: The dashboard still wrote and read 116 MB of shuffle for 53 MB of postings.
Evidence: Counting companies took 47 MB, as each posting was copied into all eight subtotals first (1,377,942 shuffled rows).
Fix: A company travels once per category and month, within its city and over all cities, and is spread over the subtotals where it arrives; the number of tasks follows the number of postings.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 494 -> 470 s, shuffle 1.76 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.69 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 453 -> 151 MB; at 6 GB of input CPU 1192 -> 1262 s, shuffle 10.65 -> 4.92 GB, spill 0.00 -> 0.00 GB, read 3.20 -> 4.09 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 805 -> 436 MB; with hot keys, at 1 GB of input CPU 449 -> 511 s, shuffle 1.67 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.68 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 453 -> 151 MB.

@@ -1,5 +1,6 @@
 """The staged market in one table that a dashboard can slice without computing anything."""
 
+from collections.abc import Collection
 from itertools import product
 
 from pyspark.sql import DataFrame
@@ -9,10 +10,12 @@ from vacantia.functions.postings import city, is_locatable, is_older_than
 from vacantia.functions.times import utc_period
 from vacantia.operators import quantiles
 from vacantia.operators.shaping import join_groups, record, unfold
-from vacantia.scratch import checkpoint
+from vacantia.operators.skew import rows_per_task
+from vacantia.scratch import checkpoint_counted
 
 # Each dimension, under the flag that says whether a row is broken down by it.
 DIMENSIONS = {"by_category": "search_category", "by_month": "month_start", "by_city": "city"}
+_KEYS = (*DIMENSIONS, *DIMENSIONS.values())
 
 # The columns of the raw table that the figures read, beside those that staging adds.
 RAW_COLUMNS = ("search_category", "location_name", "salary_min", "created", "extracted_at")
@@ -24,7 +27,7 @@ def dashboard_mart(staged: DataFrame) -> DataFrame:
     Medians and distinct counts do not add up, so each subtotal is computed from the rows. The flags
     tell a dimension that is summed over from one whose value is unknown; both are null.
     """
-    facts = checkpoint(
+    facts, size = checkpoint_counted(
         staged.select(
             "search_category",
             utc_period("created", "month").alias("month_start"),
@@ -35,25 +38,44 @@ def dashboard_mart(staged: DataFrame) -> DataFrame:
             is_older_than(30, "extracted_at").alias("is_old"),
         )
     )
-    subtotals = [
-        record(
-            **dict(zip(DIMENSIONS, flags)),
-            **{own: F.when(F.lit(on), F.col(own)) for own, on in zip(DIMENSIONS.values(), flags)},
-        )
-        for flags in product([True, False], repeat=len(DIMENSIONS))
-    ]
-    keys = [*DIMENSIONS, *DIMENSIONS.values()]
-    rows = unfold(facts, subtotals, keep=facts.drop(*keys).columns)
-
-    companies = rows.groupBy(keys).agg(F.count_distinct("company_key").alias("companies"))
-    figures = quantiles.distribution(
-        rows, keys, F.col("annual_salary_min"), paid=F.count("salary_min"), old=F.count_if("is_old")
-    ).summarise(
+    rows = _with_subtotals(facts, DIMENSIONS)
+    counts = {"paid": F.count("salary_min"), "old": F.count_if("is_old")}
+    figures = quantiles.distribution(rows, _KEYS, F.col("annual_salary_min"), **counts).summarise(
         postings=quantiles.row_count(),
         with_salary_value=F.sum("paid"),
         median_salary_min=quantiles.lower_median(),
         older_than_30d=F.sum("old"),
     )
-    return join_groups(figures, companies, keys).select(
-        *keys, "postings", "companies", "with_salary_value", "median_salary_min", "older_than_30d"
+    mart = join_groups(figures, _company_counts(facts, size), _KEYS, "left").fillna(0, "companies")
+    return mart.select(
+        *_KEYS, "postings", "companies", "with_salary_value", "median_salary_min", "older_than_30d"
     )
+
+
+def _company_counts(facts: DataFrame, size: int) -> DataFrame:
+    """The different companies of each dashboard row that has any, from ``size`` facts.
+
+    Within one city, or over all cities, even the largest company has just one row per category and
+    month. These meet in one task, which forms their subtotals without shuffling the names again.
+    """
+    named = facts.where(F.isnotnull("company_key")).select("company_key", *DIMENSIONS.values())
+    # A fact counts in every subtotal, and both steps of a distinct count hold it in the same task.
+    held_rows = size * 2 ** len(DIMENSIONS) * 2
+    tasks = held_rows // rows_per_task(facts.sparkSession) + 1
+    placed = _with_subtotals(named, ["by_city"]).distinct()
+    gathered = placed.repartition(tasks, "company_key", "by_city", "city")
+    rows = _with_subtotals(gathered, ["by_category", "by_month"])
+    return rows.groupBy(*_KEYS).agg(F.count_distinct("company_key").alias("companies"))
+
+
+def _with_subtotals(frame: DataFrame, flags: Collection[str]) -> DataFrame:
+    """Each row once per setting of the flags, without the dimensions whose flag is off."""
+    names = [DIMENSIONS[flag] for flag in flags]
+    subtotals = [
+        record(
+            **dict(zip(flags, setting)),
+            **{name: F.when(F.lit(on), F.col(name)) for name, on in zip(names, setting)},
+        )
+        for setting in product([True, False], repeat=len(flags))
+    ]
+    return unfold(frame, subtotals, keep=frame.drop(*names).columns)
