@@ -7,6 +7,7 @@ import pytest
 from tests.helpers import posting, postings, rows_of, sorted_rows, table, utc
 from vacantia.operators import relevance
 from vacantia.schema import COMPANY_LABELS, RELEVANCE_TERMS
+from vacantia.session import temporary_settings
 
 
 @pytest.fixture(scope="module")
@@ -71,3 +72,27 @@ def test_resolved_employers_pool_their_spellings_and_share_ranks(spark, terms, e
         ("Gamma", 1, 1, ["ai"], False, 3, 20.0),
         ("Top Staff", 2, 1, ["ai"], True, None, None),
     ]
+
+
+def test_resolved_employers_with_missing_shared_and_repeated_ids(spark, terms, either_path):
+    rows = [(None, "Solo", "ai"), ("1", "Beta", "ai"), ("1", "Beta", "protección")]
+    rows += [("1", "Beta", None), ("", "Beta", ""), ("2", "", "ai"), ("2", "Agency", "ai")]
+    rows += [("1", "Acme", "cook"), ("1", "ACME", "ai"), (None, "Acme", "protección")]
+    rows += [("3", "Top", "ai"), ("4", "Top", "ai"), (None, "T.O.P.", None)]
+    ads = table(spark, "id string, company string, title string", rows * 2)
+    labels = table(spark, COMPANY_LABELS, [("agency", True), ("t.o.p.", True), (None, True)] * 2)
+    assert sorted_rows(relevance.resolved_employer_ranking(ads, terms, labels)) == [
+        ("Acme", 1, 1, ["ai", "gdpr"], False, 1, 50.0),
+        ("Agency", 1, 1, ["ai"], True, None, None),
+        ("Beta", 2, 1, ["ai", "gdpr"], False, 1, 50.0),
+        ("Solo", 0, 0, ["ai"], False, None, None),
+        ("Top", 2, 2, ["ai"], True, None, None),
+    ]
+
+
+def test_postings_under_a_single_spelling_are_shuffled_only_twice(spark, terms, stages_of):
+    ads = postings(spark, *(posting(n, company="Acme", title="ai") for n in range(1000)))
+    labels = table(spark, COMPANY_LABELS, [])
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        stages = stages_of(lambda: relevance.resolved_employer_ranking(ads, terms, labels))
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 2100

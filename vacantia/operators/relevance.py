@@ -126,28 +126,22 @@ def resolved_employer_ranking(
     if they have a relevant posting; equal counts share a rank and leave a gap after it.
     """
     intermediaries = labels.where("is_intermediary").select(company_key(), "is_intermediary")
+    verdicts = intermediaries.toDF("key", "is_intermediary").distinct()
+    # Any other name is an entity by itself, and no intermediary.
     names = checkpoint(
         company_entities(postings)
-        .where(trim_space("entity_name") != "")
-        .withColumn("key", company_key())
-        .join(intermediaries.toDF("key", "is_intermediary").distinct(), "key", "left")
-        .select("company", "entity_name", "is_intermediary")
+        .join(verdicts, company_key() == F.col("key"), "left")
+        .withColumn("pooled_as", F.when(F.col("entity_spellings") > 1, F.col("entity_name")))
+        .where(F.isnotnull("pooled_as") | F.col("is_intermediary"))
+        .select("company", "pooled_as", "is_intermediary")
     )
     titled = with_mentions(postings, terms.select("term", "concept"), {"concepts": "title"})
     mentions, size = checkpoint_counted(
-        titled.where(F.isnotnull("company"))
-        .select("company", "id", F.explode_outer("concepts").alias("concept"))
-        .distinct()
+        _once_per_id(titled.where(F.isnotnull("company")), "company")
     )
+    resolved = checkpoint(lookup(mentions, names, ["company"], size, "left"))
     entities, count = checkpoint_counted(
-        lookup(mentions, names, ["company"], size)
-        .groupBy("entity_name")
-        .agg(
-            F.count_distinct("id").alias("distinct_postings"),
-            F.count_distinct(F.nvl2("concept", "id", F.lit(None))).alias("relevant_postings"),
-            F.sort_array(F.collect_set("concept")).alias("concepts"),
-            (F.count("is_intermediary") > 0).alias("is_intermediary"),
-        )
+        _entity_figures(resolved).where(trim_space("entity_name") != "")
     )
     relevant = F.col("relevant_postings")
     is_ranked = ~F.col("is_intermediary") & (relevant > 0)
@@ -155,6 +149,38 @@ def resolved_employer_ranking(
     return lookup(scored, _ranks_of_scores(scored, count), ["score"], count, "left").drop("score")
 
 
+def _once_per_id(rows: DataFrame, key: str, *extras: Column) -> DataFrame:
+    """One row per key and id, with the ``concepts`` of all of its rows."""
+    return (
+        rows.withColumn("concept", F.explode_outer("concepts"))
+        .groupBy(key, "id")
+        .agg(F.collect_set("concept").alias("concepts"), *extras)
+    )
+
+
+def _entity_figures(resolved: DataFrame) -> DataFrame:
+    """Sum up one row per spelling and id into one row per entity.
+
+    An id can recur only where spellings are pooled, so all other ids are counted where they lie.
+    """
+    is_pooled = F.isnotnull("pooled_as")
+    any_verdict = F.max("is_intermediary").alias("is_intermediary")
+    pooled = _once_per_id(resolved.where(is_pooled), "pooled_as", any_verdict)
+    ads = resolved.where(~is_pooled).unionByName(pooled, allowMissingColumns=True)
+    # A posting is counted at its first concept. Without any, it has one row with a null position.
+    is_first, has_none = F.col("position") == 0, F.isnull("position")
+    return (
+        ads.select("*", F.posexplode_outer("concepts").alias("position", "concept"))
+        .groupBy(F.coalesce("pooled_as", "company").alias("entity_name"))
+        .agg(
+            F.count(F.when(is_first | has_none, F.col("id"))).alias("distinct_postings"),
+            F.count(F.when(is_first, F.col("id"))).alias("relevant_postings"),
+            F.sort_array(F.collect_set("concept")).alias("concepts"),
+            (F.count("is_intermediary") > 0).alias("is_intermediary"),
+        )
+    )
+
+
 def _ranks_of_scores(scored: DataFrame, max_rows: int) -> DataFrame:
     """Rank the different scores rather than the employers, most of which tie."""
     ties = count_by(scored.where(F.isnotnull("score")), "score", name="employers")
