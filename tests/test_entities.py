@@ -12,6 +12,7 @@ from tests.helpers import assert_same_rows, postings_with, rows_of, table
 from vacantia.operators.components import connected_components
 from vacantia.operators.entities import company_entities
 from vacantia.plans import quality
+from vacantia.session import temporary_settings
 
 
 def groups_of(nodes, edges):
@@ -66,6 +67,15 @@ def test_names_without_any_link_are_their_own_entities(spark):
     assert_same_rows(result, [("A", 1, "A", 1, 1), ("B", 1, "B", 1, 1)])
 
 
+def test_entities_with_a_single_name_are_not_joined_back(spark, stages_of):
+    names = [f"Firm{n}" for n in range(1000)]
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        entities = company_entities(postings_with(spark, "company", [*names, "Firm0", "", None]))
+        stages = stages_of(entities.collect)
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 2100
+    assert_same_rows(rows_of(entities.where("postings > 1")), [("Firm0", 2, "Firm0", 1, 2)])
+
+
 @pytest.mark.parametrize("data_set", ["awkward", "sf0.01", "odd"])
 def test_entities_of_the_postings(spark, data_folder, data_set):
     folder = data_folder(data_set)

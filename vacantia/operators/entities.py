@@ -38,7 +38,15 @@ def company_entities(postings: DataFrame) -> DataFrame:
         F.count("*").alias("entity_spellings"),
         F.sum("postings").alias("entity_postings"),
     )
-    return lookup(members, entities, ["entity"], size).drop("entity")
+    # Most entities have a single name, whose own row already holds their figures.
+    pooled = entities.where(F.col("entity_spellings") > 1)
+    return lookup(members, pooled, ["entity"], size, "left").select(
+        "company",
+        "postings",
+        F.coalesce("entity_name", "company").alias("entity_name"),
+        F.coalesce("entity_spellings", F.lit(1)).alias("entity_spellings"),
+        F.coalesce("entity_postings", "postings").alias("entity_postings"),
+    )
 
 
 def _node(wording: Column) -> Column:
