@@ -6,6 +6,7 @@ import pytest
 
 from tests.helpers import posting, postings, rows_of, sorted_rows, table, utc
 from vacantia.operators import relevance
+from vacantia.operators.skew import ROWS_PER_TASK_SETTING
 from vacantia.schema import COMPANY_LABELS, RELEVANCE_TERMS
 from vacantia.session import temporary_settings
 
@@ -96,3 +97,12 @@ def test_postings_under_a_single_spelling_are_shuffled_only_twice(spark, terms,
     with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         stages = stages_of(lambda: relevance.resolved_employer_ranking(ads, terms, labels))
     assert sum(stage.shuffleWriteRecords() for stage in stages) < 2100
+
+
+def test_a_spelling_with_more_mentions_than_a_task_takes_stays_in_place(spark, terms, stages_of):
+    rows = [posting(n, company="Acme", title="ai y protección") for n in range(1000)]
+    ads, labels = postings(spark, *rows), table(spark, COMPANY_LABELS, [("acme", True)])
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", ROWS_PER_TASK_SETTING: "1500"}
+    with temporary_settings(spark, settings):
+        stages = stages_of(lambda: relevance.resolved_employer_ranking(ads, terms, labels))
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 1100

@@ -137,7 +137,9 @@ def resolved_employer_ranking(
     )
     titled = with_mentions(postings, terms.select("term", "concept"), {"concepts": "title"})
     mentions, size = checkpoint_counted(
-        _once_per_id(titled.where(F.isnotnull("company")), "company")
+        titled.where(F.isnotnull("company"))
+        .select("company", "id", F.explode_outer("concepts").alias("concept"))
+        .transform(_once_per_id, "company")
     )
     resolved = checkpoint(lookup(mentions, names, ["company"], size, "left"))
     entities, count = checkpoint_counted(
@@ -149,32 +151,35 @@ def resolved_employer_ranking(
     return lookup(scored, _ranks_of_scores(scored, count), ["score"], count, "left").drop("score")
 
 
-def _once_per_id(rows: DataFrame, key: str, *extras: Column) -> DataFrame:
-    """One row per key and id, with the ``concepts`` of all of its rows."""
+def _once_per_id(mentions: DataFrame, key: str, *extras: Column) -> DataFrame:
+    """One row per key, id and ``concept``, or a single one if the id has no concept.
+
+    Only the first of an id's rows keeps the id, so that a plain count gives the different ids.
+    """
     return (
-        rows.withColumn("concept", F.explode_outer("concepts"))
-        .groupBy(key, "id")
+        mentions.groupBy(key, "id")
         .agg(F.collect_set("concept").alias("concepts"), *extras)
+        .select("*", F.posexplode_outer("concepts").alias("position", "concept"))
+        .withColumn("id", F.when(F.coalesce("position", F.lit(0)) == 0, F.col("id")))
+        .drop("concepts", "position")
     )
 
 
 def _entity_figures(resolved: DataFrame) -> DataFrame:
-    """Sum up one row per spelling and id into one row per entity.
+    """Sum up the spellings' mentions into one row per entity.
 
     An id can recur only where spellings are pooled, so all other ids are counted where they lie.
     """
     is_pooled = F.isnotnull("pooled_as")
     any_verdict = F.max("is_intermediary").alias("is_intermediary")
     pooled = _once_per_id(resolved.where(is_pooled), "pooled_as", any_verdict)
-    ads = resolved.where(~is_pooled).unionByName(pooled, allowMissingColumns=True)
-    # A posting is counted at its first concept. Without any, it has one row with a null position.
-    is_first, has_none = F.col("position") == 0, F.isnull("position")
     return (
-        ads.select("*", F.posexplode_outer("concepts").alias("position", "concept"))
+        resolved.where(~is_pooled)
+        .unionByName(pooled, allowMissingColumns=True)
         .groupBy(F.coalesce("pooled_as", "company").alias("entity_name"))
         .agg(
-            F.count(F.when(is_first | has_none, F.col("id"))).alias("distinct_postings"),
-            F.count(F.when(is_first, F.col("id"))).alias("relevant_postings"),
+            F.count("id").alias("distinct_postings"),
+            F.count(F.nvl2("concept", "id", F.lit(None))).alias("relevant_postings"),
             F.sort_array(F.collect_set("concept")).alias("concepts"),
             (F.count("is_intermediary") > 0).alias("is_intermediary"),
         )
