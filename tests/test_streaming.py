@@ -91,6 +91,31 @@ def test_ingest_of_a_folder_in_which_nothing_has_landed_yet(spark, tmp_path):
     assert ingest.read_rejects(spark, location).isEmpty()
 
 
+def test_ingest_reads_the_listing_once_per_start(spark, tmp_path, stages_of):
+    folder, target = tmp_path / "landing", (unique_name("raw"), str(tmp_path / "raw"))
+    land(folder, {page_name(n): page({"id": n}) for n in range(1, 101)} | {"notes.txt": "stray"})
+    for _ in range(2):
+        # The stream's own jobs run in another thread, and are not among these.
+        stages = stages_of(lambda: ingest.incremental_ingest(spark, str(folder), *target))
+        assert 101 <= sum(stage.inputRecords() for stage in stages) < 110
+
+
+def test_an_unopened_file_stays_set_aside_once_even_when_gone(spark, tmp_path):
+    folder, target = tmp_path / "landing", (unique_name("raw"), str(tmp_path / "raw"))
+    land(folder, {"gone.txt": "stray", ".hidden": "", page_name(1): ""})
+    ingest.incremental_ingest(spark, str(folder), *target)
+    (folder / "gone.txt").unlink()
+    land(folder, {page_name(2): "", page_name(3): page({"id": None}, {"id": "1"}, {"id": "1"})})
+    assert rows_of(ingest.incremental_ingest(spark, str(folder), *target), "id") == [("1",)] * 2
+    assert sorted_rows(ingest.read_rejects(spark, target[1]), "file_path", "reason") == [
+        (".hidden", "stray_file"),
+        (page_name(1), "unreadable"),
+        (page_name(2), "unreadable"),
+        (page_name(3), "missing_id"),
+        ("gone.txt", "stray_file"),
+    ]
+
+
 def test_the_page_stream_runs_no_job_to_look_up_the_whole_folder(spark, tmp_path):
     # Spark looks up more than 32 paths by a job. The folder has more files, each batch fewer.
     folder = land(tmp_path / "landing", {page_name(n): page() for n in range(1, 41)})

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vacantia import rules
+from vacantia.scratch import checkpoint
 from vacantia.session import session_with
 from vacantia.sources import folders, pages
 from vacantia.sources.landing import is_passed_over, stream_raw_pages
@@ -80,7 +81,9 @@ def _set_aside_unopened(
     """Stray and empty files are judged by their listing. The stream would not show all of them."""
     listed = pages.file_provenance(list_files(spark, landing_folder).files, prefix)
     unopened = listed.where(F.isnull("extracted_at") | is_passed_over())
-    screened = pages.screen_files(unopened.select("file_path", F.lit("").alias("payload")), prefix)
+    # Screening and the upsert each read their input twice, so the few paths are picked out first.
+    paths = checkpoint(unopened.select("file_path"))
+    screened = pages.screen_files(paths.withColumn("payload", F.lit("")), prefix)
     table = VersionedTable(spark, f"{location}/{_UNOPENED}")
     table.upsert(pages.load_rejects(screened, "raw_record"), ["file_path"])
     folders.make_folder(spark, f"{location}/{_REJECTS}")
